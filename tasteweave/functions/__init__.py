@@ -1 +1,26 @@
-"""Column expressions shared by the operators."""
+"""Formulas shared by the operators, as Spark SQL expressions that compose as text.
+
+A formula then reaches the JVM in one call, where `Column` arithmetic takes several for each operator.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns, each under its keyword."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def rows_of(*rows: dict[str, str]) -> str:
+    """A generator that gives one row for each mapping of column names to expressions."""
+    structs = [", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows]
+    return "inline(array(" + ", ".join(f"named_struct({fields})" for fields in structs) + "))"
+
+
+def computed_once(**expressions: str) -> str:
+    """Columns behind a one-row generator, where later filters cannot inline their formulas.
+
+    Inlining a long formula repeats its work and can make the generated method too large for the JIT compiler.
+    """
+    return rows_of(expressions)

@@ -1,8 +1,5 @@
 """Floating-point conventions: what is finite, what is zero, and when two scores tie."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The rating scale. Predictions are clamped to it; its floor is 0, not one star.
 LOWEST_RATING = 0.0
 HIGHEST_RATING = 5.0
@@ -11,30 +8,30 @@ HIGHEST_RATING = 5.0
 NOISE = 1e-9
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """False for null, NaN and both infinities. Spark sorts NaN above infinity."""
-    return value.isNotNull() & (value > float("-inf")) & (value < float("inf"))
+    return f"({value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf'))"
 
 
-def clamp(value: Column, low: float = LOWEST_RATING, high: float = HIGHEST_RATING) -> Column:
+def clamp(value: str, low: float = LOWEST_RATING, high: float = HIGHEST_RATING) -> str:
     """Limit `value` to [low, high]; null stays null."""
-    return F.when(value > high, high).when(value < low, low).otherwise(value)
+    return f"CASE WHEN {value} > {high}D THEN {high}D WHEN {value} < {low}D THEN {low}D ELSE {value} END"
 
 
-def snap_to_zero(value: Column) -> Column:
-    return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
+def snap_to_zero(value: str) -> str:
+    return f"if(abs({value}) <= {NOISE}, 0D, {value})"
 
 
-def denoised(value: Column) -> Column:
-    """`value` to nine decimals, so that noise cannot break a tie or cross a threshold."""
-    return F.rint(value * 1e9) / 1e9 + 0.0
+def denoised(value: str) -> str:
+    """`value` to nine decimals, so that noise cannot break a tie or cross a threshold. Never -0.0."""
+    return f"(rint(({value}) * 1e9) / 1e9 + 0D)"
 
 
-def pair_count(n: Column) -> Column:
+def pair_count(n: str) -> str:
     """n(n-1)/2, exact for as long as the result fits a bigint."""
-    return (n.cast("decimal(19,0)") * (n - 1) / 2).cast("bigint")
+    return f"(CAST({n} AS decimal(19, 0)) * ({n} - 1) DIV 2)"
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, without rows."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def total(value: str, where: str | None = None) -> str:
+    """The sum of `value`, over the rows for which `where` holds if given. It is 0, not null, without rows."""
+    return f"coalesce(sum({value}) FILTER (WHERE {where}), 0)" if where else f"coalesce(sum({value}), 0)"

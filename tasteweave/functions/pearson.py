@@ -4,43 +4,33 @@ Spark's own `corr` raises on a constant series in ANSI mode, takes no weights, a
 further observations added to its result.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-Values = Mapping[str, Column]
+# What one shared item adds to the sums when each side has one `level` for it.
+SINGLE_TERMS = {
+    "n": "1",
+    "x": "level_a",
+    "y": "level_b",
+    "xx": "level_a * level_a",
+    "yy": "level_b * level_b",
+    "xy": "level_a * level_b",
+}
+
+# What it adds when every rating of one side meets every rating of the other. Each side gives the count
+# (`n_rows`), mean (`level`) and variance (`row_variance`) of its ratings, so matches are never listed.
+REPEATED_TERMS = {
+    "n_terms": "1",
+    "n": "n_rows_a * n_rows_b",
+    "x": "n_rows_a * n_rows_b * level_a",
+    "y": "n_rows_a * n_rows_b * level_b",
+    "xx": "n_rows_a * n_rows_b * (level_a * level_a + row_variance_a)",
+    "yy": "n_rows_a * n_rows_b * (level_b * level_b + row_variance_b)",
+    "xy": "n_rows_a * n_rows_b * level_a * level_b",
+}
 
 # An upper bound on the relative error that each added term leaves in a sum of squares.
 _ERROR_PER_TERM = 2e-15
 
 
-def single_terms(a: Values, b: Values) -> dict[str, Column]:
-    """What one shared item adds to the sums when each side has one `level` for it."""
-    x, y = a["level"], b["level"]
-    return {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-
-
-def repeated_terms(a: Values, b: Values) -> dict[str, Column]:
-    """What one shared item adds when every rating of one side meets every rating of the other.
-
-    Each side gives the count (`n_rows`), mean (`level`) and variance (`row_variance`) of its
-    ratings, so the matches are never listed.
-    """
-    n = a["n_rows"] * b["n_rows"]
-    x, y = a["level"], b["level"]
-    return {
-        "n_terms": F.lit(1),
-        "n": n,
-        "x": n * x,
-        "y": n * y,
-        "xx": n * (x * x + a["row_variance"]),
-        "yy": n * (y * y + b["row_variance"]),
-        "xy": n * x * y,
-    }
-
-
-def correlation(n_terms: str = "n") -> Column:
+def correlation(n_terms: str = "n") -> str:
     """The correlation given by the summed terms, 0 if either side is constant.
 
     A side is constant when its variance is no larger than the error of summing `n_terms` terms.
@@ -48,4 +38,4 @@ def correlation(n_terms: str = "n") -> Column:
     spread_x, spread_y = "(n * xx - x * x)", "(n * yy - y * y)"
     error = f"{_ERROR_PER_TERM} * {n_terms} * n"
     both_vary = f"{spread_x} > {error} * xx AND {spread_y} > {error} * yy"
-    return F.expr(f"if({both_vary}, (n * xy - x * y) / sqrt({spread_x} * {spread_y}), 0)")
+    return f"if({both_vary}, (n * xy - x * y) / sqrt({spread_x} * {spread_y}), 0)"

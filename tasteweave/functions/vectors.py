@@ -1,48 +1,43 @@
 """Arithmetic on short arrays of a known length, unrolled so that it stays in generated code."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add, and_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tasteweave.functions.numeric import is_finite
 
 
-def components(vector: str, rank: int) -> list[Column]:
-    return [F.get(vector, index) for index in range(rank)]
+def array_of(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
-def is_usable(vector: str, rank: int) -> Column:
-    """True if the array holds exactly `rank` finite numbers."""
-    return reduce(and_, map(is_finite, components(vector, rank)), F.size(vector) == rank)
+def components(vector: str, rank: int) -> list[str]:
+    return [f"get({vector}, {index})" for index in range(rank)]
 
 
-def sum_of(terms: Iterable[Column]) -> Column:
-    return reduce(add, terms)
+def is_usable(vector: str, rank: int) -> str:
+    """True if the array holds exactly `rank` finite numbers."""
+    return f"(size({vector}) = {rank} AND {' AND '.join(map(is_finite, components(vector, rank)))})"
 
 
-def dot(left: str, right: str, rank: int) -> Column:
-    return sum_of(x * y for x, y in zip(components(left, rank), components(right, rank)))
+def dot(left: str, right: str, rank: int) -> str:
+    products = [f"{x} * {y}" for x, y in zip(components(left, rank), components(right, rank))]
+    return f"({' + '.join(products)})"
 
 
-def length(vector: str, rank: int) -> Column:
-    return F.sqrt(dot(vector, vector, rank))
+def length(vector: str, rank: int) -> str:
+    return f"sqrt({dot(vector, vector, rank)})"
 
 
-def direction(vector: str, rank: int) -> Column:
+def direction(vector: str, rank: int) -> str:
     """The vector scaled to length 1; a zero vector stays zero."""
-    scale = length(vector, rank)
-    return F.array(*[F.coalesce(F.try_divide(x, scale), F.lit(0.0)) for x in components(vector, rank)])
+    return array_of(f"coalesce(try_divide({x}, {length(vector, rank)}), 0)" for x in components(vector, rank))
 
 
-def z_order(coordinates: Sequence[str], bits: int) -> Column:
-    """Interleave the low `bits` bits of some bigint columns, so that near points get near keys."""
+def z_order(coordinates: Sequence[str], bits: int) -> str:
+    """Interleave the low `bits` bits of some bigints, so that near points get near keys."""
     count = len(coordinates)
     moved = [
-        f"shiftleft(shiftright({name}, {bit}) & 1, {bit * count + axis})"
+        f"shiftleft({coordinate} & {1 << bit}, {bit * (count - 1) + axis})"
         for bit in range(bits)
-        for axis, name in enumerate(coordinates)
+        for axis, coordinate in enumerate(coordinates)
     ]
-    return F.expr(" | ".join(moved))
+    return f"({' | '.join(moved)})"

@@ -1,39 +1,41 @@
 """Simple predictors that a recommender has to beat, and that can stand in for it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tasteweave.functions.numeric import clamp
+from tasteweave.functions import named, rows_of
+from tasteweave.functions.numeric import clamp, total
 from tasteweave.operators.matrix import RatingMatrix
-from tasteweave.operators.ratings import KINDS, PAIR, by_member, of_kind
+from tasteweave.operators.ratings import KINDS, MEMBER, OTHER_KIND, PAIR, by_member, of_kind
 from tasteweave.operators.skew import lookup_both
-from tasteweave.operators.sweeps import OTHER_SIDE, SweepLayout
+from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.sources.scratch import materialize
 
-BASELINES = ("global_mean", "user_mean", "item_mean")
 _SWEEPS_PER_PLAN = 3
 
 
-def global_mean(ratings: DataFrame) -> float:
-    """The mean rating, 0 without any."""
-    return ratings.agg(F.avg("rating")).first()[0] or 0.0
+def _global_mean(members: DataFrame) -> float:
+    """The mean rating, 0 without any, from each member's `n_ratings` and `mean_rating`."""
+    return members.selectExpr("sum(n_ratings * mean_rating) / sum(n_ratings)").first()[0] or 0.0
 
 
 def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """MAE and RMSE of predicting the global, the user's or the item's mean. Newcomers get the global one."""
-    overall = F.lit(global_mean(train))
-    means = materialize(by_member(train, "rating").groupBy("kind", "id").agg(F.avg("rating").alias("mean")))
-    users, items = of_kind(means, "user", user_mean="mean"), of_kind(means, "item", item_mean="mean")
-    guesses = lookup_both(test.groupBy(*PAIR, "rating").count(), users, items, "left").withColumn("global_mean", overall)
-    rows = [
-        f"""named_struct(
-            'baseline', '{name}',
-            'n_scored', coalesce(sum(count), 0),
-            'mae', sum(count * abs(rating - coalesce({name}, global_mean))) / sum(count),
-            'rmse', sqrt(sum(count * pow(rating - coalesce({name}, global_mean), 2)) / sum(count)))"""
-        for name in BASELINES
+    members = by_member(train, "rating").groupBy(MEMBER)
+    means = materialize(members.agg(*named(n_ratings="count(*)", mean_rating="avg(rating)")))
+    overall = f"{_global_mean(means)}D"
+    guesses = {"global_mean": overall, **{f"{kind}_mean": f"coalesce({kind}_mean, {overall})" for kind in KINDS}}
+    report = [
+        {
+            "baseline": f"'{name}'",
+            "n_scored": total("n"),
+            "mae": f"sum(n * abs(rating - {guess})) / sum(n)",
+            "rmse": f"sqrt(sum(n * pow(rating - {guess}, 2)) / sum(n))",
+        }
+        for name, guess in guesses.items()
     ]
-    return guesses.agg(F.array(*map(F.expr, rows)).alias("rows")).select(F.inline("rows"))
+    users, items = (of_kind(means, kind, f"mean_rating AS {kind}_mean") for kind in KINDS)
+    counted = test.groupBy(*PAIR, "rating").agg(*named(n="count(*)"))
+    return lookup_both(counted, users, items, "left").selectExpr(rows_of(*report))
 
 
 def bias_baseline(train: DataFrame, requests: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
@@ -45,16 +47,16 @@ def bias_baseline(train: DataFrame, requests: DataFrame, iterations: int = 10, d
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     matrix = RatingMatrix.of(train)
-    overall = global_mean(train)
-    cells = matrix.cells.select("user", "item", "n_rows", (F.col("row_mean") - overall).alias("residual"))
-    new_offset = F.expr("sum(n_rows * (residual - offset))") / (F.sum("n_rows") + damping)
+    overall = f"{_global_mean(matrix.members)}D"
+    cells = matrix.cells.selectExpr("user", "item", "n_rows", f"row_mean - {overall} AS residual")
+    new_offset = named(offset=f"sum(n_rows * (residual - offset)) / (sum(n_rows) + {damping}D)")
 
     with SweepLayout(cells, matrix.hot_codes) as layout:
 
         def refit(side: str, others: DataFrame) -> DataFrame:
-            return layout.attach(OTHER_SIDE[side], others).groupBy(side).agg(new_offset.alias("offset"))
+            return layout.attach(OTHER_KIND[side], others).groupBy(side).agg(*new_offset)
 
-        users = of_kind(matrix.members, "user", "code").selectExpr("code AS user", "0D AS offset")
+        users = matrix.members.filter("kind = 'user'").selectExpr("code AS user", "0D AS offset")
         for done in range(iterations):
             if done and done % _SWEEPS_PER_PLAN == 0:
                 users = materialize(users)
@@ -62,6 +64,6 @@ def bias_baseline(train: DataFrame, requests: DataFrame, iterations: int = 10, d
             users = refit("user", items)
         offsets = materialize(matrix.name_members(users, items))
 
-    users, items = (of_kind(offsets, kind, **{f"{kind}_offset": "offset"}) for kind in KINDS)
-    estimate = F.expr("coalesce(user_offset, 0) + coalesce(item_offset, 0)") + overall
-    return lookup_both(requests, users, items, "left").select(*PAIR, clamp(estimate).alias("prediction"))
+    users, items = (of_kind(offsets, kind, f"offset AS {kind}_offset") for kind in KINDS)
+    estimate = clamp(f"{overall} + coalesce(user_offset, 0) + coalesce(item_offset, 0)")
+    return lookup_both(requests, users, items, "left").selectExpr(*PAIR, f"{estimate} AS prediction")

@@ -6,9 +6,9 @@ Predictions have (user_id, item_id, prediction). A pair with j predictions and k
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tasteweave.functions import named, rows_of
 from tasteweave.functions.numeric import clamp, denoised, total
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.predictions import highest_predictions
@@ -23,8 +23,8 @@ N_BUCKETS = 5
 
 def counted_matches(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """Each distinct match once, with its `abs_error` and the number `n` of its copies."""
-    guesses = predictions.groupBy(*PAIR, "prediction").agg(F.count("*").alias("j"))
-    truths = test.groupBy(*PAIR, "rating").agg(F.count("*").alias("k"))
+    guesses = predictions.groupBy(*PAIR, "prediction").agg(*named(j="count(*)"))
+    truths = test.groupBy(*PAIR, "rating").agg(*named(k="count(*)"))
     return truths.join(guesses, PAIR).selectExpr(
         *PAIR, "rating", "prediction", "abs(rating - prediction) AS abs_error", "j * k AS n"
     )
@@ -37,13 +37,9 @@ def prediction_errors(predictions: DataFrame, test: DataFrame) -> DataFrame:
 
 def error_summary(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """One row: `n_scored`, the bucket counts `err_0` to `err_4`, and `rmse`, which covers larger errors too."""
-    matches = counted_matches(predictions, test).withColumn("error", denoised(F.col("abs_error")))
-    buckets = [
-        f"coalesce(sum(n) FILTER (WHERE error >= {bucket} AND error < {bucket + 1}), 0) AS err_{bucket}"
-        for bucket in range(N_BUCKETS)
-    ]
-    rmse = "sqrt(sum(n * abs_error * abs_error) / sum(n)) AS rmse"
-    return matches.selectExpr("coalesce(sum(n), 0) AS n_scored", *buckets, rmse)
+    matches = counted_matches(predictions, test).selectExpr("*", f"{denoised('abs_error')} AS error")
+    buckets = {f"err_{k}": total("n", f"error >= {k} AND error < {k + 1}") for k in range(N_BUCKETS)}
+    return matches.agg(*named(n_scored=total("n"), **buckets, rmse="sqrt(sum(n * abs_error * abs_error) / sum(n))"))
 
 
 def bucket_label(bucket: int) -> str:
@@ -55,8 +51,8 @@ def error_histogram(predictions: DataFrame, test: DataFrame, overflow: bool = Fa
     counts = [f"err_{bucket}" for bucket in range(N_BUCKETS)]
     if overflow:
         counts.append(" - ".join(["n_scored", *counts]))
-    rows = ", ".join(f"{bucket}, '{bucket_label(bucket)}', {count}" for bucket, count in enumerate(counts))
-    return error_summary(predictions, test).selectExpr(f"stack({len(counts)}, {rows}) AS (bucket, label, n)")
+    rows = [{"bucket": str(bucket), "label": f"'{bucket_label(bucket)}'", "n": n} for bucket, n in enumerate(counts)]
+    return error_summary(predictions, test).selectExpr(rows_of(*rows))
 
 
 def held_out_pairs(test: DataFrame) -> DataFrame:
@@ -64,21 +60,22 @@ def held_out_pairs(test: DataFrame) -> DataFrame:
     return cell_statistics(test).drop("rating")
 
 
-def mean_squared_error(prediction: str) -> Column:
-    """Aggregate rows of `held_out_pairs` into the error of a column, over those where it is not null."""
+def mean_squared_error(prediction: str) -> str:
+    """Aggregate rows of `held_out_pairs` into the error of `prediction`, over those where it is not null."""
     squares = f"n_rows * (row_variance + pow(row_mean - {prediction}, 2))"
-    return F.expr(f"sum({squares}) / sum(n_rows) FILTER (WHERE {prediction} IS NOT NULL)")
+    return f"(sum({squares}) / sum(n_rows) FILTER (WHERE {prediction} IS NOT NULL))"
+
+
+def rmse(prediction: str) -> str:
+    return f"sqrt({mean_squared_error(prediction)})"
 
 
 def error_metrics(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """One row: `n_scored`, `mse` and `rmse`, the last two null without matches."""
-    guesses = predictions.groupBy(PAIR).agg(
-        F.count("*").alias("j"), F.avg("prediction").alias("mean"), F.var_pop("prediction").alias("variance")
-    )
+    guesses = predictions.groupBy(PAIR).agg(*named(j="count(*)", guess="avg(prediction)", scatter="var_pop(prediction)"))
     pairs = held_out_pairs(test).join(guesses, PAIR)
-    matches = pairs.selectExpr("j * n_rows AS n_rows", "row_variance + variance AS row_variance", "row_mean", "mean")
-    metrics = matches.agg(total("n_rows").alias("n_scored"), mean_squared_error("mean").alias("mse"))
-    return metrics.withColumn("rmse", F.sqrt("mse"))
+    matches = pairs.selectExpr("j * n_rows AS n_rows", "row_variance + scatter AS row_variance", "row_mean", "guess")
+    return matches.agg(*named(n_scored=total("n_rows"), mse=mean_squared_error("guess"), rmse=rmse("guess")))
 
 
 def error_quantiles(
@@ -89,24 +86,28 @@ def error_quantiles(
     Spark's own quantile sketch takes no counts. Here each shard of the distinct errors is thinned to
     at most `accuracy` points that carry the counts of the errors before them, and only those are merged.
     """
-    errors = counted_matches(predictions, test).groupBy("abs_error").agg(F.sum("n").alias("n"))
-    sharded = errors.withColumn("shard", F.pmod(F.xxhash64("abs_error"), F.lit(shuffle_width(test.sparkSession))))
+    errors = counted_matches(predictions, test).groupBy("abs_error").agg(*named(n="sum(n)"))
+    sharded = errors.selectExpr("*", f"pmod(xxhash64(abs_error), {shuffle_width(test.sparkSession)}) AS shard")
     points = (
-        _with_running_count(sharded, ["shard"])
-        .groupBy("shard", F.expr(f"floor((n_so_far - n) / n_all * {accuracy})"))
-        .agg(F.max("abs_error").alias("abs_error"), F.sum("n").alias("n"))
+        _with_running_count(sharded, "PARTITION BY shard")
+        .groupBy("shard", *named(step=f"floor((n_so_far - n) / n_all * {accuracy})"))
+        .agg(*named(abs_error="max(abs_error)", n="sum(n)"))
     )
-    merged = _with_running_count(points.withColumn("merged", F.col("n") > 0), ["merged"]).selectExpr(
-        "coalesce(sum(n), 0) AS n_scored",
-        *[f"min(abs_error) FILTER (WHERE n_so_far >= {pct / 100}D * n_all) AS p{pct}" for pct in percents],
-    )
-    rows = ", ".join(f"{pct}, n_scored, p{pct}" for pct in percents)
-    return merged.selectExpr(f"stack({len(percents)}, {rows}) AS (pct, n_scored, abs_error)")
+    rows = [
+        {
+            "pct": str(pct),
+            "n_scored": total("n"),
+            "abs_error": f"min(abs_error) FILTER (WHERE n_so_far >= {pct / 100}D * n_all)",
+        }
+        for pct in percents
+    ]
+    return _with_running_count(points).selectExpr(rows_of(*rows))
 
 
-def _with_running_count(errors: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    return errors.withColumns({"n_so_far": F.sum("n").over(group.orderBy("abs_error")), "n_all": F.sum("n").over(group)})
+def _with_running_count(errors: DataFrame, partition: str = "") -> DataFrame:
+    return errors.selectExpr(
+        "*", f"sum(n) OVER ({partition} ORDER BY abs_error) AS n_so_far", f"sum(n) OVER ({partition}) AS n_all"
+    )
 
 
 def ranking_quality(predictions: DataFrame, test: DataFrame, k: int = 10) -> DataFrame:
@@ -115,16 +116,16 @@ def ranking_quality(predictions: DataFrame, test: DataFrame, k: int = 10) -> Dat
     A pair counts once, with its highest prediction, and its gain is its highest rating, clamped.
     """
     pairs = highest_predictions(predictions).join(rating_cells(test), PAIR)
-    pairs = materialize(pairs.select(*PAIR, "prediction", clamp(F.col("rating")).alias("gain")))
+    pairs = materialize(pairs.selectExpr(*PAIR, "prediction", f"{clamp('rating')} AS gain"))
 
-    def discounted_gain(order: list, name: str) -> DataFrame:
-        return top_k(pairs, ["user_id"], order, k).groupBy("user_id").agg(F.expr(f"sum(gain / log2(place + 1)) AS {name}"))
+    def discounted_gain(name: str, order: str) -> DataFrame:
+        return top_k(pairs, "user_id", order, k).groupBy("user_id").agg(*named(**{name: "sum(gain / log2(place + 1))"}))
 
     return (
         pairs.groupBy("user_id")
-        .agg(F.count("*").alias("n_items"))
+        .agg(*named(n_items="count(*)"))
         .filter("n_items >= 2")
-        .join(discounted_gain([F.desc("prediction"), "item_id"], "achieved"), "user_id")
-        .join(discounted_gain([F.desc("gain")], "ideal"), "user_id")
+        .join(discounted_gain("achieved", "prediction DESC, item_id"), "user_id")
+        .join(discounted_gain("ideal", "gain DESC"), "user_id")
         .selectExpr("user_id", "n_items", "try_divide(achieved, ideal) AS ndcg")
     )

@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tasteweave.functions import vectors
 from tasteweave.functions.numeric import snap_to_zero
 from tasteweave.operators import ridge
 from tasteweave.operators.ratings import cell_statistics, of_kind
-from tasteweave.operators.skew import hot_keys, lookup, lookup_both
+from tasteweave.operators.skew import lookup, lookup_both
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class FactorModel:
         items = self.items.selectExpr("item_id", "features AS item_features")
         paired = lookup_both(requests, users, items, "left" if keep_cold else "inner")
         product = vectors.dot("user_features", "item_features", self.rank)
-        return paired.select(*requests.columns, snap_to_zero(product).alias("prediction"))
+        return paired.selectExpr(*requests.columns, f"{snap_to_zero(product)} AS prediction")
 
 
 def usable_vectors(table: DataFrame, rank: int = 3) -> DataFrame:
@@ -51,11 +50,11 @@ def usable_vectors(table: DataFrame, rank: int = 3) -> DataFrame:
 def fold_in(ratings: DataFrame, items: DataFrame, rank: int = 3, reg: float = 0.3) -> DataFrame:
     """The best `features` of each user against fixed item vectors, from `n_ratings` usable rows."""
     known = usable_vectors(items, rank).select("item_id", "features")
-    rows = lookup(cell_statistics(ratings), known, "item_id", "user_id", hot_keys(ratings, "item_id"))
+    rows = lookup(cell_statistics(ratings), known, "item_id", "user_id")
     return ridge.fit(rows, "user_id", rank, reg)
 
 
-def factor_columns(rank: int = 3) -> list[Column]:
+def factor_columns(rank: int = 3) -> list[str]:
     """`features` as the flat columns f1, f2, ..."""
     parts = vectors.components("features", rank)
-    return [snap_to_zero(part).alias(f"f{number}") for number, part in enumerate(parts, 1)]
+    return [f"{snap_to_zero(part)} AS f{number}" for number, part in enumerate(parts, 1)]

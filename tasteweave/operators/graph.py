@@ -1,15 +1,14 @@
 """Structure in the data: groups of agreeing users, and the dense core of the rating matrix."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.functions.numeric import denoised
 from tasteweave.operators.matrix import RatingMatrix
-from tasteweave.operators.ratings import KINDS, of_kind
+from tasteweave.operators.ratings import KINDS, OTHER_KIND, of_kind
 from tasteweave.operators.similarity import both_directions, coded_graph
-from tasteweave.operators.skew import heaviest, lookup
-from tasteweave.operators.sweeps import OTHER_SIDE
-from tasteweave.sources.scratch import materialize
+from tasteweave.operators.skew import lookup, lookup_both
+from tasteweave.sources.scratch import materialize, materialize_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours has the lowest hash, and the edges move with their ends. The graph loses a constant
     share of its nodes in each step, so even a long chain takes only logarithmically many.
     """
+    edges, n_edges = materialize_counting(edges.selectExpr("a", "b"))
     contractions = []
-    while not (edges := materialize(edges.select("a", "b"))).isEmpty():
-        draw = f"xxhash64(choice, {len(contractions)})"
-        choices = both_directions(edges, node=("a", "b")).select("node", F.explode(F.array("a", "b")).alias("choice"))
-        moves = materialize(
-            choices.groupBy("node").agg(F.expr(f"min_by(choice, {draw}) AS component"), F.count("*").alias("load"))
+    while n_edges:
+        choices = both_directions(edges, node=("a", "b")).selectExpr("node", "explode(array(a, b)) AS choice")
+        lowest = f"min_by(choice, xxhash64(choice, {len(contractions)}))"
+        moves = materialize(choices.groupBy("node").agg(*named(component=lowest)))
+        contractions.append(moves)
+        a, b = (moves.selectExpr(f"node AS {end}", f"component AS new_{end}") for end in "ab")
+        moved = lookup_both(edges, a, b, on=("a", "b")).filter("new_a != new_b")
+        edges, n_edges = materialize_counting(
+            moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
         )
-        contractions.append(moves.drop("load"))
-        hot = [move.node for move in heaviest(moves, "load")]
-        for end, other_end in ("ab", "ba"):
-            edges = lookup(edges, moves.selectExpr(f"node AS {end}", f"component AS new_{end}"), end, other_end, hot)
-        edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").filter("a < b").distinct()
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for moves in reversed(contractions):
@@ -42,12 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def taste_groups(ratings: DataFrame, min_shared: int = 5, min_weight: float = 0.9) -> DataFrame:
     """Each user's group under chains of strong agreement, named after its smallest id, with its size."""
     matrix = RatingMatrix.of(ratings)
-    links = coded_graph(matrix, min_shared).filter(denoised(F.col("weight")) >= min_weight)
-    users = of_kind(matrix.members, "user", node="code").join(connected_components(links), "node", "left")
+    links = coded_graph(matrix, min_shared).filter(f"{denoised('weight')} >= {min_weight}D")
+    users = of_kind(matrix.members, "user", "code AS node").join(connected_components(links), "node", "left")
     users = materialize(users.selectExpr("user_id", "coalesce(component, node) AS component"))
-    groups = users.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    hot = [group.component for group in heaviest(groups.drop("group_id"), "group_size")]
-    return lookup(users, groups, "component", "user_id", hot).drop("component")
+    groups = users.groupBy("component").agg(*named(group_id="min(user_id)", group_size="count(*)"))
+    return lookup(users, groups, "component", "user_id").drop("component")
 
 
 def rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
@@ -57,18 +55,23 @@ def rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     the cells of the members that it removes, and never rewrites the cells.
     """
     matrix = RatingMatrix.of(ratings)
-    cells = matrix.cells.select(*KINDS)
-    left = {kind: of_kind(matrix.members, kind, **{kind: "code"}, degree="n_cells").drop(f"{kind}_id") for kind in KINDS}
-    is_weak = F.col("degree") < min_degree
-    to_check = list(KINDS)
-    while to_check:
-        side = to_check.pop(0)
-        other = OTHER_SIDE[side]
-        weak = left[side].filter(is_weak).select(side)
-        if weak.isEmpty():
-            continue
-        losses = lookup(cells, weak, side, other, matrix.hot_codes, "left_semi").groupBy(other).count()
-        reduced = left[other].join(losses, other, "left").selectExpr(other, "degree - coalesce(count, 0) AS degree")
-        left = {side: left[side].filter(~is_weak), other: materialize(reduced)}
-        to_check = [other]
+    is_weak = f"degree < {min_degree}"
+    left = {
+        kind: matrix.members.filter(f"kind = '{kind}'").selectExpr(f"code AS {kind}", "n_cells AS degree") for kind in KINDS
+    }
+
+    def peel(kind: str) -> int:
+        """Remove the weak members of one kind, and return how many of the other kind are weak now."""
+        other = OTHER_KIND[kind]
+        lost = lookup(matrix.cells, left[kind].filter(is_weak), kind, other, "left_semi", matrix.hot_codes)
+        losses = lost.groupBy(other).agg(*named(loss="count(*)"))
+        reduced = left[other].join(losses, other, "left").selectExpr(other, "degree - coalesce(loss, 0) AS degree")
+        left[kind] = left[kind].filter(f"NOT {is_weak}")
+        left[other], n_weak = materialize_counting(reduced, is_weak)
+        return n_weak
+
+    peel("user")
+    kind = "item"
+    while peel(kind):
+        kind = OTHER_KIND[kind]
     return matrix.name_members(left["user"], left["item"])

@@ -4,14 +4,14 @@ A dictionary has the columns (kind, id, idx). Each kind is numbered from 0 in id
 ids always get the same numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.operators.ordering import number_rows
-from tasteweave.operators.ratings import by_member, of_kind
-from tasteweave.operators.skew import hot_keys, lookup, lookup_both
+from tasteweave.operators.ratings import KINDS, MEMBER, by_member, of_kind
+from tasteweave.operators.skew import lookup_both
 
-MEMBER = ["kind", "id"]
 LARGEST_IDX = 2**31 - 1
 
 
@@ -26,33 +26,32 @@ def id_dictionaries(ratings: DataFrame) -> DataFrame:
 
 def number_members(members: DataFrame) -> DataFrame:
     """Add `idx` to a table with one row per (kind, id). Reading it fails if a number needs more than 32 bits."""
-    return number_rows(members, ["kind"], ["id"], "idx").withColumn("idx", _checked_int(F.col("idx")))
+    return number_rows(members, "kind", ["id"], "number").selectExpr(*members.columns, _as_idx("number"))
 
 
 def new_entries(dictionaries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Entries for the ids of `ratings` that `dictionaries` lacks, numbered on from its last of each kind."""
     unseen = distinct_ids(ratings).join(dictionaries, MEMBER, "left_anti")
-    one_row_per_kind = dictionaries.groupBy("kind").agg(F.max("idx").alias("last"))
-    numbered = number_rows(unseen, ["kind"], ["id"], "offset").join(F.broadcast(one_row_per_kind), "kind", "left")
-    return numbered.select(*MEMBER, _checked_int(F.expr("offset + coalesce(last, -1) + 1")).alias("idx"))
+    one_row_per_kind = dictionaries.groupBy("kind").agg(*named(last_idx="max(idx)"))
+    numbered = number_rows(unseen, "kind", ["id"], "number").join(F.broadcast(one_row_per_kind), "kind", "left")
+    return numbered.selectExpr(*MEMBER, _as_idx("number + coalesce(last_idx, -1) + 1"))
 
 
-def _checked_int(idx: Column) -> Column:
-    overflow = F.raise_error("more ids of one kind than fit in 32 bits")
-    return F.when(idx <= LARGEST_IDX, idx).otherwise(overflow).cast("int")
+def _as_idx(number: str) -> str:
+    return f"int(if({number} <= {LARGEST_IDX}, {number}, raise_error('more ids of one kind than fit in 32 bits'))) AS idx"
 
 
-def encode_ids(rows: DataFrame, dictionaries: DataFrame, hot: list[str] | None = None) -> DataFrame:
+def encode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Replace `user_id` and `item_id` by `user_idx` and `item_idx`. Rows with an unknown id are dropped."""
-    users, items = of_kind(dictionaries, "user", user_idx="idx"), of_kind(dictionaries, "item", item_idx="idx")
-    names = {"user_id": "user_idx", "item_id": "item_idx"}
-    return lookup_both(rows, users, items, hot=hot).select([names.get(name, name) for name in rows.columns])
+    return _translate(rows, dictionaries, {"user_id": "user_idx", "item_id": "item_idx"})
 
 
 def decode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """The inverse of `encode_ids`."""
-    hot = hot_keys(rows, "user_idx", "item_idx")
-    with_users = lookup(rows, of_kind(dictionaries, "user", user_idx="idx"), "user_idx", "item_idx", hot)
-    with_items = lookup(with_users, of_kind(dictionaries, "item", item_idx="idx"), "item_idx", "user_idx", hot)
-    names = {"user_idx": "user_id", "item_idx": "item_id"}
-    return with_items.select([names.get(name, name) for name in rows.columns])
+    return _translate(rows, dictionaries, {"user_idx": "user_id", "item_idx": "item_id"})
+
+
+def _translate(rows: DataFrame, dictionaries: DataFrame, columns: dict[str, str]) -> DataFrame:
+    users, items = (of_kind(dictionaries, kind, f"idx AS {kind}_idx") for kind in KINDS)
+    translated = lookup_both(rows, users, items, on=list(columns))
+    return translated.selectExpr(*[columns.get(name, name) for name in rows.columns])

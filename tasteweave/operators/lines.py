@@ -8,6 +8,7 @@ A file's header is its first line, whatever that says, and it is dropped whereve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.functions.numeric import is_finite
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -27,22 +28,23 @@ def mark_headers(lines: DataFrame) -> DataFrame:
 
     The join is on the text as well as on the file, so one huge file is spread over all tasks.
     """
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"), F.lit(True).alias("is_header"))
+    headers = lines.groupBy("file_name").agg(*named(line="min_by(line, line_no)", is_header="true"))
     return lines.join(headers, ["file_name", "line"], "left").fillna({"is_header": False})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add user_id, item_id and rating, and the `reason` why the line is invalid, null if it is valid."""
-    fields = lines.withColumn("fields", F.expr("split(trim(TRAILING ',' FROM line), ',', 4)"))
-    number = F.get("fields", 2)
-    typed = fields.withColumn("rating", F.when(number.rlike(_DECIMAL_NUMBER), number.try_cast("double")))
-    reason = (
-        F.when(F.size("fields") < 3, "too_few_fields")
-        .when(F.size("fields") > 3, "too_many_fields")
-        .when(~is_finite(F.col("rating")), "bad_rating")
+    cut = lines.selectExpr("*", "split(trim(TRAILING ',' FROM line), ',', 4) AS fields")
+    rating = f"if(get(fields, 2) RLIKE r'{_DECIMAL_NUMBER}', try_cast(get(fields, 2) AS double), NULL)"
+    return cut.selectExpr("*", f"{rating} AS rating").selectExpr(
+        *lines.columns,
+        "get(fields, 0) AS user_id",
+        "get(fields, 1) AS item_id",
+        "rating",
+        f"""CASE WHEN size(fields) < 3 THEN 'too_few_fields'
+                 WHEN size(fields) > 3 THEN 'too_many_fields'
+                 WHEN NOT {is_finite("rating")} THEN 'bad_rating' END AS reason""",
     )
-    ids = [F.get("fields", 0).alias("user_id"), F.get("fields", 1).alias("item_id")]
-    return typed.select(*lines.columns, *ids, "rating", reason.alias("reason"))
 
 
 def without_valid_text(parsed: DataFrame) -> DataFrame:

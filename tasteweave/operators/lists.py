@@ -4,41 +4,43 @@ A whole list is a single row, so it has to fit in one task. No other operator de
 lists; where one may be too long for a row, `paged_lists` returns the same entries in bounded pages.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tasteweave.functions import named
 from tasteweave.operators.ordering import number_rows
+from tasteweave.operators.skew import lookup
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's sorted (item_id, rating) entries, repeats kept."""
-    return _whole_lists(ratings, "user_id", F.collect_list(F.struct("item_id", "rating")), "n_ratings", "ratings")
+    return _whole_lists(ratings, "user_id", "collect_list(struct(item_id, rating))").toDF("user_id", "n_ratings", "ratings")
 
 
 def user_item_sets(ratings: DataFrame) -> DataFrame:
     """The sorted set of items that each user rated."""
-    return _whole_lists(ratings, "user_id", F.collect_set("item_id"), "n_items", "item_ids")
+    return _whole_lists(ratings, "user_id", "collect_set(item_id)").toDF("user_id", "n_items", "item_ids")
 
 
 def item_user_sets(ratings: DataFrame) -> DataFrame:
     """The inverted index: the sorted set of each item's raters."""
-    return _whole_lists(ratings, "item_id", F.collect_set("user_id"), "n_users", "user_ids")
+    return _whole_lists(ratings, "item_id", "collect_set(user_id)").toDF("item_id", "n_users", "user_ids")
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
     """A similarity graph as parallel lists of ids and weights, each pair under its smaller id."""
-    lists = _whole_lists(edges, "user_a", F.collect_list(F.struct("user_b", "weight")), "n_edges", "edges")
-    return lists.selectExpr("user_a AS user_id", "edges.user_b AS neighbor_ids", "edges.weight AS weights")
+    lists = _whole_lists(edges, "user_a", "collect_list(struct(user_b, weight))")
+    return lists.selectExpr("user_a AS user_id", "entries.user_b AS neighbor_ids", "entries.weight AS weights")
 
 
-def _whole_lists(rows: DataFrame, owner: str, entries: Column, length: str, name: str) -> DataFrame:
-    lists = rows.groupBy(owner).agg(F.sort_array(entries).alias(name))
-    return lists.select(owner, F.size(name).cast("bigint").alias(length), name)
+def _whole_lists(rows: DataFrame, owner: str, collected: str) -> DataFrame:
+    lists = rows.groupBy(owner).agg(*named(entries=f"sort_array({collected})"))
+    return lists.selectExpr(owner, "bigint(size(entries)) AS n_entries", "entries")
 
 
 def paged_lists(rows: DataFrame, owner: str, page_size: int = 1000) -> DataFrame:
     """Each owner's other columns as sorted `entries`, cut into pages numbered from 0."""
     fields = [name for name in rows.columns if name != owner]
-    numbered = number_rows(rows, [owner], fields, "position")
-    pages = numbered.groupBy(owner, F.expr(f"position DIV {page_size}").alias("page"))
-    return pages.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("entries"))
+    numbered = number_rows(rows.selectExpr("*", "0 AS whole"), "whole", [owner, *fields], "number")
+    starts = numbered.groupBy(owner).agg(*named(start="min(number)"))
+    paged = lookup(numbered, starts, owner, "number").selectExpr("*", f"(number - start) DIV {page_size} AS page")
+    return paged.groupBy(owner, "page").agg(*named(entries=f"sort_array(collect_list(struct({', '.join(fields)})))"))

@@ -7,10 +7,10 @@ cheaper than strings, and codes ascend with the ids, so comparisons and tie-brea
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tasteweave.operators.ratings import by_member, cell_statistics, of_kind
-from tasteweave.operators.skew import heaviest, lookup, lookup_both
+from tasteweave.functions import named
+from tasteweave.operators.ratings import MEMBER, by_member, cell_statistics, of_kind
+from tasteweave.operators.skew import heaviest, lookup_both
 from tasteweave.settings import HOT_KEY_ROWS
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
@@ -54,44 +54,42 @@ class RatingMatrix:
     def name_members(self, users: DataFrame, items: DataFrame, *figures: str) -> DataFrame:
         """Turn rows keyed by the codes `user` and `item` into one table of (kind, id, *figures, ...)."""
         rows = users.withColumnRenamed("user", "code").unionByName(items.withColumnRenamed("item", "code"))
-        return self.members.select("kind", "id", "code", *figures).join(rows, "code").drop("code")
+        return self.members.selectExpr(*MEMBER, "code", *figures).join(rows, "code").drop("code")
 
     def name_pairs(self, pairs: DataFrame, *figures: str) -> DataFrame:
         """Add `user_a` and `user_b` to rows with the user codes `a` and `b`.
 
         Each member column in `figures` is added too, with the suffixes `_a` and `_b`.
         """
-        for end, other_end in ("ab", "ba"):
-            users = of_kind(self.members, "user", **{end: "code"}, **{f"{name}_{end}": name for name in figures})
-            pairs = lookup(pairs, users.withColumnRenamed("user_id", f"user_{end}"), end, other_end, self.hot_codes)
-        return pairs
+        users = self.members.filter("kind = 'user'")
+        a, b = (
+            users.selectExpr(f"code AS {end}", f"id AS user_{end}", *[f"{name} AS {name}_{end}" for name in figures])
+            for end in "ab"
+        )
+        return lookup_both(pairs, a, b, hot=self.hot_codes, on=("a", "b"))
 
 
 def _members(cells: DataFrame) -> DataFrame:
-    low, high = F.min("rating"), F.max("rating")
-    members = (
-        by_member(cells, "rating", "n_rows", "row_mean")
-        .groupBy("kind", "id")
-        .agg(
-            F.count("*").alias("n_cells"),
-            F.sum("n_rows").alias("n_ratings"),
-            (F.sum(F.col("n_rows") * F.col("row_mean")) / F.sum("n_rows")).alias("mean_rating"),
-            (low < high).alias("varies"),
-            F.rint(F.greatest(low, F.least(high, F.lit(0.0)))).alias("base"),
-        )
+    figures = named(
+        n_cells="count(*)",
+        n_ratings="sum(n_rows)",
+        mean_rating="sum(n_rows * row_mean) / sum(n_rows)",
+        varies="min(rating) < max(rating)",
+        base="rint(greatest(min(rating), least(max(rating), 0)))",
     )
-    return members.orderBy("kind", "id").withColumn("code", F.monotonically_increasing_id())
+    members = by_member(cells, "rating", "n_rows", "row_mean").groupBy(MEMBER).agg(*figures)
+    return members.orderBy(MEMBER).selectExpr("*", "monotonically_increasing_id() AS code")
 
 
 def _coded_cells(cells: DataFrame, members: DataFrame, hot_ids: list[str]) -> DataFrame:
     users = of_kind(
         members,
         "user",
-        user="code",
-        user_mean="mean_rating",
-        user_base="base",
-        user_varies="varies",
-        n_rated="n_cells",
+        "code AS user",
+        "mean_rating AS user_mean",
+        "base AS user_base",
+        "varies AS user_varies",
+        "n_cells AS n_rated",
     )
-    items = of_kind(members, "item", item="code", n_raters="n_cells")
+    items = of_kind(members, "item", "code AS item", "n_cells AS n_raters")
     return lookup_both(cells, users, items, hot=hot_ids).drop("user_id", "item_id")

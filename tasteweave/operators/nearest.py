@@ -7,14 +7,13 @@ few factors that rating models have and falls with many; more `curves` raise it.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tasteweave.functions import vectors
+from tasteweave.functions import computed_once, rows_of, vectors
 from tasteweave.functions.numeric import clamp
 from tasteweave.operators.ordering import number_rows
 from tasteweave.settings import tasks_for
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import materialize_counting
 
 _KEY_BITS = 62
 
@@ -23,42 +22,41 @@ def similar_items(items: DataFrame, rank: int = 3, k: int = 10, curves: int = 5,
     """For each item with a non-zero vector, `k` others near it, with their `place` and true cosine."""
     if rank > _KEY_BITS:
         raise ValueError(f"vectors may have at most {_KEY_BITS} factors")
-    pointed = items.filter(vectors.length("features", rank) > 0)
-    points = pointed.select("item_id", vectors.direction("features", rank).alias("direction"))
-    placed = materialize(_on_curves(points, rank, curves, seed))
-    lined_up = number_rows(placed, ["curve"], ["z", "item_id"], "position")
+    pointed = items.filter(f"{vectors.length('features', rank)} > 0")
+    points = pointed.selectExpr("item_id", computed_once(direction=vectors.direction("features", rank)))
+    placed, n_placed = materialize_counting(_on_curves(points, rank, curves, seed))
+    lined_up = number_rows(placed, "curve", ["z", "item_id"], "step")
 
-    own = lined_up.selectExpr("curve", f"position DIV {k} AS stretch", "position", "item_id", "direction")
+    own = lined_up.selectExpr("curve", f"step DIV {k} AS stretch", "step", "item_id", "direction")
     others = lined_up.selectExpr(
         "curve",
-        f"explode(sequence(position DIV {k} - 1, position DIV {k} + 1)) AS stretch",
-        "position AS other_position",
+        f"explode(sequence(step DIV {k} - 1, step DIV {k} + 1)) AS stretch",
+        "step AS other_step",
         "item_id AS other_item_id",
         "direction AS other_direction",
     )
-    tasks = tasks_for(items.sparkSession, 2 * k * placed.count())
-    cosine = clamp(vectors.dot("direction", "other_direction", rank), -1.0, 1.0)
     candidates = (
-        own.repartition(tasks, "curve", "stretch")
+        own.repartition(tasks_for(items.sparkSession, 2 * k * n_placed), "curve", "stretch")
         .join(others, ["curve", "stretch"])
-        .filter(f"abs(position - other_position) BETWEEN 1 AND {k}")
-        .select("item_id", "other_item_id", cosine.alias("similarity"))
+        .filter(f"abs(step - other_step) BETWEEN 1 AND {k}")
+        .selectExpr("*", f"{vectors.dot('direction', 'other_direction', rank)} AS cosine")
+        .selectExpr("item_id", "other_item_id", f"{clamp('cosine', -1.0, 1.0)} AS similarity")
     )
     # A neighbour found on several curves shares one dense rank, so the limit can precede the shuffle.
-    place = F.dense_rank().over(Window.partitionBy("item_id").orderBy(F.desc("similarity"), "other_item_id"))
-    nearest = candidates.withColumn("place", place).filter(F.col("place") <= k)
-    return nearest.select("item_id", "place", "other_item_id", "similarity").distinct()
+    place = "dense_rank() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id) AS place"
+    return candidates.selectExpr("item_id", place, "other_item_id", "similarity").filter(f"place <= {k}").distinct()
 
 
 def _on_curves(points: DataFrame, rank: int, curves: int, seed: int) -> DataFrame:
     """One row per point and `curve`, with the point's key `z` along it."""
     bits = min(_KEY_BITS // rank, 30)
     rotations = np.linalg.qr(np.random.default_rng(seed).normal(size=(curves, rank, rank))).Q
+    grid = [f"grid_{axis}" for axis in range(rank)]
 
     def grid_place(axis: np.ndarray) -> str:
-        coordinate = " + ".join(f"direction[{index}] * {factor}D" for index, factor in enumerate(axis))
-        return f"CAST(({coordinate} + 1) / 2 * {2**bits - 1} AS bigint)"
+        coordinate = " + ".join(f"{x} * {factor}D" for x, factor in zip(vectors.components("direction", rank), axis))
+        return f"bigint(({coordinate} + 1) / 2 * {2**bits - 1})"
 
-    copies = ", ".join(f"array({', '.join(map(grid_place, rotation))})" for rotation in rotations)
-    turned = points.selectExpr("*", f"posexplode(array({copies})) AS (curve, grid)")
-    return turned.withColumn("z", vectors.z_order([f"grid[{axis}]" for axis in range(rank)], bits)).drop("grid")
+    copies = [{"curve": str(curve), **dict(zip(grid, map(grid_place, turn)))} for curve, turn in enumerate(rotations)]
+    turned = points.selectExpr("*", rows_of(*copies))
+    return turned.selectExpr(*points.columns, "curve", f"{vectors.z_order(grid, bits)} AS z")

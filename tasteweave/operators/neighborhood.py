@@ -11,15 +11,15 @@ with the smaller id. With "all" it is used by both, and results do not depend on
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tasteweave.functions import named
 from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
-from tasteweave.operators.similarity import both_directions, closest_first, coded_graph
-from tasteweave.operators.skew import hot_keys, lookup, lookup_both, tiled_join
+from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
+from tasteweave.operators.skew import lookup, lookup_both, tiled_join
 from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
@@ -65,42 +65,35 @@ class NeighborhoodModel:
         located = self.locate(requests, voting)
         votes = self.votes(located, voting)
         if voting.nearest:
-            votes = top_k(votes.filter("weight > 0"), ["request"], closest_first("voter"), voting.nearest)
-        tally = votes.groupBy("request").agg(vote_shift().alias("shift"), F.count("*").alias("n_voters"))
-        basis = (
-            F.when(F.col("n_voters").isNotNull(), "voters")
-            .when(F.col("mean_rating").isNotNull(), "user_mean")
-            .otherwise("unknown_user")
-        )
-        return located.join(tally, "request", "left").select(
+            votes = top_k(votes.filter("weight > 0"), "request", f"{CLOSEST_FIRST}, voter", voting.nearest)
+        tally = votes.groupBy("request").agg(*named(shift=vote_shift(), n_voters="count(*)"))
+        return located.join(tally, "request", "left").selectExpr(
             *requests.columns,
-            shifted_mean(F.col("shift")).alias("prediction"),
-            F.coalesce("n_voters", F.lit(0)).alias("n_voters"),
-            basis.alias("basis"),
-            F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+            f"{shifted_mean('shift')} AS prediction",
+            "coalesce(n_voters, 0) AS n_voters",
+            "CASE WHEN n_voters > 0 THEN 'voters' WHEN n_ratings > 0 THEN 'user_mean' ELSE 'unknown_user' END AS basis",
+            "coalesce(n_ratings, 0) AS n_ratings",
         )
 
     def explain(self, requests: DataFrame, k: int = 3, neighbors: str = "higher_id") -> DataFrame:
         """The `k` voters who moved each prediction most, with their signed `contribution` to it."""
         voting = Voting(neighbors)
         located = self.locate(requests, voting)
-        votes = materialize(self.votes(located, voting).select("request", "voter", "weight", "deviation"))
-        totals = votes.groupBy("request").agg(F.sum(F.abs("weight")).alias("total_weight"))
-        shares = lookup(votes, totals, "request", "voter", hot_keys(votes, "request")).withColumn(
-            "contribution", snap_to_zero(F.col("weight") * F.col("deviation") / F.col("total_weight"))
-        )
-        top = top_k(shares, ["request"], [denoised(F.abs("contribution")).desc(), "voter"], k)
-        names = self.users.selectExpr("user AS voter", "user_id AS voter_id")
-        named = lookup(top.join(located, "request"), names, "voter", "request", self.matrix.hot_codes)
-        return named.select(*PAIR, "place", "voter_id", "weight", "contribution")
+        votes = materialize(self.votes(located, voting).selectExpr("request", "voter", "weight", "deviation"))
+        totals = materialize(votes.groupBy("request").agg(*named(total_weight="sum(abs(weight))")))
+        contribution = snap_to_zero("weight * deviation / total_weight")
+        shares = lookup(votes, totals, "request", "voter").selectExpr("*", f"{contribution} AS contribution")
+        top = top_k(shares, "request", f"{denoised('abs(contribution)')} DESC, voter", k).join(located, "request")
+        voters = self.users.selectExpr("user AS voter", "user_id AS voter_id")
+        with_ids = lookup(top, voters, "voter", "request", hot=self.matrix.hot_codes)
+        return with_ids.selectExpr(*PAIR, "place", "voter_id", "weight", "contribution")
 
     def locate(self, requests: DataFrame, voting: Voting) -> DataFrame:
         """Give each request a number, its codes, and the figures of its user and item where known."""
-        users = self.users.withColumnRenamed(f"n_{voting.neighbors}", "n_neighbors")
-        users = users.select("user_id", "user", "n_ratings", "mean_rating", "n_neighbors")
-        items = of_kind(self.matrix.members, "item", item="code", n_raters="n_cells")
+        users = self.users.selectExpr("user_id", "user", "n_ratings", "mean_rating", f"n_{voting.neighbors} AS n_neighbors")
+        items = of_kind(self.matrix.members, "item", "code AS item", "n_cells AS n_raters")
         located = lookup_both(requests, users, items, "left")
-        return materialize(located.withColumn("request", F.monotonically_increasing_id()))
+        return materialize(located.selectExpr("*", "monotonically_increasing_id() AS request"))
 
     def votes(self, located: DataFrame, voting: Voting) -> DataFrame:
         """One row per located `request` and `voter`, with `user`, `weight`, `n_corated` and `deviation`.
@@ -110,16 +103,15 @@ class NeighborhoodModel:
         multiplies the requests that name it.
         """
         links = self._links(voting)
-        from_item = F.col("n_raters") <= F.col("n_neighbors")
-        starts = located.filter((F.col("n_neighbors") > 0) & F.col("item").isNotNull()).select(
+        starts = located.filter("n_neighbors > 0 AND n_raters > 0").selectExpr(
             "request",
             "user",
-            F.when(from_item, F.col("item")).otherwise(F.col("user")).alias("node"),
-            F.when(from_item, F.col("user")).otherwise(F.col("item")).alias("far_node"),
+            "if(n_raters <= n_neighbors, item, user) AS node",
+            "if(n_raters <= n_neighbors, user, item) AS far_node",
         )
         walkable = self._sampled(links, voting) if voting.sample else links
         candidates = tiled_join(starts, walkable, ["node"], ("request", "voter"))
-        far = links.withColumnsRenamed({name: f"far_{name}" for name in links.columns if name != "voter"})
+        far = links.selectExpr("voter", *[f"{name} AS far_{name}" for name in ("node", "offset", "weight", "n_corated")])
         return candidates.join(far, ["far_node", "voter"]).selectExpr(
             "request",
             "user",
@@ -137,39 +129,35 @@ class NeighborhoodModel:
         if voting.neighbors == "all":
             edges = both_directions(self.graph, node=("a", "b"), voter=("b", "a"), level=("level_b", "level_a"))
         else:
-            edges = self.graph.withColumnsRenamed({"a": "node", "b": "voter", "level_b": "level"})
+            edges = self.graph.selectExpr("*", "a AS node", "b AS voter", "level_b AS level")
         centre, edge_offset = ("user_base", "-level") if voting.corated_means else ("user_mean", "0D")
         raters = self.matrix.cells.selectExpr("item AS node", "user AS voter", f"rating - {centre} AS offset")
         neighbors = edges.selectExpr("node", "voter", f"{edge_offset} AS offset", "weight", "n_corated")
         return raters.unionByName(neighbors, allowMissingColumns=True)
 
     def _sampled(self, links: DataFrame, voting: Voting) -> DataFrame:
-        items = of_kind(self.matrix.members, "item", node="code", n_links="n_cells").drop("item_id")
-        sizes = items.union(self.users.select("user", f"n_{voting.neighbors}"))
-        long_lists = sizes.filter(F.col("n_links") > voting.sample)
-        sized = lookup(links, long_lists, "node", "voter", self.matrix.hot_codes, "left")
-        drawn = F.pmod(F.xxhash64("node", "voter"), F.col("n_links")) < voting.sample
-        return sized.filter(F.col("n_links").isNull() | drawn).drop("n_links")
+        """Thin each list that is longer than `voting.sample` to about that length."""
+        items = self.matrix.members.filter("kind = 'item'").selectExpr("code AS node", "n_cells AS n_links")
+        sizes = items.union(self.users.selectExpr("user", f"n_{voting.neighbors}"))
+        long_lists = materialize(sizes.filter(f"n_links > {voting.sample}"))
+        sized = lookup(links, long_lists, "node", "voter", "left", self.matrix.hot_codes)
+        return sized.filter(f"n_links IS NULL OR pmod(xxhash64(node, voter), n_links) < {voting.sample}").drop("n_links")
 
 
 def _users_with_degrees(matrix: RatingMatrix, graph: DataFrame) -> DataFrame:
-    degrees = (
-        both_directions(graph, user=("a", "b"))
-        .groupBy("user")
-        .agg(F.count_if(F.col("user") == F.col("a")).alias("n_higher_id"), F.count("*").alias("n_all"))
-    )
-    return of_kind(matrix.members, "user", "n_ratings", "mean_rating", user="code").join(degrees, "user", "left")
+    ends = both_directions(graph, user=("a", "b"))
+    degrees = ends.groupBy("user").agg(*named(n_higher_id="count_if(user = a)", n_all="count(*)"))
+    return of_kind(matrix.members, "user", "n_ratings", "mean_rating", "code AS user").join(degrees, "user", "left")
 
 
-def vote_shift(counts: Column | None = None) -> Column:
-    """Aggregate votes, or those for which `counts` holds, into a shift of the user's mean."""
-    weight = F.col("weight") if counts is None else F.when(counts, F.col("weight"))
-    return F.sum(weight * F.col("deviation")) / F.sum(F.abs(weight))
+def vote_shift(counts: str = "true") -> str:
+    """Aggregate the votes for which `counts` holds into a shift of the user's mean, null without any."""
+    return f"sum(weight * deviation) FILTER (WHERE {counts}) / sum(abs(weight)) FILTER (WHERE {counts})"
 
 
-def shifted_mean(shift: Column) -> Column:
-    """The prediction for a located request whose votes gave `shift`, which is null without voters."""
-    return snap_to_zero(clamp(F.coalesce(F.col("mean_rating") + shift, "mean_rating", F.lit(0.0))))
+def shifted_mean(shift: str) -> str:
+    """The prediction for a located request whose votes gave `shift`."""
+    return snap_to_zero(clamp(f"coalesce(mean_rating + {shift}, mean_rating, 0)"))
 
 
 def user_cf(train: DataFrame, test: DataFrame, voting: Voting = Voting()) -> DataFrame:

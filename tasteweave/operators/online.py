@@ -8,11 +8,13 @@ vectors, and each member that it names is solved again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
+from tasteweave.functions.vectors import array_of, components
 from tasteweave.operators import ridge
 from tasteweave.operators.factors import FactorModel
-from tasteweave.operators.ids import MEMBER, distinct_ids
-from tasteweave.operators.ratings import PAIR, cell_statistics, of_kind
-from tasteweave.operators.skew import hot_keys, lookup
+from tasteweave.operators.ids import distinct_ids
+from tasteweave.operators.ratings import MEMBER, OTHER_KIND, cell_statistics, of_kind
+from tasteweave.operators.skew import lookup
 from tasteweave.sources.scratch import materialize
 
 # How firmly a member is tied to its starting vector: a stored one, or the typical one of its kind.
@@ -36,25 +38,25 @@ def learn(state: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
     """
     members = materialize(state.unionByName(_newcomers(state, ratings, rank)))
     cells = materialize(cell_statistics(ratings))
-    hot = hot_keys(cells, *PAIR)
     equations = list(ridge.equation_columns(rank))
 
-    def refit(kind: str, other_kind: str, others: DataFrame) -> DataFrame:
-        rows = lookup(cells, of_kind(others, other_kind, "features"), f"{other_kind}_id", f"{kind}_id", hot)
-        added = ridge.normal_equations(rows, [f"{kind}_id"], rank, reg=0.0).drop("n_ratings")
-        parts = added.unionByName(of_kind(members, kind, *equations)).withColumnRenamed(f"{kind}_id", "id")
-        sums = parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in equations])
-        solved = ridge.solve(sums.withColumn("sums", F.struct(*equations)), rank)
-        return solved.select(F.lit(kind).alias("kind"), "id", "features", "sums.*")
+    def refit(kind: str, others: DataFrame) -> DataFrame:
+        key, other_kind = f"{kind}_id", OTHER_KIND[kind]
+        rows = lookup(cells, of_kind(others, other_kind, "features"), f"{other_kind}_id", key)
+        added = ridge.normal_equations(rows, [key], rank, reg=0.0).drop("n_ratings")
+        parts = added.union(of_kind(members, kind, *equations))
+        sums = parts.groupBy(key).agg(*named(**{name: f"sum({name})" for name in equations}))
+        solved = ridge.solve(sums.selectExpr("*", f"struct({', '.join(equations)}) AS sums"), rank)
+        return solved.selectExpr(f"'{kind}' AS kind", f"{key} AS id", "features", "sums.*")
 
-    users = refit("user", "item", members)
-    return users.unionByName(refit("item", "user", users))
+    users = materialize(refit("user", members))
+    return users.union(refit("item", users))
 
 
 def _newcomers(state: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
     """Members without a state start at the mean vector of their kind, or at all ones if there is none."""
-    mean = ", ".join(f"avg(features[{index}])" for index in range(rank))
-    one_row_per_kind = state.groupBy("kind").agg(F.expr(f"array({mean}) AS typical"))
+    mean = array_of(f"avg({x})" for x in components("features", rank))
+    one_row_per_kind = state.groupBy("kind").agg(*named(typical=mean))
     new = distinct_ids(ratings).join(state, MEMBER, "left_anti").join(F.broadcast(one_row_per_kind), "kind", "left")
     started = new.selectExpr(*MEMBER, f"coalesce(typical, array_repeat(1D, {rank})) AS features")
     return _tied_to_features(started, rank, NEWCOMER_STRENGTH)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.sources.scratch import materialize
 
 
@@ -18,26 +19,26 @@ def preview(rows: DataFrame, n: int, keys: Sequence[str] = ("user_id", "item_id"
     return sort_by_key(rows, keys).limit(n)
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each group, with their `place` from 1.
+def top_k(rows: DataFrame, by: str, order: str, k: int) -> DataFrame:
+    """The first `k` rows of each group in the SQL `order`, with their `place` from 1.
 
     For `k` up to 1000, Spark applies the limit before the shuffle too, so a group receives at most
     `k` rows from each task however large it is.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).filter(F.col("place") <= k)
+    place = F.expr(f"row_number() OVER (PARTITION BY {by} ORDER BY {order})")
+    return rows.withColumn("place", place).filter(f"place <= {k}")
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 0 in the given order, as the bigint column `name`.
+def number_rows(rows: DataFrame, by: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each of a few large groups from 0 in the given order, as the bigint column `name`.
 
-    A range sort spreads a large group over many partitions. Each partition numbers its own run of
-    the group, and only the lengths of the runs meet in a window.
+    A range sort spreads each group over many partitions. Each partition numbers its own run of a
+    group, and only the lengths of the runs meet in a window. They are broadcast back: there are no
+    more runs than partitions and groups together.
     """
-    tagged = materialize(
-        rows.orderBy(*by, *order).withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
-    )
-    runs = tagged.groupBy(*by, "_part").agg(F.count("*").alias("_length"), F.min("_at").alias("_start"))
-    rows_before = F.sum("_length").over(Window.partitionBy(*by).orderBy("_part")) - F.col("_length")
-    shifts = runs.select(*by, "_part", (rows_before - F.col("_start")).alias("_shift"))
-    return tagged.join(shifts, [*by, "_part"]).select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+    in_order = rows.orderBy(by, *order)
+    tagged = materialize(in_order.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _at"))
+    runs = tagged.groupBy(by, "_part").agg(*named(_length="count(*)", _start="min(_at)"))
+    rows_before = f"sum(_length) OVER (PARTITION BY {by} ORDER BY _part) - _length"
+    shifts = F.broadcast(runs.selectExpr(by, "_part", f"{rows_before} - _start AS _shift"))
+    return tagged.join(shifts, [by, "_part"]).selectExpr(*rows.columns, f"_at + _shift AS {name}")

@@ -15,118 +15,111 @@ Two kinds of hot key get their own treatment:
   an ordinary two-phase aggregate.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tasteweave.functions import computed_once, named
 from tasteweave.functions.numeric import total
-from tasteweave.functions.pearson import Values
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
-from tasteweave.operators.skew import lookup, tiled_join
+from tasteweave.operators.skew import lookup_both, tiled_join
 from tasteweave.settings import BLOCK_ROWS, tasks_for
 from tasteweave.sources.scratch import materialize
 
-Terms = Callable[[Values, Values], dict[str, Column]]
-
 
 def overlap_sums(
     matrix: RatingMatrix,
     cells: DataFrame,
     values: Sequence[str],
-    terms: Terms,
+    terms: Mapping[str, str],
     min_shared: int = 1,
-    wanted: Callable[[Values, Values], Column] | None = None,
+    wanted: str = "true",
 ) -> DataFrame:
     """One row per pair of user codes `a` < `b`, with each of `terms` summed over their shared items.
 
-    `cells` is `matrix.cells`, perhaps filtered, with the columns `values` that `terms` reads. Every
-    pair that shares at least `min_shared` items appears with complete sums; others may be missing.
-    `wanted` narrows the pairs by values that are the same in all cells of a user.
+    `cells` is `matrix.cells`, perhaps filtered. Terms are SQL over its columns `values`, with the
+    suffixes `_a` and `_b`. Every pair that shares at least `min_shared` items appears with complete
+    sums; others may be missing. `wanted` narrows the pairs by values that all cells of a user share.
     """
     spark = cells.sparkSession
     block = BLOCK_ROWS.of(spark)
+    tasks = tasks_for(spark, matrix.n_matches)
     any_crowded = matrix.max_raters > block
 
-    cells = cells.select("user", "item", "n_raters", *values)
-    carried = _within_stripes(cells.filter(F.col("n_raters").between(2, block)), values)
+    cells = cells.selectExpr("user", "item", "n_raters", *values)
+    carried = _within_stripes(cells.filter(f"n_raters BETWEEN 2 AND {block}").repartition(tasks, "item"), values)
     if any_crowded:
-        crowded = _mark_held(cells.filter(F.col("n_raters") > block), min_shared - 1)
+        crowded = _mark_held(cells.filter(f"n_raters > {block}"), min_shared - 1)
         carried = carried.unionByName(_across_stripes(crowded, values, block))
 
-    is_hot = F.col("a").isin(*matrix.hot_codes)
-    by_user = carried.filter(~is_hot).repartition(tasks_for(spark, matrix.n_matches), "a")
-    sums = _sum_stripes(by_user, values, terms, wanted)
+    is_hot = f"a IN ({', '.join(map(str, matrix.hot_codes))})" if matrix.hot_codes else "false"
+    sums = _sum_stripes(carried.filter(f"NOT {is_hot}").repartition(tasks, "a"), values, terms, wanted)
     if matrix.hot_codes:
-        sums = sums.unionByName(_sum_stripes(carried.filter(is_hot), values, terms, wanted))
+        sums = sums.union(_sum_stripes(carried.filter(is_hot), values, terms, wanted))
     if any_crowded and min_shared > 1:
         sums = _add_held(sums, crowded.filter("held"), values, terms, min_shared - 1, matrix.hot_codes)
     return sums
 
 
 def _stripes(cells: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Pack each bounded group into the parallel arrays `partners` and `<value>_b`, ascending by user."""
-    packed = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("user", *values))).alias("cells"))
-    arrays = [F.col(f"cells.{name}").alias(f"{name}_b") for name in values]
-    return packed.select(*by, F.col("cells.user").alias("partners"), *arrays)
+    """Pack each bounded group into the parallel arrays `partners` and `<value>_list`, ascending by user."""
+    packed = cells.groupBy(*by).agg(*named(cells=f"sort_array(collect_list(struct(user, {', '.join(values)})))"))
+    return packed.selectExpr(*by, "cells.user AS partners", *[f"cells.{name} AS {name}_list" for name in values])
 
 
 def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give each cell of an ordinary item the part of the item's stripe that follows it."""
-    unpacked = _stripes(cells, ["item"], values).select(F.posexplode("partners").alias("at", "a"), "*")
-    own = [F.get(f"{name}_b", "at").alias(f"{name}_a") for name in values]
-    arrays = ["partners", *[f"{name}_b" for name in values]]
-    return unpacked.select("a", *own, *[F.slice(name, F.col("at") + 2, F.size(name)).alias(name) for name in arrays])
+    unpacked = _stripes(cells, ["item"], values).selectExpr("posexplode(partners) AS (slot, a)", "*")
+    own = [f"get({name}_list, slot) AS {name}_a" for name in values]
+    lists = ["partners", *[f"{name}_list" for name in values]]
+    return unpacked.selectExpr("a", *own, *[f"slice({name}, slot + 2, size({name})) AS {name}" for name in lists])
 
 
 def _mark_held(crowded: DataFrame, n_held: int) -> DataFrame:
     """Flag each user's `n_held` most popular crowded items."""
     if not n_held:
-        return crowded.withColumn("held", F.lit(False))
-    held = top_k(crowded, ["user"], [F.desc("n_raters"), "item"], n_held).select("user", "item", "place")
+        return crowded.selectExpr("*", "false AS held")
+    held = top_k(crowded, "user", "n_raters DESC, item", n_held).selectExpr("user", "item", "place")
     marked = crowded.join(held, ["user", "item"], "left")
-    return materialize(marked.withColumn("held", F.col("place").isNotNull()).drop("place"))
+    return materialize(marked.selectExpr(*crowded.columns, "place IS NOT NULL AS held"))
 
 
 def _across_stripes(crowded: DataFrame, values: Sequence[str], block: int) -> DataFrame:
     """Give each cell of a crowded item all the item's stripes, but a held cell none of held cells."""
-    stripe = F.pmod(F.xxhash64("user"), F.ceil(F.col("n_raters") / block))
-    stripes = _stripes(crowded.withColumn("stripe", stripe), ["item", "held", "stripe"], values)
-    meets = F.when(F.col("held"), F.lit([False])).otherwise(F.lit([False, True]))
-    own = [F.col(name).alias(f"{name}_a") for name in values]
-    cells = crowded.select("item", F.explode(meets).alias("held"), F.col("user").alias("a"), *own)
-    return tiled_join(cells, stripes, ["item", "held"], ("a", "stripe"), block).drop("item", "held", "stripe")
+    dealt = crowded.selectExpr("*", f"pmod(xxhash64(user), ceil(n_raters / {block})) AS stripe")
+    stripes = _stripes(dealt, ["item", "held", "stripe"], values)
+    meets = "explode(if(held, array(false), array(false, true))) AS meets"
+    cells = crowded.selectExpr("item", meets, "user AS a", *[f"{name} AS {name}_a" for name in values])
+    met = tiled_join(cells, stripes.withColumnRenamed("held", "meets"), ["item", "meets"], ("a", "stripe"), block)
+    return met.drop("item", "meets", "stripe")
 
 
-def _sum_stripes(
-    carried: DataFrame, values: Sequence[str], terms: Terms, wanted: Callable[[Values, Values], Column] | None
-) -> DataFrame:
-    a = {name: F.col(f"{name}_a") for name in values}
-    b = {name: F.get(f"{name}_b", "at") for name in values}
-    matches = carried.select(F.posexplode("partners").alias("at", "b"), "*").filter(F.col("a") < F.col("b"))
-    if wanted:
-        matches = matches.filter(wanted(a, b))
-    # Sums that cannot be null keep the generated code of later formulas small enough for the JIT compiler.
-    return matches.groupBy("a", "b").agg(*[total(term).alias(name) for name, term in terms(a, b).items()])
+def _sum_stripes(carried: DataFrame, values: Sequence[str], terms: Mapping[str, str], wanted: str) -> DataFrame:
+    unpacked = carried.selectExpr("posexplode(partners) AS (slot, b)", "*")
+    matches = unpacked.selectExpr("*", *[f"get({name}_list, slot) AS {name}_b" for name in values])
+    sums = named(**{name: total(term) for name, term in terms.items()})
+    return matches.filter(f"a < b AND ({wanted})").groupBy("a", "b").agg(*sums)
 
 
 def _add_held(
-    sums: DataFrame, held: DataFrame, values: Sequence[str], terms: Terms, n_held: int, hot: Sequence[int]
+    sums: DataFrame, held: DataFrame, values: Sequence[str], terms: Mapping[str, str], n_held: int, hot: Sequence[int]
 ) -> DataFrame:
     """Add the terms of the items that both users of a pair held back."""
-    entries = F.collect_list(F.struct("item", F.struct(*values).alias("cell")))
-    per_user = materialize(held.groupBy("user").agg(entries.alias("entries")))
-    as_list = per_user.select(F.col("user").alias("a"), F.col("entries").alias("held_a"))
-    as_map = per_user.select(F.col("user").alias("b"), F.map_from_entries("entries").alias("held_b"))
-    pairs = lookup(lookup(sums, as_list, "a", "b", hot, "left"), as_map, "b", "a", hot, "left")
+    per_user = materialize(held.groupBy("user").agg(*named(held=f"collect_list(struct(item, {', '.join(values)}))")))
+    a, b = (
+        per_user.selectExpr(f"user AS {end}", *[f"held.{name} AS held_{name}_{end}" for name in ("item", *values)])
+        for end in "ab"
+    )
+    pairs = lookup_both(sums, a, b, "left", hot, on=("a", "b"))
+    carried = [name for name in pairs.columns if name not in terms]
     for slot in range(n_held):
-        mine = F.get("held_a", slot)
-        theirs = F.try_element_at("held_b", mine["item"])
-        shared = theirs.isNotNull()
-        added = terms({name: mine["cell"][name] for name in values}, {name: theirs[name] for name in values})
-        pairs = pairs.withColumns(
-            {name: F.coalesce(F.when(shared, F.col(name) + term), name) for name, term in added.items()}
+        found = pairs.selectExpr("*", f"int(array_position(held_item_b, get(held_item_a, {slot}))) - 1 AS slot_b")
+        matched = found.selectExpr(
+            "*",
+            *[f"get(held_{name}_a, {slot}) AS {name}_a" for name in values],
+            *[f"get(held_{name}_b, slot_b) AS {name}_b" for name in values],
         )
-    # Behind a generator, the new sums are computed once instead of being inlined into every later filter.
-    return pairs.select(F.inline(F.array(F.struct(*sums.columns))))
+        added = [f"coalesce(if(slot_b >= 0, {name} + {term}, NULL), {name}) AS {name}" for name, term in terms.items()]
+        pairs = matched.selectExpr(*carried, *added)
+    return pairs.selectExpr("a", "b", computed_once(**{name: name for name in terms}))

@@ -3,34 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.functions.numeric import HIGHEST_RATING, LOWEST_RATING, clamp
 from tasteweave.operators.ratings import PAIR
-from tasteweave.operators.skew import hot_keys, lookup
+from tasteweave.operators.skew import lookup
 
 
 def clamp_predictions(predictions: DataFrame, low: float = LOWEST_RATING, high: float = HIGHEST_RATING) -> DataFrame:
-    return predictions.withColumn("prediction", clamp(F.col("prediction"), low, high))
+    return predictions.withColumn("prediction", F.expr(clamp("prediction", low, high)))
 
 
 def highest_predictions(predictions: DataFrame) -> DataFrame:
     """One `prediction` per pair, the highest."""
-    return predictions.groupBy(PAIR).agg(F.max("prediction").alias("prediction"))
+    return predictions.groupBy(PAIR).agg(*named(prediction="max(prediction)"))
 
 
 def fill_cold_start(requests: DataFrame, predictions: DataFrame, means: DataFrame, default: float = 0.0) -> DataFrame:
-    """Answer each distinct request by its highest prediction, else the user's mean, else `default`."""
-    asked = requests.select(*PAIR, F.lit(True).alias("asked"))
-    answers = (
-        asked.unionByName(predictions.select(*PAIR, "prediction"), allowMissingColumns=True)
-        .groupBy(PAIR)
-        .agg(F.max("asked").alias("asked"), F.max("prediction").alias("score"))
-        .filter("asked")
-    )
-    basis = (
-        F.when(F.col("score").isNotNull(), "score")
-        .when(F.col("mean_rating").isNotNull(), "user_mean")
-        .otherwise("unknown_user")
-    )
-    return lookup(answers, means, "user_id", "item_id", hot_keys(requests, "user_id"), "left").select(
-        *PAIR, F.coalesce("score", "mean_rating", F.lit(default)).alias("prediction"), basis.alias("basis")
+    """Answer each request by its highest prediction, else the user's mean, else `default`, and name the `basis`."""
+    answers = requests.join(highest_predictions(predictions).withColumnRenamed("prediction", "score"), PAIR, "left")
+    return lookup(answers, means, "user_id", "item_id", "left").selectExpr(
+        *PAIR,
+        f"coalesce(score, mean_rating, {default}D) AS prediction",
+        """CASE WHEN score IS NOT NULL THEN 'score'
+                WHEN mean_rating IS NOT NULL THEN 'user_mean'
+                ELSE 'unknown_user' END AS basis""",
     )

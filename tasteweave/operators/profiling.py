@@ -1,14 +1,21 @@
 """Reports on the data itself, to be read before a model is built."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tasteweave.functions import named, rows_of
 from tasteweave.functions.numeric import HIGHEST_RATING, LOWEST_RATING, pair_count, total
 from tasteweave.operators.ids import distinct_ids
-from tasteweave.operators.ratings import PAIR, by_member, is_usable_row, of_kind, request_counts, union_ratings
-from tasteweave.operators.skew import hot_keys, lookup, lookup_both
+from tasteweave.operators.ratings import (
+    KINDS,
+    MEMBER,
+    PAIR,
+    by_member,
+    is_usable_row,
+    of_kind,
+    request_counts,
+    union_ratings,
+)
+from tasteweave.operators.skew import lookup, lookup_both
 from tasteweave.sources.scratch import materialize
 
 SITUATIONS = ("seen_pair", "known", "new_user", "new_item", "new_both")
@@ -20,65 +27,52 @@ _ITEM_SKETCH_BITS = 11
 
 def quality_report(**tables: DataFrame) -> DataFrame:
     """One row per raw table: its unusable rows, and the suspect ones among the rest."""
-    reports = [_quality(rows).select(F.lit(origin).alias("origin"), "*") for origin, rows in tables.items()]
-    return reduce(DataFrame.union, reports)
+    return union_ratings(**{origin: _quality(rows) for origin, rows in tables.items()})
 
 
 def _quality(rows: DataFrame) -> DataFrame:
-    pairs = (
-        rows.groupBy(*PAIR, "rating")
-        .count()
-        .groupBy(*PAIR, is_usable_row().alias("usable"))
-        .agg(
-            F.sum("count").alias("n"),
-            F.count("*").alias("n_distinct"),
-            F.sum(F.when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("count"))).alias("n_off"),
-        )
+    distinct = rows.groupBy(*PAIR, "rating").agg(*named(copies="count(*)"))
+    off_scale = f"rating NOT BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
+    pairs = distinct.groupBy(*PAIR, *named(usable=is_usable_row())).agg(
+        *named(n="sum(copies)", n_distinct="count(*)", n_off=total("copies", off_scale))
     )
     odd_id = " OR ".join(f"{name} = '' OR {name} != trim({name})" for name in PAIR)
-    counts = {
-        "n_rows": "sum(n)",
-        "n_unusable": "sum(n) FILTER (WHERE NOT usable)",
-        "n_off_scale": "sum(n_off) FILTER (WHERE usable)",
-        "n_odd_id": f"sum(n) FILTER (WHERE usable AND ({odd_id}))",
-        "n_copies": "sum(n - n_distinct) FILTER (WHERE usable)",
-        "n_conflicts": "count_if(usable AND n_distinct > 1)",
-    }
-    return pairs.selectExpr(*[f"coalesce({count}, 0) AS {name}" for name, count in counts.items()])
+    counts = named(
+        n_rows=total("n"),
+        n_unusable=total("n", "NOT usable"),
+        n_off_scale=total("n_off", "usable"),
+        n_odd_id=total("n", f"usable AND ({odd_id})"),
+        n_copies=total("n - n_distinct", "usable"),
+        n_conflicts="count_if(usable AND n_distinct > 1)",
+    )
+    return pairs.agg(*counts)
 
 
 def matrix_size(ratings: DataFrame) -> DataFrame:
     """One row: the size of the rating matrix and of the similarity work that it implies."""
-    members = (
-        by_member(request_counts(ratings), "n_rows")
-        .groupBy("kind", "id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("degree"))
-    )
-    is_item = F.col("kind") == "item"
-    n_raters = F.when(is_item, F.col("degree"))
-    return members.agg(
-        total(F.when(is_item, F.col("n_rows"))).alias("n_ratings"),
-        F.count_if(~is_item).alias("n_users"),
-        F.count_if(is_item).alias("n_items"),
-        total(n_raters).alias("n_cells"),
-        pair_count(F.count_if(~is_item)).alias("n_pairs"),
-        total(pair_count(n_raters)).alias("n_corated"),
-        F.coalesce(F.max(n_raters), F.lit(0)).alias("max_raters"),
+    cells = by_member(request_counts(ratings), "n_rows")
+    members = cells.groupBy(MEMBER).agg(*named(n_rows="sum(n_rows)", degree="count(*)"))
+    is_item, n_users = "kind = 'item'", "count_if(kind = 'user')"
+    sizes = named(
+        n_ratings=total("n_rows", is_item),
+        n_users=n_users,
+        n_items=f"count_if({is_item})",
+        n_cells=total("degree", is_item),
+        n_pairs=pair_count(n_users),
+        n_corated=total(pair_count("degree"), is_item),
+        max_raters=f"coalesce(max(degree) FILTER (WHERE {is_item}), 0)",
     )
+    return members.agg(*sizes)
 
 
 def estimated_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
     """Estimated distinct users, items and cells of each table and of "both", from one scan of each."""
-    counted = {"n_users": ["user_id"], "n_items": ["item_id"], "n_cells": PAIR}
-    sketches = [F.hll_sketch_agg(F.xxhash64(*keys), _TABLE_SKETCH_BITS).alias(name) for name, keys in counted.items()]
-    train, test = (rows.agg(F.count("*").alias("n_ratings"), *sketches) for rows in (train, test))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return (
-        union_ratings(train=train, test=test)
-        .withColumn("origin", F.explode(F.array("origin", F.lit("both"))))
-        .groupBy("origin")
-        .agg(F.sum("n_ratings").alias("n_ratings"), *estimates)
-    )
+    counted = {"n_users": "user_id", "n_items": "item_id", "n_cells": "user_id, item_id"}
+    sketches = {name: f"hll_sketch_agg(xxhash64({keys}), {_TABLE_SKETCH_BITS})" for name, keys in counted.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    train, test = (rows.agg(*named(n_ratings="count(*)", **sketches)) for rows in (train, test))
+    shared = union_ratings(train=train, test=test).selectExpr("explode(array(origin, 'both')) AS origin", "n_ratings", *counted)
+    return shared.groupBy("origin").agg(*named(n_ratings="sum(n_ratings)", **estimates))
 
 
 def estimated_reach(ratings: DataFrame) -> DataFrame:
@@ -88,40 +82,27 @@ def estimated_reach(ratings: DataFrame) -> DataFrame:
     work is linear in the cells however popular an item is.
     """
     cells = materialize(ratings.select(PAIR).distinct())
-    raters = cells.groupBy("item_id").agg(F.hll_sketch_agg(F.xxhash64("user_id"), _ITEM_SKETCH_BITS).alias("raters"))
-    return (
-        lookup(cells, raters, "item_id", "user_id", hot_keys(cells, "item_id"))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.expr("greatest(hll_sketch_estimate(hll_union_agg(raters)) - 1, 0)").alias("reach"),
-        )
-    )
+    sketches = cells.groupBy("item_id").agg(*named(raters=f"hll_sketch_agg(xxhash64(user_id), {_ITEM_SKETCH_BITS})"))
+    reach = named(n_items="count(*)", reach="greatest(hll_sketch_estimate(hll_union_agg(raters)) - 1, 0)")
+    return lookup(cells, materialize(sketches), "item_id", "user_id").groupBy("user_id").agg(*reach)
 
 
 def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test rows and pairs in each of the `SITUATIONS`, by what train knows about them."""
-    pairs = (
-        union_ratings(train=train.select(PAIR), test=test.select(PAIR))
-        .groupBy(PAIR)
-        .agg(F.expr("count_if(origin = 'test') AS n_rows"), F.expr("bool_or(origin = 'train') AS seen"))
-        .filter("n_rows > 0")
-    )
-    ids = materialize(distinct_ids(train).withColumn("known", F.lit(True)))
-    users, items = of_kind(ids, "user", known_user="known"), of_kind(ids, "item", known_item="known")
-    situation = F.expr(
+    ids = materialize(distinct_ids(train))
+    users, items = (of_kind(ids, kind, f"true AS known_{kind}") for kind in KINDS)
+    seen = train.selectExpr(*PAIR, "true AS seen").distinct()
+    pairs = lookup_both(request_counts(test), users, items, "left").join(seen, PAIR, "left")
+    placed = pairs.selectExpr(
+        "n_rows AS n",
         """CASE WHEN seen THEN 'seen_pair'
                 WHEN known_user AND known_item THEN 'known'
                 WHEN known_item THEN 'new_user'
                 WHEN known_user THEN 'new_item'
-                ELSE 'new_both' END"""
+                ELSE 'new_both' END AS found""",
     )
-    placed = lookup_both(pairs, users, items, "left", hot_keys(test, *PAIR)).withColumn("situation", situation)
     rows = [
-        f"""named_struct(
-            'situation', '{name}',
-            'n_rows', coalesce(sum(n_rows) FILTER (WHERE situation = '{name}'), 0),
-            'n_pairs', count_if(situation = '{name}'))"""
+        {"situation": f"'{name}'", "n_rows": total("n", f"found = '{name}'"), "n_pairs": f"count_if(found = '{name}')"}
         for name in SITUATIONS
     ]
-    return placed.agg(F.array(*map(F.expr, rows)).alias("rows")).select(F.inline("rows"))
+    return placed.selectExpr(rows_of(*rows))

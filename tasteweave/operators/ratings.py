@@ -6,17 +6,19 @@ values.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tasteweave.functions import named, rows_of
 from tasteweave.functions.numeric import is_finite, pair_count
 
 PAIR = ["user_id", "item_id"]
+MEMBER = ["kind", "id"]
 KINDS = ("user", "item")
+OTHER_KIND = {"user": "item", "item": "user"}
 
 
-def is_usable_row(value: str = "rating") -> Column:
-    return F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & is_finite(F.col(value))
+def is_usable_row(value: str = "rating") -> str:
+    return f"(user_id IS NOT NULL AND item_id IS NOT NULL AND {is_finite(value)})"
 
 
 def usable(rows: DataFrame, value: str = "rating") -> DataFrame:
@@ -26,25 +28,24 @@ def usable(rows: DataFrame, value: str = "rating") -> DataFrame:
 
 def union_ratings(**tables: DataFrame) -> DataFrame:
     """The bag union of some tables, with each row's keyword as its `origin`."""
-    tagged = [rows.select(F.lit(origin).alias("origin"), "*") for origin, rows in tables.items()]
+    tagged = [rows.selectExpr(f"'{origin}' AS origin", "*") for origin, rows in tables.items()]
     return reduce(DataFrame.unionByName, tagged)
 
 
 def transpose(rows: DataFrame) -> DataFrame:
     """Swap users and items, which turns any user-based operator into its item-based twin."""
-    return rows.withColumns({"user_id": F.col("item_id"), "item_id": F.col("user_id")})
+    swapped = {"user_id": "item_id AS user_id", "item_id": "user_id AS item_id"}
+    return rows.selectExpr(*[swapped.get(name, name) for name in rows.columns])
 
 
 def by_member(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row twice, as (kind, id, *columns): once under its user and once under its item."""
-    both = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in KINDS]
-    return rows.select(F.inline(F.array(*both)), *columns)
+    return rows.selectExpr(rows_of(*[{"kind": f"'{kind}'", "id": f"{kind}_id"} for kind in KINDS]), *columns)
 
 
-def of_kind(members: DataFrame, kind: str, *columns: str, **renamed: str) -> DataFrame:
-    """The users or the items of a (kind, id, ...) table, keyed by `user_id` or `item_id`."""
-    aliases = [F.col(source).alias(name) for name, source in renamed.items()]
-    return members.filter(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), *columns, *aliases)
+def of_kind(members: DataFrame, kind: str, *expressions: str) -> DataFrame:
+    """The users or the items of a (kind, id, ...) table, as `user_id` or `item_id` and some expressions."""
+    return members.filter(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id", *expressions)
 
 
 def request_pairs(test: DataFrame, distinct: bool = True) -> DataFrame:
@@ -54,33 +55,29 @@ def request_pairs(test: DataFrame, distinct: bool = True) -> DataFrame:
 
 def request_counts(test: DataFrame) -> DataFrame:
     """Each distinct pair with the number of rows that ask for it."""
-    return test.groupBy(PAIR).agg(F.count("*").alias("n_rows"))
+    return test.groupBy(PAIR).agg(*named(n_rows="count(*)"))
 
 
 def cell_statistics(ratings: DataFrame, keep: str = "max") -> DataFrame:
     """One row per pair: its highest (or lowest) `rating`, and the count, mean and variance of its rows."""
-    survivors = {"max": F.max, "min": F.min}
-    if keep not in survivors:
+    if keep not in ("max", "min"):
         raise ValueError(f"keep is 'max' or 'min', not {keep!r}")
     return ratings.groupBy(PAIR).agg(
-        survivors[keep]("rating").alias("rating"),
-        F.count("*").alias("n_rows"),
-        F.avg("rating").alias("row_mean"),
-        F.var_pop("rating").alias("row_variance"),
+        *named(rating=f"{keep}(rating)", n_rows="count(*)", row_mean="avg(rating)", row_variance="var_pop(rating)")
     )
 
 
 def rating_cells(ratings: DataFrame, keep: str = "max") -> DataFrame:
     """The sparse rating matrix: one `rating` per pair, and the `n_rows` it was chosen from."""
-    return cell_statistics(ratings, keep).select(*PAIR, "rating", "n_rows")
+    return cell_statistics(ratings, keep).drop("row_mean", "row_variance")
 
 
 def user_means(ratings: DataFrame) -> DataFrame:
     """The count and mean of all of each user's rows, repeats included."""
-    return ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    return ratings.groupBy("user_id").agg(*named(n_ratings="count(*)", mean_rating="avg(rating)"))
 
 
 def user_counts(ratings: DataFrame) -> DataFrame:
     """One row: the number of users and of unordered pairs of them, overlapping or not."""
-    users = ratings.agg(F.count_distinct("user_id").alias("n_users"))
-    return users.withColumn("n_pairs", pair_count(F.col("n_users")))
+    users = ratings.selectExpr("count(DISTINCT user_id) AS n_users")
+    return users.selectExpr("n_users", f"{pair_count('n_users')} AS n_pairs")

@@ -13,16 +13,15 @@ is still exact, but little is pruned.
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tasteweave.functions import vectors
+from tasteweave.functions import computed_once, named, vectors
 from tasteweave.functions.numeric import NOISE, denoised
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR
-from tasteweave.operators.skew import tiled_join
-from tasteweave.sources.scratch import materialize
+from tasteweave.operators.skew import lookup, tiled_join
+from tasteweave.sources.scratch import materialize, materialize_counting
 
 # Each level cuts a cone into about this many, and the last leaves about this many users in a cone.
 _BRANCHING = 16
@@ -31,6 +30,7 @@ _USERS_PER_CONE = 32
 _SPARE_DEPTHS = (14, 490)
 # Covers the rounding error of the bounds, relative to the item's length.
 _BOUND_SLACK = 1e-7
+_BEST_FIRST = "score DESC, item_id"
 
 
 def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) -> DataFrame:
@@ -40,18 +40,17 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
     rated too many of their best items is searched again, deeper, and at last over all items.
     """
     rated = rated.select(PAIR).distinct()
-    users = model.users.select(
+    rank = model.rank
+    users = model.users.selectExpr(
         "user_id",
-        F.col("features").alias("user_features"),
-        vectors.length("features", model.rank).alias("length"),
-        vectors.direction("features", model.rank).alias("direction"),
+        "features AS user_features",
+        computed_once(length=vectors.length("features", rank), direction=vectors.direction("features", rank)),
     )
     items = model.items.selectExpr("item_id", "features AS item_features")
-    best_first = [F.desc("score"), "item_id"]
 
     def best_unrated(scored: DataFrame) -> DataFrame:
-        best = top_k(scored.join(rated, PAIR, "left_anti"), ["user_id"], best_first, n)
-        return best.select("user_id", "place", "item_id", "score", "user_features", "item_features")
+        best = top_k(scored.join(rated, PAIR, "left_anti"), "user_id", _BEST_FIRST, n)
+        return best.selectExpr("user_id", "place", "item_id", "score", "user_features", "item_features")
 
     lists = []
     n_users = users.count()
@@ -59,73 +58,71 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
         if n_users <= _USERS_PER_CONE:
             break
         levels = max(1, math.floor(math.log(n_users / _USERS_PER_CONE, _BRANCHING)))
-        shortlists = _shortlists(users, items, model.rank, depth, levels)
-        scored = _score(users.withColumn("cone", _cone(levels, model.rank)), shortlists, model.rank)
-        found = materialize(best_unrated(top_k(scored, ["user_id"], best_first, depth)))
-        served = found.filter(F.col("place") == n).select("user_id")
+        shortlists = _shortlists(users, items, rank, depth, levels)
+        scored = _score(_in_cones(users, levels, rank), shortlists, rank)
+        found = materialize(best_unrated(top_k(scored, "user_id", _BEST_FIRST, depth)))
+        served = found.filter(f"place = {n}").selectExpr("user_id")
         lists.append(found.join(served, "user_id", "left_semi"))
-        users = materialize(users.join(served, "user_id", "left_anti"))
-        n_users = users.count()
+        users, n_users = materialize_counting(users.join(served, "user_id", "left_anti"))
     if n_users or not lists:
-        users, items = (materialize(side.withColumn("cone", _cone(0, model.rank))) for side in (users, items))
-        lists.append(best_unrated(_score(users, items, model.rank)))
-    return reduce(DataFrame.unionByName, lists)
+        users, items = (materialize(_in_cones(side, 0, rank)) for side in (users, items))
+        lists.append(best_unrated(_score(users, items, rank)))
+    return reduce(DataFrame.union, lists)
 
 
 def _score(users: DataFrame, shortlists: DataFrame, rank: int) -> DataFrame:
     pairs = tiled_join(users, shortlists, ["cone"], ("user_id", "item_id"))
-    return pairs.withColumn("score", denoised(vectors.dot("user_features", "item_features", rank)))
+    return pairs.selectExpr("*", f"{denoised(vectors.dot('user_features', 'item_features', rank))} AS score")
 
 
-def _cone(level: int, rank: int) -> Column:
+def _cone(level: int, rank: int) -> str:
     """The name of the grid cell that holds a user's direction. Cells of one level nest in those before."""
     if not level:
-        return F.lit("all")
+        return "'all'"
     cells_per_unit = 2 * 4 ** (level - 1)
-    places = ", ".join(f"floor(direction[{axis}] * {cells_per_unit})" for axis in range(rank))
-    return F.expr(f"if(length > 0, concat_ws(' ', {places}), 'zero')")
+    places = ", ".join(f"floor({x} * {cells_per_unit})" for x in vectors.components("direction", rank))
+    return f"if(length > 0, concat_ws(' ', {places}), 'zero')"
+
+
+def _in_cones(rows: DataFrame, level: int, rank: int) -> DataFrame:
+    return rows.selectExpr(f"{_cone(level, rank)} AS cone", "*")
 
 
 def _shortlists(users: DataFrame, items: DataFrame, rank: int, depth: int, levels: int) -> DataFrame:
     """(cone, item_id, item_features): for each finest cone, a superset of each user's best `depth` items."""
-    first_of_equals = top_k(items, ["item_features"], ["item_id"], depth)
-    kept = materialize(first_of_equals.select(_cone(0, rank).alias("cone"), *items.columns))
+    first_of_equals = top_k(items, "item_features", "item_id", depth).drop("place")
+    kept = materialize(_in_cones(first_of_equals, 0, rank))
     for level in range(1, levels + 1):
         cones = materialize(_cone_shapes(users.filter("length > 0"), level, rank))
         inherited = tiled_join(kept.withColumnRenamed("cone", "parent"), cones, ["parent"], ("item_id", "cone"))
-        kept = materialize(_prune(_with_bounds(inherited, rank), depth).select(kept.columns))
+        kept = materialize(_prune(_with_bounds(inherited, rank), depth).selectExpr(*kept.columns))
     # To a zero vector all items score alike, so it takes them in id order.
-    for_zero = items.orderBy("item_id").limit(depth).withColumn("cone", F.lit("zero"))
-    return kept.unionByName(for_zero)
+    return kept.union(items.orderBy("item_id").limit(depth).selectExpr("'zero'", "*"))
 
 
 def _cone_shapes(users: DataFrame, level: int, rank: int) -> DataFrame:
     """Each occupied cone's axis and opening angle, from the ball around its directions' bounding box."""
-    lows, highs = ([f"{end}(direction[{axis}])" for axis in range(rank)] for end in ("min", "max"))
-    centre = ", ".join(f"({low} + {high}) / 2" for low, high in zip(lows, highs))
-    diagonal = " + ".join(f"pow({high} - {low}, 2)" for low, high in zip(lows, highs))
-    boxes = users.groupBy(_cone(level - 1, rank).alias("parent"), _cone(level, rank).alias("cone")).agg(
-        F.expr(f"array({centre}) AS centre"),
-        F.expr(f"sqrt({diagonal}) / 2 AS radius"),
-        F.expr(f"2 * {NOISE} / min(length) AS tie_margin"),
+    axes = vectors.components("direction", rank)
+    box = named(
+        centre=vectors.array_of(f"(min({x}) + max({x})) / 2" for x in axes),
+        corner=vectors.array_of(f"(max({x}) - min({x})) / 2" for x in axes),
+        tie_margin=f"2 * {NOISE} / min(length)",
     )
-    distance = vectors.length("centre", rank)
-    angle = F.when(F.col("radius") < distance, F.asin(F.col("radius") / distance)).otherwise(math.pi)
+    boxes = users.groupBy(*named(parent=_cone(level - 1, rank), cone=_cone(level, rank))).agg(*box)
+    radius, distance = vectors.length("corner", rank), vectors.length("centre", rank)
+    opened = boxes.selectExpr("*", f"if({radius} < {distance}, asin({radius} / {distance}), pi()) AS angle")
     axis = vectors.direction("centre", rank)
-    return boxes.select(
-        "parent", "cone", "tie_margin", axis.alias("axis"), F.cos(angle).alias("cos"), F.sin(angle).alias("sin")
-    )
+    return opened.selectExpr("parent", "cone", "tie_margin", f"{axis} AS axis", "cos(angle) AS cos", "sin(angle) AS sin")
 
 
 def _with_bounds(pairs: DataFrame, rank: int) -> DataFrame:
     """The `upper` and `lower` bound on the item's dot product with any unit vector in the cone."""
-    split = pairs.withColumns(
-        {"size": vectors.length("item_features", rank), "along": vectors.dot("item_features", "axis", rank)}
-    ).selectExpr("*", "sqrt(greatest(size * size - along * along, 0)) AS across")
-    return split.selectExpr(
+    size, along = vectors.length("item_features", rank), vectors.dot("item_features", "axis", rank)
+    across = "sqrt(greatest(size * size - along * along, 0))"
+    return pairs.selectExpr("*", computed_once(size=size, along=along)).selectExpr(
         "*",
-        f"if(along >= size * cos, size, along * cos + across * sin) + {_BOUND_SLACK} * size AS upper",
-        f"if(-along >= size * cos, -size, along * cos - across * sin) - {_BOUND_SLACK} * size AS lower",
+        f"if(along >= size * cos, size, along * cos + {across} * sin) + {_BOUND_SLACK} * size AS upper",
+        f"if(-along >= size * cos, -size, along * cos - {across} * sin) - {_BOUND_SLACK} * size AS lower",
     )
 
 
@@ -135,7 +132,7 @@ def _prune(bounded: DataFrame, depth: int) -> DataFrame:
     The bar is taken among the winners of many hash buckets, which is nearly as high as the true
     `depth`-th lower bound and needs no sort of the items.
     """
-    bucket = F.pmod(F.xxhash64("item_id"), F.lit(8 * depth))
-    winners = bounded.groupBy("cone", bucket).agg(F.max("lower").alias("bar"))
-    bars = top_k(winners, ["cone"], [F.desc("bar")], depth).filter(F.col("place") == depth).select("cone", "bar")
-    return bounded.join(materialize(bars), "cone", "left").filter("bar IS NULL OR upper + tie_margin >= bar")
+    buckets = bounded.groupBy("cone", *named(bucket=f"pmod(xxhash64(item_id), {8 * depth})"))
+    winners = buckets.agg(*named(bar="max(lower)"))
+    bars = top_k(winners, "cone", "bar DESC", depth).filter(f"place = {depth}").selectExpr("cone", "bar")
+    return lookup(bounded, materialize(bars), "cone", "item_id", "left").filter("bar IS NULL OR upper + tie_margin >= bar")

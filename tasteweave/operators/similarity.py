@@ -8,11 +8,10 @@ rating. The *bag* reading matches every rating with every rating, so an item rat
 gives j·k matches. Graphs use the set reading; co-rated means and the dense matrix use the bag one.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tasteweave.functions import pearson
-from tasteweave.functions.numeric import NOISE, clamp, denoised, snap_to_zero
+from tasteweave.functions import computed_once, pearson, rows_of
+from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.overlap import overlap_sums
@@ -23,6 +22,9 @@ from tasteweave.sources.scratch import materialize
 USER_PAIR = ["user_a", "user_b"]
 EDGE = [*USER_PAIR, "n_corated", "weight"]
 
+# The order of like-mindedness. Callers break the remaining ties by id.
+CLOSEST_FIRST = f"{denoised('weight')} DESC, n_corated DESC"
+
 
 def corated_ratings(ratings: DataFrame, keep: str = "max") -> DataFrame:
     """Both ratings of every item shared by `user_a` < `user_b`, in the set reading.
@@ -30,54 +32,55 @@ def corated_ratings(ratings: DataFrame, keep: str = "max") -> DataFrame:
     An item with d raters has d(d-1)/2 such rows. Nothing else here needs them listed.
     """
     cells = materialize(rating_cells(ratings, keep).drop("n_rows"))
-    return _pairs_within(cells, "item_id").select(*USER_PAIR, "item_id", "rating_a", "rating_b")
+    return _pairs_within(cells, "item_id").selectExpr(*USER_PAIR, "item_id", "rating_a", "rating_b")
 
 
 def corated_bag(ratings: DataFrame) -> DataFrame:
     """Like `corated_ratings`, in the bag reading."""
     counted = materialize(ratings.groupBy(*PAIR, "rating").count())
-    times = (F.col("count_a") * F.col("count_b")).alias("times")
-    matches = _pairs_within(counted, "item_id").select(*USER_PAIR, "item_id", "rating_a", "rating_b", times)
+    matches = _pairs_within(counted, "item_id").selectExpr(
+        *USER_PAIR, "item_id", "rating_a", "rating_b", "count_a * count_b AS times"
+    )
     return matches.filter("times = 1").drop("times").union(repeat_rows(matches.filter("times > 1"), "times"))
 
 
 def user_pairs(ratings: DataFrame) -> DataFrame:
     """Every pair `user_a` < `user_b`, overlapping or not. Meant for panels, as it has n(n-1)/2 rows."""
-    users = materialize(ratings.select("user_id", F.lit(0).alias("panel")).distinct())
-    return _pairs_within(users, "panel").select(USER_PAIR)
+    users = materialize(ratings.selectExpr("user_id", "0 AS panel").distinct())
+    return _pairs_within(users, "panel").drop("panel")
 
 
 def _pairs_within(rows: DataFrame, group: str) -> DataFrame:
-    rows = rows.withColumnRenamed("user_id", "user")
-    a, b = (rows.withColumnsRenamed({name: f"{name}_{end}" for name in rows.columns if name != group}) for end in "ab")
-    return tiled_join(a, b, [group], ("user_a", "user_b")).filter(F.col("user_a") < F.col("user_b"))
+    others = [name for name in rows.columns if name not in (group, "user_id")]
+    a, b = (
+        rows.selectExpr(group, f"user_id AS user_{end}", *[f"{name} AS {name}_{end}" for name in others]) for end in "ab"
+    )
+    return tiled_join(a, b, [group], ("user_a", "user_b")).filter("user_a < user_b")
 
 
 def corated_means(ratings: DataFrame) -> DataFrame:
     """Each user's mean rating over their matches with each other user, in both directions."""
-
-    def terms(a: pearson.Values, b: pearson.Values) -> dict[str, Column]:
-        n = a["n_rows"] * b["n_rows"]
-        return {"n_matches": n, "sum_a": n * a["row_mean"], "sum_b": n * b["row_mean"]}
-
+    matches = "n_rows_a * n_rows_b"
+    terms = {"n_matches": matches, "sum_a": f"{matches} * row_mean_a", "sum_b": f"{matches} * row_mean_b"}
     matrix = RatingMatrix.of(ratings)
     sums = matrix.name_pairs(overlap_sums(matrix, matrix.cells, ["n_rows", "row_mean"], terms))
-    both = both_directions(sums, user_id=("user_a", "user_b"), other_user_id=("user_b", "user_a"), sum=("sum_a", "sum_b"))
-    mean = F.col("sum") / F.col("n_matches")
-    return both.select("user_id", "other_user_id", "n_matches", mean.alias("corated_mean"))
+    both = both_directions(
+        sums, user_id=("user_a", "user_b"), other_user_id=("user_b", "user_a"), own_sum=("sum_a", "sum_b")
+    )
+    return both.selectExpr("user_id", "other_user_id", "n_matches", "own_sum / n_matches AS corated_mean")
 
 
 def both_directions(pairs: DataFrame, **columns: tuple[str, str]) -> DataFrame:
     """Each row twice. Every new column names its source in the first copy and in the second."""
-    copies = [F.struct(*[F.col(sources[copy]).alias(name) for name, sources in columns.items()]) for copy in (0, 1)]
-    return pairs.select(F.inline(F.array(*copies)), "*")
+    copies = [{name: sources[copy] for name, sources in columns.items()} for copy in (0, 1)]
+    return pairs.selectExpr(rows_of(*copies), "*")
 
 
 def pearson_similarity(ratings: DataFrame) -> DataFrame:
     """The overlap and weight of every pair of users who share an item, zero weights included."""
     matrix = RatingMatrix.of(ratings)
-    sums = overlap_sums(matrix, _with_level(matrix.cells, "rating"), ["level"], pearson.single_terms)
-    return matrix.name_pairs(_with_weight(sums).withColumnRenamed("n", "n_corated")).select(EDGE)
+    sums = overlap_sums(matrix, _with_level(matrix.cells, "rating"), ["level"], pearson.SINGLE_TERMS)
+    return matrix.name_pairs(_with_weight(sums)).selectExpr(*USER_PAIR, "n AS n_corated", "weight")
 
 
 def coded_graph(matrix: RatingMatrix, min_shared: int = 2, touching: DataFrame | None = None) -> DataFrame:
@@ -87,33 +90,31 @@ def coded_graph(matrix: RatingMatrix, min_shared: int = 2, touching: DataFrame |
     `touching`, a table of distinct `user_id`s, only pairs with one of those users are computed.
     """
     min_shared = max(min_shared, 2)
-    cells = _with_level(matrix.cells.filter(F.col("user_varies") & (F.col("n_rated") >= min_shared)), "rating")
-    if touching is None:
-        sums = overlap_sums(matrix, cells, ["level"], pearson.single_terms, min_shared)
-    else:
-        chosen = of_kind(matrix.members, "user", user="code").join(touching, "user_id", "left_semi")
-        flagged = lookup(cells, chosen, "user", "item", matrix.hot_codes, "left")
-        cells = flagged.withColumn("chosen", F.col("user_id").isNotNull())
-        sums = overlap_sums(
-            matrix, cells, ["level", "chosen"], pearson.single_terms, min_shared, lambda a, b: a["chosen"] | b["chosen"]
-        )
-    edges = _with_weight(sums.filter((F.col("n") >= min_shared) & (F.abs(pearson.correlation()) > NOISE)))
+    cells = _with_level(matrix.cells.filter(f"user_varies AND n_rated >= {min_shared}"), "rating")
+    values, wanted = ["level"], "true"
+    if touching is not None:
+        chosen = of_kind(matrix.members, "user", "code AS user").join(touching, "user_id", "left_semi")
+        flagged = lookup(cells, chosen, "user", "item", "left", matrix.hot_codes)
+        cells = flagged.selectExpr("*", "user_id IS NOT NULL AS chosen")
+        values, wanted = ["level", "chosen"], "chosen_a OR chosen_b"
+    sums = overlap_sums(matrix, cells, values, pearson.SINGLE_TERMS, min_shared, wanted)
+    edges = _with_weight(sums.filter(f"n >= {min_shared}")).filter("weight != 0")
     return edges.selectExpr("a", "b", "n AS n_corated", "weight", "x / n AS level_a", "y / n AS level_b")
 
 
 def _with_level(cells: DataFrame, rating: str) -> DataFrame:
-    return cells.withColumn("level", F.col(rating) - F.col("user_base"))
+    return cells.selectExpr("*", f"{rating} - user_base AS level")
 
 
 def _with_weight(sums: DataFrame, n_terms: str = "n") -> DataFrame:
-    raw = sums.withColumn("weight", pearson.correlation(n_terms))
-    return raw.withColumn("weight", snap_to_zero(clamp(F.col("weight"), -1.0, 1.0)))
+    correlated = sums.selectExpr("*", computed_once(correlation=pearson.correlation(n_terms)))
+    return correlated.selectExpr("*", f"{snap_to_zero(clamp('correlation', -1.0, 1.0))} AS weight")
 
 
 def sparse_similarity(ratings: DataFrame, touching: DataFrame | None = None) -> DataFrame:
     """The user similarity graph: every pair with a non-zero weight, negative ones included."""
     matrix = RatingMatrix.of(ratings)
-    return matrix.name_pairs(coded_graph(matrix, touching=touching)).select(EDGE)
+    return matrix.name_pairs(coded_graph(matrix, touching=touching)).selectExpr(*EDGE)
 
 
 def item_similarity(ratings: DataFrame) -> DataFrame:
@@ -128,26 +129,21 @@ def strong_pairs(ratings: DataFrame, min_shared: int = 5, min_strength: float =
     everyone else holds back `min_shared` - 1 crowded items. No strong pair is lost by either.
     """
     matrix = RatingMatrix.of(ratings)
-    strong = coded_graph(matrix, min_shared).filter(denoised(F.abs("weight")) >= min_strength)
-    return matrix.name_pairs(strong).select(EDGE)
-
-
-def closest_first(neighbor: str) -> list[Column]:
-    """The order of like-mindedness: by weight, then by overlap, then by the column `neighbor`."""
-    return [denoised(F.col("weight")).desc(), F.desc("n_corated"), F.asc(neighbor)]
+    strong = coded_graph(matrix, min_shared).filter(f"{denoised('abs(weight)')} >= {min_strength}D")
+    return matrix.name_pairs(strong).selectExpr(*EDGE)
 
 
 def coded_top_neighbors(matrix: RatingMatrix, k: int) -> DataFrame:
     """For each user code `a`, the `k` closest users `b` of positive weight, with their `place`."""
     both = both_directions(coded_graph(matrix).filter("weight > 0"), user=("a", "b"), other=("b", "a"))
-    return top_k(both.selectExpr("user AS a", "other AS b", "n_corated", "weight"), ["a"], closest_first("b"), k)
+    return top_k(both.selectExpr("user AS a", "other AS b", "n_corated", "weight"), "a", f"{CLOSEST_FIRST}, b", k)
 
 
 def top_neighbors(ratings: DataFrame, k: int = 20) -> DataFrame:
     """Each user's `k` most like-minded users."""
     matrix = RatingMatrix.of(ratings)
-    named = matrix.name_pairs(coded_top_neighbors(matrix, k))
-    return named.selectExpr("user_a AS user_id", "place", "user_b AS neighbor_id", "n_corated", "weight")
+    pairs = matrix.name_pairs(coded_top_neighbors(matrix, k))
+    return pairs.selectExpr("user_a AS user_id", "place", "user_b AS neighbor_id", "n_corated", "weight")
 
 
 def dense_similarity(ratings: DataFrame) -> DataFrame:
@@ -157,7 +153,7 @@ def dense_similarity(ratings: DataFrame) -> DataFrame:
     """
     matrix = RatingMatrix.of(ratings)
     cells = _with_level(matrix.cells, "row_mean")
-    sums = overlap_sums(matrix, cells, ["n_rows", "level", "row_variance"], pearson.repeated_terms)
+    sums = overlap_sums(matrix, cells, ["n_rows", "level", "row_variance"], pearson.REPEATED_TERMS)
     overlapping = matrix.name_pairs(_with_weight(sums, "n_terms"), "base").selectExpr(
         *USER_PAIR, "(x + n * base_a) / n AS mean_a", "(y + n * base_b) / n AS mean_b", "weight"
     )

@@ -6,9 +6,10 @@ lost one did.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.functions.numeric import total
 from tasteweave.settings import BLOCK_ROWS, HOT_KEY_ROWS, shuffle_width, tasks_for
 from tasteweave.sources.scratch import materialize
@@ -16,9 +17,15 @@ from tasteweave.sources.scratch import materialize
 SALT = "_salt"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, as the optimizer knows it from its files, is within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def hot_keys(rows: DataFrame, *columns: str) -> list:
     """The values of `columns` that occur too often to be joined in one task."""
-    counts = rows.select(F.explode(F.array(*columns)).alias("key")).groupBy("key").count()
+    counts = rows.selectExpr(f"explode(array({', '.join(columns)})) AS key").groupBy("key").count()
     return [row.key for row in heaviest(counts, "count")]
 
 
@@ -29,13 +36,13 @@ def heaviest(counts: DataFrame, size: str) -> list[Row]:
     task's even share.
     """
     spark = counts.sparkSession
-    hot = counts.filter(F.col(size) > HOT_KEY_ROWS.of(spark)).orderBy(F.desc(size))
+    hot = counts.filter(f"{size} > {HOT_KEY_ROWS.of(spark)}").orderBy(F.desc(size))
     return hot.limit(shuffle_width(spark)).collect()
 
 
 def salt_rows(rows: DataFrame, on: str, spread_by: str, hot: Sequence) -> DataFrame:
     """Deal the rows of each hot key over all salts."""
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))).cast("int")
+    salt = F.expr(f"int(pmod(xxhash64({spread_by}), {shuffle_width(rows.sparkSession)}))")
     return rows.withColumn(SALT, F.when(F.col(on).isin(*hot), salt).otherwise(0))
 
 
@@ -45,19 +52,34 @@ def salt_table(table: DataFrame, on: str, hot: Sequence) -> DataFrame:
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with one row per key, salting the `hot` keys by the column `spread_by`."""
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """Join `rows` to a table with one row per key.
+
+    A table that is known to be small is broadcast. Otherwise the `hot` keys, which are counted here
+    unless the caller knows them, are salted by a hash of the column `spread_by`.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, on, how)
     return salt_rows(rows, on, spread_by, hot).join(salt_table(table, on, hot), [on, SALT], how).drop(SALT)
 
 
 def lookup_both(
-    pairs: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner", hot: Sequence | None = None
+    pairs: DataFrame,
+    first: DataFrame,
+    second: DataFrame,
+    how: str = "inner",
+    hot: Sequence | None = None,
+    on: Sequence[str] = ("user_id", "item_id"),
 ) -> DataFrame:
-    """Join rows with a `user_id` and an `item_id` to a table of users and a table of items."""
-    hot = hot_keys(pairs, "user_id", "item_id") if hot is None else hot
-    return lookup(lookup(pairs, users, "user_id", "item_id", hot, how), items, "item_id", "user_id", hot, how)
+    """Look up both ends of each pair, such as its user in one table and its item in another."""
+    if hot is None and not (fits_broadcast(first) and fits_broadcast(second)):
+        hot = hot_keys(pairs, *on)
+    return lookup(lookup(pairs, first, on[0], on[1], how, hot), second, on[1], on[0], how, hot)
 
 
 def tiled_join(
@@ -71,48 +93,37 @@ def tiled_join(
     """
     spark = left.sparkSession
     block = BLOCK_ROWS.of(spark)
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(
-        F.count_if("is_left").alias("height"), (F.count_if(~F.col("is_left")) * right_row_cost).alias("width")
-    )
-    area = F.col("height").cast("double") * F.col("width")
-    crowded = (area > 4 * block**2) | (F.greatest("height", "width") > HOT_KEY_ROWS.of(spark))
-    n_matches, n_inputs, n_crowded = sizes.agg(
-        total(area), total(F.col("height") + F.col("width")), F.count_if(crowded)
-    ).first()
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    sizes = sides.groupBy(*on).agg(*named(height="count_if(is_left)", width=f"count_if(NOT is_left) * {right_row_cost}"))
+    area = "double(height) * width"
+    crowded = f"{area} > {4 * block**2} OR greatest(height, width) > {HOT_KEY_ROWS.of(spark)}"
+    n_matches, n_inputs, n_crowded = sizes.selectExpr(total(area), total("height + width"), total("1", crowded)).first()
     keys = list(on)
     if not n_matches:
         return left.join(right, keys).limit(0)
     if n_crowded:
-        grid = materialize(
-            sizes.filter(crowded).select(
-                *on,
-                F.ceil(F.col("height") / block).alias("_n_down"),
-                F.ceil(F.col("width") / block).alias("_n_across"),
-            )
-        )
-        left = _deal_to_tiles(left.join(grid, keys, "left"), F.xxhash64(spread_by[0]), "down", "across")
-        right = _deal_to_tiles(right.join(grid, keys, "left"), F.xxhash64(spread_by[1]), "across", "down")
+        cuts = [f"ceil(height / {block}) AS _n_down", f"ceil(width / {block}) AS _n_across"]
+        grid = materialize(sizes.filter(crowded).selectExpr(*on, *cuts))
+        left = _deal_to_tiles(left.join(grid, keys, "left"), spread_by[0], "down", "across")
+        right = _deal_to_tiles(right.join(grid, keys, "left"), spread_by[1], "across", "down")
         keys += ["_down", "_across"]
     spread = left.repartition(tasks_for(spark, n_matches + n_inputs), *keys)
     return spread.join(right, keys).drop("_down", "_across")
 
 
-def _deal_to_tiles(side: DataFrame, row_hash: Column, own: str, other: str) -> DataFrame:
+def _deal_to_tiles(side: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
     """Give each row one place along its `own` axis and a copy at every place along the `other`."""
-    n_own, n_other = (F.coalesce(f"_n_{axis}", F.lit(1)) for axis in (own, other))
-    return (
-        side.filter(n_other > 0)
-        .withColumn(f"_{own}", F.pmod(row_hash, n_own))
-        .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), n_other - 1)))
-        .drop("_n_down", "_n_across")
+    n_own, n_other = (f"coalesce(_n_{axis}, 1)" for axis in (own, other))
+    dealt = side.filter(f"{n_other} > 0").selectExpr(
+        "*", f"pmod(xxhash64({spread_by}), {n_own}) AS _{own}", f"explode(sequence(0, {n_other} - 1)) AS _{other}"
     )
+    return dealt.drop("_n_down", "_n_across")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Write out each row as often as its column `times` says, long runs over many tasks."""
     run = HOT_KEY_ROWS.of(rows.sparkSession)
-    runs = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(run))))
+    runs = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {run})) AS _done")
     spread = runs.repartition(shuffle_width(rows.sparkSession), *runs.columns)
-    copies = F.array_repeat(F.lit(0), F.least(F.col(times) - F.col("_done"), F.lit(run)).cast("int"))
-    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")
+    copies = spread.selectExpr("*", f"explode(array_repeat(0, int(least({times} - _done, {run})))) AS _copy")
+    return copies.drop(times, "_done", "_copy")

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tasteweave.operators.ratings import OTHER_KIND
 from tasteweave.operators.skew import SALT, salt_rows, salt_table
 from tasteweave.settings import tasks_for
 
-OTHER_SIDE = {"user": "item", "item": "user"}
-
 
 class SweepLayout:
     """Coded cells, cached once partitioned by user and once by item, with hot members salted.
@@ -22,7 +21,7 @@ class SweepLayout:
         self._tasks = tasks_for(cells.sparkSession, cells.count())
         self._cells = {
             side: salt_rows(cells, side, other, hot_codes).repartition(self._tasks, *self._keys(side))
-            for side, other in OTHER_SIDE.items()
+            for side, other in OTHER_KIND.items()
         }
 
     def __enter__(self) -> "SweepLayout":

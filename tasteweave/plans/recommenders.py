@@ -136,7 +136,7 @@ def _profile_lines(ratings: DataFrame) -> list[str]:
     """The first users' rating lists. A list too long to print says how many entries it shows."""
     counts = dict(preview(user_means(ratings).drop("mean_rating"), _USERS_SHOWN, ["user_id"]).collect())
     theirs = ratings.filter(ratings.user_id.isin(*counts))
-    profiles = user_profiles(top_k(theirs, ["user_id"], ["item_id", "rating"], _RATINGS_SHOWN_PER_USER))
+    profiles = user_profiles(top_k(theirs, "user_id", "item_id, rating", _RATINGS_SHOWN_PER_USER))
     return [
         f"{user_id} ({n_shown} of {counts[user_id]} ratings): {[tuple(entry) for entry in entries]}"
         for user_id, n_shown, entries in sorted(profiles.collect())

@@ -1,10 +1,10 @@
 """Loading many small ratings files, all or nothing per file, or line by line."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.operators.lines import parse_lines, without_valid_text
-from tasteweave.operators.skew import heaviest, lookup
+from tasteweave.operators.skew import lookup
 from tasteweave.session import run_concurrently
 from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stored import StoredTable, publish
@@ -22,23 +22,17 @@ def load_strict(spark: SparkSession, inbox: str, table_path: str) -> DataFrame:
     """
     table = StoredTable(spark, table_path)
     parsed = materialize(parse_lines(read_uploads(spark, inbox)).drop("line"))
-    files = materialize(
-        parsed.groupBy("file_name")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(is_header) AS n_headers"),
-            F.expr("count_if(NOT is_header AND reason IS NOT NULL) AS n_invalid"),
-        )
-        .withColumn("accepted", F.col("n_invalid") == 0)
+    counts = named(
+        n_lines="count(*)", n_headers="count_if(is_header)", n_invalid="count_if(NOT is_header AND reason IS NOT NULL)"
     )
+    files = materialize(parsed.groupBy("file_name").agg(*counts).selectExpr("*", "n_invalid = 0 AS accepted"))
     due = files.filter("accepted AND n_lines > n_headers")
     is_first_load = not table.exists()
     if not is_first_load:
         due = materialize(due.join(table.read().select("file_name").distinct(), "file_name", "left_anti"))
     if is_first_load or not due.isEmpty():
-        huge = [file.file_name for file in heaviest(files, "n_lines")]
-        table.append(lookup(parsed.filter("NOT is_header"), due, "file_name", "line_no", huge, "left_semi").select(LOADED))
-    loaded = table.read().groupBy("file_name").agg(F.count("*").alias("n_loaded"))
+        table.append(lookup(parsed.filter("NOT is_header"), due, "file_name", "line_no", "left_semi").select(LOADED))
+    loaded = table.read().groupBy("file_name").agg(*named(n_loaded="count(*)"))
     return files.join(loaded, "file_name", "left").fillna({"n_loaded": 0})
 
 

@@ -39,7 +39,7 @@ def als_warm_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """All factors after five stored iterations that start from the stale item vectors."""
     data = DataFolder(spark, data_dir)
     trained = training.retrain_in_stages(data.train(), data.table("item_vectors"), scratch_path(spark, "stages"))
-    return trained.select("kind", "id", *factors.factor_columns())
+    return trained.selectExpr("kind", "id", *factors.factor_columns())
 
 
 def factor_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def factor_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train user's factors, refitted against the stored item vectors."""
     data = DataFolder(spark, data_dir)
     users = factors.fold_in(data.train(), data.table("item_vectors"))
-    return users.select("user_id", "n_ratings", *factors.factor_columns())
+    return users.selectExpr("user_id", "n_ratings", *factors.factor_columns())
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer for every test pair: its outside score, else the user's mean, else 0, clamped."""
     data = DataFolder(spark, data_dir)
-    answers = predictions.fill_cold_start(data.test(), data.predictions(), user_means(data.train()))
+    answers = predictions.fill_cold_start(request_pairs(data.test()), data.predictions(), user_means(data.train()))
     return predictions.clamp_predictions(answers)
 
 

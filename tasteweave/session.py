@@ -1,28 +1,36 @@
-"""Session defaults for the command line, and running independent Spark jobs side by side."""
+"""Session defaults, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting wherever every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 _CONCURRENT_JOBS = 4
 
 
-def open_session(name: str = "tasteweave") -> SparkSession:
-    """Get a session. Whatever spark-submit or the cluster has set wins over the defaults here."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    defaults = dict(_SQL_DEFAULTS)
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> Iterator[SparkSession]:
+    """Apply, for the length of the block, those of `defaults` that the session has not set itself.
+
+    A local session also gets one shuffle partition per core in place of Spark's 200.
+    """
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield spark
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.operators.ordering import sort_by_key
@@ -60,14 +60,10 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
 
 
-def _fits_a_line() -> Column:
-    return is_usable_row("prediction") & ~F.concat(*PAIR).rlike("[,\r\n]")
-
-
 def _exportable(predictions: DataFrame) -> tuple[DataFrame, int]:
-    numbered = predictions.select(*PAIR, "prediction", F.monotonically_increasing_id().alias("row"))
-    fits = _fits_a_line()
-    rows, n_left_out = materialize_counting(numbered, ~fits)
+    fits = rf"({is_usable_row('prediction')} AND concat(user_id, item_id) NOT RLIKE r'[,\r\n]')"
+    numbered = predictions.selectExpr(*PAIR, "prediction", "monotonically_increasing_id() AS row")
+    rows, n_left_out = materialize_counting(numbered, f"NOT {fits}")
     if n_left_out:
         log.info("left %d rows out of the export", n_left_out)
     return rows.filter(fits), n_left_out
@@ -81,6 +77,6 @@ def _write(ordered: DataFrame, path: str, separator: str, mode: str, single_file
 def read_predictions(spark: SparkSession, path: str, separator: str, numbered: bool = False) -> DataFrame:
     """Read an export back. With `numbered`, each row starts with its `line_no` over all parts."""
     lines = read_numbered_lines(spark, path, F.lit(path)) if numbered else spark.read.text(path).toDF("line")
-    fields = F.split("line", separator)
-    columns = [fields[0].alias("user_id"), fields[1].alias("item_id"), fields[2].cast("double").alias("prediction")]
-    return lines.select("line_no", *columns) if numbered else lines.select(*columns)
+    cut = lines.withColumn("fields", F.split("line", separator))
+    columns = ["fields[0] AS user_id", "fields[1] AS item_id", "double(fields[2]) AS prediction"]
+    return cut.selectExpr("line_no", *columns) if numbered else cut.selectExpr(*columns)

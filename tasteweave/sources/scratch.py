@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tasteweave.session import is_local
 from tasteweave.sources import folders
@@ -73,9 +74,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and in the same pass count the rows, or those for which `condition` holds."""
+def materialize_counting(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like `materialize`, and in the same pass count the rows for which `where` holds."""
     observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, count.alias("n")))
+    stored = materialize(rows.observe(observation, F.expr(f"count_if({where}) AS n")))
     return stored, observation.get["n"]
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. Unlike `createDataFrame([])` it starts no Python workers and has a known size."""
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*")

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.sources import folders
+from tasteweave.sources.scratch import empty_table
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)-(\w*)-[0-9a-f]{8}")
 _MERGES_BETWEEN_SNAPSHOTS = 8
@@ -62,7 +63,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
         if self.schema and not self.exists():
-            return self.spark.read.schema(self.schema).parquet()
+            return empty_table(self.spark, self.schema)
         if self.keys:
             return self.read_with_deleted().filter(~F.col("deleted")).drop("deleted")
         return self.spark.read.parquet(*[version.path for version in self._in_force()])
@@ -74,12 +75,10 @@ class StoredTable:
         if not later:
             return base
         reader = self.spark.read.schema(base.schema)
-        changes = reduce(
-            DataFrame.union,
-            [reader.parquet(version.path).withColumn("_version", F.lit(version.number)) for version in later],
-        )
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = changes.withColumn("_age", age).filter("_age = 1").select(base.columns)
+        numbered = [reader.parquet(version.path).selectExpr("*", f"{version.number} AS _version") for version in later]
+        changes = reduce(DataFrame.union, numbered)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
+        newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
         return newest.unionByName(base.join(changes, self.keys, "left_anti"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:

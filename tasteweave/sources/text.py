@@ -7,9 +7,10 @@ one file. That is how a file too large for one writer arrives.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteweave.functions import named
 from tasteweave.operators.lines import drop_header, drop_lines_containing, parse_lines, without_valid_text
 from tasteweave.sources import folders
 from tasteweave.sources.scratch import materialize, materialize_counting
@@ -49,7 +50,7 @@ def read_records(spark: SparkSession, path: str, legacy_header: bool = False) ->
 def read_ratings(spark: SparkSession, path: str, strict: bool = False, legacy_header: bool = False) -> RatingsFile:
     """Parse a ratings file once. Invalid lines are set aside and counted, or with `strict` are an error."""
     parsed = without_valid_text(parse_lines(read_records(spark, path, legacy_header)))
-    parsed, n_invalid = materialize_counting(parsed, F.col("reason").isNotNull())
+    parsed, n_invalid = materialize_counting(parsed, "reason IS NOT NULL")
     invalid = parsed.filter("reason IS NOT NULL").select("line", "reason")
     if n_invalid:
         if strict:
@@ -82,18 +83,16 @@ def number_lines(tagged: DataFrame, file_name: Column) -> DataFrame:
     counted within each input split, and only the splits' totals meet in a window.
     """
     split = ["path", "block_start"]
-    splits = tagged.groupBy(split).agg(
-        F.count("*").alias("length"), F.min("at").alias("start"), F.min_by("line", "at").alias("first_line")
-    )
-    in_file_order = Window.partitionBy("file_name").orderBy(*split)
-    placed = (
-        splits.withColumn("file_name", file_name)
-        .withColumn("header", F.first("first_line").over(in_file_order))
-        .withColumn("lines_before", F.sum("length").over(in_file_order) - F.col("length"))
-    )
-    return tagged.join(materialize(placed.drop("first_line")), split).selectExpr(
-        "file_name", "lines_before + at - start + 1 AS line_no", "line", "line = header AS is_header"
+    splits = tagged.groupBy(split).agg(*named(n_lines="count(*)", first_at="min(at)", first_line="min_by(line, at)"))
+    in_file_order = "OVER (PARTITION BY file_name ORDER BY path, block_start)"
+    placed = splits.withColumn("file_name", file_name).selectExpr(
+        *split,
+        "file_name",
+        f"first(first_line) {in_file_order} AS header",
+        f"sum(n_lines) {in_file_order} - n_lines - first_at + 1 AS shift",
     )
+    numbered = tagged.join(materialize(placed), split)
+    return numbered.selectExpr("file_name", "at + shift AS line_no", "line", "line = header AS is_header")
 
 
 def upload_name(spark: SparkSession, inbox: str) -> Column:

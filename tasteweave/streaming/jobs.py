@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tasteweave.functions import named
 from tasteweave.operators import online
 from tasteweave.operators.factors import FactorModel
-from tasteweave.operators.feed import acted_at, latest_events, rating_events, utc_date
-from tasteweave.operators.ids import MEMBER
+from tasteweave.operators.feed import ACTED_AT, latest_events, rating_events, utc_date
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
-from tasteweave.operators.ratings import PAIR, request_pairs, user_means
+from tasteweave.operators.ratings import MEMBER, PAIR, request_pairs, user_means
 from tasteweave.plans.uploads import split_uploads
 from tasteweave.sources import text
 from tasteweave.sources.stages import ResumableStages
@@ -70,8 +69,8 @@ def keep_user_means(history: DataFrame, feed: DataFrame, folder: str, interval:
     def handle(events: DataFrame, label: str) -> None:
         added = user_means(events)
         parts = added.unionByName(table.read().join(added, "user_id", "left_semi"))
-        pooled = F.expr("sum(n_ratings * mean_rating) / sum(n_ratings) AS mean_rating")
-        table.merge(parts.groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"), pooled), label)
+        pooled = named(n_ratings="sum(n_ratings)", mean_rating="sum(n_ratings * mean_rating) / sum(n_ratings)")
+        table.merge(parts.groupBy("user_id").agg(*pooled), label)
 
     return RunningJob(start(rating_events(feed).select("user_id", "rating"), folder, handle, interval=interval), table)
 
@@ -99,11 +98,11 @@ def watch_daily_error(model: FactorModel, feed: DataFrame, folder: str, interval
         added = model.predict(events, keep_cold=True).selectExpr(
             "rated_on", "1L", "if(prediction IS NULL, 0L, 1L)", "pow(rating - prediction, 2)"
         )
-        sums = [F.sum(name).alias(name) for name in ("n_events", "n_scored", "squared_error")]
+        sums = named(n_events="sum(n_events)", n_scored="sum(n_scored)", squared_error="sum(squared_error)")
         days = table.read().drop("rmse").union(added).groupBy("rated_on").agg(*sums)
-        table.replace(days.withColumn("rmse", F.expr("sqrt(try_divide(squared_error, n_scored))")), label)
+        table.replace(days.selectExpr("*", "sqrt(try_divide(squared_error, n_scored)) AS rmse"), label)
 
-    dated = rating_events(feed).select(*PAIR, "rating", utc_date(acted_at()).alias("rated_on"))
+    dated = rating_events(feed).selectExpr(*PAIR, "rating", f"{utc_date(ACTED_AT)} AS rated_on")
     return RunningJob(start(dated, folder, handle, interval=interval), table)
 
 

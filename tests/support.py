@@ -1,16 +1,19 @@
 """Building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tasteweave.sources.tables import SCHEMAS
 
+HEADER = "user_id,business_id,rating"
 RATINGS = SCHEMAS["train_ratings"]
 PREDICTIONS = "user_id string, item_id string, prediction double"
 
@@ -24,6 +27,26 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = RATINGS) ->
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def write_ratings(path: Path, rows: Iterable[tuple], *more_lines: str) -> str:
+    return write_lines(path, HEADER, *[",".join(map(str, row)) for row in rows], *more_lines)
+
+
+def exported_lines(folder: Path) -> list[str]:
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def sql_over(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
