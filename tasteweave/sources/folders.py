@@ -26,6 +26,8 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The file at `path`, or the files that Spark reads in the folder there, in name order."""
     file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"no file or folder at {path}")
     if file_system.isFile(location):
         return [path]
     return [f"{path}/{name}" for name in names_in(spark, path) if not name.startswith(("_", "."))]

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -15,9 +16,16 @@ from tasteweave.sources.tables import SCHEMAS
 
 HEADER = "user_id,business_id,rating"
 RATINGS = SCHEMAS["train_ratings"]
+FEED = SCHEMAS["rating_feed"]
 PREDICTIONS = "user_id string, item_id string, prediction double"
 
 
+def event(event_id: int, user: str, item: str, rating: float | None, day: int = 1) -> tuple:
+    """A feed event late on a day of March 2024. Without a rating it is a withdrawal."""
+    at = datetime(2024, 3, day, 23, 30, tzinfo=timezone.utc)
+    return event_id, user, item, rating, rating is None, at, at
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
