@@ -1,9 +1,8 @@
 """The command line: `python -m tasteweave --help`."""
 
-import argparse
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +89,8 @@ def _watch_ratings(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_means(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's mean rating over a ratings table and arriving feed files."""
-    jobs.keep_user_means(_ratings(spark, args.ratings), read_feed(spark, args.feed), args.folder, args.interval).result()
+    history, feed = _ratings(spark, args.ratings), read_feed(spark, args.feed)
+    jobs.keep_user_means(history, feed, args.folder, args.interval).result()
 
 
 def _watch_scores(spark: SparkSession, args: Namespace) -> None:
@@ -101,12 +101,14 @@ def _watch_scores(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_error(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily error of stored factors on arriving ratings."""
-    jobs.watch_daily_error(_model(spark, args.factors), read_feed(spark, args.feed), args.folder, args.interval).result()
+    model, feed = _model(spark, args.factors), read_feed(spark, args.feed)
+    jobs.watch_daily_error(model, feed, args.folder, args.interval).result()
 
 
 def _watch_factors(spark: SparkSession, args: Namespace) -> None:
     """Keep stored factors learning from arriving ratings."""
-    jobs.refresh_factors(_model(spark, args.factors), read_feed(spark, args.feed), args.folder, args.interval).result()
+    model, feed = _model(spark, args.factors), read_feed(spark, args.feed)
+    jobs.refresh_factors(model, feed, args.folder, args.interval).result()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -183,6 +185,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name:28}{found.run.__doc__}" for name, found in queries.items())
     return parser

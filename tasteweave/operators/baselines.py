@@ -10,8 +10,6 @@ from tasteweave.operators.skew import lookup_both
 from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.sources.scratch import materialize
 
-_SWEEPS_PER_PLAN = 3
-
 
 def _global_mean(members: DataFrame) -> float:
     """The mean rating, 0 without any, from each member's `n_ratings` and `mean_rating`."""
@@ -56,12 +54,10 @@ def bias_baseline(train: DataFrame, requests: DataFrame, iterations: int = 10, d
         def refit(side: str, others: DataFrame) -> DataFrame:
             return layout.attach(OTHER_KIND[side], others).groupBy(side).agg(*new_offset)
 
-        users = matrix.members.filter("kind = 'user'").selectExpr("code AS user", "0D AS offset")
-        for done in range(iterations):
-            if done and done % _SWEEPS_PER_PLAN == 0:
-                users = materialize(users)
+        users = matrix.codes_of("user", "0D AS offset")
+        for _ in range(iterations):
             items = refit("item", users)
-            users = refit("user", items)
+            users = materialize(refit("user", items))
         offsets = materialize(matrix.name_members(users, items))
 
     users, items = (of_kind(offsets, kind, f"offset AS {kind}_offset") for kind in KINDS)

@@ -4,6 +4,7 @@ Predictions have (user_id, item_id, prediction). A pair with j predictions and k
 *matches*. Both sides are reduced to counts before they meet, so repeats never multiply in a join.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from tasteweave.sources.scratch import materialize
 # Absolute errors are counted in one-star buckets, [0, 1) up to [4, 5).
 N_BUCKETS = 5
 
+_SHARDS_PER_MERGE = 32
+
 
 def counted_matches(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """Each distinct match once, with its `abs_error` and the number `n` of its copies."""
@@ -72,8 +75,8 @@ def rmse(prediction: str) -> str:
 
 def error_metrics(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """One row: `n_scored`, `mse` and `rmse`, the last two null without matches."""
-    guesses = predictions.groupBy(PAIR).agg(*named(j="count(*)", guess="avg(prediction)", scatter="var_pop(prediction)"))
-    pairs = held_out_pairs(test).join(guesses, PAIR)
+    moments = named(j="count(*)", guess="avg(prediction)", scatter="var_pop(prediction)")
+    pairs = held_out_pairs(test).join(predictions.groupBy(PAIR).agg(*moments), PAIR)
     matches = pairs.selectExpr("j * n_rows AS n_rows", "row_variance + scatter AS row_variance", "row_mean", "guess")
     return matches.agg(*named(n_scored=total("n_rows"), mse=mean_squared_error("guess"), rmse=rmse("guess")))
 
@@ -83,16 +86,16 @@ def error_quantiles(
 ) -> DataFrame:
     """For each `pct`, an actual `abs_error` whose rank is off by at most `n_scored` / `accuracy`.
 
-    Spark's own quantile sketch takes no counts. Here each shard of the distinct errors is thinned to
-    at most `accuracy` points that carry the counts of the errors before them, and only those are merged.
+    Spark's own quantile sketch takes no counts. Here each shard of the errors is thinned to a bounded
+    number of points that carry the counts of the errors before them. Ever fewer shards thin those
+    points again, until a fixed number is left for one task to read the quantiles from.
     """
-    errors = counted_matches(predictions, test).groupBy("abs_error").agg(*named(n="sum(n)"))
-    sharded = errors.selectExpr("*", f"pmod(xxhash64(abs_error), {shuffle_width(test.sparkSession)}) AS shard")
-    points = (
-        _with_running_count(sharded, "PARTITION BY shard")
-        .groupBy("shard", *named(step=f"floor((n_so_far - n) / n_all * {accuracy})"))
-        .agg(*named(abs_error="max(abs_error)", n="sum(n)"))
-    )
+    levels = [shuffle_width(test.sparkSession)]
+    while levels[-1] > _SHARDS_PER_MERGE:
+        levels.append(math.ceil(levels[-1] / _SHARDS_PER_MERGE))
+    points = counted_matches(predictions, test).groupBy("abs_error").agg(*named(n="sum(n)"))
+    for n_shards in levels:
+        points = _thinned(points, n_shards, accuracy * len(levels))
     rows = [
         {
             "pct": str(pct),
@@ -104,6 +107,13 @@ def error_quantiles(
     return _with_running_count(points).selectExpr(rows_of(*rows))
 
 
+def _thinned(errors: DataFrame, n_shards: int, points_per_shard: int) -> DataFrame:
+    sharded = errors.selectExpr("abs_error", "n", f"pmod(xxhash64(abs_error), {n_shards}) AS shard")
+    step = named(step=f"floor((n_so_far - n) / n_all * {points_per_shard})")
+    counted = _with_running_count(sharded, "PARTITION BY shard")
+    return counted.groupBy("shard", *step).agg(*named(abs_error="max(abs_error)", n="sum(n)"))
+
+
 def _with_running_count(errors: DataFrame, partition: str = "") -> DataFrame:
     return errors.selectExpr(
         "*", f"sum(n) OVER ({partition} ORDER BY abs_error) AS n_so_far", f"sum(n) OVER ({partition}) AS n_all"

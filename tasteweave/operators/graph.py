@@ -7,37 +7,41 @@ from tasteweave.functions.numeric import denoised
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ratings import KINDS, OTHER_KIND, of_kind
 from tasteweave.operators.similarity import both_directions, coded_graph
-from tasteweave.operators.skew import lookup, lookup_both
-from tasteweave.sources.scratch import materialize, materialize_counting
+from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both
+from tasteweave.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the bigint ends `a` and `b` of undirected edges without loops.
 
-    Randomised contraction (Bögeholz et al., ICDE 2020): every node joins whichever of itself and its
-    neighbours has the lowest hash, and the edges move with their ends. The graph loses a constant
-    share of its nodes in each step, so even a long chain takes only logarithmically many.
+    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): every node joins the node of lowest hash
+    within two hops, and the edges move with their ends. The graph loses a constant share of its nodes
+    in each step, so even a long chain takes only logarithmically many.
     """
-    edges, n_edges = materialize_counting(edges.selectExpr("a", "b"))
+    edges = materialize(edges.selectExpr("a", "b"))
     contractions = []
-    while n_edges:
-        choices = both_directions(edges, node=("a", "b")).selectExpr("node", "explode(array(a, b)) AS choice")
-        lowest = f"min_by(choice, xxhash64(choice, {len(contractions)}))"
-        moves = materialize(choices.groupBy("node").agg(*named(component=lowest)))
+    while not edges.isEmpty():
+        moves = _lowest_within_two_hops(edges, seed=len(contractions))
         contractions.append(moves)
         a, b = (moves.selectExpr(f"node AS {end}", f"component AS new_{end}") for end in "ab")
         moved = lookup_both(edges, a, b, on=("a", "b")).filter("new_a != new_b")
-        edges, n_edges = materialize_counting(
-            moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-        )
+        edges = materialize(moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for moves in reversed(contractions):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        labels = moves.join(onward, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        onward = materialize(labels.selectExpr("node AS component", "component AS final"))
+        followed = lookup(moves, onward, "component", "node", "left")
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
+def _lowest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    arcs = both_directions(edges, node=("a", "b"), neighbor=("b", "a"))
+    lowest = named(component=f"min_by(component, xxhash64(component, {seed}))")
+    one_hop = arcs.selectExpr("neighbor", "explode(array(a, b)) AS component").groupBy("neighbor").agg(*lowest)
+    return materialize(lookup(arcs, materialize(one_hop), "neighbor", "node").groupBy("node").agg(*lowest))
+
+
 def taste_groups(ratings: DataFrame, min_shared: int = 5, min_weight: float = 0.9) -> DataFrame:
     """Each user's group under chains of strong agreement, named after its smallest id, with its size."""
     matrix = RatingMatrix.of(ratings)
@@ -45,7 +49,7 @@ def taste_groups(ratings: DataFrame, min_shared: int = 5, min_weight: float = 0.
     users = of_kind(matrix.members, "user", "code AS node").join(connected_components(links), "node", "left")
     users = materialize(users.selectExpr("user_id", "coalesce(component, node) AS component"))
     groups = users.groupBy("component").agg(*named(group_id="min(user_id)", group_size="count(*)"))
-    return lookup(users, groups, "component", "user_id").drop("component")
+    return lookup(users, materialize(groups), "component", "user_id").drop("component")
 
 
 def rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
@@ -56,19 +60,20 @@ def rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """
     matrix = RatingMatrix.of(ratings)
     is_weak = f"degree < {min_degree}"
-    left = {
-        kind: matrix.members.filter(f"kind = '{kind}'").selectExpr(f"code AS {kind}", "n_cells AS degree") for kind in KINDS
-    }
+    left = {kind: matrix.codes_of(kind, "n_cells AS degree") for kind in KINDS}
 
-    def peel(kind: str) -> int:
-        """Remove the weak members of one kind, and return how many of the other kind are weak now."""
+    def peel(kind: str) -> bool:
+        """Remove the weak members of one kind, and tell whether the other kind has weak members now."""
         other = OTHER_KIND[kind]
-        lost = lookup(matrix.cells, left[kind].filter(is_weak), kind, other, "left_semi", matrix.hot_codes)
+        weak = left[kind].filter(is_weak)
+        # Once stored, the few members of a late step are seen to be few, and the cells need no shuffle.
+        weak = weak if fits_broadcast(weak) else materialize(weak)
+        lost = lookup(matrix.cells, weak, kind, other, "left_semi", matrix.hot_codes)
         losses = lost.groupBy(other).agg(*named(loss="count(*)"))
         reduced = left[other].join(losses, other, "left").selectExpr(other, "degree - coalesce(loss, 0) AS degree")
         left[kind] = left[kind].filter(f"NOT {is_weak}")
-        left[other], n_weak = materialize_counting(reduced, is_weak)
-        return n_weak
+        left[other] = materialize(reduced)
+        return not left[other].filter(is_weak).isEmpty()
 
     peel("user")
     kind = "item"

@@ -21,12 +21,8 @@ def distinct_ids(ratings: DataFrame) -> DataFrame:
 
 
 def id_dictionaries(ratings: DataFrame) -> DataFrame:
-    return number_members(distinct_ids(ratings))
-
-
-def number_members(members: DataFrame) -> DataFrame:
-    """Add `idx` to a table with one row per (kind, id). Reading it fails if a number needs more than 32 bits."""
-    return number_rows(members, "kind", ["id"], "number").selectExpr(*members.columns, _as_idx("number"))
+    """The dictionaries of all ids in `ratings`. Reading them fails if a number needs more than 32 bits."""
+    return number_rows(distinct_ids(ratings), "kind", ["id"], "number").selectExpr(*MEMBER, _as_idx("number"))
 
 
 def new_entries(dictionaries: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -38,7 +34,8 @@ def new_entries(dictionaries: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _as_idx(number: str) -> str:
-    return f"int(if({number} <= {LARGEST_IDX}, {number}, raise_error('more ids of one kind than fit in 32 bits'))) AS idx"
+    overflow = "raise_error('more ids of one kind than fit in 32 bits')"
+    return f"int(if({number} <= {LARGEST_IDX}, {number}, {overflow})) AS idx"
 
 
 def encode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:

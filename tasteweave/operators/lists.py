@@ -13,7 +13,8 @@ from tasteweave.operators.skew import lookup
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's sorted (item_id, rating) entries, repeats kept."""
-    return _whole_lists(ratings, "user_id", "collect_list(struct(item_id, rating))").toDF("user_id", "n_ratings", "ratings")
+    lists = _whole_lists(ratings, "user_id", "collect_list(struct(item_id, rating))")
+    return lists.toDF("user_id", "n_ratings", "ratings")
 
 
 def user_item_sets(ratings: DataFrame) -> DataFrame:

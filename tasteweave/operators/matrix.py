@@ -51,6 +51,10 @@ class RatingMatrix:
         coded = keep("coded_cells", lambda: _coded_cells(cells, members, [member.id for member in hot]))
         return cls(members, coded, [member.code for member in hot], max_raters, n_matches)
 
+    def codes_of(self, kind: str, *expressions: str) -> DataFrame:
+        """The users or the items under their code, which is named `user` or `item`, with some expressions."""
+        return self.members.filter(f"kind = '{kind}'").selectExpr(f"code AS {kind}", *expressions)
+
     def name_members(self, users: DataFrame, items: DataFrame, *figures: str) -> DataFrame:
         """Turn rows keyed by the codes `user` and `item` into one table of (kind, id, *figures, ...)."""
         rows = users.withColumnRenamed("user", "code").unionByName(items.withColumnRenamed("item", "code"))

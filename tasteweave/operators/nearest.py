@@ -9,11 +9,10 @@ few factors that rating models have and falls with many; more `curves` raise it.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tasteweave.functions import computed_once, rows_of, vectors
+from tasteweave.functions import computed_once, vectors
 from tasteweave.functions.numeric import clamp
 from tasteweave.operators.ordering import number_rows
 from tasteweave.settings import tasks_for
-from tasteweave.sources.scratch import materialize_counting
 
 _KEY_BITS = 62
 
@@ -24,8 +23,8 @@ def similar_items(items: DataFrame, rank: int = 3, k: int = 10, curves: int = 5,
         raise ValueError(f"vectors may have at most {_KEY_BITS} factors")
     pointed = items.filter(f"{vectors.length('features', rank)} > 0")
     points = pointed.selectExpr("item_id", computed_once(direction=vectors.direction("features", rank)))
-    placed, n_placed = materialize_counting(_on_curves(points, rank, curves, seed))
-    lined_up = number_rows(placed, "curve", ["z", "item_id"], "step")
+    tasks = tasks_for(items.sparkSession, 2 * k * curves * points.count())
+    lined_up = number_rows(_on_curves(points, rank, curves, seed), "curve", ["z", "item_id"], "step")
 
     own = lined_up.selectExpr("curve", f"step DIV {k} AS stretch", "step", "item_id", "direction")
     others = lined_up.selectExpr(
@@ -36,7 +35,7 @@ def similar_items(items: DataFrame, rank: int = 3, k: int = 10, curves: int = 5,
         "direction AS other_direction",
     )
     candidates = (
-        own.repartition(tasks_for(items.sparkSession, 2 * k * n_placed), "curve", "stretch")
+        own.repartition(tasks, "curve", "stretch")
         .join(others, ["curve", "stretch"])
         .filter(f"abs(step - other_step) BETWEEN 1 AND {k}")
         .selectExpr("*", f"{vectors.dot('direction', 'other_direction', rank)} AS cosine")
@@ -51,12 +50,12 @@ def _on_curves(points: DataFrame, rank: int, curves: int, seed: int) -> DataFram
     """One row per point and `curve`, with the point's key `z` along it."""
     bits = min(_KEY_BITS // rank, 30)
     rotations = np.linalg.qr(np.random.default_rng(seed).normal(size=(curves, rank, rank))).Q
-    grid = [f"grid_{axis}" for axis in range(rank)]
-
-    def grid_place(axis: np.ndarray) -> str:
-        coordinate = " + ".join(f"{x} * {factor}D" for x, factor in zip(vectors.components("direction", rank), axis))
-        return f"bigint(({coordinate} + 1) / 2 * {2**bits - 1})"
-
-    copies = [{"curve": str(curve), **dict(zip(grid, map(grid_place, turn)))} for curve, turn in enumerate(rotations)]
-    turned = points.selectExpr("*", rows_of(*copies))
-    return turned.selectExpr(*points.columns, "curve", f"{vectors.z_order(grid, bits)} AS z")
+    turns = vectors.array_of(
+        vectors.array_of(vectors.array_of(f"{factor}D" for factor in axis) for axis in turn) for turn in rotations
+    )
+    grid = {
+        f"grid_{axis}": f"bigint(({vectors.dot('direction', f'turn[{axis}]', rank)} + 1) / 2 * {2**bits - 1})"
+        for axis in range(rank)
+    }
+    turned = points.selectExpr("*", f"posexplode({turns}) AS (curve, turn)").selectExpr("*", computed_once(**grid))
+    return turned.selectExpr(*points.columns, "curve", f"{vectors.z_order(list(grid), bits)} AS z")

@@ -12,6 +12,7 @@ with the smaller id. With "all" it is used by both, and results do not depend on
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
@@ -19,7 +20,7 @@ from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
 from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
-from tasteweave.operators.skew import lookup, lookup_both, tiled_join
+from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both, tiled_join
 from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
@@ -90,7 +91,8 @@ class NeighborhoodModel:
 
     def locate(self, requests: DataFrame, voting: Voting) -> DataFrame:
         """Give each request a number, its codes, and the figures of its user and item where known."""
-        users = self.users.selectExpr("user_id", "user", "n_ratings", "mean_rating", f"n_{voting.neighbors} AS n_neighbors")
+        n_neighbors = f"n_{voting.neighbors} AS n_neighbors"
+        users = self.users.selectExpr("user_id", "user", "n_ratings", "mean_rating", n_neighbors)
         items = of_kind(self.matrix.members, "item", "code AS item", "n_cells AS n_raters")
         located = lookup_both(requests, users, items, "left")
         return materialize(located.selectExpr("*", "monotonically_increasing_id() AS request"))
@@ -100,18 +102,23 @@ class NeighborhoodModel:
 
         A voter is linked both to the user and to the item. Each request walks the shorter of those
         two lists and probes the other, so neither a very popular item nor a very active user
-        multiplies the requests that name it.
+        multiplies the requests that name it. A small batch of requests shuffles only its own part of
+        a large model.
         """
         links = self._links(voting)
+        asked = located.selectExpr("explode(array(user, item)) AS node")
+        if fits_broadcast(asked) and not fits_broadcast(links):
+            links = links.join(F.broadcast(asked), "node", "left_semi")
         starts = located.filter("n_neighbors > 0 AND n_raters > 0").selectExpr(
             "request",
             "user",
             "if(n_raters <= n_neighbors, item, user) AS node",
             "if(n_raters <= n_neighbors, user, item) AS far_node",
         )
-        walkable = self._sampled(links, voting) if voting.sample else links
+        needs_sampling = voting.sample and self.matrix.max_raters > voting.sample
+        walkable = self._sampled(links, voting) if needs_sampling else links
         candidates = tiled_join(starts, walkable, ["node"], ("request", "voter"))
-        far = links.selectExpr("voter", *[f"{name} AS far_{name}" for name in ("node", "offset", "weight", "n_corated")])
+        far = links.selectExpr("voter", *[f"{name} AS far_{name}" for name in links.columns if name != "voter"])
         return candidates.join(far, ["far_node", "voter"]).selectExpr(
             "request",
             "user",
@@ -141,7 +148,8 @@ class NeighborhoodModel:
         sizes = items.union(self.users.selectExpr("user", f"n_{voting.neighbors}"))
         long_lists = materialize(sizes.filter(f"n_links > {voting.sample}"))
         sized = lookup(links, long_lists, "node", "voter", "left", self.matrix.hot_codes)
-        return sized.filter(f"n_links IS NULL OR pmod(xxhash64(node, voter), n_links) < {voting.sample}").drop("n_links")
+        drawn = f"pmod(xxhash64(node, voter), n_links) < {voting.sample}"
+        return sized.filter(f"n_links IS NULL OR {drawn}").drop("n_links")
 
 
 def _users_with_degrees(matrix: RatingMatrix, graph: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def number_rows(rows: DataFrame, by: str, order: Sequence[str], name: str) -> Da
     group, and only the lengths of the runs meet in a window. They are broadcast back: there are no
     more runs than partitions and groups together.
     """
-    in_order = rows.orderBy(by, *order)
-    tagged = materialize(in_order.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _at"))
+    position = named(_part="spark_partition_id()", _at="monotonically_increasing_id()")
+    tagged = materialize(rows.orderBy(by, *order).select("*", *position))
     runs = tagged.groupBy(by, "_part").agg(*named(_length="count(*)", _start="min(_at)"))
     rows_before = f"sum(_length) OVER (PARTITION BY {by} ORDER BY _part) - _length"
     shifts = F.broadcast(runs.selectExpr(by, "_part", f"{rows_before} - _start AS _shift"))

@@ -24,7 +24,7 @@ from tasteweave.functions.numeric import total
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.skew import lookup_both, tiled_join
-from tasteweave.settings import BLOCK_ROWS, tasks_for
+from tasteweave.settings import BLOCK_ROWS, shuffle_width, tasks_for
 from tasteweave.sources.scratch import materialize
 
 
@@ -48,7 +48,8 @@ def overlap_sums(
     any_crowded = matrix.max_raters > block
 
     cells = cells.selectExpr("user", "item", "n_raters", *values)
-    carried = _within_stripes(cells.filter(f"n_raters BETWEEN 2 AND {block}").repartition(tasks, "item"), values)
+    ordinary = cells.filter(f"n_raters BETWEEN 2 AND {block}").repartition(min(tasks, shuffle_width(spark)), "item")
+    carried = _within_stripes(ordinary, values)
     if any_crowded:
         crowded = _mark_held(cells.filter(f"n_raters > {block}"), min_shared - 1)
         carried = carried.unionByName(_across_stripes(crowded, values, block))

@@ -71,7 +71,8 @@ def estimated_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
     sketches = {name: f"hll_sketch_agg(xxhash64({keys}), {_TABLE_SKETCH_BITS})" for name, keys in counted.items()}
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
     train, test = (rows.agg(*named(n_ratings="count(*)", **sketches)) for rows in (train, test))
-    shared = union_ratings(train=train, test=test).selectExpr("explode(array(origin, 'both')) AS origin", "n_ratings", *counted)
+    tables = union_ratings(train=train, test=test)
+    shared = tables.selectExpr("explode(array(origin, 'both')) AS origin", "n_ratings", *counted)
     return shared.groupBy("origin").agg(*named(n_ratings="sum(n_ratings)", **estimates))
 
 

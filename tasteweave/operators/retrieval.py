@@ -21,7 +21,7 @@ from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.skew import lookup, tiled_join
-from tasteweave.sources.scratch import materialize, materialize_counting
+from tasteweave.sources.scratch import materialize
 
 # Each level cuts a cone into about this many, and the last leaves about this many users in a cone.
 _BRANCHING = 16
@@ -63,7 +63,8 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
         found = materialize(best_unrated(top_k(scored, "user_id", _BEST_FIRST, depth)))
         served = found.filter(f"place = {n}").selectExpr("user_id")
         lists.append(found.join(served, "user_id", "left_semi"))
-        users, n_users = materialize_counting(users.join(served, "user_id", "left_anti"))
+        users = materialize(users.join(served, "user_id", "left_anti"))
+        n_users = users.count()
     if n_users or not lists:
         users, items = (materialize(_in_cones(side, 0, rank)) for side in (users, items))
         lists.append(best_unrated(_score(users, items, rank)))
@@ -111,8 +112,8 @@ def _cone_shapes(users: DataFrame, level: int, rank: int) -> DataFrame:
     boxes = users.groupBy(*named(parent=_cone(level - 1, rank), cone=_cone(level, rank))).agg(*box)
     radius, distance = vectors.length("corner", rank), vectors.length("centre", rank)
     opened = boxes.selectExpr("*", f"if({radius} < {distance}, asin({radius} / {distance}), pi()) AS angle")
-    axis = vectors.direction("centre", rank)
-    return opened.selectExpr("parent", "cone", "tie_margin", f"{axis} AS axis", "cos(angle) AS cos", "sin(angle) AS sin")
+    shape = named(axis=vectors.direction("centre", rank), cos="cos(angle)", sin="sin(angle)")
+    return opened.select("parent", "cone", "tie_margin", *shape)
 
 
 def _with_bounds(pairs: DataFrame, rank: int) -> DataFrame:
@@ -135,4 +136,5 @@ def _prune(bounded: DataFrame, depth: int) -> DataFrame:
     buckets = bounded.groupBy("cone", *named(bucket=f"pmod(xxhash64(item_id), {8 * depth})"))
     winners = buckets.agg(*named(bar="max(lower)"))
     bars = top_k(winners, "cone", "bar DESC", depth).filter(f"place = {depth}").selectExpr("cone", "bar")
-    return lookup(bounded, materialize(bars), "cone", "item_id", "left").filter("bar IS NULL OR upper + tie_margin >= bar")
+    measured = lookup(bounded, materialize(bars), "cone", "item_id", "left")
+    return measured.filter("bar IS NULL OR upper + tie_margin >= bar")

@@ -53,7 +53,8 @@ def user_pairs(ratings: DataFrame) -> DataFrame:
 def _pairs_within(rows: DataFrame, group: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (group, "user_id")]
     a, b = (
-        rows.selectExpr(group, f"user_id AS user_{end}", *[f"{name} AS {name}_{end}" for name in others]) for end in "ab"
+        rows.selectExpr(group, f"user_id AS user_{end}", *[f"{name} AS {name}_{end}" for name in others])
+        for end in "ab"
     )
     return tiled_join(a, b, [group], ("user_a", "user_b")).filter("user_a < user_b")
 

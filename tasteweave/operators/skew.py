@@ -94,7 +94,8 @@ def tiled_join(
     spark = left.sparkSession
     block = BLOCK_ROWS.of(spark)
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    sizes = sides.groupBy(*on).agg(*named(height="count_if(is_left)", width=f"count_if(NOT is_left) * {right_row_cost}"))
+    rectangle = named(height="count_if(is_left)", width=f"count_if(NOT is_left) * {right_row_cost}")
+    sizes = sides.groupBy(*on).agg(*rectangle)
     area = "double(height) * width"
     crowded = f"{area} > {4 * block**2} OR greatest(height, width) > {HOT_KEY_ROWS.of(spark)}"
     n_matches, n_inputs, n_crowded = sizes.selectExpr(total(area), total("height + width"), total("1", crowded)).first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.operators import ids
-from tasteweave.sources.scratch import materialize_counting
+from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stored import StoredTable, publish
 
 
@@ -20,8 +20,8 @@ def extend_dictionaries(ratings: DataFrame, path: str) -> DataFrame:
     """
     table = StoredTable(ratings.sparkSession, path, schema="kind string, id string, idx int")
     known = table.read()
-    entries, n_entries = materialize_counting(ids.new_entries(known, ratings))
-    if n_entries or not table.exists():
+    entries = materialize(ids.new_entries(known, ratings))
+    if not (table.exists() and entries.isEmpty()):
         table.append(entries)
     return known.withColumn("is_new", F.lit(False)).union(entries.withColumn("is_new", F.lit(True)))
 

@@ -99,7 +99,8 @@ def run_als_cf(
 
     rows, summary = run_concurrently(spark, export, summarize)
     figures = summary.first()
-    report = [*_loading_lines(files), *_error_lines(figures), f"Scored {figures.n_scored} of {figures.n_test} test lines"]
+    coverage = f"Scored {figures.n_scored} of {figures.n_test} test lines"
+    report = [*_loading_lines(files), *_error_lines(figures), coverage]
     return JobResult(rows, summary, "\n".join(report))
 
 

@@ -36,6 +36,8 @@ def retrain_in_stages(
     return als.warm_start(ratings, item_vectors, settings, stages.keep)
 
 
-def publish_recommendations(ratings: DataFrame, path: str, n: int = 10, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def publish_recommendations(
+    ratings: DataFrame, path: str, n: int = 10, settings: AlsSettings = AlsSettings()
+) -> DataFrame:
     """Fit a factor model and replace the table at `path` by each user's `n` best unrated items."""
     return publish(recommend_from_factors(als.train(ratings, settings), ratings, n), path)

@@ -19,6 +19,12 @@ def als_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.als_cf(*DataFolder(spark, data_dir).train_and_test())
 
 
+def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a freshly stored model and predict once for each test row that it knows, repeats kept."""
+    requests = request_pairs(DataFolder(spark, data_dir).test(), distinct=False)
+    return factors.FactorModel.of_factors(als_train(spark, data_dir)).predict(requests)
+
+
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a factor model and publish each user's ten best unrated items."""
     return training.publish_recommendations(DataFolder(spark, data_dir).train(), scratch_path(spark, "recommendations"))

@@ -1,18 +1,33 @@
 """Queries that read or write text files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteweave.operators import lines
 from tasteweave.plans import recommenders, uploads
+from tasteweave.plans.inputs import Loading
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.sources import exports, text
 from tasteweave.sources.scratch import scratch_path
 
 
+def _rows(job: recommenders.JobResult) -> DataFrame:
+    logging.getLogger(__name__).info("job report:\n%s", job.report)
+    return job.rows
+
+
 def user_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood recommender from text files to a sorted export, as read back."""
     paths = DataFolder(spark, data_dir).train_and_test_files()
-    return recommenders.run_user_cf(spark, *paths, scratch_path(spark, "predictions")).rows
+    return _rows(recommenders.run_user_cf(spark, *paths, scratch_path(spark, "predictions")))
+
+
+def user_cf_job_legacy_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job on the train file as older loaders saw it, to reproduce their predictions."""
+    paths = DataFolder(spark, data_dir).train_and_test_files()
+    output_path = scratch_path(spark, "predictions")
+    return _rows(recommenders.run_user_cf(spark, *paths, output_path, loading=Loading(legacy_header=True)))
 
 
 def user_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +38,7 @@ def user_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor recommender from text files to a sorted export, as read back."""
     paths = DataFolder(spark, data_dir).train_and_test_files()
-    return recommenders.run_als_cf(spark, *paths, scratch_path(spark, "predictions")).rows
+    return _rows(recommenders.run_als_cf(spark, *paths, scratch_path(spark, "predictions")))
 
 
 def als_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +48,7 @@ def als_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of users in the panel's file, with both co-rated means and the weight."""
-    return recommenders.run_dense_similarity(spark, DataFolder(spark, data_dir).text_file("panel_lines")).rows
+    return _rows(recommenders.run_dense_similarity(spark, DataFolder(spark, data_dir).text_file("panel_lines")))
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

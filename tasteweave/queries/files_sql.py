@@ -14,9 +14,10 @@ _TRAIN = file_ratings("train", "train_lines")
 _TEST = file_ratings("test", "test_lines")
 _UPLOADS = parsed("uploads", "upload_lines", "file_name")
 _EXPORTABLE = r"exportable AS (FROM scores WHERE NOT regexp_matches(user_id || item_id, '[,\r\n]'))"
+_PREDICTED = "SELECT user_id, item_id, prediction FROM predicted"
 _BUCKETS = ", ".join(f"count(*) FILTER (floor(round(error, 9)) = {bucket}) AS err_{bucket}" for bucket in range(5))
 
-USER_CF_JOB = statement(_TRAIN, _TEST, HIGHER_ID_PREDICTIONS, select="SELECT user_id, item_id, prediction FROM predicted")
+USER_CF_JOB = statement(_TRAIN, _TEST, HIGHER_ID_PREDICTIONS, select=_PREDICTED)
 
 USER_CF_JOB_REPORT = statement(
     _TRAIN,
@@ -44,7 +45,11 @@ DROP_HEADER = "SELECT line FROM train_lines WHERE line <> (SELECT arg_min(line,
 
 DROP_LINES_CONTAINING = "SELECT line_no, line FROM train_lines WHERE NOT contains(line, 'user_id')"
 
-READ_RATINGS_LEGACY_HEADER = statement(file_ratings("train", f"({DROP_LINES_CONTAINING})"), select="FROM train")
+_LEGACY_TRAIN = file_ratings("train", f"({DROP_LINES_CONTAINING})")
+
+READ_RATINGS_LEGACY_HEADER = statement(_LEGACY_TRAIN, select="FROM train")
+
+USER_CF_JOB_LEGACY_HEADER = statement(_LEGACY_TRAIN, _TEST, HIGHER_ID_PREDICTIONS, select=_PREDICTED)
 
 LOAD_UPLOADS_STRICT = statement(
     _UPLOADS,

@@ -8,6 +8,7 @@ from tasteweave.session import map_concurrently
 from tasteweave.sources import archive
 from tasteweave.sources.scratch import scratch_path
 from tasteweave.sources.tables import read_table
+from tasteweave.sources.text import read_ratings
 from tasteweave.streaming.feed import replay
 
 
@@ -54,6 +55,10 @@ class DataFolder:
     def train_and_test_files(self) -> list[str]:
         return map_concurrently(self._spark, self.text_file, ["train_lines", "test_lines"])
 
+    def panel(self) -> DataFrame:
+        """The ratings in the panel's file, whose few users keep results over all user pairs small."""
+        return read_ratings(self._spark, self.text_file("panel_lines")).ratings
+
     def upload_inbox(self) -> str:
         """Restore the uploaded files, and return their folder."""
         return archive.restore_uploads(self.table("upload_lines"), scratch_path(self._spark, "inbox"))

@@ -27,11 +27,13 @@ MERGE_RATING_FEED = statement(_MERGED, select="FROM merged")
 EXTEND_ID_DICTIONARIES = statement(
     TRAIN,
     EVENTS,
-    "pairs AS (SELECT user_id, item_id, false AS in_feed FROM train UNION ALL SELECT user_id, item_id, true FROM rated)",
+    """pairs AS (
+        SELECT user_id, item_id, false AS in_feed FROM train UNION ALL SELECT user_id, item_id, true FROM rated)""",
     """ids AS (
         SELECT 'user' AS kind, user_id AS id, bool_and(in_feed) AS is_new FROM pairs GROUP BY user_id
         UNION ALL SELECT 'item', item_id, bool_and(in_feed) FROM pairs GROUP BY item_id)""",
-    select="SELECT kind, id, (row_number() OVER (PARTITION BY kind ORDER BY is_new, id) - 1)::INT AS idx, is_new FROM ids",
+    select="""
+    SELECT kind, id, (row_number() OVER (PARTITION BY kind ORDER BY is_new, id) - 1)::INT AS idx, is_new FROM ids""",
 )
 
 REFRESH_SIMILARITY = statement(
@@ -48,7 +50,9 @@ STREAM_INGEST_UPLOADS = statement(
     select="SELECT file_name, user_id, item_id, rating FROM uploads WHERE NOT is_header AND reason IS NULL",
 )
 
-STREAM_LATEST_RATINGS = statement(_LATEST, select="SELECT user_id, item_id, rating, event_id FROM latest WHERE NOT withdrawn")
+STREAM_LATEST_RATINGS = statement(
+    _LATEST, select="SELECT user_id, item_id, rating, event_id FROM latest WHERE NOT withdrawn"
+)
 
 STREAM_USER_MEANS = statement(
     TRAIN,

@@ -73,7 +73,8 @@ USER_PROFILES = statement(
 USER_PROFILE_PAGES = statement(
     TRAIN,
     """paged AS (
-        SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY item_id, rating) - 1) // 1000 AS page FROM train)""",
+        SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY item_id, rating) - 1) // 1000 AS page
+        FROM train)""",
     select=f"SELECT user_id, page, {_ENTRIES} AS entries FROM paged GROUP BY user_id, page",
 )
 

@@ -3,6 +3,7 @@
 from tasteweave.queries import shared_sql
 from tasteweave.queries.shared_sql import CELLS, TRAIN, USER_WEIGHTS, file_ratings, statement, weights
 
+_PANEL = file_ratings("panel", "panel_lines")
 _PAIRS = "SELECT a AS user_a, b AS user_b, n_corated, weight FROM w WHERE a < b"
 
 
@@ -13,14 +14,14 @@ def _corated(rows: str) -> str:
 
 
 USER_PAIRS = statement(
-    file_ratings("panel", "panel_lines"),
+    _PANEL,
     "users AS (SELECT DISTINCT user_id FROM panel)",
     select="SELECT l.user_id AS user_a, r.user_id AS user_b FROM users l JOIN users r ON l.user_id < r.user_id",
 )
 
 CORATED_RATINGS = statement(TRAIN, CELLS, select=_corated("cells"))
 
-CORATED_BAG = statement(TRAIN, select=_corated("train"))
+CORATED_BAG = statement(_PANEL, select=_corated("panel"))
 
 CORATED_MEANS = statement(
     TRAIN,

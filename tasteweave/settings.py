@@ -36,4 +36,4 @@ def tasks_for(spark: SparkSession, rows: float, rows_per_task: int = 500_000) ->
     Adaptive execution sizes a stage by its input, which starves stages that multiply their rows.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _SMALLEST_TASK_ROWS))
-    return max(1, busy_cores, min(8 * shuffle_width(spark), math.ceil(rows / rows_per_task)))
+    return max(2, busy_cores, min(8 * shuffle_width(spark), math.ceil(rows / rows_per_task)))

@@ -39,7 +39,7 @@ class ResumableStages:
         table = StoredTable(self._spark, f"{self._folder}/{name}")
         if table.last_label() != self._label:
             table.replace(build(), self._label)
-        self._label = _digest(table.versions()[-1].path.rpartition("/")[2])
+        self._label = _digest(table.versions[-1].path.rpartition("/")[2])
         return table.read()
 
 

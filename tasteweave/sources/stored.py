@@ -7,7 +7,7 @@ Each write goes to a numbered subfolder of its own and counts only once Spark ha
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,24 +41,22 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self._finished: set[str] = set()
 
+    @cached_property
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
+        """The finished writes, oldest first: those found on first use, and this object's own since."""
         found = []
         for name in folders.names_in(self.spark, self.path):
             parts, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and (name in self._finished or folders.exists(self.spark, f"{path}/_SUCCESS")):
-                self._finished.add(name)
+            if parts and folders.exists(self.spark, f"{path}/_SUCCESS"):
                 found.append(Version(int(parts[1]), parts[2] == "snapshot", parts[3], path))
         return sorted(found)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.versions)
 
     def last_label(self) -> str | None:
-        versions = self.versions()
-        return versions[-1].label if versions else None
+        return self.versions[-1].label if self.versions else None
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
@@ -81,6 +79,11 @@ class StoredTable:
         newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
         return newest.unionByName(base.join(changes, self.keys, "left_anti"))
 
+    def keys_changed_since(self, number: int) -> DataFrame:
+        """The keys that were merged after version `number`, once for each merge."""
+        later = [version.path for version in self.versions if version.number > number and not version.is_snapshot]
+        return (self.spark.read.parquet(*later) if later else self.read().limit(0)).select(self.keys)
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write_once(rows.withColumn("deleted", F.lit(False)) if self.keys else rows, "snapshot", label)
 
@@ -102,26 +105,26 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for the owner's retention policy."""
         oldest = self._in_force()[0]
-        return [version.path for version in self.versions() if version < oldest]
+        return [version.path for version in self.versions if version < oldest]
 
     def _in_force(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
+        if not self.versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        start = max((at for at, version in enumerate(versions) if version.is_snapshot), default=0)
-        return versions[start:]
+        start = max((at for at, version in enumerate(self.versions) if version.is_snapshot), default=0)
+        return self.versions[start:]
 
     def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
         if not label or label != self.last_label():
             self._write(rows, kind, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = self.versions[-1].number + 1 if self.versions else 1
         name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        path = f"{self.path}/{name}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self.versions.append(Version(number, kind == "snapshot", label, path))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

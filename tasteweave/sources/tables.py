@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_RATINGS = "user_id string, item_id string, rating double"
-_LINES = "line_no bigint, line string"
+RATINGS_SCHEMA = "user_id string, item_id string, rating double"
+LINES_SCHEMA = "line_no bigint, line string"
+FEED_SCHEMA = f"event_id bigint, {RATINGS_SCHEMA}, withdrawn boolean, rated_at timestamp, received_at timestamp"
 
 SCHEMAS = {
-    "train_ratings": _RATINGS,
-    "test_ratings": _RATINGS,
-    "train_lines": _LINES,
-    "test_lines": _LINES,
-    "panel_lines": _LINES,
-    "upload_lines": f"file_name string, {_LINES}",
-    "rating_feed": f"event_id bigint, {_RATINGS}, withdrawn boolean, rated_at timestamp, received_at timestamp",
+    "train_ratings": RATINGS_SCHEMA,
+    "test_ratings": RATINGS_SCHEMA,
+    "train_lines": LINES_SCHEMA,
+    "test_lines": LINES_SCHEMA,
+    "panel_lines": LINES_SCHEMA,
+    "upload_lines": f"file_name string, {LINES_SCHEMA}",
+    "rating_feed": FEED_SCHEMA,
     "outside_scores": "user_id string, item_id string, score double",
     "user_vectors": "user_id string, features array<double>",
     "item_vectors": "item_id string, features array<double>",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tasteweave.functions import named
 from tasteweave.operators.lines import drop_header, drop_lines_containing, parse_lines, without_valid_text
 from tasteweave.sources import folders
-from tasteweave.sources.scratch import materialize, materialize_counting
+from tasteweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +49,12 @@ def read_records(spark: SparkSession, path: str, legacy_header: bool = False) ->
 
 def read_ratings(spark: SparkSession, path: str, strict: bool = False, legacy_header: bool = False) -> RatingsFile:
     """Parse a ratings file once. Invalid lines are set aside and counted, or with `strict` are an error."""
-    parsed = without_valid_text(parse_lines(read_records(spark, path, legacy_header)))
-    parsed, n_invalid = materialize_counting(parsed, "reason IS NOT NULL")
+    parsed = materialize(without_valid_text(parse_lines(read_records(spark, path, legacy_header))))
     invalid = parsed.filter("reason IS NOT NULL").select("line", "reason")
-    if n_invalid:
+    if n_invalid := invalid.count():
         if strict:
-            example = invalid.first()
-            raise InvalidLinesError(f"{path} has {n_invalid} invalid lines, such as {example.line!r} ({example.reason})")
+            line, reason = invalid.first()
+            raise InvalidLinesError(f"{path} has {n_invalid} invalid lines, such as {line!r} ({reason})")
         log.info("set aside %d invalid lines of %s", n_invalid, path)
     return RatingsFile(parsed.filter("reason IS NULL").select("user_id", "item_id", "rating"), invalid, n_invalid)
 

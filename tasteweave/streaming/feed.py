@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteweave.settings import tasks_for
-from tasteweave.sources.tables import SCHEMAS
+from tasteweave.sources.tables import FEED_SCHEMA
+from tasteweave.streaming.runner import watch_files
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of feed events that arrive in `folder`."""
-    reader = spark.readStream.schema(SCHEMAS["rating_feed"])
+    reader = watch_files(spark).schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -21,7 +22,8 @@ def replay(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """
     spark = feed.sparkSession
     arrival = "unix_seconds(received_at)"
-    first, last, n_events = feed.selectExpr(f"ifnull(min({arrival}), 0)", f"ifnull(max({arrival}), 0)", "count(*)").first()
+    bounds = [f"coalesce({end}({arrival}), 0)" for end in ("min", "max")]
+    first, last, n_events = feed.selectExpr(*bounds, "count(*)").first()
     span = (last - first) // batches + 1
     files_per_batch = tasks_for(spark, n_events / batches)
     for start in range(first, last + 1, span):

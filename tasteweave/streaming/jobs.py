@@ -15,10 +15,11 @@ from tasteweave.plans.uploads import split_uploads
 from tasteweave.sources import text
 from tasteweave.sources.stages import ResumableStages
 from tasteweave.sources.stored import StoredTable
-from tasteweave.streaming.runner import start
+from tasteweave.sources.tables import RATINGS_SCHEMA
+from tasteweave.streaming.runner import start, watch_files
 
 _EVENT = ["event_id", *PAIR, "rating"]
-_SCORED_SCHEMA = "event_id bigint, user_id string, item_id string, rating double, prediction double"
+_SCORED_SCHEMA = f"event_id bigint, {RATINGS_SCHEMA}, prediction double"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ def ingest_uploads(spark: SparkSession, inbox: str, folder: str, interval: str |
 
     A file, or a folder of its parts, has to appear in the inbox whole, as it does when it is moved there.
     """
-    ratings = StoredTable(spark, f"{folder}/ratings", schema="file_name string, user_id string, item_id string, rating double")
+    ratings = StoredTable(spark, f"{folder}/ratings", schema=f"file_name string, {RATINGS_SCHEMA}")
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     file_name = text.upload_name(spark, inbox)
 
@@ -48,14 +49,13 @@ def ingest_uploads(spark: SparkSession, inbox: str, folder: str, interval: str |
         ratings.append(valid, label)
         quarantine.append(failing, label)
 
-    arriving = text.with_source(spark.readStream.text(inbox, recursiveFileLookup=True))
+    arriving = text.with_source(watch_files(spark).text(inbox, recursiveFileLookup=True))
     return RunningJob(start(arriving, folder, handle, interval=interval, prepare=text.with_position), ratings)
 
 
 def keep_latest_ratings(feed: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep each pair's current rating in `ratings`. An older event never undoes a newer one, or a withdrawal."""
-    schema = "user_id string, item_id string, rating double, event_id bigint"
-    table = StoredTable(feed.sparkSession, f"{folder}/ratings", PAIR, schema)
+    table = StoredTable(feed.sparkSession, f"{folder}/ratings", PAIR, f"{RATINGS_SCHEMA}, event_id bigint")
     latest = latest_events(feed).select(*PAIR, "rating", "event_id", "deleted")
     return RunningJob(start(latest, folder, table.merge, "update", interval), table)
 

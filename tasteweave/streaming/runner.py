@@ -6,8 +6,8 @@ table that already has the label is left alone.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tasteweave.session import with_defaults
 from tasteweave.sources.scratch import materialize, scratch_scope
@@ -20,6 +20,11 @@ _STATE_DEFAULTS = {
 }
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip any that are a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def start(
     stream: DataFrame,
     folder: str,

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,12 @@ def exported_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def sql_over(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -109,7 +109,10 @@ def test_planted_structure_is_found(spark):
 
 def test_only_pairs_with_a_known_user_and_item_are_predicted(spark, odd_dir):
     train, test = (rows.collect() for rows in DataFolder(spark, odd_dir).train_and_test())
-    assert_rows(factors.als_cf(spark, odd_dir).drop("prediction"), known_pairs(train, test))
+    predicted = factors.als_cf(spark, odd_dir).collect()
+    assert_rows([row[:2] for row in predicted], known_pairs(train, test))
+    once = {row[:2]: row for row in predicted}
+    assert_rows(factors.als_predict(spark, odd_dir), [once[row[:2]] for row in test if row[:2] in once], tolerance=1e-4)
 
 
 def test_file_job_and_its_report(spark, medium_dir):

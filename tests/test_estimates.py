@@ -86,8 +86,11 @@ def test_error_quantiles(spark, request, folder):
     assert_quantiles(scoring.approx_error_quantiles(spark, data_dir).collect(), errors, len(errors) / 2000 + 1)
 
 
-def test_error_quantiles_keep_their_bound_when_shards_are_thinned(spark):
-    pairs = spark.range(20_000).selectExpr("string(id) AS user_id", "'i' AS item_id", "least(id, 19500D) AS rating")
+@pytest.mark.parametrize("n_shards", [4, 80])
+def test_error_quantiles_keep_their_bound_when_shards_are_thinned(spark, n_shards):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_shards)
+    pairs = session.range(20_000).selectExpr("string(id) AS user_id", "'i' AS item_id", "least(id, 19500D) AS rating")
     rows = evaluation.error_quantiles(pairs.selectExpr("*", "0D AS prediction"), pairs, accuracy=100).collect()
     assert_quantiles(rows, [min(error, 19_500) for error in range(20_000)], 20_000 / 100 + 1)
 

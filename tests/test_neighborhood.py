@@ -9,7 +9,7 @@ from tasteweave.operators.neighborhood import NEIGHBOR_MODES, NeighborhoodModel,
 from tasteweave.operators.ratings import PAIR, request_pairs
 from tasteweave.queries import neighborhood, neighborhood_sql
 from tests import examples
-from tests.support import assert_rows, frame, sql_over
+from tests.support import assert_rows, frame, plan_of, sql_over
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,27 @@ def test_sampling_is_exact_where_lists_are_short(cramped, odd_dir):
 def test_unknown_mode_is_refused():
     with pytest.raises(ValueError, match="neighbors"):
         Voting("lower_id")
+
+
+def test_known_errors_on_purchases_read_as_ratings(spark, small_dir):
+    orders, lines = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("orders", "lineitem"))
+    ratings = lines.join(orders, lines.l_orderkey == orders.o_orderkey).selectExpr(
+        "concat('u', o_custkey) AS user_id",
+        "concat('b', l_partkey) AS item_id",
+        "double(ceil(l_quantity / 10)) AS rating",
+        "l_orderkey % 5 = 0 OR o_custkey % 100 = 7 OR l_partkey % 100 = 7 AS held_out",
+    )
+    model, test = NeighborhoodModel.fit(ratings.filter("NOT held_out")), ratings.filter("held_out")
+    assert model.graph.count() == 7914
+    for neighbors, expected in (("higher_id", 1.812399), ("all", 1.727969)):
+        predicted = model.predict(request_pairs(test), Voting(neighbors))
+        assert error_metrics(predicted, test).first().rmse == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_small_batch_against_a_model_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    crowd = [(f"other{user}", f"far{(user + step) % 900}", float(step)) for user in range(900) for step in range(4)]
+    predicted = user_cf(frame(session, examples.TRAIN + crowd), frame(session, examples.TEST))
+    assert "LeftSemi" in plan_of(predicted)
+    assert_rows(predicted.select(*PAIR, "prediction"), examples.PREDICTED["higher_id"])

@@ -4,9 +4,10 @@ import pytest
 
 from tasteweave.operators.ordering import number_rows, top_k
 from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, repeat_rows, tiled_join
+from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def rows_per_partition(rows):
@@ -41,10 +42,10 @@ def test_only_tables_within_the_session_limit_are_broadcast(spark):
 
 
 def test_tiled_join_equals_a_plain_join(cramped):
-    sizes = {"square": (40, 40), "tall": (100, 2), "wide": (1, 100), "left only": (50, 0), "right only": (0, 50), "": (2, 3)}
+    keys = ["square", "tall", "wide", "left only", "right only", "small"]
     left, right = (
-        frame(cramped, [(key, n // 2) for key, size in sizes.items() for n in range(size[side])], f"key string, {name} int")
-        for side, name in enumerate("xy")
+        frame(cramped, [(key, i // 2) for key, n in zip(keys, sizes) for i in range(n)], f"key string, {name} int")
+        for name, sizes in (("x", [40, 100, 1, 50, 0, 2]), ("y", [40, 2, 100, 0, 50, 3]))
     )
     assert_rows(tiled_join(left, right, ["key"], ("x", "y")), left.join(right, "key").collect())
 
@@ -69,8 +70,16 @@ def test_numbers_run_on_across_partitions_and_restart_in_each_group(cramped):
     assert_rows(number_rows(rows, "name", ["value"], "number"), expected)
 
 
-def test_top_k_limits_groups_before_the_shuffle(spark, capsys):
+def test_top_k_limits_groups_before_the_shuffle(spark):
     best = top_k(spark.range(100).selectExpr("id DIV 50 AS half", "id"), "half", "id DESC", 2)
-    best.explain()
-    assert "Partial" in capsys.readouterr().out
+    assert "Partial" in plan_of(best)
     assert_rows(best, [(0, 49, 1), (0, 48, 2), (1, 99, 1), (1, 98, 2)])
+
+
+@pytest.mark.parametrize("hot", [[], [0]])
+def test_a_sweep_does_not_shuffle_the_cells_again(cramped, hot):
+    cells = materialize(cramped.range(100).selectExpr("id DIV 90 AS user", "id + 10 AS item"))
+    with SweepLayout(cells, hot) as layout:
+        joined = layout.attach("user", frame(cramped, [(0, 1.0), (1, 2.0)], "user bigint, value double"))
+        assert "ENSURE_REQUIREMENTS" not in plan_of(joined)
+        assert joined.count() == 100

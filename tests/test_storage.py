@@ -21,7 +21,7 @@ def test_merges_upsert_and_delete_and_survive_compaction(spark, tmp_path):
         table.merge(frame(spark, [(2, f"update {number}")], ROWS))
     assert_rows(table.read(), [(1, "kept"), (2, "update 8"), (4, "new")])
     assert_rows(before, [(1, "kept"), (2, "old"), (3, "doomed")])
-    assert len(table.versions()) - len(table.superseded()) == 3
+    assert len(table.versions) - len(table.superseded()) == 3
 
 
 def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Each stream is stopped at its worst moment: after a batch was written and before Spark recorded it."""
 
 import math
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -43,10 +44,10 @@ def model(spark):
     return FactorModel.of_vectors(users, frame(spark, [("i", [1.0, 1.0, 1.0])], SCHEMAS["item_vectors"]))
 
 
-def test_uploads_are_ingested_exactly_once(spark, tmp_path):
+def test_uploads_are_ingested_exactly_once_however_old_they_are(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
-    for name in ("a.csv", "b.csv"):
-        write_lines(inbox / name, HEADER, "u,i,1", "u,i", "u,i,1")
+    for name, modified in (("a.csv", 1_700_000_000), ("b.csv", 1_600_000_000)):
+        os.utime(write_lines(inbox / name, HEADER, "u,i,1", "u,i", "u,i,1"), (modified, modified))
         ratings = jobs.ingest_uploads(spark, str(inbox), str(folder)).result()
         forget_last_batch(folder)
     assert_rows(ratings, [("a.csv", "u", "i", 1.0), ("b.csv", "u", "i", 1.0)] * 2)
@@ -59,9 +60,9 @@ def test_older_events_neither_overwrite_nor_revive(spark, tmp_path):
         spark,
         tmp_path,
         jobs.keep_latest_ratings,
-        [event(5, "u", "kept", 4.0, day=9), event(6, "u", "gone", None, day=9), event(7, "u", "dropped", 1.0)],
-        [event(8, "u", "kept", 1.0), event(9, "u", "gone", 5.0), event(10, "u", "dropped", None), event(2, "u", "tie", 2.0)],
-        [event(1, "u", "tie", 3.0), event(7, "u", "dropped", 1.0)],
+        [event(5, "u", "kept", 4.0, day=9), event(6, "u", "gone", None, day=9), event(7, "u", "x", 1.0)],
+        [event(8, "u", "kept", 1.0), event(9, "u", "gone", 5.0), event(10, "u", "x", None), event(2, "u", "tie", 2.0)],
+        [event(1, "u", "tie", 3.0), event(7, "u", "x", 1.0)],
     )
     assert_rows(latest, [("u", "kept", 4.0, 5), ("u", "tie", 2.0, 2)])
 
@@ -88,7 +89,7 @@ def test_scoring_builds_its_model_once(spark, tmp_path):
         events[4:],
     )
     assert_rows(scored, [(number, *case[:4]) for number, case in enumerate(examples.CASES)])
-    assert len(StoredTable(spark, f"{tmp_path}/job/model/graph").versions()) == 1
+    assert len(StoredTable(spark, f"{tmp_path}/job/model/graph").versions) == 1
 
 
 def test_late_events_count_on_their_own_day(spark, tmp_path, model):

@@ -108,13 +108,14 @@ def test_csv_export_never_replaces_anything_else(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep me\n"
 
 
-@pytest.mark.parametrize("write", [exports.write_predictions_text, exports.write_predictions_csv])
-def test_one_file_holds_the_same_lines_as_many(cramped, tmp_path, write):
+@pytest.mark.parametrize("write, comma", [(exports.write_predictions_text, ", "), (exports.write_predictions_csv, ",")])
+def test_one_file_holds_the_same_lines_as_many(cramped, tmp_path, write, comma):
     scores = cramped.range(999, 99, -1).selectExpr("string(id) AS user_id", "'i' AS item_id", "1D AS prediction")
     write(scores, str(tmp_path / "many"))
     write(scores, str(tmp_path / "one"), single_file=True)
     assert [len(list((tmp_path / name).glob("part-*"))) for name in ("many", "one")] == [3, 1]
-    assert exported_lines(tmp_path / "many") == exported_lines(tmp_path / "one") == sorted(exported_lines(tmp_path / "one"))
+    expected = [comma.join([str(user), "i", "1.0"]) for user in range(100, 1000)]
+    assert exported_lines(tmp_path / "many") == exported_lines(tmp_path / "one") == expected
 
 
 def test_equal_rows_are_spread_over_part_files(cramped, tmp_path):
