@@ -11,9 +11,9 @@ from tasteweave.operators.als import AlsSettings
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.neighborhood import NEIGHBOR_MODES, Voting
 from tasteweave.operators.ratings import PAIR, usable
-from tasteweave.plans import recommenders, training, uploads
+from tasteweave.plans import encoding, recommenders, training, uploads
 from tasteweave.plans.inputs import Loading
-from tasteweave.plans.updates import StoredGraph
+from tasteweave.plans.updates import StoredGraph, StoredMatrix
 from tasteweave.queries.catalog import catalog
 from tasteweave.session import with_defaults
 from tasteweave.sources.stored import StoredTable
@@ -39,19 +39,30 @@ def _user_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict a test file from correlated users and replace the sorted CSV export."""
     voting = Voting(args.neighbors, args.nearest)
     job = recommenders.run_user_cf(spark, args.train, args.test, args.output, voting, _loading(args), args.single_file)
-    print(job.report)
+    print(job.report())
 
 
 def _als_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict a test file with a factor model and write a new sorted text export."""
     settings = _als_settings(args)
     job = recommenders.run_als_cf(spark, args.train, args.test, args.output, settings, _loading(args), args.single_file)
-    print(job.report)
+    print(job.report())
 
 
 def _dense_similarity(spark: SparkSession, args: Namespace) -> None:
     """Store the weight and co-rated means of every pair of users in a ratings file."""
-    print(recommenders.run_dense_similarity(spark, args.train, args.output, _loading(args)).report)
+    print(recommenders.run_dense_similarity(spark, args.train, args.output, _loading(args)).report())
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Predict a Parquet table of test ratings from correlated users, in stored stages that a rerun reuses."""
+    train, test = _ratings(spark, args.train), _ratings(spark, args.test)
+    training.predict_in_stages(train, test, args.folder, Voting(args.neighbors, args.nearest))
+
+
+def _encode(spark: SparkSession, args: Namespace) -> None:
+    """Store a Parquet table of ratings under dense integer ids, beside the dictionaries."""
+    encoding.store_encoded(_ratings(spark, args.ratings), args.folder)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -69,6 +80,14 @@ def _load_uploads(spark: SparkSession, args: Namespace) -> None:
     uploads.load_strict(spark, args.inbox, args.table).filter("NOT accepted").show(truncate=False)
 
 
+def _merge_feed(spark: SparkSession, args: Namespace) -> None:
+    """Apply Parquet feed events to a stored rating matrix, built from the ratings on first use."""
+    matrix = StoredMatrix(spark, args.table)
+    if not matrix.table.exists():
+        matrix.start_from(_ratings(spark, args.ratings))
+    matrix.apply(spark.read.parquet(args.feed))
+
+
 def _refresh_graph(spark: SparkSession, args: Namespace) -> None:
     """Apply Parquet feed events to a stored matrix and similarity graph, built from the ratings on first use."""
     graph = StoredGraph(spark, args.folder)
@@ -147,6 +166,10 @@ def _parser() -> ArgumentParser:
     export = ArgumentParser(add_help=False)
     export.add_argument("--single-file", action="store_true", help="write one part file; for small outputs")
 
+    voting = ArgumentParser(add_help=False)
+    voting.add_argument("--neighbors", choices=NEIGHBOR_MODES, default=Voting.neighbors, help="who may vote")
+    voting.add_argument("--nearest", type=int, help="let only this many of the closest raters vote")
+
     als = ArgumentParser(add_help=False)
     for name, default in vars(AlsSettings()).items():
         als.add_argument(f"--{name}", type=type(default), default=default, help="default: %(default)s")
@@ -164,14 +187,15 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    user_cf = command("user-cf", _user_cf, "train test output", loading, export)
-    user_cf.add_argument("--neighbors", choices=NEIGHBOR_MODES, default=Voting.neighbors, help="who may vote")
-    user_cf.add_argument("--nearest", type=int, help="let only this many of the closest raters vote")
+    command("user-cf", _user_cf, "train test output", loading, export, voting)
     command("als-cf", _als_cf, "train test output", loading, export, als)
     command("dense-similarity", _dense_similarity, "train output", loading)
+    command("predict", _predict, "train test folder", voting)
+    command("encode", _encode, "ratings folder")
     command("train", _train, "ratings output", als)
     command("recommend", _recommend, "ratings output", als).add_argument("--top", type=int, default=10)
     command("load-uploads", _load_uploads, "inbox table")
+    command("merge-feed", _merge_feed, "ratings feed table")
     command("refresh-graph", _refresh_graph, "ratings feed folder")
     command("watch-uploads", _watch_uploads, "inbox folder", stream)
     command("watch-ratings", _watch_ratings, "feed folder", stream)

@@ -1,47 +1,67 @@
 """Per-user and per-item lists, for export to systems that look members up by key.
 
-A whole list is a single row, so it has to fit in one task. No other operator depends on these
-lists; where one may be too long for a row, `paged_lists` returns the same entries in bounded pages.
+A hot owner's entries are sorted and packed into pages by many tasks. But a whole list is a single row,
+so in the end its pages have to fit in one. No other operator depends on whole lists; where one may be
+too long for a row, `paged_lists` returns the pages themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.operators.ordering import number_rows
-from tasteweave.operators.skew import lookup
+from tasteweave.operators.ratings import PAIR
+from tasteweave.operators.skew import hot_keys, lookup
+from tasteweave.sources.scratch import materialize
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's sorted (item_id, rating) entries, repeats kept."""
-    lists = _whole_lists(ratings, "user_id", "collect_list(struct(item_id, rating))")
-    return lists.toDF("user_id", "n_ratings", "ratings")
+    lists = whole_lists(ratings.select(*PAIR, "rating"), "user_id")
+    return lists.selectExpr("user_id", "bigint(size(entries)) AS n_ratings", "entries AS ratings")
 
 
 def user_item_sets(ratings: DataFrame) -> DataFrame:
     """The sorted set of items that each user rated."""
-    return _whole_lists(ratings, "user_id", "collect_set(item_id)").toDF("user_id", "n_items", "item_ids")
+    lists = whole_lists(ratings.select(PAIR), "user_id", distinct=True)
+    return lists.selectExpr("user_id", "bigint(size(entries)) AS n_items", "entries.item_id AS item_ids")
 
 
 def item_user_sets(ratings: DataFrame) -> DataFrame:
     """The inverted index: the sorted set of each item's raters."""
-    return _whole_lists(ratings, "item_id", "collect_set(user_id)").toDF("item_id", "n_users", "user_ids")
+    lists = whole_lists(ratings.select(PAIR), "item_id", distinct=True)
+    return lists.selectExpr("item_id", "bigint(size(entries)) AS n_users", "entries.user_id AS user_ids")
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
     """A similarity graph as parallel lists of ids and weights, each pair under its smaller id."""
-    lists = _whole_lists(edges, "user_a", "collect_list(struct(user_b, weight))")
+    lists = whole_lists(materialize(edges.select("user_a", "user_b", "weight")), "user_a")
     return lists.selectExpr("user_a AS user_id", "entries.user_b AS neighbor_ids", "entries.weight AS weights")
 
 
-def _whole_lists(rows: DataFrame, owner: str, collected: str) -> DataFrame:
-    lists = rows.groupBy(owner).agg(*named(entries=f"sort_array({collected})"))
-    return lists.selectExpr(owner, "bigint(size(entries)) AS n_entries", "entries")
+def whole_lists(rows: DataFrame, owner: str, distinct: bool = False) -> DataFrame:
+    """One row per owner, with its other columns as sorted `entries`."""
+    hot = hot_keys(rows, owner)
+    rows = rows.distinct() if distinct else rows
+    if not hot:
+        return _packed(rows, [owner])
+    is_hot = F.col(owner).isin(*hot)
+    bound_together = named(entries="flatten(sort_array(collect_list(struct(page, entries))).entries)")
+    long_lists = paged_lists(rows.filter(is_hot), owner).groupBy(owner).agg(*bound_together)
+    return _packed(rows.filter(~is_hot), [owner]).union(long_lists)
 
 
 def paged_lists(rows: DataFrame, owner: str, page_size: int = 1000) -> DataFrame:
     """Each owner's other columns as sorted `entries`, cut into pages numbered from 0."""
     fields = [name for name in rows.columns if name != owner]
     numbered = number_rows(rows.selectExpr("*", "0 AS whole"), "whole", [owner, *fields], "number")
-    starts = numbered.groupBy(owner).agg(*named(start="min(number)"))
-    paged = lookup(numbered, starts, owner, "number").selectExpr("*", f"(number - start) DIV {page_size} AS page")
-    return paged.groupBy(owner, "page").agg(*named(entries=f"sort_array(collect_list(struct({', '.join(fields)})))"))
+    starts = materialize(numbered.groupBy(owner).agg(*named(start="min(number)")))
+    page = f"(number - start) DIV {page_size} AS page"
+    return _packed(lookup(numbered, starts, owner, "number").selectExpr(owner, page, *fields), [owner, "page"])
+
+
+def _packed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    fields = ", ".join(name for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(*named(entries=f"sort_array(collect_list(struct({fields})))"))

@@ -1,18 +1,12 @@
 """Sums over the items that two users share, for every pair of users that needs one.
 
-A self-join on the item would shuffle one row per shared item and pair. Here each cell instead takes
-a *stripe*, a packed and bounded list of the item's other raters, to the task that owns its user.
-That task unpacks the stripes straight into a hash aggregate, so single matches are never shuffled.
-
-Two kinds of hot key get their own treatment:
-
-* A *crowded item* has more raters than fit in a stripe. Its stripes meet its cells in tiles. And if
-  only pairs with at least m shared items are wanted, each user *holds back* their m - 1 most crowded
-  items: two held cells are never matched, since a wanted pair must also meet on some other item, and
-  their terms are added afterwards for the pairs that did meet. So the most popular item produces no
-  pairs at all and the result is still exact. This is prefix filtering (Chaudhuri et al., ICDE 2006).
-* A *hot user* has too many stripes for one task. They are unpacked where they arise and summed with
-  an ordinary two-phase aggregate.
+Each cell takes the list of its item's other raters, as a stripe, to the task that owns its user.
+
+A *crowded* item has more raters than fit in one stripe, and its stripes meet its cells in tiles. If only
+pairs with at least m shared items are wanted, each user also *holds back* their m - 1 most crowded items.
+Two held cells are never matched, since a wanted pair must meet on some other item too, and their terms
+are added afterwards for the pairs that did meet. So the most popular item produces no pairs at all and
+the result is still exact. This is prefix filtering (Chaudhuri et al., ICDE 2006).
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,10 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tasteweave.functions import computed_once, named
-from tasteweave.functions.numeric import total
+from tasteweave.operators import stripes
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
-from tasteweave.operators.skew import lookup_both, tiled_join
+from tasteweave.operators.skew import lookup_both
 from tasteweave.settings import BLOCK_ROWS, shuffle_width, tasks_for
 from tasteweave.sources.scratch import materialize
 
@@ -52,26 +46,18 @@ def overlap_sums(
     carried = _within_stripes(ordinary, values)
     if any_crowded:
         crowded = _mark_held(cells.filter(f"n_raters > {block}"), min_shared - 1)
-        carried = carried.unionByName(_across_stripes(crowded, values, block))
+        carried = carried.unionByName(_across_stripes(crowded, values))
 
-    is_hot = f"a IN ({', '.join(map(str, matrix.hot_codes))})" if matrix.hot_codes else "false"
-    sums = _sum_stripes(carried.filter(f"NOT {is_hot}").repartition(tasks, "a"), values, terms, wanted)
-    if matrix.hot_codes:
-        sums = sums.union(_sum_stripes(carried.filter(is_hot), values, terms, wanted))
+    is_hot = f"a IN ({', '.join(map(str, matrix.hot_codes))})" if matrix.hot_codes else None
+    sums = stripes.sum_unpacked(carried, terms, tasks, is_hot, where=f"a < b AND ({wanted})")
     if any_crowded and min_shared > 1:
         sums = _add_held(sums, crowded.filter("held"), values, terms, min_shared - 1, matrix.hot_codes)
     return sums
 
 
-def _stripes(cells: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Pack each bounded group into the parallel arrays `partners` and `<value>_list`, ascending by user."""
-    packed = cells.groupBy(*by).agg(*named(cells=f"sort_array(collect_list(struct(user, {', '.join(values)})))"))
-    return packed.selectExpr(*by, "cells.user AS partners", *[f"cells.{name} AS {name}_list" for name in values])
-
-
 def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give each cell of an ordinary item the part of the item's stripe that follows it."""
-    unpacked = _stripes(cells, ["item"], values).selectExpr("posexplode(partners) AS (slot, a)", "*")
+    unpacked = stripes.pack(cells, ["item"], "user", values).selectExpr("posexplode(partners) AS (slot, a)", "*")
     own = [f"get({name}_list, slot) AS {name}_a" for name in values]
     lists = ["partners", *[f"{name}_list" for name in values]]
     return unpacked.selectExpr("a", *own, *[f"slice({name}, slot + 2, size({name})) AS {name}" for name in lists])
@@ -86,23 +72,15 @@ def _mark_held(crowded: DataFrame, n_held: int) -> DataFrame:
     return materialize(marked.selectExpr(*crowded.columns, "place IS NOT NULL AS held"))
 
 
-def _across_stripes(crowded: DataFrame, values: Sequence[str], block: int) -> DataFrame:
+def _across_stripes(crowded: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give each cell of a crowded item all the item's stripes, but a held cell none of held cells."""
-    dealt = crowded.selectExpr("*", f"pmod(xxhash64(user), ceil(n_raters / {block})) AS stripe")
-    stripes = _stripes(dealt, ["item", "held", "stripe"], values)
+    raters = stripes.pack_in_parts(crowded, ["item", "held"], "user", values, "n_raters")
     meets = "explode(if(held, array(false), array(false, true))) AS meets"
     cells = crowded.selectExpr("item", meets, "user AS a", *[f"{name} AS {name}_a" for name in values])
-    met = tiled_join(cells, stripes.withColumnRenamed("held", "meets"), ["item", "meets"], ("a", "stripe"), block)
+    met = stripes.carry(cells, raters.withColumnRenamed("held", "meets"), ["item", "meets"])
     return met.drop("item", "meets", "stripe")
 
 
-def _sum_stripes(carried: DataFrame, values: Sequence[str], terms: Mapping[str, str], wanted: str) -> DataFrame:
-    unpacked = carried.selectExpr("posexplode(partners) AS (slot, b)", "*")
-    matches = unpacked.selectExpr("*", *[f"get({name}_list, slot) AS {name}_b" for name in values])
-    sums = named(**{name: total(term) for name, term in terms.items()})
-    return matches.filter(f"a < b AND ({wanted})").groupBy("a", "b").agg(*sums)
-
-
 def _add_held(
     sums: DataFrame, held: DataFrame, values: Sequence[str], terms: Mapping[str, str], n_held: int, hot: Sequence[int]
 ) -> DataFrame:

@@ -83,19 +83,18 @@ def lookup_both(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str], right_row_cost: int = 1
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str], right_size: str = "1"
 ) -> DataFrame:
     """An inner many-to-many join in which no task produces much more than the others.
 
     Both sides are counted first. The rectangle of matches of a crowded key is cut into tiles, by
     hashes of one column of each side (`spread_by`), and the number of tasks follows the size of the
-    result. `right_row_cost` says for how many rows a right row stands, if it holds a list.
+    result. `right_size` says for how many rows a right row stands, if it holds a list.
     """
     spark = left.sparkSession
     block = BLOCK_ROWS.of(spark)
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    rectangle = named(height="count_if(is_left)", width=f"count_if(NOT is_left) * {right_row_cost}")
-    sizes = sides.groupBy(*on).agg(*rectangle)
+    sides = left.selectExpr(*on, "1 AS height", "0 AS width").union(right.selectExpr(*on, "0", right_size))
+    sizes = sides.groupBy(*on).agg(*named(height="sum(height)", width="sum(width)"))
     area = "double(height) * width"
     crowded = f"{area} > {4 * block**2} OR greatest(height, width) > {HOT_KEY_ROWS.of(spark)}"
     n_matches, n_inputs, n_crowded = sizes.selectExpr(total(area), total("height + width"), total("1", crowded)).first()

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasteweave.operators.als import AlsSettings, als_cf
 from tasteweave.operators.evaluation import N_BUCKETS, bucket_label, error_summary
 from tasteweave.operators.lists import user_profiles
 from tasteweave.operators.neighborhood import Voting, user_cf
-from tasteweave.operators.ordering import preview, top_k
-from tasteweave.operators.ratings import PAIR, user_counts, user_means
+from tasteweave.operators.ordering import preview
+from tasteweave.operators.ratings import PAIR, user_counts
 from tasteweave.operators.similarity import dense_similarity
 from tasteweave.plans.inputs import Loading, load_files
 from tasteweave.session import run_concurrently
@@ -20,16 +21,36 @@ from tasteweave.sources.text import RatingsFile
 
 _PREDICTIONS_SHOWN = 5
 _USERS_SHOWN = 2
-_RATINGS_SHOWN_PER_USER = 1000
+_LONGEST_PRINTED_LIST = 10_000
+_FIGURE_LABELS = {
+    "n_users": "Users",
+    "n_pairs": "User pairs",
+    "n_test": "Test lines",
+    "n_scored": "Lines scored",
+    **{f"err_{bucket}": bucket_label(bucket) for bucket in range(N_BUCKETS)},
+    "rmse": "RMSE",
+}
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's `rows` (as read back, if it wrote them), its one-row `summary`, and a `report` for people."""
+    """A job's input `files`, its `rows` (as read back, if it wrote them), a one-row `summary` and some `examples`."""
 
+    files: dict[str, RatingsFile]
     rows: DataFrame
     summary: DataFrame
-    report: str
+    examples: DataFrame
+
+    def report(self) -> str:
+        """The invalid lines, examples and summary as text for people. Only here is a very long list cut short."""
+        printed = [
+            f"string(slice({name}, 1, {_LONGEST_PRINTED_LIST}))" if kind.startswith("array") else f"string({name})"
+            for name, kind in self.examples.dtypes
+        ]
+        lines = [f"Invalid {role} lines: {file.n_invalid}" for role, file in self.files.items()]
+        lines += [",".join(row) for row in sorted(self.examples.selectExpr(*printed).collect())]
+        lines += [f"{_FIGURE_LABELS[name]}: {value}" for name, value in self.summary.first().asDict().items()]
+        return "\n".join(lines)
 
 
 def run_user_cf(
@@ -46,7 +67,7 @@ def run_user_cf(
     The summary has the number of user pairs `n_pairs` and the columns of `error_summary`.
     """
     if output_path:
-        exports.require_replaceable(spark, output_path)
+        exports.require_replaceable(spark, output_path, inputs=[train_path, test_path])
     files = load_files(spark, loading, train=train_path, test=test_path)
     train, test = files["train"].ratings, files["test"].ratings
     predictions = materialize(user_cf(train, test, voting).select(*PAIR, "prediction"))
@@ -57,15 +78,9 @@ def run_user_cf(
         exports.write_predictions_csv(predictions, output_path, single_file)
         return exports.read_predictions(spark, output_path, exports.CSV_SEPARATOR)
 
-    def summarize() -> DataFrame:
-        n_pairs = user_counts(train).select("n_pairs").scalar()
-        return materialize(error_summary(predictions, test).select(n_pairs.alias("n_pairs"), "*"))
-
-    rows, summary = run_concurrently(spark, export, summarize)
-    figures = summary.first()
-    shown = [",".join(map(str, row)) for row in preview(predictions, _PREDICTIONS_SHOWN).collect()]
-    report = [*_loading_lines(files), *shown, *_error_lines(figures), f"User pairs: {figures.n_pairs}"]
-    return JobResult(rows, summary, "\n".join(report))
+    n_pairs = user_counts(train).select("n_pairs")
+    rows, summary = run_concurrently(spark, export, lambda: _summary(n_pairs, predictions, test))
+    return JobResult(files, rows, summary, preview(predictions, _PREDICTIONS_SHOWN))
 
 
 def run_als_cf(
@@ -93,15 +108,9 @@ def run_als_cf(
         exports.write_predictions_text(predictions, output_path, single_file)
         return exports.read_predictions(spark, output_path, exports.TEXT_SEPARATOR)
 
-    def summarize() -> DataFrame:
-        n_test = test.selectExpr("count(*)").scalar()
-        return materialize(error_summary(predictions, test).select(n_test.alias("n_test"), "*"))
-
-    rows, summary = run_concurrently(spark, export, summarize)
-    figures = summary.first()
-    coverage = f"Scored {figures.n_scored} of {figures.n_test} test lines"
-    report = [*_loading_lines(files), *_error_lines(figures), coverage]
-    return JobResult(rows, summary, "\n".join(report))
+    n_test = test.selectExpr("count(*) AS n_test")
+    rows, summary = run_concurrently(spark, export, lambda: _summary(n_test, predictions, test))
+    return JobResult(files, rows, summary, preview(predictions, _PREDICTIONS_SHOWN))
 
 
 def run_dense_similarity(
@@ -109,36 +118,16 @@ def run_dense_similarity(
 ) -> JobResult:
     """Compare every pair of users in a ratings file, and replace the table at `output_path`.
 
-    The summary has `n_users` and `n_pairs`. The report shows the ratings of the first two users.
+    The summary has `n_users` and `n_pairs`. The examples are the whole rating lists of the first two users.
     """
     files = load_files(spark, loading, train=train_path)
     ratings = files["train"].ratings
-
-    def compare() -> DataFrame:
-        pairs = dense_similarity(ratings)
-        return publish(pairs, output_path) if output_path else pairs
-
-    rows, summary, shown = run_concurrently(
-        spark, compare, lambda: materialize(user_counts(ratings)), lambda: _profile_lines(ratings)
-    )
-    return JobResult(rows, summary, "\n".join([*_loading_lines(files), *shown, f"Users: {summary.first().n_users}"]))
-
-
-def _loading_lines(files: dict[str, RatingsFile]) -> list[str]:
-    return [f"Invalid {role} lines: {file.n_invalid}" for role, file in files.items()]
-
-
-def _error_lines(figures: Row) -> list[str]:
-    histogram = [f"{bucket_label(bucket)}: {figures[f'err_{bucket}']}" for bucket in range(N_BUCKETS)]
-    return [*histogram, f"RMSE: {figures.rmse}"]
+    pairs = dense_similarity(ratings)
+    first_users = preview(ratings.select("user_id").distinct(), _USERS_SHOWN, ["user_id"])
+    profiles = user_profiles(ratings.join(F.broadcast(first_users), "user_id"))
+    return JobResult(files, publish(pairs, output_path) if output_path else pairs, user_counts(ratings), profiles)
 
 
-def _profile_lines(ratings: DataFrame) -> list[str]:
-    """The first users' rating lists. A list too long to print says how many entries it shows."""
-    counts = dict(preview(user_means(ratings).drop("mean_rating"), _USERS_SHOWN, ["user_id"]).collect())
-    theirs = ratings.filter(ratings.user_id.isin(*counts))
-    profiles = user_profiles(top_k(theirs, "user_id", "item_id, rating", _RATINGS_SHOWN_PER_USER))
-    return [
-        f"{user_id} ({n_shown} of {counts[user_id]} ratings): {[tuple(entry) for entry in entries]}"
-        for user_id, n_shown, entries in sorted(profiles.collect())
-    ]
+def _summary(figure: DataFrame, predictions: DataFrame, test: DataFrame) -> DataFrame:
+    """The single value in `figure`, followed by the `error_summary`."""
+    return materialize(error_summary(predictions, test).select(figure.scalar().alias(*figure.columns), "*"))

@@ -13,7 +13,7 @@ from tasteweave.sources.scratch import scratch_path
 
 
 def _rows(job: recommenders.JobResult) -> DataFrame:
-    logging.getLogger(__name__).info("job report:\n%s", job.report)
+    logging.getLogger(__name__).info("job report:\n%s", job.report())
     return job.rows
 
 

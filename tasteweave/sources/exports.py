@@ -1,6 +1,7 @@
 """Predictions as sorted, headerless text: over the part files in name order, lines ascend by pair."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,10 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier text export, finished or not."""
+def require_replaceable(spark: SparkSession, path: str, inputs: Sequence[str] = ()) -> None:
+    """Refuse a path that is one of a job's `inputs`, or holds anything but an earlier export, finished or not."""
+    if folders.qualified(spark, path) in [folders.qualified(spark, other) for other in inputs]:
+        raise FileExistsError(f"{path} is an input of this job")
     foreign = [
         name
         for name in folders.names_in(spark, path)

@@ -10,6 +10,10 @@ def resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    return resolve(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)

@@ -11,35 +11,31 @@ from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tasteweave.sources import folders
 from tasteweave.sources.scratch import empty_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)-(\w*)-[0-9a-f]{8}")
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|merge)-(\w*)-[0-9a-f]{8}")
 _MERGES_BETWEEN_SNAPSHOTS = 8
 
 
 class Version(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     label: str
     path: str
 
 
 class StoredTable:
-    """A table made of its newest snapshot and the changes written since.
+    """A table made of its newest snapshot and the rows appended since.
 
-    Without `keys`, changes are appended rows. With `keys`, they are upserts and deletes, and a merge
-    writes only the rows that changed. A write may carry a label, and is skipped if the table's last
-    write has the same one: that makes the retry of a batch harmless. A table with a `schema` reads as
-    empty until its first write.
+    A write may carry a label, and is skipped if the table's last write has the same one: that makes the
+    retry of a batch harmless. A table with a `schema` reads as empty until its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
         self.schema = schema
 
     @cached_property
@@ -49,7 +45,7 @@ class StoredTable:
         for name in folders.names_in(self.spark, self.path):
             parts, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
             if parts and folders.exists(self.spark, f"{path}/_SUCCESS"):
-                found.append(Version(int(parts[1]), parts[2] == "snapshot", parts[3], path))
+                found.append(Version(int(parts[1]), parts[2], parts[3], path))
         return sorted(found)
 
     def exists(self) -> bool:
@@ -60,57 +56,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        if self.schema and not self.exists():
-            return empty_table(self.spark, self.schema)
-        if self.keys:
-            return self.read_with_deleted().filter(~F.col("deleted")).drop("deleted")
-        return self.spark.read.parquet(*[version.path for version in self._in_force()])
-
-    def read_with_deleted(self) -> DataFrame:
-        """The last row written for each key, with a flag that tells whether it `deleted` the key."""
-        oldest, *later = self._in_force()
-        base = self.spark.read.parquet(oldest.path)
-        if not later:
-            return base
-        reader = self.spark.read.schema(base.schema)
-        numbered = [reader.parquet(version.path).selectExpr("*", f"{version.number} AS _version") for version in later]
-        changes = reduce(DataFrame.union, numbered)
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
-        newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
-        return newest.unionByName(base.join(changes, self.keys, "left_anti"))
-
-    def keys_changed_since(self, number: int) -> DataFrame:
-        """The keys that were merged after version `number`, once for each merge."""
-        later = [version.path for version in self.versions if version.number > number and not version.is_snapshot]
-        return (self.spark.read.parquet(*later) if later else self.read().limit(0)).select(self.keys)
+        return empty_table(self.spark, self.schema) if self.schema and not self.exists() else self._rows()
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        self._write_once(rows.withColumn("deleted", F.lit(False)) if self.keys else rows, "snapshot", label)
+        self._write_once(rows, "snapshot", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        if self.keys:
-            raise ValueError("a table with keys takes merge, not append")
-        self._write_once(rows, "changes", label)
-
-    def merge(self, changes: DataFrame, label: str = "") -> None:
-        """Upsert `changes`, one row per key. Where they have a true `deleted` column, delete the key."""
-        if not self.keys:
-            raise ValueError("a table without keys takes append, not merge")
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        self._write_once(changes, "changes", label)
-        if len(self._in_force()) > _MERGES_BETWEEN_SNAPSHOTS:
-            self._write(self.read_with_deleted(), "snapshot", label)
+        self._write_once(rows, "append", label)
 
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for the owner's retention policy."""
         oldest = self._in_force()[0]
         return [version.path for version in self.versions if version < oldest]
 
+    def _rows(self) -> DataFrame:
+        if any(version.kind == "merge" for version in self.versions):
+            raise ValueError(f"{self.path} has been merged into; open it as a KeyedTable")
+        return self.spark.read.parquet(*[version.path for version in self._in_force()])
+
     def _in_force(self) -> list[Version]:
         if not self.versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        start = max((at for at, version in enumerate(self.versions) if version.is_snapshot), default=0)
+        start = max((at for at, version in enumerate(self.versions) if version.kind == "snapshot"), default=0)
         return self.versions[start:]
 
     def _write_once(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -124,7 +91,48 @@ class StoredTable:
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
         path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self.versions.append(Version(number, kind == "snapshot", label, path))
+        self.versions.append(Version(number, kind, label, path))
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per key, in which a merge writes only the rows that changed.
+
+    Readers apply the merges to the snapshot, and every few merges are folded into a new one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def merge(self, changes: DataFrame, label: str = "") -> None:
+        """Upsert `changes`, one row per key. Where they have a true `deleted` column, delete the key."""
+        self._write_once(changes, "merge", label)
+        if len(self._in_force()) > _MERGES_BETWEEN_SNAPSHOTS:
+            self._write(self.read_with_deleted(), "snapshot", label)
+
+    def read_with_deleted(self) -> DataFrame:
+        """The last row written for each key, with a flag that tells whether it `deleted` the key."""
+        oldest, *later = self._in_force()
+        base = self.spark.read.parquet(oldest.path)
+        if not later:
+            return base
+        reader = self.spark.read.schema(base.schema)
+        numbered = [reader.parquet(version.path).selectExpr("*", f"{version.number} AS _version") for version in later]
+        changes = reduce(DataFrame.union, numbered)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
+        newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
+        return newest.unionByName(base.join(changes, self.keys, "left_anti"))
+
+    def keys_merged_since(self, number: int) -> DataFrame:
+        """The keys that were merged after version `number`, once for each merge."""
+        later = [version.path for version in self.versions if version.number > number and version.kind == "merge"]
+        return (self.spark.read.parquet(*later) if later else self.read().limit(0)).select(self.keys)
+
+    def _rows(self) -> DataFrame:
+        return self.read_with_deleted().filter("NOT deleted").drop("deleted")
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        super()._write(rows if "deleted" in rows.columns else rows.selectExpr("*", "false AS deleted"), kind, label)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

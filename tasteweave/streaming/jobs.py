@@ -14,7 +14,7 @@ from tasteweave.operators.ratings import MEMBER, PAIR, request_pairs, user_means
 from tasteweave.plans.uploads import split_uploads
 from tasteweave.sources import text
 from tasteweave.sources.stages import ResumableStages
-from tasteweave.sources.stored import StoredTable
+from tasteweave.sources.stored import KeyedTable, StoredTable
 from tasteweave.sources.tables import RATINGS_SCHEMA
 from tasteweave.streaming.runner import start, watch_files
 
@@ -55,14 +55,14 @@ def ingest_uploads(spark: SparkSession, inbox: str, folder: str, interval: str |
 
 def keep_latest_ratings(feed: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep each pair's current rating in `ratings`. An older event never undoes a newer one, or a withdrawal."""
-    table = StoredTable(feed.sparkSession, f"{folder}/ratings", PAIR, f"{RATINGS_SCHEMA}, event_id bigint")
+    table = KeyedTable(feed.sparkSession, f"{folder}/ratings", PAIR, f"{RATINGS_SCHEMA}, event_id bigint")
     latest = latest_events(feed).select(*PAIR, "rating", "event_id", "deleted")
     return RunningJob(start(latest, folder, table.merge, "update", interval), table)
 
 
 def keep_user_means(history: DataFrame, feed: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep each user's count and mean of ratings in `means`, starting from `history`. Withdrawals remove none."""
-    table = StoredTable(feed.sparkSession, f"{folder}/means", ["user_id"])
+    table = KeyedTable(feed.sparkSession, f"{folder}/means", ["user_id"])
     if not table.exists():
         table.replace(user_means(history))
 
@@ -95,11 +95,15 @@ def watch_daily_error(model: FactorModel, feed: DataFrame, folder: str, interval
     table = StoredTable(feed.sparkSession, f"{folder}/daily", schema=schema)
 
     def handle(events: DataFrame, label: str) -> None:
-        added = model.predict(events, keep_cold=True).selectExpr(
-            "rated_on", "1L", "if(prediction IS NULL, 0L, 1L)", "pow(rating - prediction, 2)"
+        counted = events.groupBy(events.columns).agg(*named(n="count(*)"))
+        added = model.predict(counted, keep_cold=True).selectExpr(
+            "rated_on",
+            "n AS n_events",
+            "if(prediction IS NULL, 0, n) AS n_scored",
+            "n * pow(rating - prediction, 2) AS squared_error",
         )
         sums = named(n_events="sum(n_events)", n_scored="sum(n_scored)", squared_error="sum(squared_error)")
-        days = table.read().drop("rmse").union(added).groupBy("rated_on").agg(*sums)
+        days = table.read().drop("rmse").unionByName(added).groupBy("rated_on").agg(*sums)
         table.replace(days.selectExpr("*", "sqrt(try_divide(squared_error, n_scored)) AS rmse"), label)
 
     dated = rating_events(feed).selectExpr(*PAIR, "rating", f"{utc_date(ACTED_AT)} AS rated_on")
@@ -112,7 +116,7 @@ def refresh_factors(model: FactorModel, feed: DataFrame, folder: str, interval:
     Each batch is first scored into `scored`, by the model as it stood, and only then learned from. So
     every `prediction` is an honest forecast; it is null while the user or the item has no vector.
     """
-    factors = StoredTable(feed.sparkSession, f"{folder}/factors", MEMBER)
+    factors = KeyedTable(feed.sparkSession, f"{folder}/factors", MEMBER)
     scored = StoredTable(feed.sparkSession, f"{folder}/scored", schema=_SCORED_SCHEMA)
     if not factors.exists():
         factors.replace(online.initial_state(model))

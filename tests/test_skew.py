@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from tasteweave.operators.lists import user_profiles
 from tasteweave.operators.ordering import number_rows, top_k
 from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, repeat_rows, tiled_join
 from tasteweave.operators.sweeps import SweepLayout
@@ -83,3 +84,9 @@ def test_a_sweep_does_not_shuffle_the_cells_again(cramped, hot):
         joined = layout.attach("user", frame(cramped, [(0, 1.0), (1, 2.0)], "user bigint, value double"))
         assert "ENSURE_REQUIREMENTS" not in plan_of(joined)
         assert joined.count() == 100
+
+
+def test_a_list_of_many_pages_comes_back_whole_and_in_order(cramped):
+    rows = [("guest", f"i{number % 1100}", float(number % 3)) for number in range(3500)] + [("quiet", "i1", 1.0)]
+    expected = [("guest", 3500, sorted(row[1:] for row in rows[:-1])), ("quiet", 1, [("i1", 1.0)])]
+    assert_rows(user_profiles(frame(cramped, rows)), expected)

@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tasteweave.sources import scratch
 from tasteweave.sources.stages import ResumableStages
-from tasteweave.sources.stored import StoredTable
+from tasteweave.sources.stored import KeyedTable, StoredTable
 from tests.support import assert_rows, frame
 
 ROWS = "key int, value string"
@@ -13,7 +13,7 @@ CHANGES = f"{ROWS}, deleted boolean"
 
 
 def test_merges_upsert_and_delete_and_survive_compaction(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(frame(spark, [(1, "kept"), (2, "old"), (3, "doomed")], ROWS))
     before = table.read()
     table.merge(frame(spark, [(3, None, True), (4, "new", False), (5, None, True)], CHANGES))
@@ -22,6 +22,8 @@ def test_merges_upsert_and_delete_and_survive_compaction(spark, tmp_path):
     assert_rows(table.read(), [(1, "kept"), (2, "update 8"), (4, "new")])
     assert_rows(before, [(1, "kept"), (2, "old"), (3, "doomed")])
     assert len(table.versions) - len(table.superseded()) == 3
+    with pytest.raises(ValueError, match="KeyedTable"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path):
