@@ -31,11 +31,11 @@ _ERROR_PER_TERM = 2e-15
 
 
 def correlation(n_terms: str = "n") -> str:
-    """The correlation given by the summed terms, 0 if either side is constant.
+    """The correlation given by the summed terms, 0 if either side is constant or its squares overflow.
 
     A side is constant when its variance is no larger than the error of summing `n_terms` terms.
     """
     spread_x, spread_y = "(n * xx - x * x)", "(n * yy - y * y)"
     error = f"{_ERROR_PER_TERM} * {n_terms} * n"
     both_vary = f"{spread_x} > {error} * xx AND {spread_y} > {error} * yy"
-    return f"if({both_vary}, (n * xy - x * y) / sqrt({spread_x} * {spread_y}), 0)"
+    return f"if({both_vary}, nanvl((n * xy - x * y) / (sqrt({spread_x}) * sqrt({spread_y})), 0), 0)"

@@ -115,5 +115,8 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def read_uploads(spark: SparkSession, inbox: str) -> DataFrame:
-    """(file_name, line_no, line, is_header) for every file under a folder."""
+    """(file_name, line_no, line, is_header) for every file under a folder.
+
+    Names that start with an underscore or a dot are skipped, so a sender can use them while it writes.
+    """
     return read_numbered_lines(spark, inbox, upload_name(spark, inbox))

@@ -19,6 +19,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "1m")
         # An implicit cross join is an error, and nothing may depend on the time zone being UTC.
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -12,29 +12,38 @@ from tasteweave.operators.evaluation import error_metrics
 from tasteweave.queries import factors, files, neighborhood_sql
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.queries.shared_sql import EVENTS, file_ratings, statement
+from tasteweave.session import map_concurrently
 from tests import examples
 from tests.support import assert_rows, frame, sql_over
 
 
-def best_vectors(rows, others, reg=0.3):
-    """The ridge solution for the first id of (id, other id, rating) rows."""
-    histories = defaultdict(list)
-    for own, other, rating in rows:
-        histories[own].append([*others[other], rating])
-    solved = {}
-    for own, history in histories.items():
-        y, ratings = np.array(history)[:, :-1], np.array(history)[:, -1]
-        solved[own] = np.linalg.solve(y.T @ y + reg * len(y) * np.eye(y.shape[1]), y.T @ ratings)
-    return solved
+def solve_all(owners, y, ratings, reg):
+    """The ridge solution of each owner, numbered from 0, given the other side's vector `y` in each row."""
+    rank = y.shape[1]
+    gram, moment = np.zeros((owners.max() + 1, rank, rank)), np.zeros((owners.max() + 1, rank))
+    np.add.at(gram, owners, y[:, :, None] * y[:, None, :] + reg * np.eye(rank))
+    np.add.at(moment, owners, y * ratings[:, None])
+    return np.linalg.solve(gram, moment[:, :, None])[:, :, 0]
+
+
+def numbered(rows, side):
+    numbers = {}
+    return numbers, np.array([numbers.setdefault(row[side], len(numbers)) for row in rows])
+
+
+def best_vectors(rows, items):
+    users, owners = numbered(rows, 0)
+    y, ratings = np.array([items[row[1]] for row in rows]), np.array([row[2] for row in rows])
+    return dict(zip(users, solve_all(owners, y, ratings, reg=0.3)))
 
 
 def numpy_fit(rows, rank=3, reg=0.3):
-    rng = np.random.default_rng(0)
-    users = {user: rng.normal(size=rank) for user in sorted({row[0] for row in rows})}
+    (users, u), (items, i), ratings = numbered(rows, 0), numbered(rows, 1), np.array([row[2] for row in rows])
+    x = np.random.default_rng(0).normal(size=(len(users), rank))
     for _ in range(20):
-        items = best_vectors([(item, user, rating) for user, item, rating in rows], users, reg)
-        users = best_vectors(rows, items, reg)
-    return users, items
+        y = solve_all(i, x[u], ratings, reg)
+        x = solve_all(u, y[i], ratings, reg)
+    return dict(zip(users, x)), dict(zip(items, y))
 
 
 def errors(rows, users, items):
@@ -72,6 +81,14 @@ def tables(spark, medium_dir):
     return [[tuple(row) for row in rows.collect()] for rows in DataFolder(spark, medium_dir).train_and_test()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    """The rows of every query that trains a model, by name."""
+    queries = [files.als_cf_job, files.als_cf_job_report, factors.als_train, factors.als_recommend, factors.als_tuning]
+    queries += [factors.als_monthly_retrain, factors.hybrid_predict, factors.model_comparison]
+    return dict(map_concurrently(spark, lambda query: (query.__name__, query(spark, medium_dir).collect()), queries))
+
+
 @pytest.fixture(scope="module")
 def plain_fit(tables):
     return numpy_fit(tables[0])
@@ -88,8 +105,8 @@ def test_ridge_solution_equals_numpy(spark, rank):
     assert_rows(ridge.fit(cells, "key", rank, 0.3).drop("n_ratings"), expected)
 
 
-def test_stored_model_is_as_good_as_a_plain_fit(spark, medium_dir, tables, plain_fit):
-    fitted = factors.als_train(spark, medium_dir).collect()
+def test_stored_model_is_as_good_as_a_plain_fit(results, tables, plain_fit):
+    fitted = results["als_train"]
     assert_users_solved_last(fitted, tables[0])
     assert objective(tables[0], *by_kind(fitted)) == pytest.approx(objective(tables[0], *plain_fit), rel=0.01)
 
@@ -115,12 +132,12 @@ def test_only_pairs_with_a_known_user_and_item_are_predicted(spark, odd_dir):
     assert_rows(factors.als_predict(spark, odd_dir), [once[row[:2]] for row in test if row[:2] in once], tolerance=1e-4)
 
 
-def test_file_job_and_its_report(spark, medium_dir):
+def test_file_job_and_its_report(results, medium_dir):
     train, test = (
         sql_over(medium_dir, statement(file_ratings("valid", table), select="FROM valid"))[1]
         for table in ("train_lines", "test_lines")
     )
-    predicted = {(user, item): value for user, item, value in files.als_cf_job(spark, medium_dir).collect()}
+    predicted = {(user, item): value for user, item, value in results["als_cf_job"]}
     assert predicted.keys() == known_pairs(train, test)
     truths, guesses = np.array([(rating, predicted[u, i]) for u, i, rating in test if (u, i) in predicted]).T
     error = np.sqrt(np.mean((truths - guesses) ** 2))
@@ -128,12 +145,12 @@ def test_file_job_and_its_report(spark, medium_dir):
     assert error < np.sqrt(np.mean((truths - np.mean([row[2] for row in train])) ** 2))
 
     buckets = np.bincount(np.abs(truths - guesses).astype(int), minlength=5)[:5].tolist()
-    assert_rows(files.als_cf_job_report(spark, medium_dir), [(len(test), len(truths), *buckets, error)], tolerance=1e-5)
+    assert_rows(results["als_cf_job_report"], [(len(test), len(truths), *buckets, error)], tolerance=1e-5)
 
 
-def test_tuning_reports_each_setting_and_marks_the_best(spark, medium_dir, tables):
+def test_tuning_reports_each_setting_and_marks_the_best(results, tables):
     train, test = tables
-    rows = factors.als_tuning(spark, medium_dir).collect()
+    rows = results["als_tuning"]
     assert sorted(row[:2] for row in rows) == [(3, 0.1), (3, 0.3), (8, 0.1), (8, 0.3)]
     assert [row for row in rows if row.best] == [min(rows, key=lambda row: row.test_rmse)]
     for row in rows:
@@ -142,9 +159,9 @@ def test_tuning_reports_each_setting_and_marks_the_best(spark, medium_dir, table
         assert (row.train_rmse, row.test_rmse) == pytest.approx((rmse(train, *fit), rmse(test, *fit)), rel=0.05)
 
 
-def test_hybrid_blends_both_models_and_comparison_scores_their_shared_rows(spark, medium_dir, tables, plain_fit):
+def test_hybrid_blends_both_models_and_comparison_scores_their_shared_rows(results, medium_dir, tables, plain_fit):
     train, test = tables
-    rows = {(row.user_id, row.item_id): row for row in factors.hybrid_predict(spark, medium_dir).collect()}
+    rows = {(row.user_id, row.item_id): row for row in results["hybrid_predict"]}
     assert_rows([row[:3] for row in rows.values()], sql_over(medium_dir, neighborhood_sql.USER_CF)[1])
     known = known_pairs(train, test)
     for pair, row in rows.items():
@@ -153,16 +170,16 @@ def test_hybrid_blends_both_models_and_comparison_scores_their_shared_rows(spark
         assert row.prediction == min(5.0, max(0.0, blend))
 
     misses = np.array([rating - rows[u, i].by_neighbors for u, i, rating in test if (u, i) in known])
-    compared = factors.model_comparison(spark, medium_dir).first()
+    compared = results["model_comparison"][0]
     assert compared.n_scored == len(misses)
     assert compared.rmse_neighbors == pytest.approx(np.sqrt(np.mean(misses**2)))
     assert compared.rmse_factors == pytest.approx(rmse(test, *plain_fit), rel=0.05)
 
 
-def test_backtest_trains_each_month_on_what_came_before(spark, medium_dir, tables):
+def test_backtest_trains_each_month_on_what_came_before(results, medium_dir, tables):
     month = "date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE"
     events = sql_over(medium_dir, statement(EVENTS, select=f"SELECT {month}, user_id, item_id, rating FROM rated"))[1]
-    rows = factors.als_monthly_retrain(spark, medium_dir).collect()
+    rows = results["als_monthly_retrain"]
     assert [row.month_start for row in rows] == [date(2024, 3, 1), date(2024, 4, 1)]
     for row in rows:
         known = tables[0] + [event[1:] for event in events if event[0] < row.month_start]
@@ -172,12 +189,12 @@ def test_backtest_trains_each_month_on_what_came_before(spark, medium_dir, table
         assert row.rmse == pytest.approx(rmse(new, *fit), rel=0.05)
 
 
-def test_published_lists_are_the_best_unrated_items_of_the_trained_model(spark, medium_dir, tables):
-    users, items = by_kind(factors.als_train(spark, medium_dir).collect())
+def test_published_lists_are_the_best_unrated_items_of_the_trained_model(results, tables):
+    users, items = by_kind(results["als_train"])
     rated = {row[:2] for row in tables[0]}
     catalogue = np.array(list(items.values()))
     lists = defaultdict(list)
-    for row in sorted(factors.als_recommend(spark, medium_dir).collect()):
+    for row in sorted(results["als_recommend"]):
         assert (row.user_id, row.item_id) not in rated
         assert row.score == pytest.approx(np.dot(row.user_features, row.item_features))
         lists[row.user_id].append(row.score)

@@ -61,6 +61,11 @@ def test_weights_survive_rescaling_a_user_and_adding_a_huge_offset(spark):
     assert_rows(similarity.sparse_similarity(frame(spark, moved)), EDGES)
 
 
+def test_tiny_ratings_do_not_underflow_into_a_division_by_zero(spark):
+    tiny = [(user, item, rating * 2.0**-400) for user, item, rating in examples.TRAIN]
+    assert_rows(similarity.sparse_similarity(frame(spark, tiny)), EDGES)
+
+
 def test_a_long_constant_overlap_in_tenths_has_no_weight(spark):
     rows = [("flat", f"i{item}", 3.1) for item in range(3000)] + [("flat", "elsewhere", 1.0)]
     rows += [("varied", f"i{item}", 1.3 + item % 4) for item in range(3000)]

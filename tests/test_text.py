@@ -60,6 +60,11 @@ def test_header_of_a_folder_is_in_its_first_part_with_a_line(small_splits, tmp_p
     assert_rows(read_ratings(small_splits, str(tmp_path)).ratings, [("b", "b", 2.0)] * 200)
 
 
+def test_header_of_a_file_in_many_splits_is_its_first_line(small_splits, tmp_path):
+    path = write_lines(tmp_path / "r.csv", "a,a,1", *["b,b,2"] * 400)
+    assert_rows(read_ratings(small_splits, path).ratings, [("b", "b", 2.0)] * 400)
+
+
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     path = tmp_path / "r.csv.gz"
     path.write_bytes(gzip.compress(f"{HEADER}\r\nu,i,4\r\né,i,2".encode()))
