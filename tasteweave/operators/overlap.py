@@ -4,20 +4,22 @@ Each cell takes the list of its item's other raters, as a stripe, to the task th
 
 A *crowded* item has more raters than fit in one stripe, and its stripes meet its cells in tiles. If only
 pairs with at least m shared items are wanted, each user also *holds back* their m - 1 most crowded items.
-Two held cells are never matched, since a wanted pair must meet on some other item too, and their terms
-are added afterwards for the pairs that did meet. So the most popular item produces no pairs at all and
-the result is still exact. This is prefix filtering (Chaudhuri et al., ICDE 2006).
+Two held cells are never matched, since a wanted pair must meet on some other item too. Instead they ride
+along with all the user's cells, and are added once for each pair that does meet. So the most popular item
+produces no pairs at all and the result is still exact. This is prefix filtering (Chaudhuri et al., ICDE 2006).
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from tasteweave.functions import computed_once, named
+from tasteweave.functions.numeric import total
 from tasteweave.operators import stripes
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
-from tasteweave.operators.skew import lookup_both
+from tasteweave.operators.skew import lookup
 from tasteweave.settings import BLOCK_ROWS, shuffle_width, tasks_for
 from tasteweave.sources.scratch import materialize
 
@@ -38,21 +40,22 @@ def overlap_sums(
     """
     spark = cells.sparkSession
     block = BLOCK_ROWS.of(spark)
-    tasks = tasks_for(spark, matrix.n_matches)
-    any_crowded = matrix.max_raters > block
+    crowded_items = matrix.members.filter(f"kind = 'item' AND n_cells > {block}")
+    n_crowded = crowded_items.count() if matrix.max_raters > block else 0
+    places = range(1, min(min_shared - 1, n_crowded) + 1)
+    tasks = tasks_for(spark, matrix.n_matches - (matrix.max_raters**2 / 2 if places else 0))
 
-    cells = cells.selectExpr("user", "item", "n_raters", *values)
+    cells = _with_held(cells.selectExpr("user", "item", "n_raters", *values), values, places, matrix.hot_codes)
+    riding = [*values, *[f"{name}{place}" for place in places for name in ("item", *values)]]
     ordinary = cells.filter(f"n_raters BETWEEN 2 AND {block}").repartition(min(tasks, shuffle_width(spark)), "item")
-    carried = _within_stripes(ordinary, values)
-    if any_crowded:
-        crowded = _mark_held(cells.filter(f"n_raters > {block}"), min_shared - 1)
-        carried = carried.unionByName(_across_stripes(crowded, values))
+    carried = _within_stripes(ordinary, riding)
+    if n_crowded:
+        carried = carried.unionByName(_across_stripes(materialize(cells.filter(f"n_raters > {block}")), riding, places))
 
+    aggregates = {**{name: total(term) for name, term in terms.items()}, **_held_by_both(values, places)}
     is_hot = f"a IN ({', '.join(map(str, matrix.hot_codes))})" if matrix.hot_codes else None
-    sums = stripes.sum_unpacked(carried, terms, tasks, is_hot, where=f"a < b AND ({wanted})")
-    if any_crowded and min_shared > 1:
-        sums = _add_held(sums, crowded.filter("held"), values, terms, min_shared - 1, matrix.hot_codes)
-    return sums
+    sums = stripes.aggregate(carried, aggregates, tasks, is_hot, where=f"a < b AND ({wanted})")
+    return _add_held(sums, values, terms, places) if places else sums
 
 
 def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -63,42 +66,49 @@ def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     return unpacked.selectExpr("a", *own, *[f"slice({name}, slot + 2, size({name})) AS {name}" for name in lists])
 
 
-def _mark_held(crowded: DataFrame, n_held: int) -> DataFrame:
-    """Flag each user's `n_held` most popular crowded items."""
-    if not n_held:
-        return crowded.selectExpr("*", "false AS held")
-    held = top_k(crowded, "user", "n_raters DESC, item", n_held).selectExpr("user", "item", "place")
-    marked = crowded.join(held, ["user", "item"], "left")
-    return materialize(marked.selectExpr(*crowded.columns, "place IS NOT NULL AS held"))
-
-
-def _across_stripes(crowded: DataFrame, values: Sequence[str]) -> DataFrame:
+def _across_stripes(crowded: DataFrame, values: Sequence[str], places: range) -> DataFrame:
     """Give each cell of a crowded item all the item's stripes, but a held cell none of held cells."""
-    raters = stripes.pack_in_parts(crowded, ["item", "held"], "user", values, "n_raters")
-    meets = "explode(if(held, array(false), array(false, true))) AS meets"
+    is_held = " OR ".join(f"item <=> item{place}" for place in places) or "false"
+    raters = stripes.pack_in_parts(
+        crowded.selectExpr("*", f"{is_held} AS held"), ["item", "held"], "user", values, "n_raters"
+    )
+    meets = f"explode(if({is_held}, array(false), array(false, true))) AS held"
     cells = crowded.selectExpr("item", meets, "user AS a", *[f"{name} AS {name}_a" for name in values])
-    met = stripes.carry(cells, raters.withColumnRenamed("held", "meets"), ["item", "meets"])
-    return met.drop("item", "meets", "stripe")
+    return stripes.carry(cells, raters, ["item", "held"]).drop("item", "held", "stripe")
 
 
-def _add_held(
-    sums: DataFrame, held: DataFrame, values: Sequence[str], terms: Mapping[str, str], n_held: int, hot: Sequence[int]
-) -> DataFrame:
+def _with_held(cells: DataFrame, values: Sequence[str], places: range, hot: Sequence[int]) -> DataFrame:
+    """Add to every cell its user's held cells, most crowded first, as `item<place>` and `<value><place>`."""
+    if not places:
+        return cells
+    crowded = cells.filter(f"n_raters > {BLOCK_ROWS.of(cells.sparkSession)}")
+    columns = {
+        f"{name}{place}": f"max({name}) FILTER (WHERE place = {place})"
+        for place, name in product(places, ("item", *values))
+    }
+    held = top_k(crowded, "user", "n_raters DESC, item", len(places)).groupBy("user").agg(*named(**columns))
+    return lookup(cells, materialize(held), "user", "item", "left", hot)
+
+
+def _held_by_both(values: Sequence[str], places: range) -> dict[str, str]:
+    """Aggregates that give, for each held cell of `a`, its values and those of `b` if `b` holds the same item."""
+    aggregates = {}
+    for place, name in product(places, values):
+        theirs = " ".join(f"WHEN item{other}_b THEN {name}{other}_b" for other in places)
+        aggregates[f"mine_{name}{place}"] = f"max({name}{place}_a)"
+        aggregates[f"theirs_{name}{place}"] = f"max(CASE item{place}_a {theirs} END)"
+    return aggregates
+
+
+def _add_held(sums: DataFrame, values: Sequence[str], terms: Mapping[str, str], places: range) -> DataFrame:
     """Add the terms of the items that both users of a pair held back."""
-    per_user = materialize(held.groupBy("user").agg(*named(held=f"collect_list(struct(item, {', '.join(values)}))")))
-    a, b = (
-        per_user.selectExpr(f"user AS {end}", *[f"held.{name} AS held_{name}_{end}" for name in ("item", *values)])
-        for end in "ab"
-    )
-    pairs = lookup_both(sums, a, b, "left", hot, on=("a", "b"))
-    carried = [name for name in pairs.columns if name not in terms]
-    for slot in range(n_held):
-        found = pairs.selectExpr("*", f"int(array_position(held_item_b, get(held_item_a, {slot}))) - 1 AS slot_b")
-        matched = found.selectExpr(
+    others = [name for name in sums.columns if name not in terms]
+    for place in places:
+        matched = sums.selectExpr(
             "*",
-            *[f"get(held_{name}_a, {slot}) AS {name}_a" for name in values],
-            *[f"get(held_{name}_b, slot_b) AS {name}_b" for name in values],
+            *[f"mine_{name}{place} AS {name}_a" for name in values],
+            *[f"theirs_{name}{place} AS {name}_b" for name in values],
         )
-        added = [f"coalesce(if(slot_b >= 0, {name} + {term}, NULL), {name}) AS {name}" for name, term in terms.items()]
-        pairs = matched.selectExpr(*carried, *added)
-    return pairs.selectExpr("a", "b", computed_once(**{name: name for name in terms}))
+        is_shared = f"{values[0]}_b IS NOT NULL"
+        sums = matched.selectExpr(*others, *[f"{name} + if({is_shared}, {terms[name]}, 0) AS {name}" for name in terms])
+    return sums.selectExpr("a", "b", computed_once(**{name: name for name in terms}))

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tasteweave.functions import named
-from tasteweave.functions.numeric import total
 from tasteweave.operators.skew import tiled_join
 from tasteweave.settings import BLOCK_ROWS
 
@@ -34,27 +33,22 @@ def carry(rows: DataFrame, parts: DataFrame, on: Sequence[str]) -> DataFrame:
     return tiled_join(rows, parts, on, ("a", "stripe"), right_size="size(partners)")
 
 
-def sum_unpacked(
-    carried: DataFrame,
-    terms: Mapping[str, str],
-    tasks: int,
-    is_hot: str | None,
-    where: str = "true",
-    keeping: Sequence[str] = (),
+def aggregate(
+    carried: DataFrame, aggregates: Mapping[str, str], tasks: int, is_hot: str | None, where: str = "true"
 ) -> DataFrame:
-    """For each `a` and each partner `b` in its stripes, the sums of `terms` over the entries that pass `where`.
+    """For each `a` and each partner `b` in its stripes, the `aggregates` of the entries that pass `where`.
 
-    In those expressions an entry of `<value>_list` is `<value>_b`. `keeping` names columns that depend
-    on `a` alone. The rows of an `a` for which `is_hot` holds are too many for one task: they are unpacked
-    where they are and take an ordinary two-phase aggregate.
+    In those expressions an entry of `<value>_list` is `<value>_b`. The rows of an `a` for which `is_hot`
+    holds are too many for one task: they are unpacked where they are and aggregated in two phases.
     """
     values = [name.removesuffix("_list") for name in carried.columns if name.endswith("_list")]
 
-    def summed(rows: DataFrame) -> DataFrame:
+    def aggregated(rows: DataFrame) -> DataFrame:
         unpacked = rows.selectExpr("posexplode(partners) AS (slot, b)", "*")
-        entries = unpacked.selectExpr("*", *[f"get({name}_list, slot) AS {name}_b" for name in values]).filter(where)
-        return entries.groupBy("a", "b", *keeping).agg(*named(**{name: total(term) for name, term in terms.items()}))
+        entries = unpacked.selectExpr("*", *[f"get({name}_list, slot) AS {name}_b" for name in values])
+        return entries.filter(where).groupBy("a", "b").agg(*named(**aggregates))
 
     if is_hot is None:
-        return summed(carried.repartition(tasks, "a"))
-    return summed(carried.filter(f"NOT ({is_hot})").repartition(tasks, "a")).union(summed(carried.filter(is_hot)))
+        return aggregated(carried.repartition(tasks, "a"))
+    ordinary = carried.filter(f"NOT ({is_hot})").repartition(tasks, "a")
+    return aggregated(ordinary).union(aggregated(carried.filter(is_hot)))

@@ -13,7 +13,7 @@ from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import rating_cells
 from tasteweave.settings import BLOCK_ROWS, HOT_KEY_ROWS
 from tests import examples
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 EDGES = [
     ("u1", "u2", 2, -1.0),
@@ -78,6 +78,7 @@ def test_an_item_that_everyone_rated_forms_no_pairs_but_counts_in_them(cramped):
     cells = matrix.cells.withColumnRenamed("rating", "level")
     sums = overlap_sums(matrix, cells, ["level"], SINGLE_TERMS, min_shared=2)
     assert [row.n for row in sums.collect()] == [2] * 100
+    assert "Join" not in plan_of(sums).partition("HashAggregate")[0]
 
 
 PROFILES = st.dictionaries(
