@@ -37,7 +37,7 @@ class FactorModel:
         """Add the unclamped `prediction`. Rows with an unknown id are dropped, or get null with `keep_cold`."""
         users = self.users.selectExpr("user_id", "features AS user_features")
         items = self.items.selectExpr("item_id", "features AS item_features")
-        paired = lookup_both(requests, users, items, "left" if keep_cold else "inner")
+        paired = lookup_both(requests, users, items, "left" if keep_cold else "inner", repeats=True)
         product = vectors.dot("user_features", "item_features", self.rank)
         return paired.selectExpr(*requests.columns, f"{snap_to_zero(product)} AS prediction")
 

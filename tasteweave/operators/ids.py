@@ -50,5 +50,5 @@ def decode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
 
 def _translate(rows: DataFrame, dictionaries: DataFrame, columns: dict[str, str]) -> DataFrame:
     users, items = (of_kind(dictionaries, kind, f"idx AS {kind}_idx") for kind in KINDS)
-    translated = lookup_both(rows, users, items, on=list(columns))
+    translated = lookup_both(rows, users, items, on=list(columns), repeats=True)
     return translated.selectExpr(*[columns.get(name, name) for name in rows.columns])

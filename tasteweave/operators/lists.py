@@ -14,7 +14,7 @@ from tasteweave.functions import named
 from tasteweave.operators.ordering import number_rows
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.skew import hot_keys, lookup
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import materialize, with_row_ids
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def whole_lists(rows: DataFrame, owner: str, distinct: bool = False) -> DataFram
 def paged_lists(rows: DataFrame, owner: str, page_size: int = 1000) -> DataFrame:
     """Each owner's other columns as sorted `entries`, cut into pages numbered from 0."""
     fields = [name for name in rows.columns if name != owner]
-    numbered = number_rows(rows.selectExpr("*", "0 AS whole"), "whole", [owner, *fields], "number")
+    told_apart = with_row_ids(rows.selectExpr("*", "0 AS whole"), "row")
+    numbered = number_rows(told_apart, "whole", [owner, *fields, "row"], "number")
     starts = materialize(numbered.groupBy(owner).agg(*named(start="min(number)")))
     page = f"(number - start) DIV {page_size} AS page"
     return _packed(lookup(numbered, starts, owner, "number").selectExpr(owner, page, *fields), [owner, "page"])

@@ -21,7 +21,7 @@ from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
 from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
 from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both, tiled_join
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import materialize, with_row_ids
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
 NEIGHBOR_MODES = ("higher_id", "all")
@@ -94,8 +94,7 @@ class NeighborhoodModel:
         n_neighbors = f"n_{voting.neighbors} AS n_neighbors"
         users = self.users.selectExpr("user_id", "user", "n_ratings", "mean_rating", n_neighbors)
         items = of_kind(self.matrix.members, "item", "code AS item", "n_cells AS n_raters")
-        located = lookup_both(requests, users, items, "left")
-        return materialize(located.selectExpr("*", "monotonically_increasing_id() AS request"))
+        return with_row_ids(lookup_both(requests, users, items, "left"), "request")
 
     def votes(self, located: DataFrame, voting: Voting) -> DataFrame:
         """One row per located `request` and `voter`, with `user`, `weight`, `n_corated` and `deviation`.

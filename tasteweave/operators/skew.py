@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Salts and tiles come from hashes of row content, so a retried task deals its rows exactly as the
-lost one did.
+Salts and tiles come from hashes of stored or deterministic columns, so a retried task deals its rows
+exactly as the lost one did.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tasteweave.functions import named
 from tasteweave.functions.numeric import total
 from tasteweave.settings import BLOCK_ROWS, HOT_KEY_ROWS, shuffle_width, tasks_for
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import materialize, with_row_ids
 
 SALT = "_salt"
 
@@ -75,11 +75,21 @@ def lookup_both(
     how: str = "inner",
     hot: Sequence | None = None,
     on: Sequence[str] = ("user_id", "item_id"),
+    repeats: bool = False,
 ) -> DataFrame:
-    """Look up both ends of each pair, such as its user in one table and its item in another."""
+    """Look up both ends of each pair, such as its user in one table and its item in another.
+
+    A hot end is salted by the other end. That cannot part the copies of one pair, so with `repeats` it
+    is salted by a row id instead.
+    """
     if hot is None and not (fits_broadcast(first) and fits_broadcast(second)):
         hot = hot_keys(pairs, *on)
-    return lookup(lookup(pairs, first, on[0], on[1], how, hot), second, on[1], on[0], how, hot)
+    spread_by = on[::-1]
+    if hot and repeats:
+        pairs, spread_by = with_row_ids(pairs, "_row"), ["_row", "_row"]
+    for table, end, spread in zip((first, second), on, spread_by):
+        pairs = lookup(pairs, table, end, spread, how, hot)
+    return pairs.drop("_row")
 
 
 def tiled_join(

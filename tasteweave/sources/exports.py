@@ -10,7 +10,7 @@ from tasteweave.operators.ordering import sort_by_key
 from tasteweave.operators.predictions import clamp_predictions, highest_predictions
 from tasteweave.operators.ratings import PAIR, is_usable_row
 from tasteweave.sources import folders
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import with_row_ids
 from tasteweave.sources.text import read_numbered_lines
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def require_replaceable(spark: SparkSession, path: str, inputs: Sequence[str] =
 
 def _exportable(predictions: DataFrame) -> tuple[DataFrame, int]:
     fits = rf"({is_usable_row('prediction')} AND concat(user_id, item_id) NOT RLIKE r'[,\r\n]')"
-    rows = materialize(predictions.selectExpr(*PAIR, "prediction", "monotonically_increasing_id() AS row"))
+    rows = with_row_ids(predictions.select(*PAIR, "prediction"), "row")
     if n_left_out := rows.filter(f"NOT {fits}").count():
         log.info("left %d rows out of the export", n_left_out)
     return rows.filter(fits), n_left_out

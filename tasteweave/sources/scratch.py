@@ -74,6 +74,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique bigint, which rises by one from row to row within a partition.
+
+    The rows are stored, so a retried task reads the same ids and it is safe to shuffle by them.
+    """
+    return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. Unlike `createDataFrame([])` it starts no Python workers and has a known size."""
     return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*")

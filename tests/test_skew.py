@@ -4,7 +4,8 @@ import pytest
 
 from tasteweave.operators.lists import user_profiles
 from tasteweave.operators.ordering import number_rows, top_k
-from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, repeat_rows, tiled_join
+from tasteweave.operators.ratings import PAIR
+from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, lookup_both, repeat_rows, tiled_join
 from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
@@ -30,6 +31,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(cramped):
     assert len(rows_per_partition(lookup(rows, table, "key", "id"))) > 1
 
 
+def test_copies_of_one_pair_are_spread_over_tasks_too(cramped):
+    copies = frame(cramped, [("u", "i", 1.0)] * 600)
+    users, items = (frame(cramped, [(value,), ("other",)], f"{name} string") for name, value in zip(PAIR, "ui"))
+    found = lookup_both(copies, users, items, repeats=True)
+    assert len(rows_per_partition(found)) > 1
+    assert_rows(found.select(copies.columns), copies.collect())
+
+
 def test_list_of_hot_keys_is_bounded_and_holds_the_heaviest(cramped):
     rows = frame(cramped, [(key,) for key in range(30) for _ in range(30 + key)], "key int")
     assert hot_keys(rows, "key") == list(range(29, 29 - shuffle_width(cramped), -1))
