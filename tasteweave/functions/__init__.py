@@ -3,6 +3,8 @@
 A formula then reaches the JVM in one call, where `Column` arithmetic takes several for each operator.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL identifiers, for the caller's columns that an operator passes through."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def rows_of(*rows: dict[str, str]) -> str:
     """A generator that gives one row for each mapping of column names to expressions."""
     structs = [", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows]

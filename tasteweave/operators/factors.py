@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tasteweave.functions import vectors
+from tasteweave.functions import quoted, vectors
 from tasteweave.functions.numeric import snap_to_zero
 from tasteweave.operators import ridge
 from tasteweave.operators.ratings import cell_statistics, of_kind
@@ -39,7 +39,7 @@ class FactorModel:
         items = self.items.selectExpr("item_id", "features AS item_features")
         paired = lookup_both(requests, users, items, "left" if keep_cold else "inner", repeats=True)
         product = vectors.dot("user_features", "item_features", self.rank)
-        return paired.selectExpr(*requests.columns, f"{snap_to_zero(product)} AS prediction")
+        return paired.selectExpr(*quoted(requests.columns), f"{snap_to_zero(product)} AS prediction")
 
 
 def usable_vectors(table: DataFrame, rank: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ ids always get the same numbers.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteweave.functions import named
+from tasteweave.functions import named, quoted
 from tasteweave.operators.ordering import number_rows
 from tasteweave.operators.ratings import KINDS, MEMBER, by_member, of_kind
 from tasteweave.operators.skew import lookup_both
@@ -51,4 +51,4 @@ def decode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
 def _translate(rows: DataFrame, dictionaries: DataFrame, columns: dict[str, str]) -> DataFrame:
     users, items = (of_kind(dictionaries, kind, f"idx AS {kind}_idx") for kind in KINDS)
     translated = lookup_both(rows, users, items, on=list(columns), repeats=True)
-    return translated.selectExpr(*[columns.get(name, name) for name in rows.columns])
+    return translated.selectExpr(*quoted(columns.get(name, name) for name in rows.columns))

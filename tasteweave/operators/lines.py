@@ -8,7 +8,7 @@ A file's header is its first line, whatever that says, and it is dropped whereve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteweave.functions import named
+from tasteweave.functions import named, quoted
 from tasteweave.functions.numeric import is_finite
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cut = lines.selectExpr("*", "split(trim(TRAILING ',' FROM line), ',', 4) AS fields")
     rating = f"if(get(fields, 2) RLIKE r'{_DECIMAL_NUMBER}', try_cast(get(fields, 2) AS double), NULL)"
     return cut.selectExpr("*", f"{rating} AS rating").selectExpr(
-        *lines.columns,
+        *quoted(lines.columns),
         "get(fields, 0) AS user_id",
         "get(fields, 1) AS item_id",
         "rating",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteweave.functions import named
+from tasteweave.functions import named, quoted
 from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
@@ -34,7 +34,8 @@ class Voting:
     `nearest` lets only that many of the closest positively correlated raters vote. `corated_means`
     centres a vote on the voter's mean over the items shared with the user, not on their overall mean.
     `sample` is the one approximation: a request with more candidate voters than that examines a fixed
-    pseudo-random sample of about that many, with exact weights.
+    pseudo-random sample of about that many, with exact weights. Its prediction is then typically off by
+    the spread of the votes over the root of `n_voters`: 0.03 stars for 1000 votes that differ by a star.
     """
 
     neighbors: str = "higher_id"
@@ -69,7 +70,7 @@ class NeighborhoodModel:
             votes = top_k(votes.filter("weight > 0"), "request", f"{CLOSEST_FIRST}, voter", voting.nearest)
         tally = votes.groupBy("request").agg(*named(shift=vote_shift(), n_voters="count(*)"))
         return located.join(tally, "request", "left").selectExpr(
-            *requests.columns,
+            *quoted(requests.columns),
             f"{shifted_mean('shift')} AS prediction",
             "coalesce(n_voters, 0) AS n_voters",
             "CASE WHEN n_voters > 0 THEN 'voters' WHEN n_ratings > 0 THEN 'user_mean' ELSE 'unknown_user' END AS basis",

@@ -34,8 +34,7 @@ def union_ratings(**tables: DataFrame) -> DataFrame:
 
 def transpose(rows: DataFrame) -> DataFrame:
     """Swap users and items, which turns any user-based operator into its item-based twin."""
-    swapped = {"user_id": "item_id AS user_id", "item_id": "user_id AS item_id"}
-    return rows.selectExpr(*[swapped.get(name, name) for name in rows.columns])
+    return rows.withColumns({"user_id": rows["item_id"], "item_id": rows["user_id"]})
 
 
 def by_member(rows: DataFrame, *columns: str) -> DataFrame:

@@ -18,16 +18,17 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one.
+
+    It also becomes the context's checkpoint folder, where MLlib's ALS cuts its lineage.
+    """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tasteweave-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+        if not configured and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tasteweave-"))
+    return configured or context.getCheckpointDir()
 
 
 @cache

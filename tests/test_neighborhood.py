@@ -28,6 +28,11 @@ def test_worked_example(model, requests, neighbors):
     assert_rows(predicted, examples.PREDICTED[neighbors], tolerance=1e-6)
 
 
+def test_further_columns_of_the_requests_are_passed_through(model, requests):
+    tagged = requests.selectExpr("*", "concat(user_id, item_id) AS `request no.`")
+    assert all(row["request no."] == row.user_id + row.item_id for row in model.predict(tagged).collect())
+
+
 def test_contributions_add_up_to_the_shift_from_the_mean(model, requests):
     shifts = defaultdict(float)
     for row in model.explain(requests, k=10, neighbors="all").collect():
