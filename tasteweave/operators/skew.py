@@ -15,6 +15,7 @@ from tasteweave.settings import BLOCK_ROWS, HOT_KEY_ROWS, shuffle_width, tasks_f
 from tasteweave.sources.scratch import materialize, with_row_ids
 
 SALT = "_salt"
+_NOTICEABLE_SHARE = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,12 +33,13 @@ def hot_keys(rows: DataFrame, *columns: str) -> list:
 def heaviest(counts: DataFrame, size: str) -> list[Row]:
     """The rows of the hot keys in a table that has each key's `size`.
 
-    The list is no longer than a shuffle has tasks, since any further key holds less than one
-    task's even share.
+    A key is hot if it is large in itself and noticeable beside a task's even share of the rows. The list
+    is no longer than a shuffle has tasks, since any further key holds less than such a share.
     """
     spark = counts.sparkSession
-    hot = counts.filter(f"{size} > {HOT_KEY_ROWS.of(spark)}").orderBy(F.desc(size))
-    return hot.limit(shuffle_width(spark)).collect()
+    width = shuffle_width(spark)
+    least = counts.selectExpr(f"greatest({HOT_KEY_ROWS.of(spark)}, sum({size}) / {width} * {_NOTICEABLE_SHARE})")
+    return counts.filter(F.col(size) > least.scalar()).orderBy(F.desc(size)).limit(width).collect()
 
 
 def salt_rows(rows: DataFrame, on: str, spread_by: str, hot: Sequence) -> DataFrame:

@@ -15,7 +15,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A join key with more rows than this is salted.
+# A join key with no more rows than this is never salted.
 HOT_KEY_ROWS = Setting("spark.tasteweave.hotKeyRows", 20_000)
 # The side of one tile in a many-to-many join, and the length of a list of raters.
 BLOCK_ROWS = Setting("spark.tasteweave.blockRows", 512)

@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 
 from tasteweave.operators.lists import user_profiles
+from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import number_rows, top_k
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, lookup_both, repeat_rows, tiled_join
 from tasteweave.operators.sweeps import SweepLayout
-from tasteweave.settings import shuffle_width
+from tasteweave.queries.inputs import DataFolder
+from tasteweave.settings import BLOCK_ROWS, shuffle_width
 from tasteweave.sources.scratch import materialize
 from tests.support import assert_rows, frame, plan_of
 
@@ -44,6 +46,17 @@ def test_list_of_hot_keys_is_bounded_and_holds_the_heaviest(cramped):
     assert hot_keys(rows, "key") == list(range(29, 29 - shuffle_width(cramped), -1))
 
 
+def test_a_key_far_below_a_task_share_is_not_hot(cramped):
+    rows = cramped.range(100_000).selectExpr("CASE WHEN id < 100 THEN -1 WHEN id < 30000 THEN -2 ELSE id END AS key")
+    assert hot_keys(rows, "key") == [-2]
+
+
+def test_the_odd_tables_have_hot_members_and_crowded_items(cramped, odd_dir):
+    matrix = RatingMatrix.of(DataFolder(cramped, odd_dir).train())
+    assert {member.kind for member in matrix.members.collect() if member.code in matrix.hot_codes} == {"user", "item"}
+    assert matrix.max_raters > BLOCK_ROWS.of(cramped)
+
+
 def test_only_tables_within_the_session_limit_are_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
