@@ -44,8 +44,10 @@ def _user_cf(spark: SparkSession, args: Namespace) -> None:
 
 def _als_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict a test file with a factor model and write a new sorted text export."""
-    settings = _als_settings(args)
-    job = recommenders.run_als_cf(spark, args.train, args.test, args.output, settings, _loading(args), args.single_file)
+    paths = args.train, args.test, args.output
+    job = recommenders.run_als_cf(
+        spark, *paths, _als_settings(args), _loading(args), args.single_file, args.legacy_repeats
+    )
     print(job.report())
 
 
@@ -188,7 +190,8 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("user-cf", _user_cf, "train test output", loading, export, voting)
-    command("als-cf", _als_cf, "train test output", loading, export, als)
+    als_cf = command("als-cf", _als_cf, "train test output", loading, export, als)
+    als_cf.add_argument("--legacy-repeats", action="store_true", help="predict a pair once per line, as old jobs did")
     command("dense-similarity", _dense_similarity, "train output", loading)
     command("predict", _predict, "train test folder", voting)
     command("encode", _encode, "ratings folder")

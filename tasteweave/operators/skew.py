@@ -5,8 +5,9 @@ exactly as the lost one did.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
@@ -42,16 +43,36 @@ def heaviest(counts: DataFrame, size: str) -> list[Row]:
     return counts.filter(F.col(size) > least.scalar()).orderBy(F.desc(size)).limit(width).collect()
 
 
-def salt_rows(rows: DataFrame, on: str, spread_by: str, hot: Sequence) -> DataFrame:
-    """Deal the rows of each hot key over all salts."""
-    salt = F.expr(f"int(pmod(xxhash64({spread_by}), {shuffle_width(rows.sparkSession)}))")
-    return rows.withColumn(SALT, F.when(F.col(on).isin(*hot), salt).otherwise(0))
+@dataclass(frozen=True)
+class Salting:
+    """How the `hot` values of the join key `on` are split.
 
+    Both sides of a join must use one instance: the cluster's width, from which `n_salts` is taken, changes
+    as executors come and go.
+    """
+
+    on: str
+    hot: Sequence
+    n_salts: int
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.on, SALT] if self.hot else [self.on]
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Deal the rows of each hot key over all salts, by a hash of the column `by`."""
+        if not self.hot:
+            return rows
+        return rows.withColumn(SALT, self._if_hot(F.expr(f"int(pmod(xxhash64({by}), {self.n_salts}))")))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Copy the row of each hot key to all salts."""
+        if not self.hot:
+            return table
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._if_hot(F.lit(self.n_salts - 1)))))
 
-def salt_table(table: DataFrame, on: str, hot: Sequence) -> DataFrame:
-    """Copy the row of each hot key to all salts."""
-    last = F.when(F.col(on).isin(*hot), shuffle_width(table.sparkSession) - 1).otherwise(0)
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    def _if_hot(self, salt: Column) -> Column:
+        return F.when(F.col(self.on).isin(*self.hot), salt).otherwise(0)
 
 
 def lookup(
@@ -64,10 +85,8 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot = hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(table, on, how)
-    return salt_rows(rows, on, spread_by, hot).join(salt_table(table, on, hot), [on, SALT], how).drop(SALT)
+    salting = Salting(on, hot_keys(rows, on) if hot is None else hot, shuffle_width(rows.sparkSession))
+    return salting.spread(rows, spread_by).join(salting.replicate(table), salting.keys, how).drop(SALT)
 
 
 def lookup_both(

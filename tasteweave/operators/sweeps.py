@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tasteweave.operators.ratings import OTHER_KIND
-from tasteweave.operators.skew import SALT, salt_rows, salt_table
-from tasteweave.settings import tasks_for
+from tasteweave.operators.ratings import KINDS, OTHER_KIND
+from tasteweave.operators.skew import SALT, Salting
+from tasteweave.settings import shuffle_width, tasks_for
 
 
 class SweepLayout:
@@ -17,11 +17,12 @@ class SweepLayout:
     """
 
     def __init__(self, cells: DataFrame, hot_codes: Sequence[int]):
-        self._hot = hot_codes
-        self._tasks = tasks_for(cells.sparkSession, cells.count())
+        spark = cells.sparkSession
+        self._tasks = tasks_for(spark, cells.count())
+        self._saltings = {side: Salting(side, hot_codes, shuffle_width(spark)) for side in KINDS}
         self._cells = {
-            side: salt_rows(cells, side, other, hot_codes).repartition(self._tasks, *self._keys(side))
-            for side, other in OTHER_KIND.items()
+            side: salting.spread(cells, OTHER_KIND[side]).repartition(self._tasks, *salting.keys)
+            for side, salting in self._saltings.items()
         }
 
     def __enter__(self) -> "SweepLayout":
@@ -35,9 +36,6 @@ class SweepLayout:
 
     def attach(self, side: str, values: DataFrame) -> DataFrame:
         """The cells joined with `values`, a table with one row per code of `side`."""
-        salted = salt_table(values, side, self._hot) if self._hot else values
-        aligned = salted.repartition(self._tasks, *self._keys(side))
-        return self._cells[side].join(aligned.hint("shuffle_hash"), self._keys(side)).drop(SALT)
-
-    def _keys(self, side: str) -> list[str]:
-        return [side, SALT] if self._hot else [side]
+        salting = self._saltings[side]
+        aligned = salting.replicate(values).repartition(self._tasks, *salting.keys)
+        return self._cells[side].join(aligned.hint("shuffle_hash"), salting.keys).drop(SALT)

@@ -91,16 +91,18 @@ def run_als_cf(
     settings: AlsSettings = AlsSettings(),
     loading: Loading = Loading(),
     single_file: bool = False,
+    legacy_repeats: bool = False,
 ) -> JobResult:
     """Fit a factor model, predict the test pairs that it knows, and export them to the new folder `output_path`.
 
-    The summary has the number of valid test lines `n_test` and the columns of `error_summary`.
+    The summary has the number of valid test lines `n_test` and the columns of `error_summary`. With
+    `legacy_repeats`, a pair on k test lines is written k times and scored k² times, as older jobs did.
     """
     if output_path:
         exports.require_new(spark, output_path)
     files = load_files(spark, loading, train=train_path, test=test_path)
     train, test = files["train"].ratings, files["test"].ratings
-    predictions = materialize(als_cf(train, test, settings))
+    predictions = materialize(als_cf(train, test, settings, distinct=not legacy_repeats))
 
     def export() -> DataFrame:
         if not output_path:

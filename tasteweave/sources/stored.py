@@ -125,8 +125,11 @@ class KeyedTable(StoredTable):
 
     def keys_merged_since(self, number: int) -> DataFrame:
         """The keys that were merged after version `number`, once for each merge."""
-        later = [version.path for version in self.versions if version.number > number and version.kind == "merge"]
-        return (self.spark.read.parquet(*later) if later else self.read().limit(0)).select(self.keys)
+        later = [version for version in self.versions if version.number > number]
+        if len(later) < self.versions[-1].number - number:
+            raise FileNotFoundError(f"some versions of {self.path} after {number} have been removed")
+        merges = [version.path for version in later if version.kind == "merge"]
+        return (self.spark.read.parquet(*merges) if merges else self.read().limit(0)).select(self.keys)
 
     def _rows(self) -> DataFrame:
         return self.read_with_deleted().filter("NOT deleted").drop("deleted")
