@@ -14,9 +14,9 @@ from tasteweave.functions.numeric import is_finite
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def drop_header(lines: DataFrame, header: str) -> DataFrame:
-    """Remove every `line` equal to `header`."""
-    return lines.filter(F.col("line") != header)
+def drop_header(lines: DataFrame, header: str | bytes) -> DataFrame:
+    """Remove every `line` equal to `header`, byte for byte."""
+    return lines.filter(F.col("line").cast("binary") != F.lit(header).cast("binary"))
 
 
 def drop_lines_containing(lines: DataFrame, token: str = "user_id") -> DataFrame:

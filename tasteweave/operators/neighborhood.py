@@ -46,6 +46,8 @@ class Voting:
     def __post_init__(self):
         if self.neighbors not in NEIGHBOR_MODES:
             raise ValueError(f"neighbors is one of {NEIGHBOR_MODES}, not {self.neighbors!r}")
+        if any(limit is not None and limit < 1 for limit in (self.nearest, self.sample)):
+            raise ValueError(f"nearest and sample must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,17 @@ class NeighborhoodModel:
     users: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, keep: Keep = keep_for_this_run) -> "NeighborhoodModel":
+    def fit(
+        cls, ratings: DataFrame, keep: Keep = keep_for_this_run, for_users: DataFrame | None = None
+    ) -> "NeighborhoodModel":
+        """Build the model.
+
+        With `for_users`, rows with a `user_id`, only those users' edges are computed. That saves most of the
+        pair sums when they are few, but the model must then be asked about them alone.
+        """
         matrix = RatingMatrix.of(ratings, keep)
-        graph = keep("graph", lambda: coded_graph(matrix))
+        touching = None if for_users is None else for_users.select("user_id").distinct()
+        graph = keep("graph", lambda: coded_graph(matrix, touching=touching))
         return cls(matrix, graph, keep("neighbor_counts", lambda: _users_with_degrees(matrix, graph)))
 
     def predict(self, requests: DataFrame, voting: Voting = Voting()) -> DataFrame:

@@ -42,7 +42,9 @@ def read_records(spark: SparkSession, path: str, legacy_header: bool = False) ->
         lines = spark.read.text(location).toDF("line")
         return drop_lines_containing(lines) if legacy_header else lines
 
-    first_lines = (lines_of(part).first() for part in folders.data_files(spark, path))
+    # As bytes, a header that is not valid UTF-8 still equals itself after the trip through Python.
+    parts = folders.data_files(spark, path)
+    first_lines = (lines_of(part).selectExpr("binary(line) AS line").first() for part in parts)
     first = next((row for row in first_lines if row is not None), None)
     return lines_of(path) if first is None else drop_header(lines_of(path), first.line)
 

@@ -78,9 +78,17 @@ def test_sampling_is_exact_where_lists_are_short(cramped, odd_dir):
     assert_rows(neighborhood.approx_user_cf(cramped, odd_dir), sql_over(odd_dir, neighborhood_sql.USER_CF)[1])
 
 
-def test_unknown_mode_is_refused():
-    with pytest.raises(ValueError, match="neighbors"):
-        Voting("lower_id")
+def test_a_model_fitted_for_some_users_serves_them_exactly(spark, model, requests):
+    theirs = requests.filter("user_id = 'u4'")
+    partial = NeighborhoodModel.fit(frame(spark, examples.TRAIN), for_users=theirs)
+    assert partial.graph.count() == 4
+    assert_rows(partial.predict(theirs, Voting("all")), model.predict(theirs, Voting("all")).collect())
+
+
+@pytest.mark.parametrize("name, value", [("neighbors", "lower_id"), ("nearest", 0), ("sample", -1)])
+def test_senseless_voting_rules_are_refused(name, value):
+    with pytest.raises(ValueError, match=name):
+        Voting(**{name: value})
 
 
 def test_known_errors_on_purchases_read_as_ratings(spark, small_dir):

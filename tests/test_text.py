@@ -71,6 +71,13 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     assert_rows(read_ratings(spark, str(path), strict=True).ratings, [("u", "i", 4.0), ("é", "i", 2.0)])
 
 
+@pytest.mark.parametrize("encoding", ["latin-1", "utf-8-sig"])
+def test_header_in_another_encoding_is_dropped(spark, tmp_path, encoding):
+    path = tmp_path / "r.csv"
+    path.write_bytes("client,café,étoiles\nu,i,4\n".encode(encoding))
+    assert_rows(read_ratings(spark, str(path), strict=True).ratings, [("u", "i", 4.0)])
+
+
 def test_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ratings(spark, str(tmp_path / "missing.csv"))
