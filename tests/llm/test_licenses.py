@@ -15,6 +15,10 @@ def notices(spark, *texts: str | None) -> list[list]:
     return [row.notices for row in sorted(scan_licenses(frame(spark, enumerate(texts), DOCS)).collect())]
 
 
+def verdicts(spark, *texts: str) -> list[list[tuple]]:
+    return [[(each.license, each.confirmed, each.differences) for each in own] for own in notices(spark, *texts)]
+
+
 def test_query_finds_the_notices_that_plain_search_finds(corpus):
     names = {"Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0"}
     names |= {"All rights reserved": "LicenseRef-All-Rights-Reserved", "MIT License": "MIT"}
