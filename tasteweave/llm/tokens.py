@@ -17,10 +17,11 @@ from tasteweave.llm.workers import ship_package, slices_of
 
 _BYTES_AT_ONCE = 1 << 22
 _WORDS_AT_ONCE = 256
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 40
 _SEPARATOR = " \x01 "
-_SPACING_PROBE = " It's  a\tprobe,\n\nof 12 kinds\r\nof\x0bgap \x0c. É \u0301x "
+_WORD_AND_MARK = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]$"
+_PROBE = " It's  A\tProbe,\n\nof 12 kinds.\r\nOF\x0bgap! \x0c. É? é; \u0301x: "
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,9 @@ class Vocabulary:
 class _Encoder:
     """Remembers the ids of the first words that it meets, among which are the frequent ones.
 
-    Where a tokenizer drops white space, a text's ids are those of its words in a row, and looking them up
-    is many times faster than tokenizing. Any other tokenizer is given whole texts.
+    Where a tokenizer drops white space and case and cuts before punctuation, a text's ids are those of its
+    words in a row, and looking them up is many times faster. A tokenizer that fails a probe of this is given
+    whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -69,17 +71,32 @@ class _Encoder:
         self._end = np.array([vocabulary.end_id], self.id_type).tobytes()
         self._separator_ids = self._ids(_SEPARATOR)
         self._remembered: dict[str, bytes] = {}
-        by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
-        self._drops_white_space = np.array_equal(by_word, self._ids(_SPACING_PROBE))
+        added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added_tokens, *map(str.upper, added_tokens)])
+        self._works_by_word = self._by_word(probe) == self._whole(probe)
 
     def documents(self, texts: pa.Array) -> pa.Array:
-        if not self._drops_white_space:
-            return pa.array([self._ids(text).tobytes() + self._end for text in texts.to_pylist()], pa.binary())
+        ids = self._by_word(texts) if self._works_by_word else self._whole(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        """Plain words are looked up in lower case and apart from a closing mark, so that fewer are new."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        word_ids = pa.array(self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        joined = pc.binary_join(type(words).from_arrays(words.offsets, word_ids.take(coded.indices)), b"")
-        return pc.binary_join_element_wise(joined, self._end, b"")
+        has_mark = pc.match_substring_regex(coded.dictionary, _WORD_AND_MARK)
+        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(coded.dictionary, -1), "")
+        stems = pc.if_else(has_mark, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary)
+        stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+        word_ids = pc.binary_join_element_wise(self._looked_up(stems), self._looked_up(marks), b"")
+        return pc.binary_join(type(words).from_arrays(words.offsets, word_ids.take(coded.indices)), b"")
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        ids = self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(ids, pa.binary()).take(coded.indices)
 
     def _ids_of_words(self, words: np.ndarray) -> np.ndarray:
         ids = np.fromiter(map(self._remembered.get, words), object, len(words))
@@ -94,7 +111,7 @@ class _Encoder:
     def _tokenize_together(self, words: np.ndarray) -> list[bytes]:
         """One call for many words is twice as fast. It serves unless a word holds the separator's own token."""
         ids = self._ids(_SEPARATOR.join(words))
-        cuts = np.flatnonzero(np.isin(ids, self._separator_ids)).tolist()
+        cuts = np.flatnonzero(ids[:, None] == self._separator_ids).tolist()
         if len(self._separator_ids) != 1 or len(cuts) != len(words) - 1:
             return [self._ids(word).tobytes() for word in words]
         content, width = ids.tobytes(), ids.itemsize

@@ -76,6 +76,7 @@ def test_query_places_every_token_once_in_full_sequences(corpus, vocabulary):
 def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
     dice, vocabulary = random.Random(5), Vocabulary.load(name)
     scraps = [*" \t\n\r\x0b\x0c\xa0\x1c\x85 ́\0\1'İe😀", "'s", "ΟΔΟΣ", "12", "?!", "<|endoftext|>"]
+    scraps += [" Word", " ÉTÉ", " \u0958", ". ", ", ", ".", "<|ENDOFTEXT|>"]
     texts = [None, "", "x" * 3000, *["".join(dice.choices(scraps, k=25)) for _ in range(300)]]
     encoded = frame(spark, enumerate(texts), DOCS).select("doc_id", vocabulary.encode(spark, F.col("text")))
     found = [np.frombuffer(ids, vocabulary.id_type).tolist() for _, ids in sorted(encoded.collect())]
