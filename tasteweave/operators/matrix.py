@@ -14,6 +14,8 @@ from tasteweave.operators.skew import heaviest, lookup_both
 from tasteweave.settings import HOT_KEY_ROWS
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
+BASE = "rint(greatest(min(rating), least(max(rating), 0)))"
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -79,7 +81,7 @@ def _members(cells: DataFrame) -> DataFrame:
         n_ratings="sum(n_rows)",
         mean_rating="sum(n_rows * row_mean) / sum(n_rows)",
         varies="min(rating) < max(rating)",
-        base="rint(greatest(min(rating), least(max(rating), 0)))",
+        base=BASE,
     )
     members = by_member(cells, "rating", "n_rows", "row_mean").groupBy(MEMBER).agg(*figures)
     return members.orderBy(MEMBER).selectExpr("*", "monotonically_increasing_id() AS code")

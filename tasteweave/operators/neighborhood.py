@@ -20,7 +20,7 @@ from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
 from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
-from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both, tiled_join
+from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both, lookup_pair, tiled_join
 from tasteweave.sources.scratch import materialize, with_row_ids
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
@@ -33,21 +33,17 @@ class Voting:
 
     `nearest` lets only that many of the closest positively correlated raters vote. `corated_means`
     centres a vote on the voter's mean over the items shared with the user, not on their overall mean.
-    `sample` is the one approximation: a request with more candidate voters than that examines a fixed
-    pseudo-random sample of about that many, with exact weights. Its prediction is then typically off by
-    the spread of the votes over the root of `n_voters`: 0.03 stars for 1000 votes that differ by a star.
     """
 
     neighbors: str = "higher_id"
     nearest: int | None = None
     corated_means: bool = False
-    sample: int | None = None
 
     def __post_init__(self):
         if self.neighbors not in NEIGHBOR_MODES:
             raise ValueError(f"neighbors is one of {NEIGHBOR_MODES}, not {self.neighbors!r}")
-        if any(limit is not None and limit < 1 for limit in (self.nearest, self.sample)):
-            raise ValueError(f"nearest and sample must be positive: {self}")
+        if self.nearest is not None and self.nearest < 1:
+            raise ValueError(f"nearest must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -125,11 +121,9 @@ class NeighborhoodModel:
             "if(n_raters <= n_neighbors, item, user) AS node",
             "if(n_raters <= n_neighbors, user, item) AS far_node",
         )
-        needs_sampling = voting.sample and self.matrix.max_raters > voting.sample
-        walkable = self._sampled(links, voting) if needs_sampling else links
-        candidates = tiled_join(starts, walkable, ["node"], ("request", "voter"))
+        candidates = tiled_join(starts, links, ["node"], ("request", "voter"))
         far = links.selectExpr("voter", *[f"{name} AS far_{name}" for name in links.columns if name != "voter"])
-        return candidates.join(far, ["far_node", "voter"]).selectExpr(
+        return lookup_pair(candidates, far, ["far_node", "voter"], "request", self.matrix.hot_codes).selectExpr(
             "request",
             "user",
             "voter",
@@ -152,15 +146,6 @@ class NeighborhoodModel:
         neighbors = edges.selectExpr("node", "voter", f"{edge_offset} AS offset", "weight", "n_corated")
         return raters.unionByName(neighbors, allowMissingColumns=True)
 
-    def _sampled(self, links: DataFrame, voting: Voting) -> DataFrame:
-        """Thin each list that is longer than `voting.sample` to about that length."""
-        items = self.matrix.members.filter("kind = 'item'").selectExpr("code AS node", "n_cells AS n_links")
-        sizes = items.union(self.users.selectExpr("user", f"n_{voting.neighbors}"))
-        long_lists = materialize(sizes.filter(f"n_links > {voting.sample}"))
-        sized = lookup(links, long_lists, "node", "voter", "left", self.matrix.hot_codes)
-        drawn = f"pmod(xxhash64(node, voter), n_links) < {voting.sample}"
-        return sized.filter(f"n_links IS NULL OR {drawn}").drop("n_links")
-
 
 def _users_with_degrees(matrix: RatingMatrix, graph: DataFrame) -> DataFrame:
     ends = both_directions(graph, user=("a", "b"))
@@ -179,8 +164,8 @@ def shifted_mean(shift: str) -> str:
 
 
 def user_cf(train: DataFrame, test: DataFrame, voting: Voting = Voting()) -> DataFrame:
-    """Predict each distinct pair of `test` from correlated users."""
-    return NeighborhoodModel.fit(train).predict(request_pairs(test), voting).drop("n_ratings")
+    """Predict each distinct pair of `test` from correlated users. Only the weights of its users are computed."""
+    return NeighborhoodModel.fit(train, for_users=test).predict(request_pairs(test), voting).drop("n_ratings")
 
 
 def item_cf(train: DataFrame, test: DataFrame) -> DataFrame:

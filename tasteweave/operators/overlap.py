@@ -30,13 +30,14 @@ def overlap_sums(
     values: Sequence[str],
     terms: Mapping[str, str],
     min_shared: int = 1,
-    wanted: str = "true",
+    chosen: str | None = None,
 ) -> DataFrame:
     """One row per pair of user codes `a` < `b`, with each of `terms` summed over their shared items.
 
     `cells` is `matrix.cells`, perhaps filtered. Terms are SQL over its columns `values`, with the
     suffixes `_a` and `_b`. Every pair that shares at least `min_shared` items appears with complete
-    sums; others may be missing. `wanted` narrows the pairs by values that all cells of a user share.
+    sums; others may be missing. `chosen` names one of the `values`, a flag that all cells of a user share.
+    Pairs without a chosen user are then left out, before any stripe is shuffled.
     """
     spark = cells.sparkSession
     block = BLOCK_ROWS.of(spark)
@@ -49,12 +50,16 @@ def overlap_sums(
     riding = [*values, *[f"{name}{place}" for place in places for name in ("item", *values)]]
     ordinary = cells.filter(f"n_raters BETWEEN 2 AND {block}").repartition(min(tasks, shuffle_width(spark)), "item")
     carried = _within_stripes(ordinary, riding)
+    if chosen:
+        carried = carried.filter(f"{chosen}_a OR array_contains({chosen}_list, true)")
     if n_crowded:
-        carried = carried.unionByName(_across_stripes(materialize(cells.filter(f"n_raters > {block}")), riding, places))
+        crowded = materialize(cells.filter(f"n_raters > {block}"))
+        carried = carried.unionByName(_across_stripes(crowded, riding, places, chosen or "true"))
 
     aggregates = {**{name: total(term) for name, term in terms.items()}, **_held_by_both(values, places)}
     is_hot = f"a IN ({', '.join(map(str, matrix.hot_codes))})" if matrix.hot_codes else None
-    sums = stripes.aggregate(carried, aggregates, tasks, is_hot, where=f"a < b AND ({wanted})")
+    wanted = f"a < b AND ({chosen}_a OR {chosen}_b)" if chosen else "a < b"
+    sums = stripes.aggregate(carried, aggregates, tasks, is_hot, where=wanted)
     return _add_held(sums, values, terms, places) if places else sums
 
 
@@ -66,15 +71,16 @@ def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     return unpacked.selectExpr("a", *own, *[f"slice({name}, slot + 2, size({name})) AS {name}" for name in lists])
 
 
-def _across_stripes(crowded: DataFrame, values: Sequence[str], places: range) -> DataFrame:
-    """Give each cell of a crowded item all the item's stripes, but a held cell none of held cells."""
+def _across_stripes(crowded: DataFrame, values: Sequence[str], places: range, is_chosen: str) -> DataFrame:
+    """Give each cell of a crowded item the item's stripes, unless both are held or neither is chosen."""
     is_held = " OR ".join(f"item <=> item{place}" for place in places) or "false"
-    raters = stripes.pack_in_parts(
-        crowded.selectExpr("*", f"{is_held} AS held"), ["item", "held"], "user", values, "n_raters"
-    )
-    meets = f"explode(if({is_held}, array(false), array(false, true))) AS held"
-    cells = crowded.selectExpr("item", meets, "user AS a", *[f"{name} AS {name}_a" for name in values])
-    return stripes.carry(cells, raters, ["item", "held"]).drop("item", "held", "stripe")
+    keys = ["item", "held", "sought"]
+    classed = crowded.selectExpr("*", f"{is_held} AS held", f"{is_chosen} AS sought")
+    raters = stripes.pack_in_parts(classed, keys, "user", values, "n_raters")
+    cells = crowded.selectExpr("*", f"explode(if({is_held}, array(false), array(false, true))) AS held")
+    cells = cells.selectExpr("*", f"explode(if({is_chosen}, array(false, true), array(true))) AS sought")
+    cells = cells.selectExpr(*keys, "user AS a", *[f"{name} AS {name}_a" for name in values])
+    return stripes.carry(cells, raters, keys).drop(*keys, "stripe")
 
 
 def _with_held(cells: DataFrame, values: Sequence[str], places: range, hot: Sequence[int]) -> DataFrame:

@@ -10,13 +10,13 @@ gives j·k matches. Graphs use the set reading; co-rated means and the dense mat
 
 from pyspark.sql import DataFrame
 
-from tasteweave.functions import computed_once, pearson, rows_of
+from tasteweave.functions import computed_once, named, pearson, rows_of
 from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
-from tasteweave.operators.matrix import RatingMatrix
+from tasteweave.operators.matrix import BASE, RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR, of_kind, rating_cells, transpose
-from tasteweave.operators.skew import lookup, repeat_rows, tiled_join
+from tasteweave.operators.skew import hot_keys, lookup, lookup_both, lookup_pair, repeat_rows, tiled_join
 from tasteweave.sources.scratch import materialize
 
 USER_PAIR = ["user_a", "user_b"]
@@ -92,13 +92,13 @@ def coded_graph(matrix: RatingMatrix, min_shared: int = 2, touching: DataFrame |
     """
     min_shared = max(min_shared, 2)
     cells = _with_level(matrix.cells.filter(f"user_varies AND n_rated >= {min_shared}"), "rating")
-    values, wanted = ["level"], "true"
+    values, flag = ["level"], None
     if touching is not None:
         chosen = of_kind(matrix.members, "user", "code AS user").join(touching, "user_id", "left_semi")
         flagged = lookup(cells, chosen, "user", "item", "left", matrix.hot_codes)
         cells = flagged.selectExpr("*", "user_id IS NOT NULL AS chosen")
-        values, wanted = ["level", "chosen"], "chosen_a OR chosen_b"
-    sums = overlap_sums(matrix, cells, values, pearson.SINGLE_TERMS, min_shared, wanted)
+        values, flag = ["level", "chosen"], "chosen"
+    sums = overlap_sums(matrix, cells, values, pearson.SINGLE_TERMS, min_shared, flag)
     edges = _with_weight(sums.filter(f"n >= {min_shared}")).filter("weight != 0")
     return edges.selectExpr("a", "b", "n AS n_corated", "weight", "x / n AS level_a", "y / n AS level_b")
 
@@ -118,6 +118,34 @@ def sparse_similarity(ratings: DataFrame, touching: DataFrame | None = None) ->
     return matrix.name_pairs(coded_graph(matrix, touching=touching)).selectExpr(*EDGE)
 
 
+def similarity_of_pairs(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The edges of the graph of `cells` among the given distinct pairs, at a cost that follows those pairs.
+
+    Each pair walks the cells of its less active user and probes those of the other.
+    """
+    users = materialize(pairs.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct())
+    cells = materialize(lookup(cells.select(*PAIR, "rating"), users, "user_id", "item_id", "left_semi"))
+    figures = materialize(cells.groupBy("user_id").agg(*named(n_cells="count(*)", base=BASE)))
+    a, b = (figures.toDF(f"user_{end}", f"n_cells_{end}", f"base_{end}") for end in "ab")
+    walks = lookup_both(pairs, a, b, on=USER_PAIR).selectExpr(
+        *[
+            f"if(n_cells_a <= n_cells_b, {name}_{end}, {name}_{other}) AS {name}_{end}"
+            for name in ("user", "base")
+            for end, other in ("ab", "ba")
+        ]
+    )
+    own, theirs = (cells.toDF(f"user_{end}", "item_id", f"rating_{end}") for end in "ab")
+    walked = tiled_join(materialize(walks), own, ["user_a"], ("user_b", "item_id"))
+    shared = lookup_pair(walked, theirs, ["user_b", "item_id"], "user_a", hot_keys(cells, *PAIR))
+    levels = shared.select(
+        *named(user_a="least(user_a, user_b)", user_b="greatest(user_a, user_b)"),
+        *named(level_a="rating_a - base_a", level_b="rating_b - base_b"),
+    )
+    sums = named(**{name: f"sum({term})" for name, term in pearson.SINGLE_TERMS.items()})
+    edges = _with_weight(levels.groupBy(USER_PAIR).agg(*sums)).filter("weight != 0")
+    return edges.selectExpr(*USER_PAIR, "n AS n_corated", "weight")
+
+
 def item_similarity(ratings: DataFrame) -> DataFrame:
     """The item similarity graph: non-zero weights between items, over the users who rated both."""
     return sparse_similarity(transpose(ratings)).withColumnsRenamed({"user_a": "item_a", "user_b": "item_b"})

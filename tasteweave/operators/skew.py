@@ -113,6 +113,19 @@ def lookup_both(
     return pairs.drop("_row")
 
 
+def lookup_pair(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, hot: Sequence, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with one row per pair of keys, salting the pairs of which both ends are `hot`."""
+    if not hot:
+        return rows.join(table, list(on), how)
+    both_hot = F.col(on[0]).isin(*hot) & F.col(on[1]).isin(*hot)
+    n_salts = F.when(both_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    replicated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(replicated, [*on, SALT], how).drop(SALT)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str], right_size: str = "1"
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tasteweave.operators import stripes
 from tasteweave.sources.tables import SCHEMAS
 
 HEADER = "user_id,business_id,rating"
@@ -63,6 +64,18 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def pairs_formed(monkeypatch) -> list[int]:
+    """A list that receives, for each graph built from now on, the number of stripe entries that are shuffled."""
+    formed, aggregate = [], stripes.aggregate
+
+    def counting(carried: DataFrame, *args, **options) -> DataFrame:
+        formed.append(carried.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+        return aggregate(carried, *args, **options)
+
+    monkeypatch.setattr(stripes, "aggregate", counting)
+    return formed
+
+
 def sql_over(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

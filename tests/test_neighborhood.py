@@ -1,6 +1,4 @@
-import random
 from collections import defaultdict
-from statistics import mean
 
 import pytest
 
@@ -9,7 +7,7 @@ from tasteweave.operators.neighborhood import NEIGHBOR_MODES, NeighborhoodModel,
 from tasteweave.operators.ratings import PAIR, request_pairs
 from tasteweave.queries import neighborhood, neighborhood_sql
 from tests import examples
-from tests.support import assert_rows, frame, plan_of, sql_over
+from tests.support import assert_rows, frame, pairs_formed, plan_of, sql_over
 
 
 @pytest.fixture(scope="module")
@@ -58,23 +56,16 @@ def test_both_modes_find_planted_structure(spark):
         assert error_metrics(model.predict(request_pairs(test), Voting(neighbors)), test).first().rmse < 0.5
 
 
-def test_sampling_bounds_the_voters_and_stays_close(spark):
-    rng = random.Random(3)
-    rows = [(f"u{user}", f"i{item}", float(rng.randint(2, 4))) for user in range(1500) for item in range(4)]
-    model = NeighborhoodModel.fit(frame(spark, rows))
-    requests = request_pairs(frame(spark, [*rows[:200], ("u1", "new", 1.0), ("new", "i1", 1.0)]))
-    exact, sampled = (
-        {(row.user_id, row.item_id): row for row in model.predict(requests, Voting("all", sample=size)).collect()}
-        for size in (None, 400)
-    )
-    assert max(row.n_voters for row in exact.values()) > 1000
-    assert max(row.n_voters for row in sampled.values()) < 480
-    assert mean(abs(sampled[pair].prediction - row.prediction) for pair, row in exact.items()) < 0.05
-    assert sampled["u1", "new"] == exact["u1", "new"]
-    assert sampled["new", "i1"] == exact["new", "i1"]
+def test_one_request_on_two_crowded_items_forms_linearly_many_pairs(spark, monkeypatch):
+    n_users = 3000
+    rows = [(f"u{user:04}", f"i{item}", 2.0 + (user + item) % 3) for user in range(n_users) for item in range(2)]
+    formed = pairs_formed(monkeypatch)
+    (predicted,) = user_cf(frame(spark, rows), frame(spark, rows[:1])).collect()
+    assert predicted.n_voters == n_users - 1
+    assert formed[0] <= 2 * n_users
 
 
-def test_sampling_is_exact_where_lists_are_short(cramped, odd_dir):
+def test_predictions_from_the_needed_weights_are_exact(cramped, odd_dir):
     assert_rows(neighborhood.approx_user_cf(cramped, odd_dir), sql_over(odd_dir, neighborhood_sql.USER_CF)[1])
 
 
@@ -85,7 +76,7 @@ def test_a_model_fitted_for_some_users_serves_them_exactly(spark, model, request
     assert_rows(partial.predict(theirs, Voting("all")), model.predict(theirs, Voting("all")).collect())
 
 
-@pytest.mark.parametrize("name, value", [("neighbors", "lower_id"), ("nearest", 0), ("sample", -1)])
+@pytest.mark.parametrize("name, value", [("neighbors", "lower_id"), ("nearest", 0)])
 def test_senseless_voting_rules_are_refused(name, value):
     with pytest.raises(ValueError, match=name):
         Voting(**{name: value})

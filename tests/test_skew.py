@@ -6,12 +6,21 @@ from tasteweave.operators.lists import user_profiles
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import number_rows, top_k
 from tasteweave.operators.ratings import PAIR
-from tasteweave.operators.skew import fits_broadcast, hot_keys, lookup, lookup_both, repeat_rows, tiled_join
+from tasteweave.operators.similarity import sparse_similarity, strong_pairs
+from tasteweave.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    lookup_both,
+    lookup_pair,
+    repeat_rows,
+    tiled_join,
+)
 from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.settings import BLOCK_ROWS, shuffle_width
 from tasteweave.sources.scratch import materialize
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, pairs_formed, plan_of
 
 
 def rows_per_partition(rows):
@@ -41,6 +50,23 @@ def test_copies_of_one_pair_are_spread_over_tasks_too(cramped):
     assert_rows(found.select(copies.columns), copies.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_probes_of_one_pair_of_hot_keys_are_spread_over_tasks(cramped, how):
+    rows = cramped.range(603).selectExpr("greatest(id - 599, 0) AS x", "id DIV 1000 + 1 AS y", "id")
+    table = frame(cramped, [(0, 1, "hot"), (1, 1, "also hot"), (2, 1, "half hot")], "x bigint, y bigint, value string")
+    plain, salted = rows.join(table, ["x", "y"], how), lookup_pair(rows, table, ["x", "y"], "id", [0, 1], how)
+    assert max(rows_per_partition(salted).values()) < 500 < max(rows_per_partition(plain).values())
+    assert_rows(salted, plain.collect())
+
+
+def test_strong_pairs_form_fewer_pairs_than_the_whole_graph(cramped, monkeypatch):
+    rows = [(f"u{user}", f"i{item}", float(user * item % 5)) for user in range(40) for item in range(5)]
+    formed = pairs_formed(monkeypatch)
+    strong_pairs(frame(cramped, rows))
+    sparse_similarity(frame(cramped, rows))
+    assert 0 < 4 * formed[0] <= formed[1]
+
+
 def test_list_of_hot_keys_is_bounded_and_holds_the_heaviest(cramped):
     rows = frame(cramped, [(key,) for key in range(30) for _ in range(30 + key)], "key int")
     assert hot_keys(rows, "key") == list(range(29, 29 - shuffle_width(cramped), -1))
