@@ -1,4 +1,7 @@
-"""Size limits that steer how work is split. They are Spark settings and never change a result."""
+"""Size limits that steer how work is split. They are Spark settings and change a result only by rounding.
+
+The exception is the size of MLlib's blocks: that solver, if it is chosen, draws its random start per block.
+"""
 
 import math
 from dataclasses import dataclass

@@ -75,6 +75,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """Stores the steps of an iteration, and removes each step's table once the next one is complete."""
+
+    def __init__(self):
+        self._previous: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "step")
+        rows.write.parquet(path)
+        if self._previous:
+            file_system, location = folders.resolve(spark, self._previous)
+            file_system.delete(location, True)
+        self._previous = path
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """Give each row a unique bigint, which rises by one from row to row within a partition.
 

@@ -111,14 +111,19 @@ def test_stored_model_is_as_good_as_a_plain_fit(results, tables, plain_fit):
     assert objective(tables[0], *by_kind(fitted)) == pytest.approx(objective(tables[0], *plain_fit), rel=0.01)
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_either_solver_fits_odd_rows(request, odd_dir, session):
+@pytest.mark.parametrize("session, solver", [("spark", "mllib"), ("cramped", "joins")])
+def test_either_solver_fits_odd_rows(request, odd_dir, session, solver):
     train = DataFolder(request.getfixturevalue(session), odd_dir).train()
-    rows, fitted = train.collect(), AlsTrainer(train).fit().collect()
+    rows, fitted = train.collect(), AlsTrainer(train).fit(AlsSettings(solver=solver)).collect()
     assert_users_solved_last(fitted, rows)
     assert objective(rows, *by_kind(fitted)) == pytest.approx(objective(rows, *numpy_fit(rows)), rel=0.02)
 
 
+def test_size_limits_do_not_change_the_factors(spark, cramped, odd_dir):
+    roomy, salted = (AlsTrainer(DataFolder(session, odd_dir).train()) for session in (spark, cramped))
+    assert_rows(salted.fit(AlsSettings(iterations=2)), roomy.fit(AlsSettings(iterations=2)).collect(), tolerance=1e-7)
+
+
 def test_planted_structure_is_found(spark):
     train, test = (frame(spark, rows) for rows in examples.two_camps())
     assert error_metrics(als.als_cf(train, test), test).first().rmse < 0.5
