@@ -1,14 +1,16 @@
 """Structure in the data: groups of agreeing users, and the dense core of the rating matrix."""
 
-from pyspark.sql import DataFrame
+from itertools import cycle
+
+from pyspark.sql import DataFrame, Observation
 
 from tasteweave.functions import named
-from tasteweave.functions.numeric import denoised
+from tasteweave.functions.numeric import denoised, total
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ratings import KINDS, OTHER_KIND, of_kind
 from tasteweave.operators.similarity import both_directions, coded_graph
 from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import Relay, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,27 +58,25 @@ def rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """(kind, id, degree) for the largest submatrix in which every member has `min_degree` cells.
 
     Users and items below the bound are peeled off in turns until none is left. A step subtracts only
-    the cells of the members that it removes, and never rewrites the cells.
+    the cells of the members that it removes. Whenever half of the stored cells have gone, the rest are
+    stored anew, so later steps scan ever fewer.
     """
     matrix = RatingMatrix.of(ratings)
     is_weak = f"degree < {min_degree}"
     left = {kind: matrix.codes_of(kind, "n_cells AS degree") for kind in KINDS}
+    cells, n_stored, relay = matrix.cells.select(*KINDS), matrix.cells.count(), Relay()
 
-    def peel(kind: str) -> bool:
-        """Remove the weak members of one kind, and tell whether the other kind has weak members now."""
-        other = OTHER_KIND[kind]
-        weak = left[kind].filter(is_weak)
+    for step, kind in enumerate(cycle(KINDS)):
+        other, weak = OTHER_KIND[kind], left[kind].filter(is_weak)
         # Once stored, the few members of a late step are seen to be few, and the cells need no shuffle.
         weak = weak if fits_broadcast(weak) else materialize(weak)
-        lost = lookup(matrix.cells, weak, kind, other, "left_semi", matrix.hot_codes)
-        losses = lost.groupBy(other).agg(*named(loss="count(*)"))
-        reduced = left[other].join(losses, other, "left").selectExpr(other, "degree - coalesce(loss, 0) AS degree")
+        losses = lookup(cells, weak, kind, other, "left_semi", matrix.hot_codes).selectExpr(other, "-1L")
+        reduced = left[other].union(losses).groupBy(other).agg(*named(degree="sum(degree)")).filter("degree > 0")
+        seen = Observation()
         left[kind] = left[kind].filter(f"NOT {is_weak}")
-        left[other] = materialize(reduced)
-        return not left[other].filter(is_weak).isEmpty()
-
-    peel("user")
-    kind = "item"
-    while peel(kind):
-        kind = OTHER_KIND[kind]
-    return matrix.name_members(left["user"], left["item"])
+        left[other] = materialize(reduced.observe(seen, *named(n_weak=f"count_if({is_weak})", n_cells=total("degree"))))
+        if step and not seen.get["n_weak"]:
+            return matrix.name_members(left["user"], left["item"])
+        if 0 < 2 * seen.get["n_cells"] <= n_stored:
+            alive = lookup_both(cells, left["user"], left["item"], "left_semi", matrix.hot_codes, KINDS)
+            cells, n_stored = relay.store(alive), seen.get["n_cells"]
