@@ -19,6 +19,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """The start of a file's content, decompressed as Spark's text reader would."""
+    file_system, location = resolve(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(n))
+    finally:
+        stream.close()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder: none if it is missing, and its own if it is a file."""
     file_system, location = resolve(spark, path)

@@ -7,16 +7,20 @@ Each write goes to a numbered subfolder of its own and counts only once Spark ha
 import re
 import uuid
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tasteweave.sources import folders
 from tasteweave.sources.scratch import empty_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|merge)-(\w*)-[0-9a-f]{8}")
-_MERGES_BETWEEN_SNAPSHOTS = 8
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|merge|fold)-(\w*)-[0-9a-f]{8}")
+_MERGES_BETWEEN_FOLDS = 8
+_KEY_BUCKETS = 1 << 16
+_MOST_BUCKETS_NAMED = 1000
 
 
 class Version(NamedTuple):
@@ -54,6 +58,12 @@ class StoredTable:
     def last_label(self) -> str | None:
         return self.versions[-1].label if self.versions else None
 
+    def as_of(self, number: int) -> "StoredTable":
+        """The table as it stood after version `number`, for reading."""
+        earlier = copy(self)
+        earlier.versions = [version for version in self.versions if version.number <= number]
+        return earlier
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
         return empty_table(self.spark, self.schema) if self.schema and not self.exists() else self._rows()
@@ -66,8 +76,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for the owner's retention policy."""
-        oldest = self._in_force()[0]
-        return [version.path for version in self.versions if version < oldest]
+        in_force = set(self._in_force())
+        return [version.path for version in self.versions if version not in in_force]
 
     def _rows(self) -> DataFrame:
         if any(version.kind == "merge" for version in self.versions):
@@ -97,7 +107,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, in which a merge writes only the rows that changed.
 
-    Readers apply the merges to the snapshot, and every few merges are folded into a new one.
+    Readers apply the merges to the snapshot. Every few merges are folded into one, and the snapshot is
+    rewritten only once they have grown to half its size. Rows are stored by a hash bucket of their key, so
+    a reader of a few keys skips the data of all other buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
@@ -107,17 +119,45 @@ class KeyedTable(StoredTable):
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Upsert `changes`, one row per key. Where they have a true `deleted` column, delete the key."""
         self._write_once(changes, "merge", label)
-        if len(self._in_force()) > _MERGES_BETWEEN_SNAPSHOTS:
-            self._write(self.read_with_deleted(), "snapshot", label)
+        oldest, *later = self._in_force()
+        if len(later) >= _MERGES_BETWEEN_FOLDS:
+            base_size, *sizes = (folders.size(self.spark, version.path) for version in (oldest, *later))
+            if 2 * sum(sizes) >= base_size:
+                self._write(self.read_with_deleted(), "snapshot", label)
+            else:
+                self._write(self._combined(later), "fold", label)
 
     def read_with_deleted(self) -> DataFrame:
         """The last row written for each key, with a flag that tells whether it `deleted` the key."""
-        oldest, *later = self._in_force()
-        base = self.spark.read.parquet(oldest.path)
+        return self._combined(self._in_force())
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is among `keys`, which must have the types of the table's own."""
+        buckets = keys.selectExpr(self._bucket).distinct().take(_MOST_BUCKETS_NAMED + 1)
+        listed = ", ".join(str(row[0]) for row in buckets) or "NULL"
+        wanted = f"_bucket IN ({listed})" if len(buckets) <= _MOST_BUCKETS_NAMED else "true"
+        rows = self._combined(self._in_force(), wanted).filter("NOT deleted").drop("deleted")
+        return rows.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
+
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({', '.join(self.keys)}), {_KEY_BUCKETS})) AS _bucket"
+
+    def _in_force(self) -> list[Version]:
+        oldest, *later = super()._in_force()
+        start = max((at for at, version in enumerate(later) if version.kind == "fold"), default=0)
+        return [oldest, *later[start:]]
+
+    def _combined(self, versions: Sequence[Version], wanted: str = "true") -> DataFrame:
+        """Each key's last row in `versions`. Rows from before buckets were stored are always read."""
+        schema = self.spark.read.parquet(versions[0].path).drop("_bucket").schema
+        reader = self.spark.read.schema(StructType(list(schema)).add("_bucket", "integer"))
+        base, *later = (
+            reader.parquet(version.path).filter(f"{wanted} OR _bucket IS NULL").drop("_bucket") for version in versions
+        )
         if not later:
             return base
-        reader = self.spark.read.schema(base.schema)
-        numbered = [reader.parquet(version.path).selectExpr("*", f"{version.number} AS _version") for version in later]
+        numbered = [rows.selectExpr("*", f"{number} AS _version") for number, rows in enumerate(later)]
         changes = reduce(DataFrame.union, numbered)
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC) AS _age"
         newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
@@ -135,7 +175,10 @@ class KeyedTable(StoredTable):
         return self.read_with_deleted().filter("NOT deleted").drop("deleted")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        super()._write(rows if "deleted" in rows.columns else rows.selectExpr("*", "false AS deleted"), kind, label)
+        flag = [] if "deleted" in rows.columns else ["false AS deleted"]
+        rows = rows.selectExpr("*", *flag, self._bucket)
+        gathered = rows.repartition("_bucket") if kind == "snapshot" else rows
+        super()._write(gathered.sortWithinPartitions("_bucket"), kind, label)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from tasteweave.sources import scratch
 from tasteweave.sources.stages import ResumableStages
 from tasteweave.sources.stored import KeyedTable, StoredTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 ROWS = "key int, value string"
 CHANGES = f"{ROWS}, deleted boolean"
@@ -26,6 +26,22 @@ def test_merges_upsert_and_delete_and_survive_compaction(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_small_batches_read_only_their_buckets_and_never_rewrite_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "string(id) AS value"))
+    for number in range(17):
+        table.merge(frame(spark, [(number % 10, f"update {number}", number == 7)], CHANGES))
+    assert max(spark.read.parquet(version.path).count() for version in table.versions if version.kind == "fold") == 10
+    assert [version.kind for version in table.versions].count("snapshot") == 1
+    assert len(table.versions) - len(table.superseded()) == 4
+
+    found = KeyedTable(spark, str(tmp_path), ["key"]).read_for(frame(spark, [(6,), (7,), (8,), (500,)], "key int"))
+    assert_rows(found, [(6, "update 16"), (8, "update 8"), (500, "500")])
+    scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
+    assert scans and all("In(_bucket" in scan for scan in scans)
+    assert table.read().count() == 19_999
+
+
 def test_merged_keys_are_listed_in_full_or_not_at_all(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for key in (10, 20, 30):
