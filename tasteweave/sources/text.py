@@ -6,17 +6,23 @@ one file. That is how a file too large for one writer arrives.
 
 import logging
 from dataclasses import dataclass
+from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.operators.lines import drop_header, drop_lines_containing, parse_lines, without_valid_text
+from tasteweave.session import map_concurrently
 from tasteweave.sources import folders
 from tasteweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Spark's reader strips a byte-order mark from the first line of each file, and from no other line.
+_MARK = "\ufeff"
+
 
 class InvalidLinesError(ValueError):
     """A file read in strict mode has lines that are not valid records."""
@@ -44,9 +50,29 @@ def read_records(spark: SparkSession, path: str, legacy_header: bool = False) ->
 
     # As bytes, a header that is not valid UTF-8 still equals itself after the trip through Python.
     parts = folders.data_files(spark, path)
-    first_lines = (lines_of(part).selectExpr("binary(line) AS line").first() for part in parts)
-    first = next((row for row in first_lines if row is not None), None)
-    return lines_of(path) if first is None else drop_header(lines_of(path), first.line)
+    first_lines = ((part, _first_line(lines_of(part))) for part in parts)
+    header_part, header = next((found for found in first_lines if found[1] is not None), (None, None))
+    lines = lines_of(path)
+    if header is None:
+        return lines
+
+    def opens_with_marked_header(part: str) -> bool:
+        return _has_mark(spark, part) and _first_line(spark.read.text(part).toDF("line")) == header
+
+    if not opens_with_marked_header(header_part):
+        return drop_header(lines, header)
+    look_alikes = lines.filter(F.col("line").cast("binary") == header)
+    unmarked = look_alikes.exceptAll(look_alikes.limit(sum(map(opens_with_marked_header, parts))))
+    return drop_header(drop_header(lines, header), _MARK.encode() + header).union(unmarked)
+
+
+def _first_line(lines: DataFrame) -> bytes | None:
+    first = lines.selectExpr("binary(line)").first()
+    return first and bytes(first[0])
+
+
+def _has_mark(spark: SparkSession, path: str) -> bool:
+    return folders.first_bytes(spark, path, len(_MARK.encode())) == _MARK.encode()
 
 
 def read_ratings(spark: SparkSession, path: str, strict: bool = False, legacy_header: bool = False) -> RatingsFile:
@@ -82,18 +108,36 @@ def number_lines(tagged: DataFrame, file_name: Column) -> DataFrame:
 
     `file_name` is computed from `path`, and paths with the same name are parts of one file. Lines are
     counted within each input split, and only the splits' totals meet in a window.
+
+    A byte-order mark matters only where a header comes again, so just those files are checked for one.
     """
+    spark = tagged.sparkSession
+    numbered, splits = _numbered(tagged, file_name, [])
+    repeating = numbered.filter(f"line_no > 1 AND line IN (header, '{_MARK}' || header)").select("file_name").distinct()
+    paths = [row.path for row in splits.filter("block_start = 0").join(repeating, "file_name").select("path").collect()]
+    have_marks = map_concurrently(spark, lambda path: _has_mark(spark, unquote(path)), paths)
+    if marked := list(compress(paths, have_marks)):
+        numbered, _ = _numbered(tagged, file_name, marked)
+    return numbered.selectExpr("file_name", "line_no", "line", "line = header AS is_header")
+
+
+def _numbered(tagged: DataFrame, file_name: Column, marked: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines with their `line_no` and `header`, the `marked` paths with their mark again, and the splits."""
     split = ["path", "block_start"]
     splits = tagged.groupBy(split).agg(*named(n_lines="count(*)", first_at="min(at)", first_line="min_by(line, at)"))
+    mark = F.when(F.col("path").isin(marked) & (F.col("block_start") == 0), _MARK).otherwise("")
     in_file_order = "OVER (PARTITION BY file_name ORDER BY path, block_start)"
-    placed = splits.withColumn("file_name", file_name).selectExpr(
+    placed = splits.withColumns({"file_name": file_name, "mark": mark}).selectExpr(
         *split,
         "file_name",
-        f"first(first_line) {in_file_order} AS header",
+        "first_at",
+        "mark",
+        f"first(mark || first_line) {in_file_order} AS header",
         f"sum(n_lines) {in_file_order} - n_lines - first_at + 1 AS shift",
     )
-    numbered = tagged.join(materialize(placed), split)
-    return numbered.selectExpr("file_name", "at + shift AS line_no", "line", "line = header AS is_header")
+    placed = materialize(placed)
+    restored = "if(at = first_at, mark || line, line) AS line"
+    return tagged.join(placed, split).selectExpr("file_name", "at + shift AS line_no", restored, "header"), placed
 
 
 def upload_name(spark: SparkSession, inbox: str) -> Column:

@@ -4,8 +4,13 @@ import gzip
 
 import pytest
 
+from tasteweave.operators.lines import mark_headers
+from tasteweave.plans import uploads
 from tasteweave.sources import exports
-from tasteweave.sources.text import InvalidLinesError, read_ratings, read_uploads
+from tasteweave.sources.stored import StoredTable
+from tasteweave.sources.tables import SCHEMAS
+from tasteweave.sources.text import InvalidLinesError, read_ratings, read_records, read_uploads
+from tasteweave.streaming import jobs
 from tests.support import HEADER, PREDICTIONS, assert_rows, exported_lines, frame, write_lines
 
 VALID = {
@@ -78,6 +83,21 @@ def test_header_in_another_encoding_is_dropped(spark, tmp_path, encoding):
     assert_rows(read_ratings(spark, str(path), strict=True).ratings, [("u", "i", 4.0)])
 
 
+@pytest.mark.parametrize("first, again", [("\ufeff", "\ufeff"), ("\ufeff", ""), ("", "\ufeff")])
+def test_all_readers_count_a_byte_order_mark_as_part_of_the_header(spark, tmp_path, first, again):
+    lines = [first + HEADER, "u,i,4", again + HEADER]
+    path, inbox = write_lines(tmp_path / "in box" / "r.csv", *lines), str(tmp_path / "in box")
+    invalid = [] if first == again else [(again + HEADER,)]
+    assert_rows(read_records(spark, path), [("u,i,4",), *invalid])
+    assert_rows(read_ratings(spark, path).invalid.select("line"), invalid)
+    assert uploads.load_strict(spark, inbox, str(tmp_path / "table")).first().n_invalid == len(invalid)
+
+    archived = frame(spark, [("r.csv", *line) for line in enumerate(lines)], SCHEMAS["upload_lines"])
+    assert_rows(uploads.split_uploads(mark_headers(archived))[1].select("line"), invalid)
+    jobs.ingest_uploads(spark, inbox, str(tmp_path / "job")).result()
+    assert_rows(StoredTable(spark, f"{tmp_path}/job/quarantine").read().select("line"), invalid)
+
+
 def test_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ratings(spark, str(tmp_path / "missing.csv"))
