@@ -1,5 +1,7 @@
 """Stored id dictionaries and ratings stored under them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,24 @@ def extend_dictionaries(ratings: DataFrame, path: str) -> DataFrame:
     return known.withColumn("is_new", F.lit(False)).union(entries.withColumn("is_new", F.lit(True)))
 
 
-def store_encoded(ratings: DataFrame, folder: str) -> DataFrame:
+def store_encoded(ratings: DataFrame, folder: str, extend: bool = False) -> DataFrame:
     """Replace the encoded ratings in `folder`, beside their dictionaries, and return them as stored.
 
-    Dictionaries are only extended, so whichever ratings a stopped run leaves behind still decode.
+    Ids are numbered afresh; with `extend`, those of earlier runs keep their numbers. The ratings are labelled
+    with their dictionaries' version, so whichever a stopped run leaves behind still decode.
     """
-    dictionaries = extend_dictionaries(ratings, f"{folder}/dictionaries")
-    return publish(ids.encode_ids(ratings, dictionaries), f"{folder}/ratings")
+    spark, path = ratings.sparkSession, f"{folder}/dictionaries"
+    dictionaries = (extend_dictionaries if extend else store_dictionaries)(ratings, path)
+    table = StoredTable(spark, f"{folder}/ratings")
+    label = f"{StoredTable(spark, path).versions[-1].number}_{uuid.uuid4().hex}"
+    table.replace(ids.encode_ids(ratings, dictionaries), label)
+    return table.read()
 
 
 def load_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that went into `store_encoded`."""
-    return ids.decode_ids(*(StoredTable(spark, f"{folder}/{name}").read() for name in ("ratings", "dictionaries")))
+    ratings = StoredTable(spark, f"{folder}/ratings")
+    rows, dictionaries = ratings.read(), StoredTable(spark, f"{folder}/dictionaries")
+    if version := ratings.last_label().partition("_")[0]:
+        dictionaries = dictionaries.as_of(int(version))
+    return ids.decode_ids(rows, dictionaries.read())
