@@ -5,6 +5,8 @@ recursive least squares. A batch adds its own equations, set up against the othe
 vectors, and each member that it names is solved again.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,35 @@ def state_for(state: DataFrame, ratings: DataFrame) -> DataFrame:
     return materialize(state.join(distinct_ids(ratings), MEMBER, "left_semi"))
 
 
-def learn(state: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
+def typical_vectors(model: FactorModel) -> DataFrame:
+    """(kind, typical): the mean vector of the model's users, and that of its items."""
+    mean = array_of(f"avg({x})" for x in components("features", model.rank))
+    return model.factors().groupBy("kind").agg(*named(typical=mean))
+
+
+def forecast_and_learn(
+    state: DataFrame, events: DataFrame, typical: DataFrame, rank: int
+) -> tuple[DataFrame, DataFrame]:
+    """Take `events` in the order of their `step`: predict each step from the state so far, then learn from it.
+
+    Returns the events with their `prediction` in place of the step, and the state after the last step.
+    """
+    steps = sorted(row.step for row in events.select("step").distinct().collect())
+    scored = [events.limit(0).drop("step").selectExpr("*", "double(NULL) AS prediction")]
+    for step in steps:
+        due = events.filter(F.col("step") == step).drop("step")
+        own = state_for(state, due)
+        scored.append(materialize(FactorModel.of_factors(own, rank).predict(due, keep_cold=True)))
+        state = materialize(learn(own, due, typical, rank).unionByName(state.join(own, MEMBER, "left_anti")))
+    return reduce(DataFrame.union, scored), state
+
+
+def learn(state: DataFrame, ratings: DataFrame, typical: DataFrame, rank: int) -> DataFrame:
     """The new state of every member in `ratings`, given their `state_for` these ratings.
 
     Users are solved first and items against the new user vectors, so an error is not corrected twice.
     """
-    members = materialize(state.unionByName(_newcomers(state, ratings, rank)))
+    members = materialize(state.unionByName(_newcomers(state, ratings, typical, rank)))
     cells = materialize(cell_statistics(ratings))
     equations = list(ridge.equation_columns(rank))
 
@@ -53,11 +78,9 @@ def learn(state: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
     return users.union(refit("item", users))
 
 
-def _newcomers(state: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
-    """Members without a state start at the mean vector of their kind, or at all ones if there is none."""
-    mean = array_of(f"avg({x})" for x in components("features", rank))
-    one_row_per_kind = state.groupBy("kind").agg(*named(typical=mean))
-    new = distinct_ids(ratings).join(state, MEMBER, "left_anti").join(F.broadcast(one_row_per_kind), "kind", "left")
+def _newcomers(state: DataFrame, ratings: DataFrame, typical: DataFrame, rank: int) -> DataFrame:
+    """Members without a state start at the `typical_vectors` of their kind, or at all ones if there is none."""
+    new = distinct_ids(ratings).join(state, MEMBER, "left_anti").join(F.broadcast(typical), "kind", "left")
     started = new.selectExpr(*MEMBER, f"coalesce(typical, array_repeat(1D, {rank})) AS features")
     return _tied_to_features(started, rank, NEWCOMER_STRENGTH)
 

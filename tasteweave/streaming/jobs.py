@@ -1,6 +1,7 @@
 """Streaming jobs. Each keeps its tables and its progress in one folder and resumes from there."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +10,19 @@ from tasteweave.functions import named
 from tasteweave.operators import online
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.feed import ACTED_AT, latest_events, rating_events, utc_date
+from tasteweave.operators.ids import distinct_ids
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
 from tasteweave.operators.ratings import MEMBER, PAIR, request_pairs, user_means
+from tasteweave.operators.skew import lookup
 from tasteweave.plans.uploads import split_uploads
 from tasteweave.sources import text
+from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stages import ResumableStages
 from tasteweave.sources.stored import KeyedTable, StoredTable
 from tasteweave.sources.tables import RATINGS_SCHEMA
 from tasteweave.streaming.runner import start, watch_files
 
+LEARNING_STEP = timedelta(days=1)
 _EVENT = ["event_id", *PAIR, "rating"]
 _SCORED_SCHEMA = f"event_id bigint, {RATINGS_SCHEMA}, prediction double"
 
@@ -68,7 +73,7 @@ def keep_user_means(history: DataFrame, feed: DataFrame, folder: str, interval:
 
     def handle(events: DataFrame, label: str) -> None:
         added = user_means(events)
-        parts = added.unionByName(table.read().join(added, "user_id", "left_semi"))
+        parts = added.unionByName(table.read_for(events))
         pooled = named(n_ratings="sum(n_ratings)", mean_rating="sum(n_ratings * mean_rating) / sum(n_ratings)")
         table.merge(parts.groupBy("user_id").agg(*pooled), label)
 
@@ -83,8 +88,10 @@ def score_with_neighbors(
     table = StoredTable(feed.sparkSession, f"{folder}/scored", schema=_SCORED_SCHEMA)
 
     def handle(events: DataFrame, label: str) -> None:
-        predictions = model.predict(request_pairs(events), voting)
-        table.append(events.join(predictions, PAIR).select(*_EVENT, "prediction"), label)
+        pair = "to_json(struct(user_id, item_id)) AS pair"
+        predictions = materialize(model.predict(request_pairs(events), voting).selectExpr(pair, "prediction"))
+        scored = lookup(events.selectExpr("*", pair), predictions, "pair", "event_id")
+        table.append(scored.select(*_EVENT, "prediction"), label)
 
     return RunningJob(start(rating_events(feed).select(_EVENT), folder, handle, interval=interval), table)
 
@@ -110,20 +117,30 @@ def watch_daily_error(model: FactorModel, feed: DataFrame, folder: str, interval
     return RunningJob(start(dated, folder, handle, interval=interval), table)
 
 
-def refresh_factors(model: FactorModel, feed: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
+def refresh_factors(
+    model: FactorModel, feed: DataFrame, folder: str, interval: str | None = None, step: timedelta = LEARNING_STEP
+) -> RunningJob:
     """Keep the vectors in `factors` learning from the feed, starting from `model`.
 
-    Each batch is first scored into `scored`, by the model as it stood, and only then learned from. So
-    every `prediction` is an honest forecast; it is null while the user or the item has no vector.
+    Events are taken in steps of `received_at`, also within a backlog. Each `step` is first scored into
+    `scored`, by the model as it stood, and only then learned from. So every `prediction` is an honest
+    forecast; it is null while the user or the item has no vector. It makes no difference whether the steps
+    arrive together or one by one. A step that arrives in several batches is learned from after each.
     """
+    if step < timedelta(seconds=1):
+        raise ValueError(f"a step lasts at least a second, not {step}")
     factors = KeyedTable(feed.sparkSession, f"{folder}/factors", MEMBER)
     scored = StoredTable(feed.sparkSession, f"{folder}/scored", schema=_SCORED_SCHEMA)
+    typical = materialize(online.typical_vectors(model))
     if not factors.exists():
         factors.replace(online.initial_state(model))
 
     def handle(events: DataFrame, label: str) -> None:
-        state = online.state_for(factors.read(), events)
-        scored.append(FactorModel.of_factors(state, model.rank).predict(events, keep_cold=True), label)
-        factors.merge(online.learn(state, events, model.rank), label)
-
-    return RunningJob(start(rating_events(feed).select(_EVENT), folder, handle, interval=interval), scored)
+        state = materialize(factors.read_for(distinct_ids(events)))
+        forecasts, state = online.forecast_and_learn(state, events, typical, model.rank)
+        scored.append(forecasts, label)
+        factors.merge(state, label)
+
+    step_no = f"coalesce(unix_seconds(received_at), 0) DIV {int(step.total_seconds())} AS step"
+    stepped = rating_events(feed).selectExpr(*_EVENT, step_no)
+    return RunningJob(start(stepped, folder, handle, interval=interval), scored)

@@ -3,6 +3,7 @@
 import math
 import os
 import uuid
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,6 +120,16 @@ def test_factors_forecast_before_they_learn_and_stops_change_nothing(spark, tmp_
     assert 1.0 < forecasts[12] < forecasts[11] < 2.0
 
 
+def test_a_backlog_is_learned_step_by_step_as_if_it_had_come_in_time(spark, tmp_path, model):
+    days = [[event(1, "new", "i", 1.0), event(2, "u", "i", 5.0)], [event(3, "u", "other", 2.0, day=2)]]
+    days += [[event(4, "new", "other", 3.0, day=5), event(5, "u", "i", 5.0, day=5)]]
+    start = partial(jobs.refresh_factors, model)
+    in_time = run_with_stops(spark, tmp_path / "in time", start, *days)
+    backlog = run_with_stops(spark, tmp_path / "backlog", start, sum(reversed(days), [])).collect()
+    assert_rows(in_time, backlog)
+    assert [row.event_id for row in sorted(backlog) if row.prediction not in (None, 2.0)] == [4, 5]
+
+
 def test_learning_factors_beat_the_stale_ones_and_cover_more(spark, medium_dir):
     scored = live.stream_factor_refresh(spark, medium_dir).withColumnRenamed("prediction", "forecast")
     both = DataFolder(spark, medium_dir).stored_model().predict(scored, keep_cold=True)
