@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ def _user_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict a test file from correlated users and replace the sorted CSV export."""
     voting = Voting(args.neighbors, args.nearest)
     job = recommenders.run_user_cf(spark, args.train, args.test, args.output, voting, _loading(args), args.single_file)
-    print(job.report())
+    _report(job, args)
 
 
 def _als_cf(spark: SparkSession, args: Namespace) -> None:
@@ -48,12 +49,12 @@ def _als_cf(spark: SparkSession, args: Namespace) -> None:
     job = recommenders.run_als_cf(
         spark, *paths, _als_settings(args), _loading(args), args.single_file, args.legacy_repeats
     )
-    print(job.report())
+    _report(job, args)
 
 
 def _dense_similarity(spark: SparkSession, args: Namespace) -> None:
     """Store the weight and co-rated means of every pair of users in a ratings file."""
-    print(recommenders.run_dense_similarity(spark, args.train, args.output, _loading(args)).report())
+    _report(recommenders.run_dense_similarity(spark, args.train, args.output, _loading(args)), args)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +65,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _encode(spark: SparkSession, args: Namespace) -> None:
     """Store a Parquet table of ratings under dense integer ids, beside the dictionaries."""
-    encoding.store_encoded(_ratings(spark, args.ratings), args.folder)
+    encoding.store_encoded(_ratings(spark, args.ratings), args.folder, args.extend)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -78,8 +79,10 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_uploads(spark: SparkSession, args: Namespace) -> None:
-    """Append the new files of a folder to a table, all or nothing per file, and show the refused ones."""
-    uploads.load_strict(spark, args.inbox, args.table).filter("NOT accepted").show(truncate=False)
+    """Append the new files of a folder to a table, all or nothing per file, and list the refused ones."""
+    refused = uploads.load_strict(spark, args.inbox, args.table).filter("NOT accepted").orderBy("file_name")
+    for file in refused.toLocalIterator():
+        print(f"Refused {file.file_name}: {file.n_invalid} of {file.n_lines} lines are invalid")
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +132,7 @@ def _watch_error(spark: SparkSession, args: Namespace) -> None:
 def _watch_factors(spark: SparkSession, args: Namespace) -> None:
     """Keep stored factors learning from arriving ratings."""
     model, feed = _model(spark, args.factors), read_feed(spark, args.feed)
-    jobs.refresh_factors(model, feed, args.folder, args.interval).result()
+    jobs.refresh_factors(model, feed, args.folder, args.interval, timedelta(hours=args.step_hours)).result()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +144,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _report(job: recommenders.JobResult, args: Namespace) -> None:
+    if args.report_dir:
+        job.store_report(args.report_dir)
+    for line in job.report():
+        print(line)
+
+
 def _loading(args: Namespace) -> Loading:
     return Loading(args.strict, args.legacy_header, args.invalid_dir)
 
@@ -164,6 +174,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="fail on any invalid line")
     loading.add_argument("--legacy-header", action="store_true", help="lose the first train record, as old loaders did")
     loading.add_argument("--invalid-dir", help="store the invalid lines here")
+    loading.add_argument("--report-dir", help="store the closing report here")
 
     export = ArgumentParser(add_help=False)
     export.add_argument("--single-file", action="store_true", help="write one part file; for small outputs")
@@ -194,7 +205,8 @@ def _parser() -> ArgumentParser:
     als_cf.add_argument("--legacy-repeats", action="store_true", help="predict a pair once per line, as old jobs did")
     command("dense-similarity", _dense_similarity, "train output", loading)
     command("predict", _predict, "train test folder", voting)
-    command("encode", _encode, "ratings folder")
+    encode = command("encode", _encode, "ratings folder")
+    encode.add_argument("--extend", action="store_true", help="keep the numbers of earlier runs")
     command("train", _train, "ratings output", als)
     command("recommend", _recommend, "ratings output", als).add_argument("--top", type=int, default=10)
     command("load-uploads", _load_uploads, "inbox table")
@@ -205,7 +217,9 @@ def _parser() -> ArgumentParser:
     command("watch-means", _watch_means, "ratings feed folder", stream)
     command("watch-scores", _watch_scores, "ratings feed folder", stream)
     command("watch-error", _watch_error, "factors feed folder", stream)
-    command("watch-factors", _watch_factors, "factors feed folder", stream)
+    learning = command("watch-factors", _watch_factors, "factors feed folder", stream)
+    step_hours = jobs.LEARNING_STEP / timedelta(hours=1)
+    learning.add_argument("--step-hours", type=float, default=step_hours, help="learn at least this often in feed time")
 
     queries = catalog()
     query = command("query", _query, "")

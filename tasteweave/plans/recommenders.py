@@ -1,5 +1,6 @@
 """The three file-to-file jobs: neighbourhood predictions, factor predictions and the dense matrix."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tasteweave.operators.als import AlsSettings, als_cf
 from tasteweave.operators.evaluation import N_BUCKETS, bucket_label, error_summary
-from tasteweave.operators.lists import user_profiles
+from tasteweave.operators.lists import paged_lists
 from tasteweave.operators.neighborhood import Voting, user_cf
 from tasteweave.operators.ordering import preview
 from tasteweave.operators.ratings import PAIR, user_counts
 from tasteweave.operators.similarity import dense_similarity
 from tasteweave.plans.inputs import Loading, load_files
-from tasteweave.session import run_concurrently
+from tasteweave.session import map_concurrently, run_concurrently
 from tasteweave.sources import exports
 from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stored import publish
@@ -21,7 +22,6 @@ from tasteweave.sources.text import RatingsFile
 
 _PREDICTIONS_SHOWN = 5
 _USERS_SHOWN = 2
-_LONGEST_PRINTED_LIST = 10_000
 _FIGURE_LABELS = {
     "n_users": "Users",
     "n_pairs": "User pairs",
@@ -41,16 +41,18 @@ class JobResult:
     summary: DataFrame
     examples: DataFrame
 
-    def report(self) -> str:
-        """The invalid lines, examples and summary as text for people. Only here is a very long list cut short."""
-        printed = [
-            f"string(slice({name}, 1, {_LONGEST_PRINTED_LIST}))" if kind.startswith("array") else f"string({name})"
-            for name, kind in self.examples.dtypes
-        ]
-        lines = [f"Invalid {role} lines: {file.n_invalid}" for role, file in self.files.items()]
-        lines += [",".join(row) for row in sorted(self.examples.selectExpr(*printed).collect())]
-        lines += [f"{_FIGURE_LABELS[name]}: {value}" for name, value in self.summary.first().asDict().items()]
-        return "\n".join(lines)
+    def report(self) -> Iterator[str]:
+        """The invalid lines, examples and summary as lines for people. Examples arrive a partition at a time."""
+        yield from (f"Invalid {role} lines: {file.n_invalid}" for role, file in self.files.items())
+        printed = self.examples.selectExpr(*[f"string({name})" for name in self.examples.columns if name != "page"])
+        yield from map(",".join, printed.toLocalIterator())
+        yield from (f"{_FIGURE_LABELS[name]}: {value}" for name, value in self.summary.first().asDict().items())
+
+    def store_report(self, folder: str) -> None:
+        """Replace the tables `examples` and `summary` in `folder`, the latter with the counts of invalid lines."""
+        n_invalid = {f"n_invalid_{role}": F.lit(file.n_invalid) for role, file in self.files.items()}
+        tables = {"examples": self.examples, "summary": self.summary.withColumns(n_invalid)}
+        map_concurrently(self.rows.sparkSession, lambda name: publish(tables[name], f"{folder}/{name}"), tables)
 
 
 def run_user_cf(
@@ -70,12 +72,13 @@ def run_user_cf(
         exports.require_replaceable(spark, output_path, inputs=[train_path, test_path])
     files = load_files(spark, loading, train=train_path, test=test_path)
     train, test = files["train"].ratings, files["test"].ratings
-    predictions = materialize(user_cf(train, test, voting).select(*PAIR, "prediction"))
+    staged = exports.stage(user_cf(train, test, voting))
+    predictions = staged.select(*PAIR, "prediction")
 
     def export() -> DataFrame:
         if not output_path:
             return predictions
-        exports.write_predictions_csv(predictions, output_path, single_file)
+        exports.write_predictions_csv(staged, output_path, single_file)
         return exports.read_predictions(spark, output_path, exports.CSV_SEPARATOR)
 
     n_pairs = user_counts(train).select("n_pairs")
@@ -102,12 +105,13 @@ def run_als_cf(
         exports.require_new(spark, output_path)
     files = load_files(spark, loading, train=train_path, test=test_path)
     train, test = files["train"].ratings, files["test"].ratings
-    predictions = materialize(als_cf(train, test, settings, distinct=not legacy_repeats))
+    staged = exports.stage(als_cf(train, test, settings, distinct=not legacy_repeats))
+    predictions = staged.select(*PAIR, "prediction")
 
     def export() -> DataFrame:
         if not output_path:
             return predictions
-        exports.write_predictions_text(predictions, output_path, single_file)
+        exports.write_predictions_text(staged, output_path, single_file)
         return exports.read_predictions(spark, output_path, exports.TEXT_SEPARATOR)
 
     n_test = test.selectExpr("count(*) AS n_test")
@@ -120,13 +124,15 @@ def run_dense_similarity(
 ) -> JobResult:
     """Compare every pair of users in a ratings file, and replace the table at `output_path`.
 
-    The summary has `n_users` and `n_pairs`. The examples are the whole rating lists of the first two users.
+    The summary has `n_users` and `n_pairs`. The examples are the whole rating lists of the first two users,
+    in pages of a thousand ratings.
     """
     files = load_files(spark, loading, train=train_path)
     ratings = files["train"].ratings
     pairs = dense_similarity(ratings)
     first_users = preview(ratings.select("user_id").distinct(), _USERS_SHOWN, ["user_id"])
-    profiles = user_profiles(ratings.join(F.broadcast(first_users), "user_id"))
+    pages = paged_lists(ratings.join(F.broadcast(first_users), "user_id"), "user_id").orderBy("user_id", "page")
+    profiles = pages.selectExpr("user_id", "page", "size(entries) AS n_ratings", "entries AS ratings")
     return JobResult(files, publish(pairs, output_path) if output_path else pairs, user_counts(ratings), profiles)
 
 

@@ -18,7 +18,8 @@ def load_strict(spark: SparkSession, inbox: str, table_path: str) -> DataFrame:
     """Append the files under `inbox` that have no invalid line and are not in the table yet.
 
     All of them arrive in one atomic write, so a rerun after a stop loads no file twice. Returns one
-    row per file: n_lines, n_headers, n_invalid, accepted, and `n_loaded` as counted in the table.
+    row per file: n_lines, n_headers, n_invalid, accepted, and `n_loaded` as counted in the table. This
+    report also replaces the table `report` inside the table's folder.
     """
     table = StoredTable(spark, table_path)
     parsed = materialize(parse_lines(read_uploads(spark, inbox)).drop("line"))
@@ -33,7 +34,7 @@ def load_strict(spark: SparkSession, inbox: str, table_path: str) -> DataFrame:
     if is_first_load or not due.isEmpty():
         table.append(lookup(parsed.filter("NOT is_header"), due, "file_name", "line_no", "left_semi").select(LOADED))
     loaded = table.read().groupBy("file_name").agg(*named(n_loaded="count(*)"))
-    return files.join(loaded, "file_name", "left").fillna({"n_loaded": 0})
+    return publish(files.join(loaded, "file_name", "left").fillna({"n_loaded": 0}), f"{table_path}/report")
 
 
 def split_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

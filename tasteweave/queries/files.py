@@ -13,7 +13,9 @@ from tasteweave.sources.scratch import scratch_path
 
 
 def _rows(job: recommenders.JobResult) -> DataFrame:
-    logging.getLogger(__name__).info("job report:\n%s", job.report())
+    folder = scratch_path(job.rows.sparkSession, "report")
+    job.store_report(folder)
+    logging.getLogger(__name__).warning("the job's report is in %s until the application ends", folder)
     return job.rows
 
 

@@ -20,6 +20,12 @@ TEXT_SEPARATOR = ", "
 CSV_SEPARATOR = ","
 
 _EXPORT_FILE_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_ROW = "_staged_row"
+
+
+def stage(predictions: DataFrame) -> DataFrame:
+    """Store predictions as the writers need them, so that a job which also scores them stores them only once."""
+    return predictions if _ROW in predictions.columns else with_row_ids(predictions.select(*PAIR, "prediction"), _ROW)
 
 
 def write_predictions_text(predictions: DataFrame, path: str, single_file: bool = False) -> int:
@@ -30,7 +36,7 @@ def write_predictions_text(predictions: DataFrame, path: str, single_file: bool
     require_new(predictions.sparkSession, path)
     rows, n_left_out = _exportable(predictions)
     # The row number lets the range sort split a long run of equal rows over several tasks.
-    _write(sort_by_key(rows, [*PAIR, "prediction", "row"]), path, TEXT_SEPARATOR, "errorifexists", single_file)
+    _write(sort_by_key(rows, [*PAIR, "prediction", _ROW]), path, TEXT_SEPARATOR, "errorifexists", single_file)
     return n_left_out
 
 
@@ -65,7 +71,7 @@ def require_replaceable(spark: SparkSession, path: str, inputs: Sequence[str] =
 
 def _exportable(predictions: DataFrame) -> tuple[DataFrame, int]:
     fits = rf"({is_usable_row('prediction')} AND concat(user_id, item_id) NOT RLIKE r'[,\r\n]')"
-    rows = with_row_ids(predictions.select(*PAIR, "prediction"), "row")
+    rows = stage(predictions)
     if n_left_out := rows.filter(f"NOT {fits}").count():
         log.info("left %d rows out of the export", n_left_out)
     return rows.filter(fits), n_left_out
