@@ -1,9 +1,11 @@
 """Token ids for whole documents, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +15,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tasteweave.llm.workers import ship_package, slices_of
+from tasteweave.llm.workers import ship_package, slices_of, unroll
 
 _BYTES_AT_ONCE = 1 << 22
 _WORDS_AT_ONCE = 256
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_200_000
+_SLOT_BITS = 22
 _LONGEST_REMEMBERED_WORD = 40
 _SEPARATOR = " \x01 "
 _WORD_AND_MARK = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]$"
@@ -54,8 +57,45 @@ class Vocabulary:
         return F.arrow_udf(token_ids, "binary")(text)
 
 
+class _WordMemory:
+    """The ids of the first words met, among which are the frequent ones, in a fifth of a dict's memory.
+
+    A hash of a word names its slot, and a word whose slot is taken by another is just not remembered.
+    """
+
+    def __init__(self):
+        self._factors = np.random.default_rng(0).integers(0, 1 << 64, _LONGEST_REMEMBERED_WORD, np.uint64)
+        self._entry_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        coded = words.cast(pa.string()).dictionary_encode()
+        words, slots = coded.dictionary, self._slots(coded.dictionary)
+        entries = self._entry_in_slot[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(is_new)
+        new_ids = tokenize(new_words)
+        self._remember(new_words, new_ids, slots[np.asarray(is_new)])
+        return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids).take(coded.indices)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        heads = pc.binary_slice(words.cast(pa.binary()), 0, _LONGEST_REMEMBERED_WORD)
+        word, at = unroll(pc.binary_length(heads).to_numpy())
+        hashes = np.zeros(len(words), np.uint64)
+        np.add.at(hashes, word, self._factors[at] * np.frombuffer(heads.buffers()[2] or b"", np.uint8, len(at)))
+        return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        is_short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED_WORD
+        taken = np.flatnonzero(is_short & (self._entry_in_slot[slots] == 0))[: _REMEMBERED_WORDS - len(self._words)]
+        if len(taken):
+            self._entry_in_slot[slots[taken]] = len(self._words) + np.arange(len(taken))
+            self._words = pa.concat_arrays([self._words, words.take(taken)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(taken)])
+
+
 class _Encoder:
-    """Remembers the ids of the first words that it meets, among which are the frequent ones.
+    """Turns texts into ids, by way of their words where that gives the same.
 
     Where a tokenizer drops white space and case and cuts before punctuation, a text's ids are those of its
     words in a row, and looking them up is many times faster. A tokenizer that fails a probe of this is given
@@ -70,7 +110,7 @@ class _Encoder:
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._end = np.array([vocabulary.end_id], self.id_type).tobytes()
         self._separator_ids = self._ids(_SEPARATOR)
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory()
         added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *added_tokens, *map(str.upper, added_tokens)])
         self._works_by_word = self._by_word(probe) == self._whole(probe)
@@ -90,25 +130,22 @@ class _Encoder:
         marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(coded.dictionary, -1), "")
         stems = pc.if_else(has_mark, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary)
         stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
-        word_ids = pc.binary_join_element_wise(self._looked_up(stems), self._looked_up(marks), b"")
+        stem_ids, mark_ids = (self._memory.ids_of(parts, self._tokenize) for parts in (stems, marks))
+        word_ids = pc.binary_join_element_wise(stem_ids, mark_ids, b"")
         return pc.binary_join(type(words).from_arrays(words.offsets, word_ids.take(coded.indices)), b"")
 
-    def _looked_up(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        ids = self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False))
-        return pa.array(ids, pa.binary()).take(coded.indices)
-
-    def _ids_of_words(self, words: np.ndarray) -> np.ndarray:
-        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[first : first + _WORDS_AT_ONCE]
-            ids[some] = np.fromiter(self._tokenize_together(words[some]), object, len(some))
-        short = (pair for pair in zip(words[new], ids[new]) if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-        return ids
-
-    def _tokenize_together(self, words: np.ndarray) -> list[bytes]:
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Words of the letters a to z need no normalising or splitting, and go straight to the model."""
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        pieces, code = self._tokenizer.model.tokenize, "H" if self.id_type.itemsize == 2 else "I"
+        split = (pieces(word) for word in words.filter(is_plain).to_pylist())
+        plain = (struct.pack(f"<{len(tokens)}{code}", *[token.id for token in tokens]) for tokens in split)
+        rest = words.filter(pc.invert(is_plain)).to_pylist()
+        groups = (rest[first : first + _WORDS_AT_ONCE] for first in range(0, len(rest), _WORDS_AT_ONCE))
+        others = (ids for group in groups for ids in self._tokenize_together(group))
+        return pa.array([next(plain if flag else others) for flag in is_plain.to_pylist()], pa.binary())
+
+    def _tokenize_together(self, words: list[str]) -> list[bytes]:
         """One call for many words is twice as fast. It serves unless a word holds the separator's own token."""
         ids = self._ids(_SEPARATOR.join(words))
         cuts = np.flatnonzero(ids[:, None] == self._separator_ids).tolist()
