@@ -58,7 +58,7 @@ class Vocabulary:
 
 
 class _WordMemory:
-    """The ids of the first words met, among which are the frequent ones, in a fifth of a dict's memory.
+    """The ids of the first words met, among which are the frequent ones, in compact arrays.
 
     A hash of a word names its slot, and a word whose slot is taken by another is just not remembered.
     """
