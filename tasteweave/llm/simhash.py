@@ -17,6 +17,7 @@ from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
 
 _BITS = 64
+_PLACE_BITS = 7
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _HASHES_AT_ONCE = 1 << 17
 
@@ -60,11 +61,9 @@ def near_links(prints: DataFrame, max_distance: int = 2, max_bucket: int = 32) -
     A variant that more than `max_bucket` fingerprints share is not multiplied out. Its members are linked
     by `_links_through_midpoints`, which connects exactly the same ones.
     """
-    width = shuffle_width(prints.sparkSession)
-    distinct = prints.select("fingerprint").distinct().repartition(width, "fingerprint")
-    variants = _variants(distinct, max(2, max_distance // 2 + 1))
-    buckets = materialize(variants.groupBy("variant").agg(*named(n_members="count(*)")).filter("n_members > 1"))
-    members = materialize(variants.join(buckets, "variant"))
+    width = -(-_BITS // max(2, max_distance // 2 + 1))
+    segments = _segments(prints.select("fingerprint").distinct(), width)
+    members = materialize(segments.join(_shared_variants(segments, width), "segment").drop("segment"))
 
     few = members.filter(F.col("n_members") <= max_bucket)
     pairs = few.selectExpr("variant", "fingerprint AS a").join(few.selectExpr("variant", "fingerprint AS b"), "variant")
@@ -73,13 +72,31 @@ def near_links(prints: DataFrame, max_distance: int = 2, max_bucket: int = 32) -
     return verified.union(_links_through_midpoints(crowd, max_distance)).distinct()
 
 
-def _variants(prints: DataFrame, n_segments: int) -> DataFrame:
-    """For each bit, its place and the rest of its segment, together in one bigint."""
-    width = -(-_BITS // n_segments)
-    wildcarded = "fingerprint & ~shiftleft(1L, wildcard)"
-    segment = f"shiftrightunsigned({wildcarded}, wildcard - wildcard % {width}) & {(1 << width) - 1}L"
-    places = prints.selectExpr("fingerprint", f"explode(sequence(0, {_BITS - 1})) AS wildcard")
-    return places.selectExpr("fingerprint", f"({segment}) * {_BITS} + wildcard AS variant")
+def _segments(prints: DataFrame, width: int) -> DataFrame:
+    """Each run of `width` bits of each fingerprint, in one bigint with the place where it starts."""
+    places = prints.selectExpr("fingerprint", f"explode(sequence(0, {_BITS - 1}, {width})) AS place")
+    bits = f"shiftrightunsigned(fingerprint, place) & {(1 << width) - 1}L"
+    return places.selectExpr("fingerprint", f"shiftleft({bits}, {_PLACE_BITS}) + place AS segment")
+
+
+def _shared_variants(segments: DataFrame, width: int) -> DataFrame:
+    """(segment, variant, n_members) for the one-wildcard variants that several fingerprints share.
+
+    Variants with a wildcard in one half of a segment all hold its other half. So a segment is shuffled only
+    twice, by each half, and its variants are made and matched where it arrives. However skewed the corpus is,
+    at most 65,536 distinct segments share a half. Equal segments share all variants, and the first is enough.
+    """
+    half = -(-width // 2)
+    counted = segments.groupBy("segment").count().selectExpr("*", f"explode(array(0, {half})) AS open_from")
+    anchor = F.expr(f"xxhash64(open_from, segment & ~shiftleft({(1 << half) - 1}L, {_PLACE_BITS} + open_from))")
+    dealt = counted.withColumn("anchor", anchor).repartition(shuffle_width(segments.sparkSession), "anchor")
+    opened = dealt.selectExpr("*", f"explode(sequence(open_from, least(open_from + {half}, {width}) - 1)) AS wildcard")
+    variants = opened.withColumn("variant", F.expr(f"(segment & ~shiftleft(1L, {_PLACE_BITS} + wildcard)) + wildcard"))
+    buckets = variants.groupBy("anchor", "wildcard", "variant").agg(
+        *named(n_members="sum(count)", low="min(segment)", high="max(segment)")
+    )
+    shared = buckets.filter("low < high OR wildcard = 0 AND n_members > 1")
+    return shared.selectExpr("explode(array_distinct(array(low, high))) AS segment", "variant", "n_members")
 
 
 def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
