@@ -71,6 +71,15 @@ def test_links_connect_what_all_pairs_connect_in_buckets_of_any_size(spark, max_
     assert groups(prints, links) == groups(prints, near_pairs(prints, max_distance))
 
 
+def test_a_link_is_found_wherever_the_differing_bits_lie(spark):
+    dice = random.Random(11)
+    flips = [sum(1 << bit for bit in bits) for n in (1, 2) for bits in combinations(range(64), n)]
+    bases = [dice.getrandbits(64) for _ in flips]
+    pairs = [tuple(sorted(map(signed, (base, base ^ flip)))) for base, flip in zip(bases, flips)]
+    table = frame(spark, [(own,) for pair in pairs for own in pair], "fingerprint bigint")
+    assert_rows(near_links(table), pairs)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 4000), prose(2, 50)
     kept = [(2, long + " more", "a"), (None, other, "a"), (2, prose(3, 50), "a"), (8, None, "a")]
