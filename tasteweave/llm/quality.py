@@ -64,7 +64,7 @@ class NgramRatioModel:
         marked = texts.join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
         marked = marked.join(F.broadcast(copied.limit(max_copied)), "content", "left")
         weight = f"greatest({_FULL_WEIGHT} div coalesce(count, 1), 1) AS weight"
-        ngrams = _with_ngrams(marked).selectExpr("trusted", weight, "explode(ngrams) AS ngram")
+        ngrams = _ngram_rows(_with_tokens(marked).selectExpr("trusted", weight, "words", "marks"))
         by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(n_buckets)))
         counts = by_bucket.agg(*named(raw="sum(weight)", target="sum(weight * coalesce(trusted, 0))")).collect()
 
@@ -74,12 +74,13 @@ class NgramRatioModel:
             log_ratios[bucket] = round(math.log((target + added) / (raw * scale + added)) / _UNIT)
         return cls(log_ratios)
 
-    def score(self, ngrams: Column) -> Column:
-        """The mean log ratio of an array of n-gram hashes, and 0 for none."""
+    def score(self, *ngrams: Column) -> Column:
+        """The mean log ratio of the n-gram hashes in some arrays, and 0 for none."""
         table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<bigint>")
-        n_buckets, zero = F.lit(len(self.log_ratios)), F.lit(0).cast("bigint")
-        total = F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + table[F.pmod(ngram, n_buckets)])
-        return total * _UNIT / F.greatest(F.size(ngrams), F.lit(1))
+        n_buckets, total = F.lit(len(self.log_ratios)), F.lit(0).cast("bigint")
+        for hashes in ngrams:
+            total = F.aggregate(hashes, total, lambda so_far, ngram: so_far + table[F.pmod(ngram, n_buckets)])
+        return total * _UNIT / F.greatest(sum(map(F.size, ngrams)), F.lit(1))
 
 
 def judge_quality(docs: DataFrame, model: NgramRatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -94,20 +95,19 @@ def judge_quality(docs: DataFrame, model: NgramRatioModel, rules: QualityRules =
     text has no words and fails. Other columns pass through, and no rows give no rows.
     """
     rows, restore = shielded(docs, "text")
-    rows = _with_ngrams(rows).selectExpr(
-        "*",
-        f"{_joined_hashes('bigrams', 2)} AS fourgrams",
-        r"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'\S') AS lines",
-    )
-    measures = computed_once(
+    lines = r"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'\S') AS lines"
+    rows = _with_repeats(_with_hashes(_with_tokens(rows))).selectExpr("*", lines)
+    measures = named(
         n_words="bigint(size(words))",
         word_chars="bigint(length(concat_ws('', words)))",
         n_symbols="bigint(regexp_count(concat_ws('', marks), '[#*$%&|<>]'))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words=_covered_words("repeats"),
     )
-    rows = _with_repeats(rows).selectExpr("*", measures)
-    rows = rows.select("*", F.explode(F.array(model.score(F.col("ngrams")))).alias("score"))
+    score = model.score(F.col("unigrams"), F.col("bigrams"), F.expr("transform(marks, run -> xxhash64(run))"))
+    # Later filters cannot inline these formulas through a generator, and an outer one implies no filter itself.
+    rows = rows.select("*", F.array(F.struct(*measures, score.alias("score"))).alias("figures"))
+    rows = rows.select("*", F.inline_outer("figures"))
     failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     rows = rows.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= rules.min_score)})
     return restore(rows, *MEASURES, "base_failed", "kept", "score")
@@ -124,24 +124,41 @@ def trusted_labels(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 AND NOT toxic <=> 1")
 
 
-def _with_ngrams(rows: DataFrame) -> DataFrame:
+def _with_tokens(rows: DataFrame) -> DataFrame:
     marks = r"regexp_extract_all(coalesce(text, ''), r'\p{Punct}+', 0)"
-    rows = rows.selectExpr("*", f"{words_of('text')} AS words", f"{marks} AS marks")
-    rows = rows.selectExpr("*", "transform(words, word -> xxhash64(word)) AS unigrams")
-    rows = rows.selectExpr("*", f"{_joined_hashes('unigrams', 1)} AS bigrams")
-    ngrams = "concat(unigrams, bigrams, transform(marks, run -> xxhash64(run)))"
-    return rows.selectExpr("*", computed_once(ngrams=ngrams))
+    return rows.selectExpr("*", computed_once(words=words_of("text"), marks=marks))
+
+
+def _ngram_rows(tokens: DataFrame) -> DataFrame:
+    """A row for each `ngram` hash. Generators are compiled with the sums that follow, where lambdas are not."""
+    followed = "inline(arrays_zip(concat(words, marks), slice(words, 2, size(words)))) AS (token, next_word)"
+    hashed = tokens.selectExpr("*", followed).drop("words", "marks").withColumn("unigram", F.xxhash64("token"))
+    ngrams = "if(next_word IS NULL, array(unigram), array(unigram, xxhash64(unigram, xxhash64(next_word))))"
+    return hashed.selectExpr("*", f"explode({ngrams}) AS ngram")
+
+
+def _with_hashes(tokens: DataFrame) -> DataFrame:
+    """Add the word hashes of `_ngram_rows` as the arrays `unigrams` and `bigrams`."""
+    hashed = tokens.selectExpr("*", "transform(words, word -> xxhash64(word)) AS unigrams")
+    return hashed.selectExpr("*", f"{_joined_hashes('unigrams', 1)} AS bigrams")
 
 
 def _joined_hashes(hashes: str, n: int) -> str:
-    """The hashes of all runs of 2n words, from those of all runs of n."""
+    """Each hash combined with the one `n` places later."""
     count = f"greatest(size({hashes}) - {n}, 0)"
-    return f"zip_with(slice({hashes}, 1, {count}), slice({hashes}, {n + 1}, {count}), (a, b) -> xxhash64(a, b))"
+    return f"slice(zip_with({hashes}, slice({hashes}, {n + 1}, {count}), (a, b) -> xxhash64(a, b)), 1, {count})"
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add `repeats`, the sorted starts of the windows that occur twice. Only a text that has some is sorted."""
-    rows = rows.selectExpr("*", f"{_joined_hashes('fourgrams', 4)} AS windows")
+    """Add `repeats`, the sorted starts of the windows that occur twice.
+
+    Equal windows agree in their first two and last two words. Only a text in which such `ends` recur has its
+    whole windows hashed, and only one in which those recur is sorted.
+    """
+    rows = rows.selectExpr("*", f"{_joined_hashes('bigrams', _WINDOW_WORDS - 2)} AS ends")
+    middle = ", ".join(f"bigrams[at + {ahead}]" for ahead in range(2, _WINDOW_WORDS - 2, 2))
+    whole = f"transform(ends, (hash, at) -> xxhash64(hash, {middle}))"
+    rows = rows.selectExpr("*", f"if(size(array_distinct(ends)) < size(ends), {whole}, array()) AS windows")
     by_hash = "sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at)))"
     rows = rows.selectExpr("*", f"if(size(array_distinct(windows)) < size(windows), {by_hash}, array()) AS ranked")
     has_twin = "get(ranked, place - 1).hash <=> own.hash OR get(ranked, place + 1).hash <=> own.hash"

@@ -67,6 +67,12 @@ def test_measures_of_tangled_repeats_and_rare_white_space(spark):
         assert tuple(row[name] for name in (*quality.MEASURES, "base_failed")) == measures(row.text)
 
 
+def test_windows_that_agree_only_in_their_ends_are_no_repeats(spark):
+    texts = ["a b c d e f g h x a b c D e f g h", "a b c d e f g h x a b c d e F g h", "a b c d e f g h " * 2]
+    judged = quality.judge_quality(frame(spark, enumerate(texts), DOCS), NEUTRAL)
+    assert_rows(judged.select("doc_id", "n_repeat_words"), [(0, 0), (1, 0), (2, 16)])
+
+
 def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     texts = [prose(n, 40) + "!!" * (n > 5) for n in range(12)]
     docs = frame(spark, enumerate(texts), DOCS)
