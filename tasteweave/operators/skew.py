@@ -7,7 +7,7 @@ exactly as the lost one did.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
@@ -19,10 +19,15 @@ SALT = "_salt"
 _NOTICEABLE_SHARE = 0.02
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast, negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as the optimizer knows it from its files, is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> list:

@@ -3,39 +3,54 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tasteweave.operators.ratings import KINDS, OTHER_KIND
-from tasteweave.operators.skew import SALT, Salting
+from tasteweave.operators.skew import SALT, Salting, broadcast_limit
 from tasteweave.settings import shuffle_width, tasks_for
 
+# What a row of values holds besides its numbers: null flags, the code and an array's header.
+_ROW_OVERHEAD_BYTES = 40
+
 
 class SweepLayout:
     """Coded cells, cached once partitioned by user and once by item, with hot members salted.
 
-    A sweep then shuffles only the members' values and never the cells. Use it as a context manager
+    A sweep then moves only the members' values and never the cells. Use it as a context manager
     and store results before leaving it. A lost partition is rebuilt from the stored cells.
     """
 
     def __init__(self, cells: DataFrame, hot_codes: Sequence[int]):
         spark = cells.sparkSession
         self._tasks = tasks_for(spark, cells.count())
+        self._broadcast_limit = broadcast_limit(spark)
         self._saltings = {side: Salting(side, hot_codes, shuffle_width(spark)) for side in KINDS}
         self._cells = {
             side: salting.spread(cells, OTHER_KIND[side]).repartition(self._tasks, *salting.keys)
             for side, salting in self._saltings.items()
         }
+        self._n_members: dict[str, int] = {}
 
     def __enter__(self) -> "SweepLayout":
-        by_user, by_item = (cells.persist() for cells in self._cells.values())
-        by_user.union(by_item).count()
+        users, items = (
+            cells.persist().select(side).distinct().select(F.lit(side).alias("side"))
+            for side, cells in self._cells.items()
+        )
+        self._n_members = dict(users.union(items).groupBy("side").count().collect())
         return self
 
     def __exit__(self, *error) -> None:
         for cells in self._cells.values():
             cells.unpersist()
 
-    def attach(self, side: str, values: DataFrame) -> DataFrame:
-        """The cells joined with `values`, a table with one row per code of `side`."""
+    def attach(self, side: str, values: DataFrame, n_numbers: int = 1) -> DataFrame:
+        """The cells joined with `values`, a table with one row of `n_numbers` numbers per code of `side`.
+
+        While the counted members of that side fit the broadcast limit, their values go to the cells as laid
+        out for the other side, whose sums then need no shuffle. Beyond it they are shuffled to their own cells.
+        """
+        if self._n_members.get(side, 0) * (_ROW_OVERHEAD_BYTES + 8 * n_numbers) <= self._broadcast_limit:
+            return self._cells[OTHER_KIND[side]].join(F.broadcast(values), side).drop(SALT)
         salting = self._saltings[side]
         aligned = salting.replicate(values).repartition(self._tasks, *salting.keys)
         return self._cells[side].join(aligned.hint("shuffle_hash"), salting.keys).drop(SALT)

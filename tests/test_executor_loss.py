@@ -1,5 +1,7 @@
 """A lost executor takes its shuffle files and cached blocks with it, and leaves the cluster narrower."""
 
+import pytest
+
 from tasteweave.operators.neighborhood import NeighborhoodModel
 from tasteweave.operators.ratings import request_pairs
 from tasteweave.operators.sweeps import SweepLayout
@@ -15,7 +17,9 @@ def lose_executor(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
-def test_sweeps_keep_every_cell_when_the_cache_is_lost_and_the_cluster_shrinks(spark, monkeypatch):
+@pytest.mark.parametrize("session", ["spark", "cramped"], ids=["broadcast", "salted"])
+def test_sweeps_keep_every_cell_when_the_cache_is_lost_and_the_cluster_shrinks(request, monkeypatch, session):
+    spark = request.getfixturevalue(session)
     cells = materialize(spark.range(100).selectExpr("id DIV 90 AS user", "id + 10 AS item"))
     values = frame(spark, [(0, 1.0), (1, 2.0)], "user bigint, value double")
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)

@@ -134,6 +134,17 @@ def test_a_sweep_does_not_shuffle_the_cells_again(cramped, hot):
         assert joined.count() == 100
 
 
+@pytest.mark.parametrize("hot", [[], [0]])
+def test_a_sweep_broadcasts_values_only_while_they_fit(spark, hot):
+    cells = materialize(spark.range(100).selectExpr("id DIV 90 AS user", "id + 10 AS item"))
+    values = frame(spark, [(0, 1.0), (1, 2.0)], "user bigint, value double")
+    with SweepLayout(cells, hot) as layout:
+        narrow, wide = (layout.attach("user", values, n_numbers) for n_numbers in (1, 10**7))
+        assert "BroadcastHashJoin" in plan_of(narrow) and "BroadcastHashJoin" not in plan_of(wide)
+        assert_rows(narrow, wide.collect())
+        assert narrow.count() == 100
+
+
 def test_a_list_of_many_pages_comes_back_whole_and_in_order(cramped):
     rows = [("guest", f"i{number % 1100}", float(number % 3)) for number in range(3500)] + [("quiet", "i1", 1.0)]
     expected = [("guest", 3500, sorted(row[1:] for row in rows[:-1])), ("quiet", 1, [("i1", 1.0)])]
