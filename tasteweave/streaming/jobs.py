@@ -13,6 +13,7 @@ from tasteweave.operators.feed import ACTED_AT, latest_events, rating_events, ut
 from tasteweave.operators.ids import distinct_ids
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
 from tasteweave.operators.ratings import MEMBER, PAIR, request_pairs, user_means
+from tasteweave.operators.serving import ServedModel
 from tasteweave.operators.skew import lookup
 from tasteweave.plans.uploads import split_uploads
 from tasteweave.sources import text
@@ -84,12 +85,13 @@ def score_with_neighbors(
     history: DataFrame, feed: DataFrame, folder: str, voting: Voting = Voting(), interval: str | None = None
 ) -> RunningJob:
     """Append each event to `scored` with its prediction by a neighbourhood model of `history`, stored in `model`."""
-    model = NeighborhoodModel.fit(history, ResumableStages(f"{folder}/model", history).keep)
+    keep = ResumableStages(f"{folder}/model", history).keep
+    model = ServedModel.of(NeighborhoodModel.fit(history, keep), voting, keep)
     table = StoredTable(feed.sparkSession, f"{folder}/scored", schema=_SCORED_SCHEMA)
 
     def handle(events: DataFrame, label: str) -> None:
         pair = "to_json(struct(user_id, item_id)) AS pair"
-        predictions = materialize(model.predict(request_pairs(events), voting).selectExpr(pair, "prediction"))
+        predictions = materialize(model.predict(request_pairs(events)).selectExpr(pair, "prediction"))
         scored = lookup(events.selectExpr("*", pair), predictions, "pair", "event_id")
         table.append(scored.select(*_EVENT, "prediction"), label)
 
