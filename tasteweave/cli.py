@@ -156,7 +156,7 @@ def _loading(args: Namespace) -> Loading:
 
 
 def _als_settings(args: Namespace) -> AlsSettings:
-    return AlsSettings(args.rank, args.iterations, args.reg, args.seed)
+    return AlsSettings(**{name: getattr(args, name) for name in vars(AlsSettings())})
 
 
 def _ratings(spark: SparkSession, path: str) -> DataFrame:
