@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tasteweave.functions import computed_once, named
 from tasteweave.llm.columns import shielded, words_of
+from tasteweave.operators.skew import lookup
+from tasteweave.sources.scratch import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WINDOW_WORDS = 8
@@ -46,27 +48,28 @@ class NgramRatioModel:
         trusted: DataFrame,
         n_buckets: int = 1 << 15,
         max_trusted: int = 100_000,
-        max_copied: int = 10_000,
         smoothing: float = 5.0,
     ) -> "NgramRatioModel":
         """Count the n-grams of all `docs`, and of those whose doc_id is in `trusted`.
 
-        At most `max_trusted` ids, those of lowest hash, make the target. The copies of each of the
-        `max_copied` most copied texts share the weight of one, or good text would pass for junk by being
-        copied often. These two bound what is broadcast.
+        At most `max_trusted` ids, those of lowest hash, make the target. The copies of every text share the
+        weight of one, or good text would pass for junk by being copied often. The numbers of copies are
+        broadcast while they fit, and otherwise the texts are shuffled to them once.
 
         The raw counts are scaled to the target's total, and both get `smoothing` added in each bucket, so
         thin evidence gives a ratio near 1. Without trusted text every ratio is 1.
         """
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
         ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        copied = texts.groupBy("content").count().filter("count > 1").orderBy(F.desc("count"), "content")
-        marked = texts.join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
-        marked = marked.join(F.broadcast(copied.limit(max_copied)), "content", "left")
-        weight = f"greatest({_FULL_WEIGHT} div coalesce(count, 1), 1) AS weight"
-        ngrams = _ngram_rows(_with_tokens(marked).selectExpr("trusted", weight, "words", "marks"))
-        by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(n_buckets)))
-        counts = by_bucket.agg(*named(raw="sum(weight)", target="sum(weight * coalesce(trusted, 0))")).collect()
+        copied = materialize(texts.groupBy("content").count().filter("count > 1"))
+        marked = lookup(texts, copied, "content", "doc_id", "left")
+        marked = marked.join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
+        tokens = _with_tokens(marked).selectExpr("trusted", "coalesce(count, 1) AS copies", "words", "marks")
+        by_copies = _ngram_rows(tokens).groupBy(F.pmod("ngram", F.lit(n_buckets)).alias("bucket"), "copies")
+        sums = by_copies.agg(*named(raw="count(*)", target="count(trusted)"))
+        # Dividing after the sum keeps a group's weight whole, however small the share of one copy is.
+        weighted = {name: f"sum({name} * {_FULL_WEIGHT} div copies)" for name in ("raw", "target")}
+        counts = sums.groupBy("bucket").agg(*named(**weighted)).collect()
 
         scale = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
         log_ratios, added = [0] * n_buckets, smoothing * _FULL_WEIGHT

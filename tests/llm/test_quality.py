@@ -85,6 +85,18 @@ def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
         assert row.score == pytest.approx(sum(map(ratios.get, own)) / len(own), abs=1e-4)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+@pytest.mark.parametrize("n_texts, n_copies", [(12_000, 3), (1, 100_000)])
+def test_copies_leave_the_model_as_it_is(request, session, n_texts, n_copies):
+    def fitted(copies: int) -> quality.NgramRatioModel:
+        ids = request.getfixturevalue(session).range(-20, n_texts * copies)
+        text = f"if(id < 0, concat('trusted text ', id), concat('mirrored page ', id % {n_texts})) AS text"
+        docs = ids.selectExpr("id AS doc_id", text)
+        return quality.NgramRatioModel.fit(docs, docs.filter("doc_id < 0"), n_buckets=64)
+
+    assert fitted(n_copies) == fitted(1)
+
+
 def test_held_out_labels_are_predicted(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = quality.NgramRatioModel.fit(docs, quality.trusted_labels(labels.filter("doc_id % 2 = 0")))
