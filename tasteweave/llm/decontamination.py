@@ -8,7 +8,7 @@ benchmark goes to them, in shards of bounded size.
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -92,7 +92,10 @@ class HammingIndex:
 
 
 class BenchmarkIndex:
-    """The passages of one shard of the benchmark: its items and their long lines."""
+    """The passages of one shard of the benchmark: its items and their long lines.
+
+    An item with fewer words than a shingle is one shingle of its own length, in an index for that length.
+    """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], search: LeakSearch):
         self.search = search
@@ -114,6 +117,13 @@ class BenchmarkIndex:
         self.occurs[self._slots(self.shingles.hashes)] = True
         self.vocabulary = np.unique(self.shingles.hashes)
 
+        short = [item for item, first, last in zip(items, bounds, bounds[1:]) if first == last]
+        n_words = np.bincount(shingles_of([text for _, text in short], 1).text_no)
+        self.shorter = [
+            BenchmarkIndex([short[at] for at in np.flatnonzero(n_words == n)], replace(search, shingle_words=n))
+            for n in np.unique(n_words[n_words > 0]).tolist()
+        ]
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self.occurs) - 1)
 
@@ -127,22 +137,49 @@ class BenchmarkIndex:
     def leaks_in(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the best window of each item: a whole item before a line, then the most alike."""
         best: list[dict] = [{} for _ in texts]
-        for region, known in self._regions(shingles_of(texts, self.search.shingle_words)):
-            for distance, start, entry in self._candidates(region, known):
-                item_id, whole_item, own = self.passages[entry]
-                window = region.take(slice(start, start + own.stop - own.start))
-                similarity = weighted_jaccard(window, self.shingles.take(own))
-                if similarity >= self.search.min_similarity:
-                    leak = item_id, int(window.starts[0]), int(window.ends[-1]), distance, similarity, whole_item
-                    leaks = best[window.text_no[0]]
-                    leaks[item_id] = min(leaks.get(item_id, leak), leak, key=_precedence)
+        for index in (self, *self.shorter):
+            for text_no, leak in index._verified(texts):
+                leaks, item_id = best[text_no], leak[0]
+                leaks[item_id] = min(leaks.get(item_id, leak), leak, key=_precedence)
         return [list(leaks.values()) for leaks in best]
 
-    def _regions(self, shingles: Shingles) -> Iterator[tuple[Shingles, np.ndarray]]:
-        """The shingles within a window's reach of a known one, in overlapping stretches of bounded length."""
+    def _verified(self, texts: Sequence[str]) -> Iterator[tuple[int, tuple]]:
+        """(place in `texts`, leak) for each window that is enough like a passage."""
+        for distance, window, entry in self._windows(shingles_of(texts, self.search.shingle_words)):
+            item_id, whole_item, own = self.passages[entry]
+            similarity = weighted_jaccard(window, self.shingles.take(own))
+            if similarity >= self.search.min_similarity:
+                span = int(window.starts[0]), int(window.ends[-1])
+                yield window.text_no[0], (item_id, *span, distance, similarity, whole_item)
+
+    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, Shingles, int]]:
+        """(distance, window, entry) for the windows whose fingerprint is near that of a passage."""
         known = self._is_known(shingles.hashes)
         if not known.any():
             return
+        for region, known_there in self._regions(shingles, known):
+            for distance, start, entry in self._candidates(region, known_there):
+                own = self.passages[entry][2]
+                yield distance, region.take(slice(start, start + own.stop - own.start)), entry
+        yield from self._whole_texts(shingles, known)
+
+    def _whole_texts(self, shingles: Shingles, known: np.ndarray) -> Iterator[tuple[int, Shingles, int]]:
+        """A text is itself the window for all longer passages, under the same bound as in `_candidates`."""
+        firsts = np.flatnonzero(np.diff(shingles.text_no, prepend=-1))
+        counts = np.diff(firsts, append=len(known))
+        share = np.add.reduceat(shingles.weights * known, firsts) / np.add.reduceat(shingles.weights, firsts)
+        likely = (counts < self.sizes[-1]) & (share >= self.search.min_similarity)
+        firsts, counts = firsts[likely], counts[likely]
+        windows = [shingles.take(slice(first, first + count)) for first, count in zip(firsts, counts)]
+        prints = np.array([simhashes(window.vote_sums(), 0, -1)[0] for window in windows], np.uint64)
+        for size in self.sizes:
+            shorter = np.flatnonzero(counts < size)
+            if len(shorter):
+                for distance, at, entry in self.hamming.near(prints[shorter], size):
+                    yield distance, windows[shorter[at]], entry
+
+    def _regions(self, shingles: Shingles, known: np.ndarray) -> Iterator[tuple[Shingles, np.ndarray]]:
+        """The shingles within a window's reach of a known one, in overlapping stretches of bounded length."""
         reach = self.sizes[-1]
         known_before = np.cumsum(np.pad(known, reach))
         nearby = np.flatnonzero(known_before[2 * reach :] > known_before[: -2 * reach])
@@ -183,9 +220,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """(doc_id, item_id, start, end, distance, similarity, whole_item) for each item that a row of `docs` holds.
 
     The span is the best window's, in code points. Case, spacing and punctuation are ignored, and texts of
-    any length are searched whole. A document or item that is null or shorter than one shingle matches
-    nothing. Each row of `docs` is searched on its own, repeated or without an id, while items with one id
-    count as one. Other columns are ignored, and if either table is empty so is the result.
+    any length are searched whole. A document shorter than an item is compared with it as one window, and an
+    item shorter than a shingle is found where all its words stand in a row. A text that is null or has no words
+    matches nothing. Each row of `docs` is searched on its own, repeated or without an id, while items with one
+    id count as one. Other columns are ignored, and if either table is empty so is the result.
     """
     scans = _scanners(benchmark, search)
     return reduce(DataFrame.union, [docs.select("doc_id", F.inline(scan(F.col("text")))) for scan in scans])

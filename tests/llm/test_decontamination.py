@@ -26,7 +26,8 @@ def best_similarity(text: str, item: str) -> float:
         return weights
 
     words, sought = plain_words(text), plain_words(item)
-    wanted, windows = bag(sought), (bag(words[at : at + len(sought)]) for at in range(len(words) - len(sought) + 1))
+    starts = range(max(len(words) - len(sought), 0) + 1)
+    wanted, windows = bag(sought), (bag(words[at : at + len(sought)]) for at in starts)
     return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
 
 
@@ -77,10 +78,27 @@ def test_spans_lines_and_document_borders():
     long_line, short_line = prose(1, 12).rstrip(".,"), prose(2, 8).rstrip(".,")
     index = BenchmarkIndex([(1, f"{long_line}\n{short_line}"), (2, "too few words")], LeakSearch())
     halves = long_line.split()[:6], long_line.split()[6:]
-    misses = [short_line, *map(" ".join, halves), "too few words", ""]
-    texts = [f"😀 {long_line} {short_line}.", f"a {long_line} b", *misses]
+    misses = [short_line, *map(" ".join, halves), "too few", ""]
+    texts = [f"😀 {long_line} {short_line}.", f"a {long_line} b", "too few words", *misses]
     whole, line = (1, 2, len(texts[0]) - 1, 0, 1.0, True), (1, 2, len(long_line) + 2, 0, 1.0, False)
-    assert index.leaks_in(texts) == [[whole], [line], [], [], [], [], []]
+    assert index.leaks_in(texts) == [[whole], [line], [(2, 0, 13, 0, 1.0, True)], [], [], [], [], []]
+
+
+def test_a_document_shorter_than_the_item_is_compared_whole():
+    items = [prose(20, 50), prose(21, 70)]
+    texts = [" ".join(item.split()[first:-cut]) for item in items for first in (0, 2) for cut in (1, 4, 25)]
+    pairs = [(n, no, best_similarity(text, item)) for n, text in enumerate(texts) for no, item in enumerate(items)]
+    expected = [pair for pair in pairs if pair[2] >= 0.8]
+    found = BenchmarkIndex(list(enumerate(items)), LeakSearch()).leaks_in(texts)
+    assert len(expected) == 8
+    assert_rows([(n, leak[0], leak[4]) for n, leaks in enumerate(found) for leak in leaks], expected)
+
+
+@pytest.mark.parametrize("item", ["zebra", "red zebra", "big red\nzebra", "one big red zebra"])
+def test_an_item_shorter_than_a_shingle_is_found_verbatim(item):
+    index = BenchmarkIndex([(1, "?!"), (2, item), (3, "")], LeakSearch())
+    texts = [item, f"so, {item.upper()}! {prose(1, 30)}", f"{item}s", "?!", ""]
+    assert index.leaks_in(texts) == [[(2, at, at + len(item), 0, 1.0, True)] for at in (0, 4)] + [[], [], []]
 
 
 def test_an_item_is_found_anywhere_in_a_text_made_of_known_shingles():
