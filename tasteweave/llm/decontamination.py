@@ -3,9 +3,11 @@
 A window as long as an item slides over each document, word by word. Its SimHash is looked up among the items'
 by multi-index hashing (Norouzi, Punjani and Fleet, 2012), which finds every fingerprint within the radius.
 The exact weighted Jaccard similarity of the shingles then decides. Documents are never shuffled: the
-benchmark goes to them, in shards of bounded size.
+benchmark goes to them, in shards of bounded size that are each indexed in a task.
 """
 
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tasteweave.llm.columns import shielded
 from tasteweave.llm.shingles import Shingles, shingles_of, simhashes
 from tasteweave.llm.workers import ship_package, slices_of, unroll
+from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
 
 _LEAK_FIELDS = {"item_id": "int64", "start": "int64", "end": "int64", "distance": "int64", "similarity": "double"}
@@ -29,6 +32,7 @@ _BLOCKS = 8
 _CHARS_AT_ONCE = 1 << 18
 _WINDOWS_AT_ONCE = 1 << 13
 _CANDIDATES_AT_ONCE = 1 << 19
+_PART_BYTES = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,8 @@ class LeakSearch:
     Windows of similarity 0.8 differ from their item in 10 of 64 bits on average, and in more than `radius`
     once in a thousand times; verbatim ones differ in none. Each line of `min_line_words` words is also
     sought alone, since earlier cleaning may have cut the item's other lines. `shard_chars` bounds the
-    benchmark text that is broadcast for one pass over the documents, and does not change the result.
+    benchmark text that is broadcast for one pass over the documents, and does not change the result. Only a
+    single text that is longer can exceed it, in a shard of its own.
     """
 
     shingle_words: int = 5
@@ -225,8 +230,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     matches nothing. Each row of `docs` is searched on its own, repeated or without an id, while items with one
     id count as one. Other columns are ignored, and if either table is empty so is the result.
     """
-    scans = _scanners(benchmark, search)
-    return reduce(DataFrame.union, [docs.select("doc_id", F.inline(scan(F.col("text")))) for scan in scans])
+    found = [docs.select("doc_id", "text", F.inline(scan(F.col("text")))) for scan in _scanners(benchmark, search)]
+    return (found[0] if len(found) == 1 else _best_of_shards(found)).drop("text")
+
+
+def _best_of_shards(found: Sequence[DataFrame]) -> DataFrame:
+    """Merge the leaks of items whose texts lie in several shards by `_precedence`. Repeated rows tie and all stay."""
+    tagged = [leaks.withColumns({"text": F.xxhash64("text"), "shard": F.lit(no)}) for no, leaks in enumerate(found)]
+    order = "whole_item DESC, similarity DESC, start, end, distance, shard"
+    place = F.expr(f"rank() OVER (PARTITION BY doc_id, text, item_id ORDER BY {order})")
+    return reduce(DataFrame.union, tagged).withColumn("place", place).filter("place = 1").drop("shard", "place")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -241,21 +254,39 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def _scanners(benchmark: DataFrame, search: LeakSearch) -> Iterator[Callable[[Column], Column]]:
     """For each shard, a function from a text to its leaks. Shards are split until all are measured to fit."""
     items = benchmark.selectExpr("item_id", "coalesce(text, '') AS text").distinct()
+    items = items.withColumn("key", F.xxhash64("item_id", "text"))
 
     def shard_of(n_shards: int) -> Column:
-        return F.pmod(F.xxhash64("item_id"), F.lit(n_shards))
+        return F.pmod("key", F.lit(n_shards))
 
     def overflows(n_shards: int) -> bool:
-        too_large = F.expr(f"sum(length(text)) > {search.shard_chars} AND min(item_id) < max(item_id)")
+        too_large = F.expr(f"sum(length(text)) > {search.shard_chars} AND min(key) < max(key)")
         return not items.groupBy(shard_of(n_shards)).agg(too_large.alias("too_large")).filter("too_large").isEmpty()
 
     n_shards = 1
     while overflows(n_shards):
         n_shards += 1 + n_shards // 4
-    shards = sorted(row[0] for row in items.select(shard_of(n_shards)).distinct().collect())
-    for shard in shards or [0]:
-        index = BenchmarkIndex(items.filter(shard_of(n_shards) == shard).collect(), search)
-        yield _scanner(benchmark.sparkSession, index)
+    parts = _stored_indexes(items.withColumn("shard", shard_of(n_shards)), n_shards, search)
+    shards = sorted(row.shard for row in parts.filter("part_no = 0").select("shard").collect())
+    for shard in shards:
+        stored = b"".join(row.part for row in sorted(parts.filter(F.col("shard") == shard).collect()))
+        yield _scanner(benchmark.sparkSession, pickle.loads(zlib.decompress(stored)))
+    if not shards:
+        yield _scanner(benchmark.sparkSession, BenchmarkIndex([], search))
+
+
+def _stored_indexes(items: DataFrame, n_shards: int, search: LeakSearch) -> DataFrame:
+    """(shard, part_no, part): the index of each shard, built in a task and serialized in small parts."""
+
+    def index(shard: pa.Table) -> pa.Table:
+        pairs = list(zip(shard["item_id"].to_pylist(), shard["text"].to_pylist()))
+        stored = zlib.compress(pickle.dumps(BenchmarkIndex(pairs, search)), 1)
+        parts = [stored[at : at + _PART_BYTES] for at in range(0, len(stored), _PART_BYTES)]
+        return pa.table({"shard": [shard["shard"][0]] * len(parts), "part_no": range(len(parts)), "part": parts})
+
+    ship_package(items.sparkSession)
+    dealt = items.repartition(min(n_shards, shuffle_width(items.sparkSession)), "shard")
+    return materialize(dealt.groupBy("shard").applyInArrow(index, "shard bigint, part_no bigint, part binary"))
 
 
 def _scanner(spark: SparkSession, index: BenchmarkIndex) -> Callable[[Column], Column]:

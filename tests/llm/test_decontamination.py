@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tasteweave.llm import queries
+from tasteweave.llm import decontamination, queries
 from tasteweave.llm.decontamination import BenchmarkIndex, HammingIndex, LeakSearch, drop_contaminated, find_leaks
 from tests.llm.support import DOCS, assert_passed_through, prose, table_rows, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
@@ -119,3 +119,17 @@ def test_shards_change_nothing_and_clean_rows_stay_as_they_are(spark):
         kept = drop_contaminated(docs, benchmark, search).collect()
         assert_passed_through(kept)
         assert_rows([row[:2] for row in kept], clean)
+
+
+@pytest.mark.parametrize("item_id", [7, None])
+def test_texts_of_one_id_are_indexed_by_tasks_in_bounded_shards_and_count_as_one(spark, monkeypatch, item_id):
+    texts, indexes, scanner = [prose(n, 20) for n in range(4)], [], decontamination._scanner
+    monkeypatch.setattr(decontamination, "_scanner", lambda *given: indexes.append(given[1]) or scanner(*given))
+    monkeypatch.setattr(decontamination, "shingles_of", lambda *_: pytest.fail("shingled outside a task"))
+    rows = [(1, " ".join(texts))] * 2 + [(None, f"so {' '.join(texts[::-1])}"), (None, f"and {texts[1]}")]
+    benchmark = frame(spark, [(item_id, text) for text in texts], ITEMS)
+    found = find_leaks(frame(spark, rows, DOCS), benchmark, LeakSearch(shard_chars=320))
+    expected = [(1, item_id, 0), (1, item_id, 0), (None, item_id, 3), (None, item_id, 4)]
+    assert_rows(found.select("doc_id", "item_id", "start"), expected)
+    n_texts = [len(index.passages) for index in indexes]
+    assert sum(n_texts) == 4 and max(n_texts) * min(map(len, texts)) <= 320
