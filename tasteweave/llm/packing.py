@@ -4,20 +4,24 @@ Every source is a queue of tokens, served by deficit round-robin (Shreedhar and
 cycle a queue is credited its share of a window, sends as many packets as its credit covers, and carries the
 rest over. Packets have one size, so a queue's deficit after any number of cycles has a closed form. Each
 task therefore takes up the deficits exactly where all earlier windows left them, without waiting for them.
+
+Many sources are served in nested rounds of two, where the stream of one round is a queue of the next. A document
+then needs only the totals of the rounds on its own way up, so no process has to know all sources.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.llm.tokens import Vocabulary
 from tasteweave.llm.workers import SMALL_BATCHES, slices_of, unroll
+from tasteweave.operators.skew import lookup
 from tasteweave.session import with_defaults
 from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
@@ -30,11 +34,15 @@ _TOKENS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class DeficitRoundRobin:
-    """Queues of `totals` tokens, which are credited `quanta` in each cycle."""
+    """Queues of `totals` tokens, which are credited `quanta` in each cycle.
+
+    With a `width`, every so many adjacent queues are served apart from the others, into a stream of their own.
+    """
 
     totals: np.ndarray
     quanta: np.ndarray
     packet_tokens: int
+    width: int | None = None
 
     @classmethod
     def of(cls, totals: Sequence[int], weights: Sequence[float], window: int, packet_tokens: int):
@@ -65,7 +73,8 @@ class DeficitRoundRobin:
         begin = np.maximum(self.sent(queue, cycle), head)
         length = np.minimum(self.sent(queue, cycle + 1), tail) - begin
         position = begin.copy()
-        for other in range(len(self.totals)):
+        for turn in range(self.width or len(self.totals)):
+            other = queue - queue % self.width + turn if self.width else turn
             position += np.where(other == queue, 0, self.sent(other, cycle + (other < queue)))
 
         opens = np.flatnonzero((visit == 0) | (position != np.roll(position + length, 1)))
@@ -88,7 +97,8 @@ def pack(
 
     `weights` gives the target shares of sources, with None for all others together. A source that runs dry
     leaves its share to the rest. By default the targets are the corpus's own shares, the only ones that can
-    hold to the end; the `max_queues` largest sources then have queues of their own and the others share one.
+    hold to the end, and every source has a queue. Up to `max_queues` sources take turns in one round. More are
+    served in nested rounds, each of which can add a packet or two to a source's error.
 
     A queue is ordered by a hash of `seed`, id and text, whatever the layout of `docs`. A null text is empty
     and a null source is among the others. Each row is packed whole, also if it is very long, is repeated or
@@ -102,50 +112,99 @@ def pack(
     with with_defaults(docs.sparkSession, SMALL_BATCHES):
         encoded = materialize(encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {id_type.itemsize}")))
 
-    totals = _queue_totals(encoded, weights, max_queues)
-    targets = [(weights or totals).get(source, 0) for source in totals]
-    schedule = DeficitRoundRobin.of(list(totals.values()), targets, window, packet_tokens)
-    cut = partial(_cut_pieces, schedule=schedule, window=window, id_type=id_type)
-    pieces = _queued(encoded, list(totals)).mapInArrow(cut, PIECES)
+    sizes = materialize(encoded.groupBy("source").agg(*named(n_tokens="sum(doc_tokens)")))
+    n_sources, n_tokens = sizes.selectExpr("count(source)", "coalesce(sum(n_tokens), 0)").first()
+    if weights or n_sources <= max_queues:
+        totals = _queue_totals(sizes, weights, n_tokens)
+        targets = [(weights or totals).get(source, 0) for source in totals]
+        schedule = DeficitRoundRobin.of(list(totals.values()), targets, window, packet_tokens)
+        turn = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("source"))
+        queued = _queued(encoded, F.when(turn > 0, turn).otherwise(len(totals)) - 1)
+        serve = partial(_serve_flat, schedule=schedule)
+    else:
+        queue = F.xxhash64("source")
+        queued = _queued(encoded, queue, _routes(sizes, queue))
+        serve = partial(_serve_nested, n_tokens=n_tokens, window=window, packet_tokens=packet_tokens)
+    pieces = queued.mapInArrow(partial(_cut_pieces, serve=serve, window=window, id_type=id_type), PIECES)
     place = named(sequence_id=f"position div {window}", offset=f"position % {window}")
     return pieces.select("doc_id", "source", "doc_tokens", "start", "length", *place, "ids")
 
 
-def _queue_totals(encoded: DataFrame, weights: Mapping | None, max_queues: int) -> dict[str | None, int]:
+def _queue_totals(sizes: DataFrame, weights: Mapping | None, n_tokens: int) -> dict[str | None, int]:
     """The tokens of each source that has a queue, largest first, and under None those of all others."""
     has_queue = F.col("source").isin(*weights) if weights else F.col("source").isNotNull()
-    sizes = encoded.filter(has_queue).groupBy("source").agg(*named(n_tokens="sum(doc_tokens)"))
-    totals = dict(sizes.orderBy(F.desc("n_tokens"), "source").limit(len(weights) if weights else max_queues).collect())
-    n_tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
+    totals = dict(sizes.filter(has_queue).orderBy(F.desc("n_tokens"), "source").collect())
     return totals | {None: n_tokens - sum(totals.values())}
 
 
-def _queued(encoded: DataFrame, sources: Sequence[str | None]) -> DataFrame:
-    """Add each document's `queue` and its `head`, the tokens before it there.
+def _routes(sizes: DataFrame, queue: Column) -> DataFrame:
+    """Each queue's `route`: its rounds, innermost first, with the side it is on and the tokens of both sides.
+
+    The rounds are the forks of the binary trie over the queues' 64-bit keys.
+    """
+    queues = sizes.groupBy(queue.alias("queue")).agg(*named(n_tokens="sum(n_tokens)"))
+    bits = queues.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+    turns = bits.select("*", *named(side="getbit(queue, bit)", fork="shiftleft(shiftright(queue, bit) | 1, bit)"))
+    forks = turns.groupBy("fork").agg(*named(first="sum(n_tokens * (1 - side))", second="sum(n_tokens * side)"))
+    rounds = lookup(turns, materialize(forks.filter("first > 0 AND second > 0")), "fork", "queue")
+    route = named(route="sort_array(collect_list(struct(bit, side, first, second)))")
+    return materialize(rounds.groupBy("queue").agg(*route))
+
+
+def _queued(encoded: DataFrame, queue: Column, routes: DataFrame | None = None) -> DataFrame:
+    """Add each document's `queue`, its `head`, the tokens before it there, and its `route` if there are any.
 
     A queue is summed in many ranges of ranks at once, however large it is. Only their totals meet.
     """
     range_bits = (8 * shuffle_width(encoded.sparkSession)).bit_length()
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queue = F.when(place > 0, place).otherwise(len(sources)) - 1
     ranged = encoded.withColumns({"queue": queue, "range": F.shiftright("rank", 64 - range_bits)})
     sizes = ranged.groupBy("queue", "range").agg(*named(n_tokens="sum(doc_tokens)"))
     earlier = "sum(n_tokens) OVER (PARTITION BY queue ORDER BY range) - n_tokens AS earlier"
     so_far = "sum(doc_tokens) OVER (PARTITION BY queue, range ORDER BY rank, doc_id ROWS UNBOUNDED PRECEDING)"
     head = f"earlier + {so_far} - doc_tokens AS head"
-    joined = ranged.join(sizes.selectExpr("queue", "range", earlier), ["queue", "range"])
-    return joined.selectExpr("bigint(doc_id) AS doc_id", "source", "doc_tokens", "queue", head, "ids")
+    ranges, carried = sizes.selectExpr("queue", "range", earlier), ["ids"]
+    if routes is not None:
+        ranges, carried = ranges.join(routes, "queue", "left"), ["ids", "route"]
+    joined = ranged.join(ranges, ["queue", "range"])
+    return joined.selectExpr("bigint(doc_id) AS doc_id", "source", "doc_tokens", "queue", head, *carried)
+
+
+def _serve_flat(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
+    return schedule.serve(*(docs[name].to_numpy() for name in ("queue", "head", "doc_tokens")))
+
+
+def _serve_nested(docs: pa.RecordBatch, n_tokens: int, window: int, packet_tokens: int) -> tuple[np.ndarray, ...]:
+    """Serve documents through the rounds of their routes. A run's position in one is its head in the next.
+
+    A round's cycle is its share of a window, but at least a packet, so that rounding cannot bend the quanta.
+    Short routes are filled up with rounds in which the other queue is empty, and which therefore move nothing.
+    """
+    position, length = docs["head"].to_numpy(), docs["doc_tokens"].to_numpy()
+    depths, rounds = docs["route"].value_lengths().fill_null(0).to_numpy(), docs["route"].flatten()
+    sides, totals = np.zeros((depths.max(), len(docs)), np.int64), np.zeros((depths.max(), len(docs), 2), np.int64)
+    totals[:, :, 0] = n_tokens
+    owner, level = unroll(depths)
+    sides[level, owner] = rounds.field("side").to_numpy()
+    totals[level, owner] = np.column_stack([rounds.field(name).to_numpy() for name in ("first", "second")])
+
+    doc, start = np.arange(len(docs)), np.zeros(len(docs), np.int64)
+    for side, total in zip(sides, totals):
+        n_cycles = np.minimum(n_tokens / window, total.sum(axis=1, keepdims=True) / packet_tokens)
+        quanta = np.maximum(np.rint(total / n_cycles * PACKET_COST / packet_tokens).astype(np.int64), 1)
+        schedule = DeficitRoundRobin(total.ravel(), quanta.ravel(), packet_tokens, width=2)
+        run, within, length, position = schedule.serve(2 * doc + side[doc], position, length)
+        doc, start = doc[run], start[run] + within
+    return doc, start, length, position
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], schedule: DeficitRoundRobin, window: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], serve: Callable, window: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Serve the queued documents, and cut their runs again where a window ends."""
     for batch in batches:
         for rows in slices_of(batch["doc_tokens"].to_numpy(), _TOKENS_AT_ONCE):
             docs = batch[rows]
-            queue, head, n_tokens = (docs[name].to_numpy() for name in ("queue", "head", "doc_tokens"))
-            doc, start, length, position = schedule.serve(queue, head, n_tokens)
+            doc, start, length, position = serve(docs)
             run, later = unroll((position + length - 1) // window - position // window + 1)
             window_start = (position[run] // window + later) * window
             begin = np.maximum(position[run], window_start)

@@ -107,6 +107,23 @@ def test_small_and_unweighted_sources_share_a_queue_and_lose_nothing(spark, voca
         assert sum(piece.length for piece in pieces.collect()) == n_tokens
 
 
+def test_each_of_many_sources_keeps_its_share_of_every_window(spark, cramped, vocabulary):
+    docs = [(n, prose(n, 150), "web" if n >= 200 else f"site{n % 100}" if n else None) for n in range(300)]
+    options = {"window": 1024, "packet_tokens": 4}
+    pieces = pack(frame(spark, docs, SOURCED), vocabulary, **options).collect()
+    shares, ids, position = defaultdict(Counter), defaultdict(list), 0
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert (piece.sequence_id, piece.offset) == divmod(position, 1024) and piece.start == len(ids[piece.doc_id])
+        shares[piece.source][piece.sequence_id] += piece.length
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        position += piece.length
+    assert [ids[n] for n in range(300)] == token_ids(vocabulary, [text for _, text, _ in docs])
+    full = range(position // 1024)
+    error = max(abs(own[sequence] - 1024 * own.total() / position) for own in shares.values() for sequence in full)
+    assert error <= 6 * options["packet_tokens"]
+    assert_rows(pack(frame(cramped, docs[::-1], SOURCED).repartition(5), vocabulary, **options), pieces)
+
+
 @pytest.mark.parametrize("n_words, n_pads", [(10, 5), (11, 0), (15, 0)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary, n_words, n_pads):
     text = " ".join("abcdefghijklmnop"[:n_words])
