@@ -17,7 +17,7 @@ from tasteweave.sources.tables import SCHEMAS
 from tasteweave.streaming import jobs
 from tasteweave.streaming.feed import read_feed
 from tests import examples
-from tests.support import FEED, HEADER, arrow_table, assert_rows, event, frame, sql_over, write_lines
+from tests.support import FEED, HEADER, arrow_table, assert_rows, event, frame, sql_over, write_lines, write_tables
 
 
 def forget_last_batch(folder):
@@ -130,6 +130,14 @@ def test_a_backlog_is_learned_step_by_step_as_if_it_had_come_in_time(spark, tmp_
     assert [row.event_id for row in sorted(backlog) if row.prediction not in (None, 2.0)] == [4, 5]
 
 
+def test_the_query_forecasts_from_the_ratings_of_the_day_before(spark, tmp_path):
+    feed = [event(1, "new", "i", 1.0), *[event(number, "new", "i", 1.0, day=2) for number in range(2, 14)]]
+    vectors = {"user_vectors": [("u", [1.0, 1.0, 0.0])], "item_vectors": [("i", [1.0, 1.0, 1.0])]}
+    tables = {"rating_feed": [*feed, event(14, "u", "i", 5.0, day=30)], **vectors}
+    scored = live.stream_factor_refresh(spark, write_tables(tmp_path, tables)).collect()
+    assert len(scored) == 14 and [row.event_id for row in scored if row.prediction is None] == [1]
+
+
 def test_learning_factors_beat_the_stale_ones_and_cover_more(spark, medium_dir):
     scored = live.stream_factor_refresh(spark, medium_dir).withColumnRenamed("prediction", "forecast")
     both = DataFolder(spark, medium_dir).stored_model().predict(scored, keep_cold=True)
