@@ -4,6 +4,9 @@ Spark's own `corr` raises on a constant series in ANSI mode, takes no weights, a
 further observations added to its result.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
 # What one shared item adds to the sums when each side has one `level` for it.
 SINGLE_TERMS = {
     "n": "1",
@@ -39,3 +42,15 @@ def correlation(n_terms: str = "n") -> str:
     error = f"{_ERROR_PER_TERM} * {n_terms} * n"
     both_vary = f"{spread_x} > {error} * xx AND {spread_y} > {error} * yy"
     return f"if({both_vary}, nanvl((n * xy - x * y) / (sqrt({spread_x}) * sqrt({spread_y})), 0), 0)"
+
+
+def correlation_of_few(mine: Sequence[str], theirs: Sequence[str]) -> str:
+    """The correlation of two short rows of values, over the places where `theirs` is not null.
+
+    It is taken from the differences between places, which are exactly 0 for a constant side.
+    """
+    steps = [(f"({x} - {u})", f"({y} - {v})") for (x, y), (u, v) in combinations(zip(mine, theirs), 2)]
+    together = " + ".join(f"coalesce({dx} * {dy}, 0)" for dx, dy in steps)
+    spread_x = " + ".join(f"if({dy} IS NULL, 0, {dx} * {dx})" for dx, dy in steps)
+    spread_y = " + ".join(f"coalesce({dy} * {dy}, 0)" for _, dy in steps)
+    return f"coalesce(nanvl(try_divide({together}, sqrt({spread_x}) * sqrt({spread_y})), 0), 0)"

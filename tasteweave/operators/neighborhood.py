@@ -9,6 +9,7 @@ voters the prediction is the user's mean, and for an unknown user it is 0. It is
 with the smaller id. With "all" it is used by both, and results do not depend on how users are named.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 
 from tasteweave.functions import named, quoted
 from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
+from tasteweave.operators.crowds import Crowds
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
+from tasteweave.operators.overlap import count_crowded
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
 from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
 from tasteweave.operators.skew import fits_broadcast, lookup, lookup_both, lookup_pair, tiled_join
+from tasteweave.settings import CLASS_ITEMS
 from tasteweave.sources.scratch import materialize, with_row_ids
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
-NEIGHBOR_MODES = ("higher_id", "all")
+MAY_VOTE = {"higher_id": "voter > user", "all": "true"}
+NEIGHBOR_MODES = tuple(MAY_VOTE)
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,12 @@ class NeighborhoodModel:
         With `for_users`, rows with a `user_id`, only those users' edges are computed. That saves most of the
         pair sums when they are few, but the model must then be asked about them alone.
         """
-        matrix = RatingMatrix.of(ratings, keep)
+        return cls.of_matrix(RatingMatrix.of(ratings, keep), keep, for_users)
+
+    @classmethod
+    def of_matrix(
+        cls, matrix: RatingMatrix, keep: Keep = keep_for_this_run, for_users: DataFrame | None = None
+    ) -> "NeighborhoodModel":
         touching = None if for_users is None else for_users.select("user_id").distinct()
         graph = keep("graph", lambda: coded_graph(matrix, touching=touching))
         return cls(matrix, graph, keep("neighbor_counts", lambda: _users_with_degrees(matrix, graph)))
@@ -75,13 +85,7 @@ class NeighborhoodModel:
         if voting.nearest:
             votes = top_k(votes.filter("weight > 0"), "request", f"{CLOSEST_FIRST}, voter", voting.nearest)
         tally = votes.groupBy("request").agg(*named(shift=vote_shift(), n_voters="count(*)"))
-        return located.join(tally, "request", "left").selectExpr(
-            *quoted(requests.columns),
-            f"{shifted_mean('shift')} AS prediction",
-            "coalesce(n_voters, 0) AS n_voters",
-            "CASE WHEN n_voters > 0 THEN 'voters' WHEN n_ratings > 0 THEN 'user_mean' ELSE 'unknown_user' END AS basis",
-            "coalesce(n_ratings, 0) AS n_ratings",
-        )
+        return _answers(located, tally, requests.columns)
 
     def explain(self, requests: DataFrame, k: int = 3, neighbors: str = "higher_id") -> DataFrame:
         """The `k` voters who moved each prediction most, with their signed `contribution` to it."""
@@ -103,15 +107,15 @@ class NeighborhoodModel:
         items = of_kind(self.matrix.members, "item", "code AS item", "n_cells AS n_raters")
         return with_row_ids(lookup_both(requests, users, items, "left"), "request")
 
-    def votes(self, located: DataFrame, voting: Voting) -> DataFrame:
-        """One row per located `request` and `voter`, with `user`, `weight`, `n_corated` and `deviation`.
+    def votes(self, located: DataFrame, voting: Voting, figures: Sequence[str] = ("weight", "n_corated")) -> DataFrame:
+        """One row per located `request` and `voter`, with `user`, the `figures` of their edge and `deviation`.
 
         A voter is linked both to the user and to the item. Each request walks the shorter of those
         two lists and probes the other, so neither a very popular item nor a very active user
         multiplies the requests that name it. A small batch of requests shuffles only its own part of
         a large model.
         """
-        links = self._links(voting)
+        links = self._links(voting, figures)
         asked = located.selectExpr("explode(array(user, item)) AS node")
         if fits_broadcast(asked) and not fits_broadcast(links):
             links = links.join(F.broadcast(asked), "node", "left_semi")
@@ -127,24 +131,34 @@ class NeighborhoodModel:
             "request",
             "user",
             "voter",
-            "coalesce(weight, far_weight) AS weight",
-            "coalesce(n_corated, far_n_corated) AS n_corated",
+            *[f"coalesce({name}, far_{name}) AS {name}" for name in figures],
             "offset + far_offset AS deviation",
         )
 
-    def _links(self, voting: Voting) -> DataFrame:
+    def _links(self, voting: Voting, figures: Sequence[str]) -> DataFrame:
         """Links from items to their raters and from users to their neighbours, as (node, voter, ...).
 
         The `offset`s of a voter's two links add up to the deviation that the voter reports.
         """
+        centre = "user_base" if voting.corated_means else "user_mean"
+        offsets = ("-level_b", "-level_a") if voting.corated_means else ("0D", "0D")
         if voting.neighbors == "all":
-            edges = both_directions(self.graph, node=("a", "b"), voter=("b", "a"), level=("level_b", "level_a"))
+            edges = both_directions(self.graph, node=("a", "b"), voter=("b", "a"), offset=offsets)
         else:
-            edges = self.graph.selectExpr("*", "a AS node", "b AS voter", "level_b AS level")
-        centre, edge_offset = ("user_base", "-level") if voting.corated_means else ("user_mean", "0D")
+            edges = self.graph.selectExpr("*", "a AS node", "b AS voter", f"{offsets[0]} AS offset")
         raters = self.matrix.cells.selectExpr("item AS node", "user AS voter", f"rating - {centre} AS offset")
-        neighbors = edges.selectExpr("node", "voter", f"{edge_offset} AS offset", "weight", "n_corated")
-        return raters.unionByName(neighbors, allowMissingColumns=True)
+        return raters.unionByName(edges.select("node", "voter", "offset", *figures), allowMissingColumns=True)
+
+
+def _answers(located: DataFrame, tally: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The requests' own `columns` with their predictions, given the `shift` and `n_voters` of those voted on."""
+    return located.join(tally, "request", "left").selectExpr(
+        *quoted(columns),
+        f"{shifted_mean('shift')} AS prediction",
+        "coalesce(n_voters, 0) AS n_voters",
+        "CASE WHEN n_voters > 0 THEN 'voters' WHEN n_ratings > 0 THEN 'user_mean' ELSE 'unknown_user' END AS basis",
+        "coalesce(n_ratings, 0) AS n_ratings",
+    )
 
 
 def _users_with_degrees(matrix: RatingMatrix, graph: DataFrame) -> DataFrame:
@@ -163,9 +177,45 @@ def shifted_mean(shift: str) -> str:
     return snap_to_zero(clamp(f"coalesce(mean_rating + {shift}, mean_rating, 0)"))
 
 
+def predict_once(train: DataFrame, requests: DataFrame, voting: Voting = Voting()) -> DataFrame:
+    """What `NeighborhoodModel.predict` gives, with no more of the graph than these requests need.
+
+    Where several items are crowded, their raters vote by classes (see `crowds`), and the work grows with the
+    requests and the classes rather than with pairs of users. That needs votes that simply add up, so `nearest`
+    and `corated_means` still take every edge of the requesting users.
+    """
+    matrix = RatingMatrix.of(train)
+    n_held = min(count_crowded(matrix), CLASS_ITEMS.of(train.sparkSession))
+    if n_held < 2 or voting.nearest or voting.corated_means:
+        return NeighborhoodModel.of_matrix(matrix, for_users=requests).predict(requests, voting)
+
+    crowds = Crowds.of(matrix, n_held)
+    exceptions = materialize(crowds.exceptions(touching=_fewer_end(matrix, requests)))
+    model = NeighborhoodModel(matrix, exceptions, materialize(_users_with_degrees(matrix, exceptions)))
+    located = model.locate(requests, voting)
+    corrections = model.votes(located, voting, ["weight", "class_weight"]).selectExpr(
+        "request",
+        "(weight - class_weight) * deviation AS pull",
+        "abs(weight) - abs(class_weight) AS mass",
+        "int(weight != 0) - int(class_weight != 0) AS n_voters",
+    )
+    votes = crowds.votes(located, later_only=voting.neighbors == "higher_id").unionByName(corrections)
+    sums = named(shift="if(sum(n_voters) > 0, try_divide(sum(pull), sum(mass)), NULL)", n_voters="sum(n_voters)")
+    return _answers(located, votes.groupBy("request").agg(*sums), requests.columns)
+
+
+def _fewer_end(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+    """The users who ask, or the raters of the items asked for if those are fewer. Every vote links the two."""
+    asked = of_kind(matrix.members, "item", "code AS item").join(requests.select("item_id").distinct(), "item_id")
+    cells = lookup(matrix.cells, materialize(asked.select("item")), "item", "user", "left_semi", matrix.hot_codes)
+    raters = matrix.codes_of("user", "id AS user_id").join(cells.select("user").distinct(), "user")
+    ends = [materialize(users.select("user_id").distinct()) for users in (requests, raters)]
+    return min(ends, key=lambda users: users.count())
+
+
 def user_cf(train: DataFrame, test: DataFrame, voting: Voting = Voting()) -> DataFrame:
-    """Predict each distinct pair of `test` from correlated users. Only the weights of its users are computed."""
-    return NeighborhoodModel.fit(train, for_users=test).predict(request_pairs(test), voting).drop("n_ratings")
+    """Predict each distinct pair of `test` from correlated users."""
+    return predict_once(train, request_pairs(test), voting).drop("n_ratings")
 
 
 def item_cf(train: DataFrame, test: DataFrame) -> DataFrame:

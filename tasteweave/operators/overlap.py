@@ -38,11 +38,13 @@ def overlap_sums(
     suffixes `_a` and `_b`. Every pair that shares at least `min_shared` items appears with complete
     sums; others may be missing. `chosen` names one of the `values`, a flag that all cells of a user share.
     Pairs without a chosen user are then left out, before any stripe is shuffled.
+
+    The values of the cells that `a` held back come along as `mine_<value><place>`, and as
+    `theirs_<value><place>` those of `b` where `b` held the same item.
     """
     spark = cells.sparkSession
     block = BLOCK_ROWS.of(spark)
-    crowded_items = matrix.members.filter(f"kind = 'item' AND n_cells > {block}")
-    n_crowded = crowded_items.count() if matrix.max_raters > block else 0
+    n_crowded = count_crowded(matrix)
     places = range(1, min(min_shared - 1, n_crowded) + 1)
     tasks = tasks_for(spark, matrix.n_matches - (matrix.max_raters**2 / 2 if places else 0))
 
@@ -63,6 +65,25 @@ def overlap_sums(
     return _add_held(sums, values, terms, places) if places else sums
 
 
+def count_crowded(matrix: RatingMatrix) -> int:
+    """The number of items with more raters than fit in one stripe."""
+    block = BLOCK_ROWS.of(matrix.cells.sparkSession)
+    return matrix.members.filter(f"kind = 'item' AND n_cells > {block}").count() if matrix.max_raters > block else 0
+
+
+def held_cells(cells: DataFrame, values: Sequence[str], places: range) -> DataFrame:
+    """Each `user` who rated a crowded item, with their held cells as `item<place>` and `<value><place>`.
+
+    The most crowded comes first, so any two users list the items that they both hold in the same order.
+    """
+    crowded = cells.filter(f"n_raters > {BLOCK_ROWS.of(cells.sparkSession)}")
+    columns = {
+        f"{name}{place}": f"max({name}) FILTER (WHERE place = {place})"
+        for place, name in product(places, ("item", *values))
+    }
+    return top_k(crowded, "user", "n_raters DESC, item", len(places)).groupBy("user").agg(*named(**columns))
+
+
 def _within_stripes(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give each cell of an ordinary item the part of the item's stripe that follows it."""
     unpacked = stripes.pack(cells, ["item"], "user", values).selectExpr("posexplode(partners) AS (slot, a)", "*")
@@ -84,16 +105,10 @@ def _across_stripes(crowded: DataFrame, values: Sequence[str], places: range, is
 
 
 def _with_held(cells: DataFrame, values: Sequence[str], places: range, hot: Sequence[int]) -> DataFrame:
-    """Add to every cell its user's held cells, most crowded first, as `item<place>` and `<value><place>`."""
+    """Add to every cell its user's `held_cells`."""
     if not places:
         return cells
-    crowded = cells.filter(f"n_raters > {BLOCK_ROWS.of(cells.sparkSession)}")
-    columns = {
-        f"{name}{place}": f"max({name}) FILTER (WHERE place = {place})"
-        for place, name in product(places, ("item", *values))
-    }
-    held = top_k(crowded, "user", "n_raters DESC, item", len(places)).groupBy("user").agg(*named(**columns))
-    return lookup(cells, materialize(held), "user", "item", "left", hot)
+    return lookup(cells, materialize(held_cells(cells, values, places)), "user", "item", "left", hot)
 
 
 def _held_by_both(values: Sequence[str], places: range) -> dict[str, str]:
@@ -117,4 +132,4 @@ def _add_held(sums: DataFrame, values: Sequence[str], terms: Mapping[str, str],
         )
         is_shared = f"{values[0]}_b IS NOT NULL"
         sums = matched.selectExpr(*others, *[f"{name} + if({is_shared}, {terms[name]}, 0) AS {name}" for name in terms])
-    return sums.selectExpr("a", "b", computed_once(**{name: name for name in terms}))
+    return sums.selectExpr(*others, computed_once(**{name: name for name in terms}))

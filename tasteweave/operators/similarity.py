@@ -81,7 +81,7 @@ def pearson_similarity(ratings: DataFrame) -> DataFrame:
     """The overlap and weight of every pair of users who share an item, zero weights included."""
     matrix = RatingMatrix.of(ratings)
     sums = overlap_sums(matrix, _with_level(matrix.cells, "rating"), ["level"], pearson.SINGLE_TERMS)
-    return matrix.name_pairs(_with_weight(sums)).selectExpr(*USER_PAIR, "n AS n_corated", "weight")
+    return matrix.name_pairs(with_weight(sums)).selectExpr(*USER_PAIR, "n AS n_corated", "weight")
 
 
 def coded_graph(matrix: RatingMatrix, min_shared: int = 2, touching: DataFrame | None = None) -> DataFrame:
@@ -91,23 +91,33 @@ def coded_graph(matrix: RatingMatrix, min_shared: int = 2, touching: DataFrame |
     `touching`, a table of distinct `user_id`s, only pairs with one of those users are computed.
     """
     min_shared = max(min_shared, 2)
-    cells = _with_level(matrix.cells.filter(f"user_varies AND n_rated >= {min_shared}"), "rating")
+    sums = coded_sums(matrix, varying_cells(matrix, min_shared), min_shared, touching)
+    edges = with_weight(sums.filter(f"n >= {min_shared}")).filter("weight != 0")
+    return edges.selectExpr("a", "b", "n AS n_corated", "weight", "x / n AS level_a", "y / n AS level_b")
+
+
+def varying_cells(matrix: RatingMatrix, min_shared: int = 2) -> DataFrame:
+    """The cells, with their `level`, of the users who can have a weight over `min_shared` items."""
+    return _with_level(matrix.cells.filter(f"user_varies AND n_rated >= {min_shared}"), "rating")
+
+
+def coded_sums(matrix: RatingMatrix, cells: DataFrame, min_shared: int, touching: DataFrame | None) -> DataFrame:
+    """The `overlap_sums` of Pearson's terms over `varying_cells`, for all pairs or those `touching` some users."""
     values, flag = ["level"], None
     if touching is not None:
         chosen = of_kind(matrix.members, "user", "code AS user").join(touching, "user_id", "left_semi")
         flagged = lookup(cells, chosen, "user", "item", "left", matrix.hot_codes)
         cells = flagged.selectExpr("*", "user_id IS NOT NULL AS chosen")
         values, flag = ["level", "chosen"], "chosen"
-    sums = overlap_sums(matrix, cells, values, pearson.SINGLE_TERMS, min_shared, flag)
-    edges = _with_weight(sums.filter(f"n >= {min_shared}")).filter("weight != 0")
-    return edges.selectExpr("a", "b", "n AS n_corated", "weight", "x / n AS level_a", "y / n AS level_b")
+    return overlap_sums(matrix, cells, values, pearson.SINGLE_TERMS, min_shared, flag)
 
 
 def _with_level(cells: DataFrame, rating: str) -> DataFrame:
     return cells.selectExpr("*", f"{rating} - user_base AS level")
 
 
-def _with_weight(sums: DataFrame, n_terms: str = "n") -> DataFrame:
+def with_weight(sums: DataFrame, n_terms: str = "n") -> DataFrame:
+    """Add the `weight` that the summed terms of `pearson` give."""
     correlated = sums.selectExpr("*", computed_once(correlation=pearson.correlation(n_terms)))
     return correlated.selectExpr("*", f"{snap_to_zero(clamp('correlation', -1.0, 1.0))} AS weight")
 
@@ -142,7 +152,7 @@ def similarity_of_pairs(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         *named(level_a="rating_a - base_a", level_b="rating_b - base_b"),
     )
     sums = named(**{name: f"sum({term})" for name, term in pearson.SINGLE_TERMS.items()})
-    edges = _with_weight(levels.groupBy(USER_PAIR).agg(*sums)).filter("weight != 0")
+    edges = with_weight(levels.groupBy(USER_PAIR).agg(*sums)).filter("weight != 0")
     return edges.selectExpr(*USER_PAIR, "n AS n_corated", "weight")
 
 
@@ -183,7 +193,7 @@ def dense_similarity(ratings: DataFrame) -> DataFrame:
     matrix = RatingMatrix.of(ratings)
     cells = _with_level(matrix.cells, "row_mean")
     sums = overlap_sums(matrix, cells, ["n_rows", "level", "row_variance"], pearson.REPEATED_TERMS)
-    overlapping = matrix.name_pairs(_with_weight(sums, "n_terms"), "base").selectExpr(
+    overlapping = matrix.name_pairs(with_weight(sums, "n_terms"), "base").selectExpr(
         *USER_PAIR, "(x + n * base_a) / n AS mean_a", "(y + n * base_b) / n AS mean_b", "weight"
     )
     return user_pairs(of_kind(matrix.members, "user")).join(overlapping, USER_PAIR, "left").fillna({"weight": 0.0})

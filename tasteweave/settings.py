@@ -22,6 +22,8 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.tasteweave.hotKeyRows", 20_000)
 # The side of one tile in a many-to-many join, and the length of a list of raters.
 BLOCK_ROWS = Setting("spark.tasteweave.blockRows", 512)
+# How many of their most crowded items make up a user's class, when crowds vote by classes.
+CLASS_ITEMS = Setting("spark.tasteweave.classItems", 4)
 # The ratings that one block of MLlib's ALS should hold in memory.
 ALS_BLOCK_ROWS = Setting("spark.tasteweave.alsBlockRows", 5_000_000)
 
