@@ -40,7 +40,12 @@ def prediction_errors(predictions: DataFrame, test: DataFrame) -> DataFrame:
 
 def error_summary(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """One row: `n_scored`, the bucket counts `err_0` to `err_4`, and `rmse`, which covers larger errors too."""
-    matches = counted_matches(predictions, test).selectExpr("*", f"{denoised('abs_error')} AS error")
+    return summary_of_errors(counted_matches(predictions, test))
+
+
+def summary_of_errors(errors: DataFrame) -> DataFrame:
+    """The `error_summary` of rows that each hold an `abs_error` which occurs `n` times."""
+    matches = errors.selectExpr("*", f"{denoised('abs_error')} AS error")
     buckets = {f"err_{k}": total("n", f"error >= {k} AND error < {k + 1}") for k in range(N_BUCKETS)}
     return matches.agg(*named(n_scored=total("n"), **buckets, rmse="sqrt(sum(n * abs_error * abs_error) / sum(n))"))
 
@@ -63,10 +68,14 @@ def held_out_pairs(test: DataFrame) -> DataFrame:
     return cell_statistics(test).drop("rating")
 
 
+def squared_error(prediction: str) -> str:
+    """The squared errors of `prediction`, summed over the ratings of one of the `held_out_pairs`."""
+    return f"n_rows * (row_variance + pow(row_mean - {prediction}, 2))"
+
+
 def mean_squared_error(prediction: str) -> str:
     """Aggregate rows of `held_out_pairs` into the error of `prediction`, over those where it is not null."""
-    squares = f"n_rows * (row_variance + pow(row_mean - {prediction}, 2))"
-    return f"(sum({squares}) / sum(n_rows) FILTER (WHERE {prediction} IS NOT NULL))"
+    return f"(sum({squared_error(prediction)}) / sum(n_rows) FILTER (WHERE {prediction} IS NOT NULL))"
 
 
 def rmse(prediction: str) -> str:

@@ -63,6 +63,13 @@ def paged_lists(rows: DataFrame, owner: str, page_size: int = 1000) -> DataFrame
     return _packed(lookup(numbered, starts, owner, "number").selectExpr(owner, page, *fields), [owner, "page"])
 
 
+def numbered_lists(rows: DataFrame, owner: str) -> DataFrame:
+    """The rows of a few owners, each with its `place` from 1 in its owner's sorted list, however long that is."""
+    fields = [name for name in rows.columns if name != owner]
+    numbered = number_rows(with_row_ids(rows, "row"), owner, [*fields, "row"], "number")
+    return numbered.selectExpr(owner, "number + 1 AS place", *fields)
+
+
 def _packed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     fields = ", ".join(name for name in rows.columns if name not in by)
     return rows.groupBy(*by).agg(*named(entries=f"sort_array(collect_list(struct({fields})))"))

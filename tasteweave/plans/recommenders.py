@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tasteweave.operators.als import AlsSettings, als_cf
 from tasteweave.operators.evaluation import N_BUCKETS, bucket_label, error_summary
-from tasteweave.operators.lists import paged_lists
+from tasteweave.operators.lists import numbered_lists, paged_lists
 from tasteweave.operators.neighborhood import Voting, user_cf
 from tasteweave.operators.ordering import preview
 from tasteweave.operators.ratings import PAIR, user_counts
@@ -130,12 +130,29 @@ def run_dense_similarity(
     files = load_files(spark, loading, train=train_path)
     ratings = files["train"].ratings
     pairs = dense_similarity(ratings)
-    first_users = preview(ratings.select("user_id").distinct(), _USERS_SHOWN, ["user_id"])
-    pages = paged_lists(ratings.join(F.broadcast(first_users), "user_id"), "user_id").orderBy("user_id", "page")
+    pages = paged_lists(_of_first_users(ratings), "user_id").orderBy("user_id", "page")
     profiles = pages.selectExpr("user_id", "page", "size(entries) AS n_ratings", "entries AS ratings")
     return JobResult(files, publish(pairs, output_path) if output_path else pairs, user_counts(ratings), profiles)
 
 
+def run_panel_report(spark: SparkSession, path: str, loading: Loading = Loading()) -> JobResult:
+    """What `run_dense_similarity` reports about a ratings file, without comparing anyone.
+
+    The rows, which are also the examples, hold `n_users` and each rating of the first two users at its `place`.
+    """
+    files = load_files(spark, loading, train=path)
+    ratings = files["train"].ratings
+    summary = materialize(user_counts(ratings))
+    lists = numbered_lists(_of_first_users(ratings), "user_id")
+    rows = lists.select(summary.select("n_users").scalar().alias("n_users"), "*")
+    return JobResult(files, rows, summary, lists.orderBy("user_id", "place"))
+
+
+def _of_first_users(ratings: DataFrame) -> DataFrame:
+    first_users = preview(ratings.select("user_id").distinct(), _USERS_SHOWN, ["user_id"])
+    return ratings.join(F.broadcast(first_users), "user_id")
+
+
 def _summary(figure: DataFrame, predictions: DataFrame, test: DataFrame) -> DataFrame:
     """The single value in `figure`, followed by the `error_summary`."""
     return materialize(error_summary(predictions, test).select(figure.scalar().alias(*figure.columns), "*"))

@@ -1,14 +1,18 @@
-"""Predictions as sorted, headerless text: over the part files in name order, lines ascend by pair."""
+"""Writing predictions and ratings as text.
+
+Predictions are sorted and headerless: over the part files in name order, lines ascend by pair.
+"""
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.operators.ordering import sort_by_key
 from tasteweave.operators.predictions import clamp_predictions, highest_predictions
 from tasteweave.operators.ratings import PAIR, is_usable_row
+from tasteweave.settings import tasks_for
 from tasteweave.sources import folders
 from tasteweave.sources.scratch import with_row_ids
 from tasteweave.sources.text import read_numbered_lines
@@ -18,9 +22,11 @@ log = logging.getLogger(__name__)
 # The field separators of the two export formats.
 TEXT_SEPARATOR = ", "
 CSV_SEPARATOR = ","
+RATINGS_HEADER = "user_id,business_id,rating"
 
 _EXPORT_FILE_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 _ROW = "_staged_row"
+_LINES_PER_PART = 5_000_000
 
 
 def stage(predictions: DataFrame) -> DataFrame:
@@ -51,6 +57,22 @@ def write_predictions_csv(predictions: DataFrame, path: str, single_file: bool =
     return n_left_out
 
 
+def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Write rows that pass `fits_in_a_line` as a ratings file: a new folder whose every part has the header."""
+    spark = ratings.sparkSession
+    rows = with_row_ids(ratings.select(_line("rating", CSV_SEPARATOR).alias("line")), "row")
+    n_parts = tasks_for(spark, rows.count(), _LINES_PER_PART)
+    records = rows.selectExpr(f"int(pmod(xxhash64(row), {n_parts})) AS part", "true AS is_record", "line")
+    headers = spark.range(n_parts).selectExpr("int(id)", "false", f"'{RATINGS_HEADER}'")
+    parts = records.union(headers).repartitionById(n_parts, "part").sortWithinPartitions("is_record")
+    parts.select("line").write.option("maxRecordsPerFile", 0).text(path)
+
+
+def fits_in_a_line(value: str) -> str:
+    """Whether a row is usable and its ids are free of the commas and line breaks that unquoted text cannot hold."""
+    return rf"({is_usable_row(value)} AND concat(user_id, item_id) NOT RLIKE r'[,\r\n]')"
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     if folders.exists(spark, path):
         raise FileExistsError(f"{path} exists already")
@@ -70,15 +92,19 @@ def require_replaceable(spark: SparkSession, path: str, inputs: Sequence[str] =
 
 
 def _exportable(predictions: DataFrame) -> tuple[DataFrame, int]:
-    fits = rf"({is_usable_row('prediction')} AND concat(user_id, item_id) NOT RLIKE r'[,\r\n]')"
+    fits = fits_in_a_line("prediction")
     rows = stage(predictions)
     if n_left_out := rows.filter(f"NOT {fits}").count():
         log.info("left %d rows out of the export", n_left_out)
     return rows.filter(fits), n_left_out
 
 
+def _line(value: str, separator: str) -> Column:
+    return F.concat_ws(separator, *PAIR, F.col(value).cast("string"))
+
+
 def _write(ordered: DataFrame, path: str, separator: str, mode: str, single_file: bool) -> None:
-    lines = ordered.select(F.concat_ws(separator, *PAIR, F.col("prediction").cast("string")))
+    lines = ordered.select(_line("prediction", separator))
     (lines.coalesce(1) if single_file else lines).write.mode(mode).text(path)
 
 
