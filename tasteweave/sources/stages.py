@@ -43,6 +43,11 @@ class ResumableStages:
         return table.read()
 
 
+def content_label(*inputs: DataFrame, settings: object = None) -> str:
+    """A name that is the same exactly when the rows of the `inputs` and the `settings` are."""
+    return _digest(settings, *map(_fingerprint, inputs))
+
+
 def _fingerprint(rows: DataFrame) -> tuple:
     """A checksum of a bag of rows that ignores their order and partitioning."""
     row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
