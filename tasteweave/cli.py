@@ -8,16 +8,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasteweave.operators import leave_out, list_quality, significance
 from tasteweave.operators.als import AlsSettings
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.neighborhood import NEIGHBOR_MODES, Voting
 from tasteweave.operators.ratings import PAIR, usable
-from tasteweave.plans import encoding, recommenders, training, uploads
+from tasteweave.plans import encoding, recommenders, training, uploads, validation
 from tasteweave.plans.inputs import Loading
+from tasteweave.plans.release import ModelReleases
 from tasteweave.plans.updates import StoredGraph, StoredMatrix
 from tasteweave.queries.catalog import catalog
 from tasteweave.session import with_defaults
-from tasteweave.sources.stored import StoredTable
+from tasteweave.sources.stored import StoredTable, publish
 from tasteweave.sources.text import InvalidLinesError
 from tasteweave.streaming import jobs
 from tasteweave.streaming.feed import read_feed
@@ -57,6 +59,50 @@ def _dense_similarity(spark: SparkSession, args: Namespace) -> None:
     _report(recommenders.run_dense_similarity(spark, args.train, args.output, _loading(args)), args)
 
 
+def _panel_report(spark: SparkSession, args: Namespace) -> None:
+    """Print the number of users in a ratings file and the whole lists of the first two."""
+    _report(recommenders.run_panel_report(spark, args.train, _loading(args)), args)
+
+
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Write a Parquet table of ratings as a new train file and a new test file, split per user."""
+    split = validation.run_holdout_split(spark.read.parquet(args.ratings), args.train, args.test, args.one_in)
+    print(f"Rows left out: {split.n_left_out}")
+
+
+def _cross_validate(spark: SparkSession, args: Namespace) -> None:
+    """Predict every pair in a Parquet table of ratings as if it were unknown, and report the errors."""
+    _report(validation.run_cross_validation(_ratings(spark, args.ratings), args.output, args.neighbors), args)
+
+
+def _audit_raters(spark: SparkSession, args: Namespace) -> None:
+    """Store each voter's effect on the test predictions, and show those who add the most error."""
+    train, test = _ratings(spark, args.train), _ratings(spark, args.test)
+    voters = publish(leave_out.rater_influence(train, test, args.neighbors), args.output)
+    leave_out.most_harmful(voters).show(truncate=40)
+
+
+def _hit_rate(spark: SparkSession, args: Namespace) -> None:
+    """Compare the top lists of stored factors with the most rated items, by what users liked in a test table."""
+    train, test = _ratings(spark, args.train), _ratings(spark, args.test)
+    list_quality.hit_rates(_model(spark, args.factors), train, test, args.top).show()
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Show the RMSE gap between a Parquet table of predictions and stored factors, with its 95 percent interval."""
+    predictions = usable(spark.read.parquet(args.predictions), "prediction")
+    significance.gap_to_model(predictions, _model(spark, args.factors), _ratings(spark, args.test)).show()
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Retrain on ratings and feed, and serve the new model if it beats the one that serves, at first the factors."""
+    releases = ModelReleases(spark, args.folder)
+    if not releases.exists():
+        releases.start_from(_model(spark, args.factors))
+    history, test = _ratings(spark, args.ratings), _ratings(spark, args.test)
+    releases.retrain(history, spark.read.parquet(args.feed), test, _als_settings(args)).show(truncate=False)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Predict a Parquet table of test ratings from correlated users, in stored stages that a rerun reuses."""
     train, test = _ratings(spark, args.train), _ratings(spark, args.test)
@@ -164,23 +210,31 @@ def _ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, path: str) -> FactorModel:
+    """The factors stored at `path`, or the model that serves there if it is a folder of releases."""
+    releases = ModelReleases(spark, path)
+    if releases.exists():
+        return releases.serving()
     factors = StoredTable(spark, path).read()
     example = factors.first()
     return FactorModel.of_factors(factors, len(example.features) if example else AlsSettings.rank)
 
 
 def _parser() -> ArgumentParser:
-    loading = ArgumentParser(add_help=False)
+    report = ArgumentParser(add_help=False)
+    report.add_argument("--report-dir", help="store the closing report here")
+
+    loading = ArgumentParser(add_help=False, parents=[report])
     loading.add_argument("--strict", action="store_true", help="fail on any invalid line")
     loading.add_argument("--legacy-header", action="store_true", help="lose the first train record, as old loaders did")
     loading.add_argument("--invalid-dir", help="store the invalid lines here")
-    loading.add_argument("--report-dir", help="store the closing report here")
 
     export = ArgumentParser(add_help=False)
     export.add_argument("--single-file", action="store_true", help="write one part file; for small outputs")
 
-    voting = ArgumentParser(add_help=False)
-    voting.add_argument("--neighbors", choices=NEIGHBOR_MODES, default=Voting.neighbors, help="who may vote")
+    neighbors = ArgumentParser(add_help=False)
+    neighbors.add_argument("--neighbors", choices=NEIGHBOR_MODES, default=Voting.neighbors, help="who may vote")
+
+    voting = ArgumentParser(add_help=False, parents=[neighbors])
     voting.add_argument("--nearest", type=int, help="let only this many of the closest raters vote")
 
     als = ArgumentParser(add_help=False)
@@ -204,6 +258,14 @@ def _parser() -> ArgumentParser:
     als_cf = command("als-cf", _als_cf, "train test output", loading, export, als)
     als_cf.add_argument("--legacy-repeats", action="store_true", help="predict a pair once per line, as old jobs did")
     command("dense-similarity", _dense_similarity, "train output", loading)
+    command("panel-report", _panel_report, "train", loading)
+    split = command("split", _split, "ratings train test")
+    split.add_argument("--one-in", type=int, default=5, help="hold out one in this many of each user's items")
+    command("cross-validate", _cross_validate, "ratings output", neighbors, report)
+    command("audit-raters", _audit_raters, "train test output", neighbors)
+    command("hit-rate", _hit_rate, "factors train test").add_argument("--top", type=int, default=10)
+    command("compare", _compare, "predictions factors test")
+    command("release", _release, "factors ratings feed test folder", als)
     command("predict", _predict, "train test folder", voting)
     encode = command("encode", _encode, "ratings folder")
     encode.add_argument("--extend", action="store_true", help="keep the numbers of earlier runs")

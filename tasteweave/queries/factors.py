@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteweave.operators import als, experiments, factors, nearest, retrieval
+from tasteweave.operators import als, experiments, factors, list_quality, nearest, retrieval
 from tasteweave.operators.ratings import request_pairs
-from tasteweave.plans import training
+from tasteweave.plans import release, training
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.sources.scratch import scratch_path
 
@@ -48,6 +48,14 @@ def als_warm_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.selectExpr("kind", "id", *factors.factor_columns())
 
 
+def als_retrain_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the history as the feed leaves it, and release the fresh model if it beats the stored one."""
+    data = DataFolder(spark, data_dir)
+    releases = release.ModelReleases(spark, scratch_path(spark, "models"))
+    releases.start_from(data.stored_model())
+    return releases.retrain(data.train(), data.feed(), data.test()).select(release.COMPARISON)
+
+
 def factor_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test pairs that the stored model knows."""
     data = DataFolder(spark, data_dir)
@@ -60,6 +68,12 @@ def factor_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.recommend_from_factors(data.stored_model(), data.train()).drop("user_features", "item_features")
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, catalogue coverage and popularity bias of the stored model's top tens, and of the most rated items."""
+    data = DataFolder(spark, data_dir)
+    return list_quality.hit_rates(data.stored_model(), *data.train_and_test())
+
+
 def factor_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train user's factors, refitted against the stored item vectors."""
     data = DataFolder(spark, data_dir)

@@ -46,6 +46,31 @@ FACTOR_RECOMMEND = statement(
     FROM scored ANTI JOIN train USING (user_id, item_id) QUALIFY place <= 10""",
 )
 
+RECOMMENDATION_HIT_RATE = statement(
+    TRAIN,
+    TEST,
+    STORED_MODEL,
+    """liked AS (
+        SELECT DISTINCT user_id, item_id FROM test SEMI JOIN u USING (user_id) SEMI JOIN i USING (item_id)
+        ANTI JOIN train USING (user_id, item_id) WHERE rating >= 4)""",
+    "judged AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY ALL)",
+    "raters AS (SELECT item_id, count(DISTINCT user_id) AS n FROM train GROUP BY ALL)",
+    f"""candidates AS (
+        SELECT user_id, item_id, n_liked, round({DOT}, 9) AS score, coalesce(n, 0) AS popularity
+        FROM judged JOIN u USING (user_id) CROSS JOIN i LEFT JOIN raters USING (item_id)
+        ANTI JOIN train USING (user_id, item_id))""",
+    "methods AS (FROM (VALUES ('factors'), ('popular')) methods(method))",
+    """lists AS MATERIALIZED (
+        FROM methods, candidates QUALIFY row_number() OVER (
+            PARTITION BY method, user_id ORDER BY if(method = 'factors', score, popularity) DESC, item_id) <= 10)""",
+    "marked AS (FROM lists LEFT JOIN (SELECT *, 1 AS hit FROM liked) USING (user_id, item_id))",
+    select="""
+    SELECT method, count(DISTINCT user_id) AS n_users, count(hit) AS n_hits, count(DISTINCT item_id) AS n_items,
+           count(DISTINCT user_id) FILTER (hit = 1) / nullif(n_users, 0) AS hit_rate,
+           sum(coalesce(hit, 0) / n_liked) / n_users AS recall, avg(popularity) AS mean_popularity
+    FROM methods LEFT JOIN marked USING (method) GROUP BY method""",
+)
+
 FACTOR_FOLD_IN = statement(
     TRAIN,
     STORED_MODEL,

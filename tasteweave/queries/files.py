@@ -1,35 +1,27 @@
 """Queries that read or write text files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteweave.operators import lines
-from tasteweave.plans import recommenders, uploads
+from tasteweave.plans import recommenders, uploads, validation
 from tasteweave.plans.inputs import Loading
 from tasteweave.queries.inputs import DataFolder
+from tasteweave.queries.reports import reported_rows
 from tasteweave.sources import exports, text
 from tasteweave.sources.scratch import scratch_path
 
 
-def _rows(job: recommenders.JobResult) -> DataFrame:
-    folder = scratch_path(job.rows.sparkSession, "report")
-    job.store_report(folder)
-    logging.getLogger(__name__).warning("the job's report is in %s until the application ends", folder)
-    return job.rows
-
-
 def user_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood recommender from text files to a sorted export, as read back."""
     paths = DataFolder(spark, data_dir).train_and_test_files()
-    return _rows(recommenders.run_user_cf(spark, *paths, scratch_path(spark, "predictions")))
+    return reported_rows(recommenders.run_user_cf(spark, *paths, scratch_path(spark, "predictions")))
 
 
 def user_cf_job_legacy_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on the train file as older loaders saw it, to reproduce their predictions."""
     paths = DataFolder(spark, data_dir).train_and_test_files()
     output_path = scratch_path(spark, "predictions")
-    return _rows(recommenders.run_user_cf(spark, *paths, output_path, loading=Loading(legacy_header=True)))
+    return reported_rows(recommenders.run_user_cf(spark, *paths, output_path, loading=Loading(legacy_header=True)))
 
 
 def user_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +32,7 @@ def user_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor recommender from text files to a sorted export, as read back."""
     paths = DataFolder(spark, data_dir).train_and_test_files()
-    return _rows(recommenders.run_als_cf(spark, *paths, scratch_path(spark, "predictions")))
+    return reported_rows(recommenders.run_als_cf(spark, *paths, scratch_path(spark, "predictions")))
 
 
 def als_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +42,18 @@ def als_cf_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of users in the panel's file, with both co-rated means and the weight."""
-    return _rows(recommenders.run_dense_similarity(spark, DataFolder(spark, data_dir).text_file("panel_lines")))
+    return reported_rows(recommenders.run_dense_similarity(spark, DataFolder(spark, data_dir).text_file("panel_lines")))
+
+
+def dense_similarity_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of users in the panel's file, and the whole rating lists of the first two."""
+    return recommenders.run_panel_report(spark, DataFolder(spark, data_dir).text_file("panel_lines")).rows
+
+
+def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A train and a test file made from the history, with a fifth of each user's items held out, as read back."""
+    history = DataFolder(spark, data_dir).table("train_ratings")
+    return validation.run_holdout_split(history, scratch_path(spark, "train"), scratch_path(spark, "test")).rows
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

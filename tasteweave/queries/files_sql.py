@@ -3,6 +3,7 @@
 from tasteweave.queries.shared_sql import (
     HIGHER_ID_PREDICTIONS,
     SCORES,
+    TRAIN,
     clamped,
     file_ratings,
     parsed,
@@ -39,6 +40,23 @@ DENSE_SIMILARITY_JOB = statement(
     FROM users l JOIN users r ON l.user_id < r.user_id LEFT JOIN w ON a = l.user_id AND b = r.user_id""",
 )
 
+DENSE_SIMILARITY_JOB_REPORT = statement(
+    file_ratings("panel", "panel_lines"),
+    select="""
+    SELECT (SELECT count(DISTINCT user_id) FROM panel) AS n_users, user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY item_id, rating) AS place, item_id, rating
+    FROM panel QUALIFY dense_rank() OVER (ORDER BY user_id) <= 2""",
+)
+
+HOLDOUT_SPLIT_JOB = statement(
+    TRAIN,
+    r"history AS (FROM train WHERE NOT regexp_matches(user_id || item_id, '[,\r\n]'))",
+    select="""
+    SELECT if(dense_rank() OVER (PARTITION BY user_id ORDER BY sha256(user_id || ',' || item_id))
+              <= count(DISTINCT item_id) OVER (PARTITION BY user_id) // 5, 'test', 'train') AS origin, *
+    FROM history""",
+)
+
 READ_RATINGS = statement(_TRAIN, select="FROM train")
 
 DROP_HEADER = "SELECT line FROM train_lines WHERE line <> (SELECT arg_min(line, line_no) FROM train_lines)"

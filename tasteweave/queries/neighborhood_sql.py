@@ -1,6 +1,7 @@
 """What the neighbourhood queries return, as DuckDB SQL."""
 
 from tasteweave.queries.shared_sql import (
+    CELLS,
     CLOSEST_FIRST,
     HIGHER_ID_PREDICTIONS,
     MEANS,
@@ -24,6 +25,8 @@ def _predicted_by(votes: str) -> str:
 
 USER_CF = statement(TRAIN, TEST, HIGHER_ID_PREDICTIONS, select="SELECT user_id, item_id, prediction FROM predicted")
 
+APPROX_USER_CF = USER_CF
+
 USER_CF_RESUMABLE = statement(TRAIN, TEST, HIGHER_ID_PREDICTIONS, select="SELECT * EXCLUDE n_ratings FROM predicted")
 
 USER_CF_ALL_NEIGHBORS = _predicted_by("FROM votes")
@@ -106,3 +109,44 @@ USER_CF_TUNING = statement(
     LEFT JOIN tally USING (neighbors, min_shared, user_id, item_id)
     GROUP BY neighbors, min_shared""",
 )
+
+_SHIFTED_MEAN = clamped("mean_rating + coalesce(sum(o.weight * o.deviation) / sum(abs(o.weight)), 0)")
+
+RATER_INFLUENCE = statement(
+    TRAIN,
+    TEST,
+    HIGHER_ID_PREDICTIONS,
+    "cast_votes AS MATERIALIZED (FROM votes WHERE voter_id > user_id)",
+    f"""recounted AS (
+        SELECT v.user_id, v.item_id, v.voter_id, {_SHIFTED_MEAN} AS recount
+        FROM cast_votes v JOIN means m ON m.user_id = v.user_id
+        LEFT JOIN cast_votes o ON o.user_id = v.user_id AND o.item_id = v.item_id AND o.voter_id <> v.voter_id
+        GROUP BY v.user_id, v.item_id, v.voter_id, mean_rating)""",
+    select=f"""
+    SELECT voter_id, count(*) AS n_votes, {snapped("avg(abs(prediction - recount))")} AS mean_shift,
+           {snapped("sqrt(avg(pow(rating - prediction, 2)))")} AS rmse_with,
+           {snapped("sqrt(avg(pow(rating - recount, 2)))")} AS rmse_without
+    FROM test JOIN predicted USING (user_id, item_id) JOIN recounted USING (user_id, item_id) GROUP BY voter_id""",
+)
+
+USER_CF_LEAVE_ONE_OUT = statement(
+    TRAIN,
+    CELLS,
+    MEANS,
+    """shared AS MATERIALIZED (
+        SELECT l.user_id, r.user_id AS voter_id, item_id, l.rating AS x, r.rating AS y
+        FROM cells l JOIN cells r USING (item_id) WHERE l.user_id < r.user_id)""",
+    """ballots AS (
+        SELECT s.user_id, s.item_id, corr(rest.x, rest.y) AS weight, s.y - mean_rating AS deviation
+        FROM shared s JOIN shared rest USING (user_id, voter_id) JOIN means m ON m.user_id = s.voter_id
+        WHERE rest.item_id <> s.item_id GROUP BY s.user_id, s.item_id, s.voter_id, deviation
+        HAVING min(rest.x) < max(rest.x) AND min(rest.y) < max(rest.y) AND abs(weight) > 1e-9)""",
+    "totals AS (SELECT user_id, item_id, max(rating) AS best, sum(rating) AS s, count(*) AS n FROM train GROUP BY ALL)",
+    """own AS (
+        SELECT user_id, item_id, best AS rating, coalesce(sum(s) OVER rest / sum(n) OVER rest, 0) AS mean_rating
+        FROM totals WINDOW rest AS (
+            PARTITION BY user_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))""",
+    select=f"""
+    SELECT user_id, item_id, rating, {snapped(_SHIFTED_MEAN)} AS prediction, count(o.weight) AS n_voters
+    FROM own LEFT JOIN ballots o USING (user_id, item_id) GROUP BY user_id, item_id, rating, mean_rating""",
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteweave.operators import baselines, evaluation, ordering, predictions
+from tasteweave.operators import baselines, evaluation, ordering, popularity, predictions, significance
 from tasteweave.operators.ratings import PAIR, request_pairs, user_means
 from tasteweave.queries.inputs import DataFolder
 
@@ -30,6 +30,12 @@ def bias_baseline_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.bias_baseline(data.train(), request_pairs(data.test()))
 
 
+def popular_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user of train or test, the ten most rated items that they have not rated: a list for newcomers too."""
+    train, test = DataFolder(spark, data_dir).train_and_test()
+    return popularity.recommend_popular(train, for_users=train.union(test))
+
+
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of predicting the global, the user's and the item's mean."""
     return baselines.baseline_errors(*DataFolder(spark, data_dir).train_and_test())
@@ -58,3 +64,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how well the outside scores order their test items, as NDCG at 10."""
     return evaluation.ranking_quality(*DataFolder(spark, data_dir).predictions_and_test())
+
+
+def rmse_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside scores' RMSE less the stored factor model's, with a 95% interval from resampling users."""
+    data = DataFolder(spark, data_dir)
+    return significance.gap_to_model(data.predictions(), data.stored_model(), data.test())

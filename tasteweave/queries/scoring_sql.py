@@ -97,3 +97,14 @@ RANKING_QUALITY = statement(
                / nullif(sum(gain / log2(ideal_place + 1)) FILTER (ideal_place <= 10), 0) AS ndcg
     FROM placed GROUP BY user_id HAVING count(*) >= 2""",
 )
+
+POPULAR_RECOMMEND = statement(
+    TRAIN,
+    TEST,
+    "users AS (SELECT user_id FROM train UNION SELECT user_id FROM test)",
+    "items AS (SELECT item_id, count(DISTINCT user_id) AS popularity FROM train GROUP BY ALL)",
+    select="""
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY popularity DESC, item_id)::INT AS place,
+           item_id, popularity
+    FROM users CROSS JOIN items ANTI JOIN train USING (user_id, item_id) QUALIFY place <= 10""",
+)
