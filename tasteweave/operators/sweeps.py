@@ -1,5 +1,6 @@
 """Support for algorithms that pass values back and forth between users and items."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tasteweave.operators.ratings import KINDS, OTHER_KIND
 from tasteweave.operators.skew import SALT, Salting, broadcast_limit
+from tasteweave.session import fixed_width_session, in_session
 from tasteweave.settings import shuffle_width, tasks_for
 
 # What a row of values holds besides its numbers: null flags, the code and an array's header.
@@ -20,9 +22,9 @@ class SweepLayout:
     and store results before leaving it. A lost partition is rebuilt from the stored cells.
     """
 
-    def __init__(self, cells: DataFrame, hot_codes: Sequence[int]):
+    def __init__(self, cells: DataFrame, hot_codes: Sequence[int], tasks: int | None = None):
         spark = cells.sparkSession
-        self._tasks = tasks_for(spark, cells.count())
+        self._tasks = tasks or tasks_for(spark, cells.count())
         self._broadcast_limit = broadcast_limit(spark)
         self._saltings = {side: Salting(side, hot_codes, shuffle_width(spark)) for side in KINDS}
         self._cells = {
@@ -54,3 +56,39 @@ class SweepLayout:
         salting = self._saltings[side]
         aligned = salting.replicate(values).repartition(self._tasks, *salting.keys)
         return self._cells[side].join(aligned.hint("shuffle_hash"), salting.keys).drop(SALT)
+
+
+class ChainedSweeps(SweepLayout):
+    """A layout on which several sweeps are written as one SQL query, planned once and run as one job.
+
+    Nothing is broadcast, at any size. The sums of one sweep arrive in the very tasks that hold the cells for the
+    next, so a sweep costs one shuffle of partial sums, and a second, of values, only if members are salted.
+    Its queries run in the session `spark`. A filter on the column `sorted_by` skips most of the cached cells.
+    """
+
+    def __init__(self, cells: DataFrame, hot_codes: Sequence[int], sorted_by: str | None = None):
+        tasks = tasks_for(cells.sparkSession, cells.count())
+        self.spark = fixed_width_session(cells.sparkSession, tasks)
+        super().__init__(in_session(cells, self.spark), hot_codes, tasks)
+        if sorted_by:
+            self._cells = {side: cells.sortWithinPartitions(sorted_by) for side, cells in self._cells.items()}
+        self._views = {side: f"cells_by_{side}_{uuid.uuid4().hex}" for side in KINDS}
+
+    def __enter__(self) -> "ChainedSweeps":
+        for side, view in self._views.items():
+            self._cells[side].persist().createTempView(view)
+        return self
+
+    def __exit__(self, *error) -> None:
+        super().__exit__(*error)
+        for view in self._views.values():
+            self.spark.catalog.dropTempView(view)
+
+    def attach_query(self, side: str, values: str) -> str:
+        """What `attach` gives, as SQL over the query `values`."""
+        salting = self._saltings[side]
+        if salting.hot:
+            last_salt = f"if({side} IN ({', '.join(map(str, salting.hot))}), {salting.n_salts - 1}, 0)"
+            values = f"SELECT *, explode(sequence(0, {last_salt})) AS {SALT} FROM ({values})"
+        joined = f"{self._views[side]} JOIN ({values}) AS attached USING ({', '.join(salting.keys)})"
+        return f"SELECT /*+ SHUFFLE_HASH(attached) */ * FROM {joined}"

@@ -1,17 +1,26 @@
-"""Session defaults, and running independent Spark jobs side by side."""
+"""Session defaults, sessions for long loops, and running independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting wherever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Equal stages of different steps then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 _CONCURRENT_JOBS = 4
 
 
@@ -33,6 +42,35 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULT
             spark.conf.unset(key)
 
 
+def fixed_width_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session with the settings of `spark`, in which a query is planned once and every shuffle has `tasks` tasks.
+
+    It is meant for loops whose sizes have been counted and whose hot keys are salted. Adaptive execution has
+    nothing to add there, yet would plan the rest of the query again, and start a job, after every shuffle.
+    """
+    widths = dict.fromkeys(("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"), str(tasks))
+    settings = {**spark.conf.getAll, **_LOOP_SETTINGS, **widths}
+    return _session_with(spark, frozenset(settings.items()))
+
+
+@lru_cache(maxsize=16)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings - set(session.conf.getAll.items()):
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a frame of another session of this application. Nothing is computed."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
