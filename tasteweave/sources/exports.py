@@ -110,7 +110,10 @@ def _write(ordered: DataFrame, path: str, separator: str, mode: str, single_file
 
 def read_predictions(spark: SparkSession, path: str, separator: str, numbered: bool = False) -> DataFrame:
     """Read an export back. With `numbered`, each row starts with its `line_no` over all parts."""
-    lines = read_numbered_lines(spark, path, F.lit(path)) if numbered else spark.read.text(path).toDF("line")
+    if numbered:
+        lines = read_numbered_lines(spark, path, F.lit(path), headers=False)
+    else:
+        lines = spark.read.text(path).toDF("line")
     cut = lines.withColumn("fields", F.split("line", separator))
     columns = ["fields[0] AS user_id", "fields[1] AS item_id", "double(fields[2]) AS prediction"]
     return cut.selectExpr("line_no", *columns) if numbered else cut.selectExpr(*columns)

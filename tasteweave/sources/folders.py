@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop's file system layer, so that any cluster path works."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -43,14 +45,17 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at `path`, or the files that Spark reads in the folder there, in name order."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The file at `path`, or the files with content in the folder there, in name order, each found when asked for."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no file or folder at {path}")
     if file_system.isFile(location):
-        return [path]
-    return [f"{path}/{name}" for name in names_in(spark, path) if not name.startswith(("_", "."))]
+        yield path
+        return
+    files, last = spark.read.format("binaryFile").load(path).filter("length > 0"), ""
+    while later := files.filter(files.path > last).select("path").orderBy("path").first():
+        yield (last := later.path)
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -6,22 +6,20 @@ one file. That is how a file too large for one writer arrives.
 
 import logging
 from dataclasses import dataclass
-from itertools import compress
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.operators.lines import drop_header, drop_lines_containing, parse_lines, without_valid_text
-from tasteweave.session import map_concurrently
-from tasteweave.sources import folders
+from tasteweave.sources import folders, marks
 from tasteweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Spark's reader strips a byte-order mark from the first line of each file, and from no other line.
-_MARK = "\ufeff"
+_SPLIT = ["path", "block_start"]
+_IN_FILE_ORDER = "OVER (PARTITION BY file_name ORDER BY path, block_start)"
+_HEADER = f"first(first_line) {_IN_FILE_ORDER}"
 
 
 class InvalidLinesError(ValueError):
@@ -44,26 +42,20 @@ def read_records(spark: SparkSession, path: str, legacy_header: bool = False) ->
     "user_id" and then still took the first line for a header, so they lost the first record.
     """
 
-    def lines_of(location: str) -> DataFrame:
-        lines = spark.read.text(location).toDF("line")
+    def kept(lines: DataFrame) -> DataFrame:
         return drop_lines_containing(lines) if legacy_header else lines
 
+    def lines_of(location: str) -> DataFrame:
+        return spark.read.text(location).toDF("line")
+
     # As bytes, a header that is not valid UTF-8 still equals itself after the trip through Python.
-    parts = folders.data_files(spark, path)
-    first_lines = ((part, _first_line(lines_of(part))) for part in parts)
+    first_lines = ((part, _first_line(kept(lines_of(part)))) for part in folders.data_files(spark, path))
     header_part, header = next((found for found in first_lines if found[1] is not None), (None, None))
-    lines = lines_of(path)
     if header is None:
-        return lines
-
-    def opens_with_marked_header(part: str) -> bool:
-        return _has_mark(spark, part) and _first_line(spark.read.text(part).toDF("line")) == header
-
-    if not opens_with_marked_header(header_part):
-        return drop_header(lines, header)
-    look_alikes = lines.filter(F.col("line").cast("binary") == header)
-    unmarked = look_alikes.exceptAll(look_alikes.limit(sum(map(opens_with_marked_header, parts))))
-    return drop_header(drop_header(lines, header), _MARK.encode() + header).union(unmarked)
+        return kept(lines_of(path))
+    if not marks.has_mark(spark, header_part) or _first_line(lines_of(header_part)) != header:
+        return drop_header(kept(lines_of(path)), header)
+    return kept(read_numbered_lines(spark, path, F.lit(path)).filter("NOT is_header").select("line"))
 
 
 def _first_line(lines: DataFrame) -> bytes | None:
@@ -71,10 +63,6 @@ def _first_line(lines: DataFrame) -> bytes | None:
     return first and bytes(first[0])
 
 
-def _has_mark(spark: SparkSession, path: str) -> bool:
-    return folders.first_bytes(spark, path, len(_MARK.encode())) == _MARK.encode()
-
-
 def read_ratings(spark: SparkSession, path: str, strict: bool = False, legacy_header: bool = False) -> RatingsFile:
     """Parse a ratings file once. Invalid lines are set aside and counted, or with `strict` are an error."""
     parsed = materialize(without_valid_text(parse_lines(read_records(spark, path, legacy_header))))
@@ -97,47 +85,46 @@ def with_position(sourced: DataFrame) -> DataFrame:
     return sourced.withColumn("at", F.monotonically_increasing_id())
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, file_name: Column) -> DataFrame:
-    """The `number_lines` of all text under a folder."""
-    sourced = with_source(spark.read.text(folder, recursiveFileLookup=True))
-    return number_lines(materialize(with_position(sourced)), file_name)
+def read_numbered_lines(spark: SparkSession, folder: str, file_name: Column, headers: bool = True) -> DataFrame:
+    """The `number_lines` of all text under a folder, or for text without `headers` just the numbered lines."""
+    tagged = materialize(with_position(with_source(spark.read.text(folder, recursiveFileLookup=True))))
+    if headers:
+        return number_lines(tagged, file_name, folder)
+    return _numbered(tagged, _placed_splits(tagged, file_name)).select("file_name", "line_no", "line")
 
 
-def number_lines(tagged: DataFrame, file_name: Column) -> DataFrame:
-    """(file_name, line_no, line, is_header), numbered from 1, for stored rows of `with_position`.
+def number_lines(tagged: DataFrame, file_name: Column, folder: str) -> DataFrame:
+    """(file_name, line_no, line, is_header), numbered from 1, for stored rows of `with_position` from `folder`.
 
     `file_name` is computed from `path`, and paths with the same name are parts of one file. Lines are
     counted within each input split, and only the splits' totals meet in a window.
 
-    A byte-order mark matters only where a header comes again, so just those files are checked for one.
+    A byte-order mark counts as part of a header. That matters only where the header comes again, so only
+    the parts of those files that open with it are checked for one, and get it back.
     """
-    spark = tagged.sparkSession
-    numbered, splits = _numbered(tagged, file_name, [])
-    repeating = numbered.filter(f"line_no > 1 AND line IN (header, '{_MARK}' || header)").select("file_name").distinct()
-    paths = [row.path for row in splits.filter("block_start = 0").join(repeating, "file_name").select("path").collect()]
-    have_marks = map_concurrently(spark, lambda path: _has_mark(spark, unquote(path)), paths)
-    if marked := list(compress(paths, have_marks)):
-        numbered, _ = _numbered(tagged, file_name, marked)
+    splits = _placed_splits(tagged, file_name)
+    numbered = _numbered(tagged, splits)
+    again = numbered.filter(f"line_no > 1 AND line IN (header, '{marks.MARK}' || header)").select("file_name")
+    openings = splits.filter("block_start = 0 AND first_line = header")
+    suspects = materialize(openings.join(again.distinct(), "file_name", "left_semi").select("path"))
+    if not suspects.isEmpty():
+        marked = marks.marked_files(folder, suspects, tagged).selectExpr("path", "0L AS block_start", "true AS marked")
+        restored = F.expr(f"if(marked, '{marks.MARK}' || first_line, first_line)")
+        splits = splits.join(marked, _SPLIT, "left").withColumn("first_line", restored)
+        numbered = _numbered(tagged, materialize(splits.withColumn("header", F.expr(_HEADER))))
     return numbered.selectExpr("file_name", "line_no", "line", "line = header AS is_header")
 
 
-def _numbered(tagged: DataFrame, file_name: Column, marked: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines with their `line_no` and `header`, the `marked` paths with their mark again, and the splits."""
-    split = ["path", "block_start"]
-    splits = tagged.groupBy(split).agg(*named(n_lines="count(*)", first_at="min(at)", first_line="min_by(line, at)"))
-    mark = F.when(F.col("path").isin(marked) & (F.col("block_start") == 0), _MARK).otherwise("")
-    in_file_order = "OVER (PARTITION BY file_name ORDER BY path, block_start)"
-    placed = splits.withColumns({"file_name": file_name, "mark": mark}).selectExpr(
-        *split,
-        "file_name",
-        "first_at",
-        "mark",
-        f"first(mark || first_line) {in_file_order} AS header",
-        f"sum(n_lines) {in_file_order} - n_lines - first_at + 1 AS shift",
-    )
-    placed = materialize(placed)
-    restored = "if(at = first_at, mark || line, line) AS line"
-    return tagged.join(placed, split).selectExpr("file_name", "at + shift AS line_no", restored, "header"), placed
+def _placed_splits(tagged: DataFrame, file_name: Column) -> DataFrame:
+    """Each input split with its first line, its file's `header`, and the `shift` from `at` to the line number."""
+    splits = tagged.groupBy(_SPLIT).agg(*named(n_lines="count(*)", first_at="min(at)", first_line="min_by(line, at)"))
+    shift = f"sum(n_lines) {_IN_FILE_ORDER} - n_lines - first_at + 1 AS shift"
+    return materialize(splits.withColumn("file_name", file_name).selectExpr("*", f"{_HEADER} AS header", shift))
+
+
+def _numbered(tagged: DataFrame, splits: DataFrame) -> DataFrame:
+    line = "if(at = first_at, first_line, line) AS line"
+    return tagged.join(splits, _SPLIT).selectExpr("file_name", "at + shift AS line_no", line, "header")
 
 
 def upload_name(spark: SparkSession, inbox: str) -> Column:

@@ -51,7 +51,7 @@ def ingest_uploads(spark: SparkSession, inbox: str, folder: str, interval: str |
     file_name = text.upload_name(spark, inbox)
 
     def handle(lines: DataFrame, label: str) -> None:
-        valid, failing = split_uploads(text.number_lines(lines, file_name))
+        valid, failing = split_uploads(text.number_lines(lines, file_name, inbox))
         ratings.append(valid, label)
         quarantine.append(failing, label)
 
@@ -138,7 +138,7 @@ def refresh_factors(
         factors.replace(online.initial_state(model))
 
     def handle(events: DataFrame, label: str) -> None:
-        state = materialize(factors.read_for(distinct_ids(events)))
+        state = factors.read_for(distinct_ids(events))
         forecasts, state = online.forecast_and_learn(state, events, typical, model.rank)
         scored.append(forecasts, label)
         factors.merge(state, label)

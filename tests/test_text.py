@@ -1,12 +1,13 @@
 """Reading and writing text. The damaged lines here are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 
 from tasteweave.operators.lines import mark_headers
 from tasteweave.plans import uploads
-from tasteweave.sources import exports
+from tasteweave.sources import exports, folders
 from tasteweave.sources.stored import StoredTable
 from tasteweave.sources.tables import SCHEMAS
 from tasteweave.sources.text import InvalidLinesError, read_ratings, read_records, read_uploads
@@ -98,6 +99,22 @@ def test_all_readers_count_a_byte_order_mark_as_part_of_the_header(spark, tmp_pa
     assert_rows(StoredTable(spark, f"{tmp_path}/job/quarantine").read().select("line"), invalid)
 
 
+def test_marks_of_many_files_are_found_without_opening_any_from_the_driver(small_splits, tmp_path, monkeypatch):
+    monkeypatch.delattr(folders, "first_bytes")
+    body, expected = [HEADER, *["u,\ufeff\ufeff\ufeffi,4"] * 150, "\ufeff" + HEADER], []
+    for n_marks, (suffix, encoded) in product(range(3), [("csv", bytes), ("csv.gz", gzip.compress)]):
+        lines, name = ["\ufeff" * n_marks + HEADER, *body], f"é {n_marks}+%.{suffix}"
+        (tmp_path / name).write_bytes(encoded("\r\n".join(lines).encode()))
+        expected += [(name, number, line, line == lines[0]) for number, line in enumerate(lines, 1)]
+    assert_rows(read_uploads(small_splits, str(tmp_path)), expected)
+
+
+def test_each_part_that_opens_with_the_marked_header_loses_it(spark, tmp_path):
+    for number, mark in enumerate(["\ufeff", "", "\ufeff"]):
+        write_lines(tmp_path / f"part-{number}", mark + HEADER, f"u,i,{number}")
+    assert_rows(read_records(spark, str(tmp_path)), [("u,i,0",), (HEADER,), ("u,i,1",), ("u,i,2",)])
+
+
 def test_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ratings(spark, str(tmp_path / "missing.csv"))
