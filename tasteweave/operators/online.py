@@ -1,11 +1,13 @@
 """Learning factors from batches of new ratings, without revisiting earlier ones.
 
 The state of a user or an item is its vector and the running sum of its normal equations, as in
-recursive least squares. A batch adds its own equations, set up against the other side's current
+recursive least squares. A step adds its own equations, set up against the other side's current
 vectors, and each member that it names is solved again.
-"""
 
-from functools import reduce
+A step is one job that stores one *delta*: the new state of its own members, each addressed to the next
+step that names that member. The row addressed to a step is therefore the state just before it, and all
+forecasts are made at the end, by one join of the events to the deltas.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from tasteweave.functions import named
 from tasteweave.functions.vectors import array_of, components
 from tasteweave.operators import ridge
 from tasteweave.operators.factors import FactorModel
-from tasteweave.operators.ids import distinct_ids
-from tasteweave.operators.ratings import MEMBER, OTHER_KIND, cell_statistics, of_kind
-from tasteweave.operators.skew import lookup
-from tasteweave.sources.scratch import materialize
+from tasteweave.operators.ratings import KINDS, MEMBER, OTHER_KIND, by_member, of_kind
+from tasteweave.operators.skew import hot_keys, lookup_both
+from tasteweave.operators.sweeps import ChainedSweeps
+from tasteweave.sources.scratch import materialize, scratch_path, with_row_ids
 
 # How firmly a member is tied to its starting vector: a stored one, or the typical one of its kind.
 STORED_STRENGTH = 4.0
@@ -28,11 +30,6 @@ def initial_state(model: FactorModel) -> DataFrame:
     return _tied_to_features(model.factors(), model.rank, STORED_STRENGTH)
 
 
-def state_for(state: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The rows of `state` for the users and items in `ratings`."""
-    return materialize(state.join(distinct_ids(ratings), MEMBER, "left_semi"))
-
-
 def typical_vectors(model: FactorModel) -> DataFrame:
     """(kind, typical): the mean vector of the model's users, and that of its items."""
     mean = array_of(f"avg({x})" for x in components("features", model.rank))
@@ -44,45 +41,88 @@ def forecast_and_learn(
 ) -> tuple[DataFrame, DataFrame]:
     """Take `events` in the order of their `step`: predict each step from the state so far, then learn from it.
 
-    Returns the events with their `prediction` in place of the step, and the state after the last step.
+    Returns the events with their `prediction` in place of the step, and the last state of their members.
     """
-    steps = sorted(row.step for row in events.select("step").distinct().collect())
-    scored = [events.limit(0).drop("step").selectExpr("*", "double(NULL) AS prediction")]
-    for step in steps:
-        due = events.filter(F.col("step") == step).drop("step")
-        own = state_for(state, due)
-        scored.append(materialize(FactorModel.of_factors(own, rank).predict(due, keep_cold=True)))
-        state = materialize(learn(own, due, typical, rank).unionByName(state.join(own, MEMBER, "left_anti")))
-    return reduce(DataFrame.union, scored), state
-
-
-def learn(state: DataFrame, ratings: DataFrame, typical: DataFrame, rank: int) -> DataFrame:
-    """The new state of every member in `ratings`, given their `state_for` these ratings.
-
-    Users are solved first and items against the new user vectors, so an error is not corrected twice.
+    members = with_row_ids(_first_states(state, events, typical, rank), "code")
+    users, items = (of_kind(members, kind, f"code AS {kind}") for kind in KINDS)
+    coded = materialize(lookup_both(events, users, items, repeats=True))
+    cells = coded.groupBy("step", *KINDS).agg(*named(n_rows="double(count(*))", row_mean="avg(rating)"))
+    turns = members.selectExpr("code AS user", "code AS item", "steps", "posexplode(steps) AS (turn, step)")
+    turns = turns.selectExpr("step", *KINDS, "get(steps, turn + 1) AS next_step")
+    links = materialize(cells.unionByName(turns, allowMissingColumns=True))
+    states = _learn(members.drop(*MEMBER, "steps"), links, rank)
+
+    # One model in which a member has a vector of its own for each of its steps.
+    vectors = states.filter("forecasts AND step IS NOT NULL").selectExpr("step || ' ' || code", "features")
+    model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"), rank)
+    event = F.struct(*events.drop("step").columns).alias("event")
+    requests = coded.select(event, *named(user_id="step || ' ' || user", item_id="step || ' ' || item"))
+    last = members.select(*MEMBER, "code").join(states.filter("step IS NULL"), "code")
+    forecasts = model.predict(requests, keep_cold=True).select("event.*", "prediction")
+    return forecasts, last.select(*MEMBER, "features", "sums.*")
+
+
+def _first_states(state: DataFrame, events: DataFrame, typical: DataFrame, rank: int) -> DataFrame:
+    """Each member of `events`, with its equations as `sums` and all its `steps`, addressed to the first.
+
+    A newcomer starts at the `typical_vectors` of its kind, or at all ones if there is none. That start
+    `forecasts` nothing.
     """
-    members = materialize(state.unionByName(_newcomers(state, ratings, typical, rank)))
-    cells = materialize(cell_statistics(ratings))
+    agendas = by_member(events, "step").groupBy(MEMBER).agg(*named(steps="sort_array(collect_set(step))"))
+    members = agendas.join(state, MEMBER, "left").join(F.broadcast(typical), "kind", "left")
     equations = list(ridge.equation_columns(rank))
-
-    def refit(kind: str, others: DataFrame) -> DataFrame:
-        key, other_kind = f"{kind}_id", OTHER_KIND[kind]
-        rows = lookup(cells, of_kind(others, other_kind, "features"), f"{other_kind}_id", key)
-        added = ridge.normal_equations(rows, [key], rank, reg=0.0).drop("n_ratings")
-        parts = added.union(of_kind(members, kind, *equations))
-        sums = parts.groupBy(key).agg(*named(**{name: f"sum({name})" for name in equations}))
-        solved = ridge.solve(sums.selectExpr("*", f"struct({', '.join(equations)}) AS sums"), rank)
-        return solved.selectExpr(f"'{kind}' AS kind", f"{key} AS id", "features", "sums.*")
-
-    users = materialize(refit("user", members))
-    return users.union(refit("item", users))
-
-
-def _newcomers(state: DataFrame, ratings: DataFrame, typical: DataFrame, rank: int) -> DataFrame:
-    """Members without a state start at the `typical_vectors` of their kind, or at all ones if there is none."""
-    new = distinct_ids(ratings).join(state, MEMBER, "left_anti").join(F.broadcast(typical), "kind", "left")
-    started = new.selectExpr(*MEMBER, f"coalesce(typical, array_repeat(1D, {rank})) AS features")
-    return _tied_to_features(started, rank, NEWCOMER_STRENGTH)
+    started = members.selectExpr(
+        *MEMBER,
+        "steps",
+        "string(steps[0]) AS step",
+        "features IS NOT NULL AS forecasts",
+        f"coalesce(features, typical, array_repeat(1D, {rank})) AS features",
+        f"struct({', '.join(equations)}) AS known",
+    )
+    sums = F.struct(*named(**{name: f"coalesce(known.{name}, {name})" for name in equations}))
+    return _tied_to_features(started, rank, NEWCOMER_STRENGTH).withColumn("sums", sums).drop("known", *equations)
+
+
+def _learn(first_states: DataFrame, links: DataFrame, rank: int) -> DataFrame:
+    """The `first_states` and the deltas of all steps, given as `links` each step's cells and its members' turns.
+
+    Like a carry in a binary counter, a delta also takes over the rows that still wait in the last few, as copies
+    that forecast nothing. So a step reads, and a row is rewritten, a number of times logarithmic in the steps.
+    """
+    spark, schema = links.sparkSession, first_states.schema
+    steps = sorted(row.step for row in links.select("step").distinct().collect())
+    paths = [scratch_path(spark, "delta") for _ in range(len(steps) + 1)]
+    first_states.sortWithinPartitions("step").write.parquet(paths[0])
+    pending = paths[:1]
+    # As text, a step stays out of the generated code, which is then compiled once for all steps.
+    by_name = links.withColumn("step", F.col("step").cast("string"))
+    with ChainedSweeps(by_name, hot_keys(links, *KINDS), sorted_by="step") as layout:
+        reader = layout.spark.read.schema(schema)
+        for number, step in enumerate(steps, 1):
+            delta = layout.spark.sql(_step_query(layout, step, rank), states=reader.parquet(*pending))
+            if absorbed := [pending.pop() for _ in range((number & -number).bit_length() - 1)]:
+                waiting = reader.parquet(*absorbed).filter(f"bigint(step) > {step}")
+                delta = delta.unionByName(waiting.withColumn("forecasts", F.lit(False)))
+            delta.write.parquet(paths[number])
+            pending.append(paths[number])
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _step_query(layout: ChainedSweeps, step: int, rank: int) -> str:
+    """The delta of one step, as SQL over the table `{states}`.
+
+    Users are solved first and items against the new user vectors, so an error is not corrected twice. In both
+    sweeps a member's turn, which links it to itself, brings along the equations that it has so far.
+    """
+    terms = ridge.terms(rank, reg=0.0)
+    sums = ", ".join(f"sum(if(user = item, sums.{name}, {term})) AS {name}" for name, term in terms.items())
+    query = f"SELECT code AS item, features, sums FROM {{states}} WHERE step = '{step}'"
+    for kind in KINDS:
+        rows = f"{layout.attach_query(OTHER_KIND[kind], query)} WHERE step = '{step}'"
+        summed = f"SELECT {kind}, max(next_step) AS due, {sums} FROM ({rows}) GROUP BY {kind}"
+        kept = f"SELECT *, struct({', '.join(terms)}) AS sums FROM ({summed})"
+        query = ridge.solve_query(kept, [kind, "due", "sums"], rank)
+    return f"SELECT item AS code, string(due) AS step, true AS forecasts, features, sums FROM ({query})"
 
 
 def _tied_to_features(members: DataFrame, rank: int, strength: float) -> DataFrame:

@@ -4,11 +4,15 @@ import math
 import os
 import uuid
 from functools import partial
+from itertools import product
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tasteweave.operators import online
 from tasteweave.operators.factors import FactorModel
+from tasteweave.operators.ratings import KINDS, OTHER_KIND
 from tasteweave.queries import live
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.queries.shared_sql import EVENTS, statement
@@ -17,7 +21,18 @@ from tasteweave.sources.tables import SCHEMAS
 from tasteweave.streaming import jobs
 from tasteweave.streaming.feed import read_feed
 from tests import examples
-from tests.support import FEED, HEADER, arrow_table, assert_rows, event, frame, sql_over, write_lines, write_tables
+from tests.support import (
+    FEED,
+    HEADER,
+    RATINGS,
+    arrow_table,
+    assert_rows,
+    event,
+    frame,
+    sql_over,
+    write_lines,
+    write_tables,
+)
 
 
 def forget_last_batch(folder):
@@ -130,6 +145,38 @@ def test_a_backlog_is_learned_step_by_step_as_if_it_had_come_in_time(spark, tmp_
     assert [row.event_id for row in sorted(backlog) if row.prediction not in (None, 2.0)] == [4, 5]
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_stored_deltas_give_what_recursive_least_squares_gives_in_memory(request, session):
+    session, rng = request.getfixturevalue(session), np.random.default_rng(1)
+    users, items = ["guest"] * 20 + [f"u{n}" for n in range(20)], [f"i{n}" for n in range(30)]
+    days = [-1, 0, 2, 9, 10, 100]
+    events = [(n, *(rng.choice(ids).item() for ids in (users, items, [1.0, 4.0, 5.0], days))) for n in range(90)]
+    stored = {(kind, f"{kind[0]}{n}"): rng.normal(1, 0.3, 3) for kind in KINDS for n in range(12)}
+    typical = {kind: np.mean([x for key, x in stored.items() if key[0] == kind], axis=0) for kind in KINDS}
+    systems, expected = {key: [4 * np.eye(3), 4 * x] for key, x in stored.items()}, []
+
+    def vector(*key):
+        return np.linalg.solve(*systems.setdefault(key, [2 * np.eye(3), 2 * typical[key[0]]]))
+
+    for day in days:
+        due = [(n, {"user": user, "item": item}, rating) for n, user, item, rating, at in events if at == day]
+        for n, ids, _ in due:
+            is_known = all(key in systems for key in ids.items())
+            expected.append((n, float(vector("user", ids["user"]) @ vector("item", ids["item"])) if is_known else None))
+        for (kind, other), (_, ids, rating) in product(OTHER_KIND.items(), due):
+            _, y = vector(kind, ids[kind]), vector(other, ids[other])
+            gram, moment = systems[kind, ids[kind]]
+            systems[kind, ids[kind]] = [gram + np.outer(y, y), moment + rating * y]
+
+    vectors = [(*key, x.tolist()) for key, x in stored.items()]
+    start = FactorModel.of_factors(frame(session, vectors, "kind string, id string, features array<double>"))
+    feed = frame(session, events, f"event_id bigint, {RATINGS}, step bigint")
+    forecasts, state = online.forecast_and_learn(online.initial_state(start), feed, online.typical_vectors(start), 3)
+    assert_rows(forecasts.select("event_id", "prediction"), expected)
+    named = {key for row in events for key in zip(KINDS, row[1:3])}
+    assert_rows(state.select("kind", "id", "features"), [(*key, vector(*key).tolist()) for key in named])
+
+
 def test_the_query_forecasts_from_the_ratings_of_the_day_before(spark, tmp_path):
     feed = [event(1, "new", "i", 1.0), *[event(number, "new", "i", 1.0, day=2) for number in range(2, 14)]]
     vectors = {"user_vectors": [("u", [1.0, 1.0, 0.0])], "item_vectors": [("i", [1.0, 1.0, 1.0])]}
