@@ -142,8 +142,10 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> None:
 def _refresh_graph(spark: SparkSession, args: Namespace) -> None:
     """Apply Parquet feed events to a stored matrix and similarity graph, built from the ratings on first use."""
     graph = StoredGraph(spark, args.folder)
-    if not graph.edges.exists():
-        graph.start_from(_ratings(spark, args.ratings))
+    if not graph.matrix.table.exists():
+        graph.matrix.start_from(_ratings(spark, args.ratings))
+    if not graph.exists():
+        graph.build()
     print(f"Edges changed: {graph.apply(spark.read.parquet(args.feed)).count()}")
 
 

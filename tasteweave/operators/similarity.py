@@ -128,32 +128,23 @@ def sparse_similarity(ratings: DataFrame, touching: DataFrame | None = None) ->
     return matrix.name_pairs(coded_graph(matrix, touching=touching)).selectExpr(*EDGE)
 
 
-def similarity_of_pairs(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The edges of the graph of `cells` among the given distinct pairs, at a cost that follows those pairs.
+def shared_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each of some distinct pairs once per item that it shares in `cells`, at a cost that follows those pairs.
 
-    Each pair walks the cells of its less active user and probes those of the other.
+    Adds both users' `rating` and `base`, with the suffixes `_a` and `_b`. Each pair walks the cells of its less
+    active user and probes those of the other.
     """
     users = materialize(pairs.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct())
     cells = materialize(lookup(cells.select(*PAIR, "rating"), users, "user_id", "item_id", "left_semi"))
     figures = materialize(cells.groupBy("user_id").agg(*named(n_cells="count(*)", base=BASE)))
     a, b = (figures.toDF(f"user_{end}", f"n_cells_{end}", f"base_{end}") for end in "ab")
-    walks = lookup_both(pairs, a, b, on=USER_PAIR).selectExpr(
-        *[
-            f"if(n_cells_a <= n_cells_b, {name}_{end}, {name}_{other}) AS {name}_{end}"
-            for name in ("user", "base")
-            for end, other in ("ab", "ba")
-        ]
-    )
-    own, theirs = (cells.toDF(f"user_{end}", "item_id", f"rating_{end}") for end in "ab")
-    walked = tiled_join(materialize(walks), own, ["user_a"], ("user_b", "item_id"))
-    shared = lookup_pair(walked, theirs, ["user_b", "item_id"], "user_a", hot_keys(cells, *PAIR))
-    levels = shared.select(
-        *named(user_a="least(user_a, user_b)", user_b="greatest(user_a, user_b)"),
-        *named(level_a="rating_a - base_a", level_b="rating_b - base_b"),
-    )
-    sums = named(**{name: f"sum({term})" for name, term in pearson.SINGLE_TERMS.items()})
-    edges = with_weight(levels.groupBy(USER_PAIR).agg(*sums)).filter("weight != 0")
-    return edges.selectExpr(*USER_PAIR, "n AS n_corated", "weight")
+    sized = lookup_both(pairs, a, b, on=USER_PAIR).selectExpr("*", "n_cells_a <= n_cells_b AS a_walks")
+    walks = sized.select("*", *named(walker="if(a_walks, user_a, user_b)", other="if(a_walks, user_b, user_a)"))
+    walked = tiled_join(materialize(walks), cells.toDF("walker", "item_id", "own"), ["walker"], ("other", "item_id"))
+    theirs = cells.toDF("other", "item_id", "theirs")
+    shared = lookup_pair(walked, theirs, ["other", "item_id"], "walker", hot_keys(cells, *PAIR))
+    ratings = named(rating_a="if(a_walks, own, theirs)", rating_b="if(a_walks, theirs, own)")
+    return shared.select(*pairs.columns, *ratings, "base_a", "base_b")
 
 
 def item_similarity(ratings: DataFrame) -> DataFrame:

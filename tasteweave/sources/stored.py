@@ -133,11 +133,15 @@ class KeyedTable(StoredTable):
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is among `keys`, which must have the types of the table's own."""
-        buckets = keys.selectExpr(self._bucket).distinct().take(_MOST_BUCKETS_NAMED + 1)
+        keys = keys.select(self.keys).distinct()
+        return self.read_around(keys).join(keys, self.keys, "left_semi")
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of `read_for` among others of the same buckets, for a caller that joins them to the keys anyway."""
+        buckets = keys.selectExpr(self._bucket).take(_MOST_BUCKETS_NAMED + 1)
         listed = ", ".join(str(row[0]) for row in buckets) or "NULL"
         wanted = f"_bucket IN ({listed})" if len(buckets) <= _MOST_BUCKETS_NAMED else "true"
-        rows = self._combined(self._in_force(), wanted).filter("NOT deleted").drop("deleted")
-        return rows.join(keys.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._combined(self._in_force(), wanted).filter("NOT deleted").drop("deleted")
 
     @property
     def _bucket(self) -> str:
@@ -163,13 +167,13 @@ class KeyedTable(StoredTable):
         newest = changes.selectExpr("*", age).filter("_age = 1").drop("_version", "_age")
         return newest.unionByName(base.join(changes, self.keys, "left_anti"))
 
-    def keys_merged_since(self, number: int) -> DataFrame:
-        """The keys that were merged after version `number`, once for each merge."""
+    def changes_since(self, number: int) -> DataFrame:
+        """The last row of each key that was merged after version `number`, with its `deleted` flag."""
         later = [version for version in self.versions if version.number > number]
         if len(later) < self.versions[-1].number - number:
             raise FileNotFoundError(f"some versions of {self.path} after {number} have been removed")
-        merges = [version.path for version in later if version.kind == "merge"]
-        return (self.spark.read.parquet(*merges) if merges else self.read().limit(0)).select(self.keys)
+        merges = [version for version in later if version.kind == "merge"]
+        return self._combined(merges) if merges else self.read_with_deleted().limit(0)
 
     def _rows(self) -> DataFrame:
         return self.read_with_deleted().filter("NOT deleted").drop("deleted")

@@ -46,10 +46,10 @@ def test_merged_keys_are_listed_in_full_or_not_at_all(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for key in (10, 20, 30):
         table.merge(frame(spark, [(key, "value")], ROWS))
-    assert_rows(table.keys_merged_since(1), [(20,), (30,)])
+    assert_rows(table.changes_since(1), [(20, "value", False), (30, "value", False)])
     Path(table.versions[1].path, "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
-        KeyedTable(spark, str(tmp_path), ["key"]).keys_merged_since(1)
+        KeyedTable(spark, str(tmp_path), ["key"]).changes_since(1)
 
 
 def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path):
