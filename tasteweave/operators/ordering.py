@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
+from tasteweave.session import with_defaults
 from tasteweave.sources.scratch import materialize
 
 
@@ -29,6 +30,12 @@ def top_k(rows: DataFrame, by: str, order: str, k: int) -> DataFrame:
     return rows.withColumn("place", place).filter(f"place <= {k}")
 
 
+def stored_top_k(rows: DataFrame, by: str, order: str, k: int) -> DataFrame:
+    """`top_k`, computed now, with the limit applied before the shuffle for any `k`."""
+    with with_defaults(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(k, 1000))}):
+        return materialize(top_k(rows, by, order, k))
+
+
 def number_rows(rows: DataFrame, by: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each of a few large groups from 0 in the given order, as the bigint column `name`.
 
