@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.llm import (
+    clustering,
+    collocations,
     decontamination,
     licenses,
     line_dedup,
@@ -15,9 +17,10 @@ from tasteweave.llm import (
     url_filter,
     warc,
 )
+from tasteweave.llm.language_id import LanguageModel
 from tasteweave.llm.tables import read_table
 from tasteweave.llm.tokens import Vocabulary
-from tasteweave.sources.scratch import scratch_path
+from tasteweave.sources.scratch import materialize, scratch_path
 
 URL_RULES = (
     ("block", "net", "/"),
@@ -80,3 +83,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, learned from the three quarters of the documents that are not `held_out`."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    judged = LanguageModel.fit(docs.filter("NOT held_out")).identify(docs.select("doc_id", "held_out", "text"))
+    return judged.selectExpr("doc_id", "held_out", "nearest_language AS lang_pred", "score", "rejected")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 and a digest of its centroid, with distance and inertias: null past 64 bits."""
+    clusters = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    summary = materialize(clusters.summary())
+    inertia = summary.selectExpr("try_sum(cluster_inertia)").scalar()
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    per_cluster = F.broadcast(summary.withColumns({"inertia": inertia, "centroid_sha256": digest}))
+    figures = [F.col(name).try_cast("bigint") for name in ("distance", "cluster_inertia", "inertia")]
+    return clusters.members.join(per_cluster, "cluster").select("vec_id", "cluster", *figures, "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, among those of two to five words that occur a hundred times."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))

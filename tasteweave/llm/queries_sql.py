@@ -49,3 +49,63 @@ SELECT page_id, host, path, domain || prefix AS rule, verdict
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
 """
+
+
+def _assignment(number: int) -> str:
+    return f"""
+assigned_{number} AS MATERIALIZED (
+    SELECT vec_id, x, cluster, c, list_sum([(x[i] - c[i]) * (x[i] - c[i]) FOR i IN range(1, 65)]) AS distance
+    FROM kept, centroids_{number} QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1)"""
+
+
+def _round(number: int) -> str:
+    return f"""{_assignment(number)},
+means_{number} AS (
+    SELECT cluster, i, floor(sum(x[i]) / count(*))::BIGINT AS mean
+    FROM assigned_{number}, range(1, 65) r(i) GROUP BY ALL),
+centroids_{number + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, c) AS c FROM centroids_{number}
+    LEFT JOIN (SELECT cluster, list(mean ORDER BY i) AS moved FROM means_{number} GROUP BY ALL) USING (cluster)),"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, row_number() OVER () AS row_no, [floor(64 * v::DOUBLE)::BIGINT FOR v IN embedding] AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len([v FOR v IN embedding IF isfinite(v)]) = 64),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id) NULLS LAST, x) - 1)::INT AS cluster, x AS c
+    FROM kept QUALIFY cluster < 16),{"".join(map(_round, range(3)))}{_assignment(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia, (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned_3
+"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS piece
+    FROM documents),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f FROM (
+        SELECT lang, unnest([array_to_string(piece[i:i + k - 1], ' ') FOR i IN range(1, len(piece) - k + 2)]) AS phrase
+        FROM pieces, range(1, 6) lengths(k))
+    GROUP BY lang, phrase),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS MATERIALIZED (FROM counts WHERE len(words) > 1 AND f >= 100),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c WHERE NOT EXISTS (
+        FROM candidates longer WHERE longer.lang = c.lang AND longer.f >= c.f AND longer.phrase <> c.phrase
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+weakest AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+        (1000 * c.f::HUGEINT * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

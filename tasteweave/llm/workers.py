@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tasteweave.sources import folders
@@ -36,6 +37,11 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a batch into runs of rows whose `sizes` add up to at most `limit`. A larger row stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

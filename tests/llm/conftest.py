@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,7 +23,10 @@ def _odd_tables() -> dict[str, list[tuple]]:
     htmls = ["<p>one</p>", "<p>twö</p>", None, "", prose(58, 30_000), "WARC/1.1\r\n\r\n"]
     pages = [(100 - n, urls[n % len(urls)], htmls[n % len(htmls)]) for n in range(70)]
     pages += [pages[-1], pages[0], (None, None, None), (None, urls[0], "<p>alone</p>"), (100, urls[1], "<p>other</p>")]
+    vectors = [*np.random.default_rng(0).normal(0, 0.2, (60, 64)).tolist(), *[[0.25] * 64] * 40]
+    vectors += [None, [], [0.5] * 63, [0.5] * 65, *[[0.5] * 63 + [bad] for bad in (None, np.nan, np.inf)]]
     return {
+        "embeddings": [*enumerate(vectors), (0, vectors[0]), (None, vectors[1]), (None, None)],
         "documents": documents,
         "labels": [*[(n, 1, 0) for n in range(30)], (0, 1, 0), (None, 1, 0), (31, None, None), (48, 0, 0)],
         "benchmark": [(1, item), (1, item), (2, None), (3, ""), (None, prose(1002, 20))],
