@@ -1,302 +1,194 @@
 """Finding benchmark items, verbatim or nearly so, inside training documents.
 
-A window as long as an item slides over each document, word by word. Its SimHash is looked up among the items'
-by multi-index hashing (Norouzi, Punjani and Fleet, 2012), which finds every fingerprint within the radius.
-The exact weighted Jaccard similarity of the shingles then decides. Documents are never shuffled: the
-benchmark goes to them, in shards of bounded size that are each indexed in a task.
+A window as long as an item slides over each document, word by word. Its SimHash is looked up among the items' in
+`hamming` blocks, which find every fingerprint within the radius, and the exact weighted Jaccard similarity of the
+shingles then decides.
+
+The corpus is searched once, however large the benchmark is. A `leak_screen` passes on only the stretches in which
+a window could reach the similarity. They meet the items of their size in tiles, where both sides are bounded.
 """
 
-import pickle
-import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tasteweave.functions import named
 from tasteweave.llm.columns import shielded
+from tasteweave.llm.hamming import near_pairs
+from tasteweave.llm.leak_screen import ANY_SIZE, BloomFilter, LeakScreen, filter_keys
 from tasteweave.llm.shingles import Shingles, shingles_of, simhashes
-from tasteweave.llm.workers import ship_package, slices_of, unroll
-from tasteweave.settings import shuffle_width
+from tasteweave.llm.workers import SMALL_BATCHES, decoded, ship_package, unroll
+from tasteweave.operators.skew import lookup
+from tasteweave.session import with_defaults
 from tasteweave.sources.scratch import materialize
 
-_LEAK_FIELDS = {"item_id": "int64", "start": "int64", "end": "int64", "distance": "int64", "similarity": "double"}
-_LEAKS = pa.list_(pa.struct([*_LEAK_FIELDS.items(), ("whole_item", "bool")]))
-_BLOCKS = 8
-_CHARS_AT_ONCE = 1 << 18
-_WINDOWS_AT_ONCE = 1 << 13
-_CANDIDATES_AT_ONCE = 1 << 19
-_PART_BYTES = 1 << 12
+_TILE = ["n_words", "size", "down", "across"]
+_SIZED = [("n_words", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())]
+_SUSPECT = pa.struct(_SIZED)
+_PASSAGE = pa.struct([*_SIZED, ("item_id", pa.int64()), ("whole_item", pa.bool_()), ("keys", pa.list_(pa.int64()))])
+_PLACE = [(name, pa.int64()) for name in ("row", "item_id", "start", "end", "distance", "passage_words")]
+_MATCH = pa.struct([*_PLACE, ("similarity", pa.float64()), ("whole_item", pa.bool_())])
+_DIGEST = "unhex(md5(text))"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    Windows of similarity 0.8 differ from their item in 10 of 64 bits on average, and in more than `radius`
-    once in a thousand times; verbatim ones differ in none. Each line of `min_line_words` words is also
-    sought alone, since earlier cleaning may have cut the item's other lines. `shard_chars` bounds the
-    benchmark text that is broadcast for one pass over the documents, and does not change the result. Only a
-    single text that is longer can exceed it, in a shard of its own.
+    Items are short and a changed word spoils every shingle that holds it, so shingles have two words: then most
+    items of 15 words still reach `min_similarity` after one change. A window at that similarity differs from its
+    item in 11 of 64 bits on average, and a verbatim one in none. Each line of `min_line_words` words is also sought
+    alone, since earlier cleaning may have cut the item's other lines. A passage of fewer than `conclusive_words`
+    can occur by chance. `filter_bytes` and `tile_bytes` bound memory, and do not change the result.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 19
+    shingle_words: int = 2
+    min_similarity: float = 0.75
+    radius: int = 15
     min_line_words: int = 10
-    shard_chars: int = 4_000_000
-
-
-class HammingIndex:
-    """Fingerprints under each of their 8-bit blocks, kept apart by the size of the window they stand for.
-
-    Two fingerprints within `radius` differ by at most `radius // 8` bits in some block, so probing that far
-    around every block misses none.
-    """
-
-    def __init__(self, prints: np.ndarray, sizes: np.ndarray, radius: int):
-        self._prints, self._radius = prints, radius
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // _BLOCKS)
-        self._tables = {}
-        for size in np.unique(sizes).tolist():
-            entries = np.flatnonzero(sizes == size)
-            keys = self._keys(prints[entries])
-            bounds = np.cumsum(np.bincount(keys + 1, minlength=256 * _BLOCKS + 1), dtype=np.int32)
-            self._tables[size] = bounds, entries[np.argsort(keys) // _BLOCKS]
-
-    @staticmethod
-    def _keys(prints: np.ndarray) -> np.ndarray:
-        return (prints.view(np.uint8).reshape(-1, _BLOCKS) + 256 * np.arange(_BLOCKS)).ravel()
-
-    def near(self, prints: np.ndarray, size: int) -> set[tuple[int, int, int]]:
-        """(distance, place in `prints`, entry) for all entries of this size within the radius."""
-        bounds, entries = self._tables[size]
-        keys, key_no = np.unique(self._keys(prints), return_inverse=True)
-        probes = (keys[:, None] ^ self._flips).ravel()
-        n_hits = bounds[probes + 1] - bounds[probes]
-        probe, hit = unroll(n_hits)
-        reached = entries[bounds[probes[probe]] + hit]
-        n_reached = n_hits.reshape(len(keys), -1).sum(axis=1)
-        first_reached = np.cumsum(n_reached) - n_reached
-
-        found = set()
-        for blocks in slices_of(n_reached[key_no], _CANDIDATES_AT_ONCE):
-            block, hit = unroll(n_reached[key_no[blocks]])
-            block += blocks.start
-            query, entry = block // _BLOCKS, reached[first_reached[key_no[block]] + hit]
-            distance = np.bitwise_count(prints[query] ^ self._prints[entry])
-            close = distance <= self._radius
-            found.update(zip(distance[close].tolist(), query[close].tolist(), entry[close].tolist()))
-        return found
-
-
-class BenchmarkIndex:
-    """The passages of one shard of the benchmark: its items and their long lines.
-
-    An item with fewer words than a shingle is one shingle of its own length, in an index for that length.
-    """
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], search: LeakSearch):
-        self.search = search
-        passages = [(item_id, text, True) for item_id, text in items]
-        passages += [(item_id, line, False) for item_id, text in items if "\n" in text for line in text.split("\n")]
-        self.shingles = shingles_of([text for _, text, _ in passages], search.shingle_words)
-        bounds = np.searchsorted(self.shingles.text_no, np.arange(len(passages) + 1)).tolist()
-        line_shingles = max(search.min_line_words - search.shingle_words + 1, 1)
-        self.passages = [
-            (item_id, whole_item, slice(first, last))
-            for (item_id, _, whole_item), first, last in zip(passages, bounds, bounds[1:])
-            if last - first >= (1 if whole_item else line_shingles)
-        ]
-        sizes = np.array([own.stop - own.start for _, _, own in self.passages], np.int64)
-        prints = [simhashes(self.shingles.take(own).vote_sums(), 0, -1)[0] for _, _, own in self.passages]
-        self.sizes = np.unique(sizes).tolist()
-        self.hamming = HammingIndex(np.array(prints, np.uint64), sizes, search.radius)
-        self.occurs = np.zeros(16 << len(self.shingles.hashes).bit_length(), bool)
-        self.occurs[self._slots(self.shingles.hashes)] = True
-        self.vocabulary = np.unique(self.shingles.hashes)
-
-        short = [item for item, first, last in zip(items, bounds, bounds[1:]) if first == last]
-        n_words = np.bincount(shingles_of([text for _, text in short], 1).text_no)
-        self.shorter = [
-            BenchmarkIndex([short[at] for at in np.flatnonzero(n_words == n)], replace(search, shingle_words=n))
-            for n in np.unique(n_words[n_words > 0]).tolist()
-        ]
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self.occurs) - 1)
-
-    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each shingle occurs in the shard. The table of slots spares most of them the search."""
-        known = self.occurs.take(self._slots(hashes))
-        suspects = hashes[known]
-        known[known] = self.vocabulary.take(np.searchsorted(self.vocabulary, suspects), mode="clip") == suspects
-        return known
-
-    def leaks_in(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """For each text, the best window of each item: a whole item before a line, then the most alike."""
-        best: list[dict] = [{} for _ in texts]
-        for index in (self, *self.shorter):
-            for text_no, leak in index._verified(texts):
-                leaks, item_id = best[text_no], leak[0]
-                leaks[item_id] = min(leaks.get(item_id, leak), leak, key=_precedence)
-        return [list(leaks.values()) for leaks in best]
-
-    def _verified(self, texts: Sequence[str]) -> Iterator[tuple[int, tuple]]:
-        """(place in `texts`, leak) for each window that is enough like a passage."""
-        for distance, window, entry in self._windows(shingles_of(texts, self.search.shingle_words)):
-            item_id, whole_item, own = self.passages[entry]
-            similarity = weighted_jaccard(window, self.shingles.take(own))
-            if similarity >= self.search.min_similarity:
-                span = int(window.starts[0]), int(window.ends[-1])
-                yield window.text_no[0], (item_id, *span, distance, similarity, whole_item)
-
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, Shingles, int]]:
-        """(distance, window, entry) for the windows whose fingerprint is near that of a passage."""
-        known = self._is_known(shingles.hashes)
-        if not known.any():
-            return
-        for region, known_there in self._regions(shingles, known):
-            for distance, start, entry in self._candidates(region, known_there):
-                own = self.passages[entry][2]
-                yield distance, region.take(slice(start, start + own.stop - own.start)), entry
-        yield from self._whole_texts(shingles, known)
-
-    def _whole_texts(self, shingles: Shingles, known: np.ndarray) -> Iterator[tuple[int, Shingles, int]]:
-        """A text is itself the window for all longer passages, under the same bound as in `_candidates`."""
-        firsts = np.flatnonzero(np.diff(shingles.text_no, prepend=-1))
-        counts = np.diff(firsts, append=len(known))
-        share = np.add.reduceat(shingles.weights * known, firsts) / np.add.reduceat(shingles.weights, firsts)
-        likely = (counts < self.sizes[-1]) & (share >= self.search.min_similarity)
-        firsts, counts = firsts[likely], counts[likely]
-        windows = [shingles.take(slice(first, first + count)) for first, count in zip(firsts, counts)]
-        prints = np.array([simhashes(window.vote_sums(), 0, -1)[0] for window in windows], np.uint64)
-        for size in self.sizes:
-            shorter = np.flatnonzero(counts < size)
-            if len(shorter):
-                for distance, at, entry in self.hamming.near(prints[shorter], size):
-                    yield distance, windows[shorter[at]], entry
-
-    def _regions(self, shingles: Shingles, known: np.ndarray) -> Iterator[tuple[Shingles, np.ndarray]]:
-        """The shingles within a window's reach of a known one, in overlapping stretches of bounded length."""
-        reach = self.sizes[-1]
-        known_before = np.cumsum(np.pad(known, reach))
-        nearby = np.flatnonzero(known_before[2 * reach :] > known_before[: -2 * reach])
-        for first in range(0, len(nearby), _WINDOWS_AT_ONCE):
-            stretch = nearby[first : first + _WINDOWS_AT_ONCE + reach]
-            yield shingles.take(stretch), known[stretch]
-
-    def _candidates(self, region: Shingles, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(distance, start, entry) for the windows whose fingerprint is near that of a passage of their size.
-
-        A window's similarity to any passage is at most the share of its weight that the shard knows. Those
-        below the threshold would fail verification, so they are not fingerprinted.
-        """
-        votes = region.vote_sums()
-        weight, known_weight = (np.cumsum(np.pad(each, (1, 0))) for each in (region.weights, region.weights * known))
-        for size in self.sizes:
-            share = (known_weight[size:] - known_weight[:-size]) / (weight[size:] - weight[:-size])
-            starts = np.flatnonzero(share >= self.search.min_similarity)
-            starts = starts[region.text_no[starts] == region.text_no[starts + size - 1]]
-            if len(starts):
-                for distance, window, entry in self.hamming.near(simhashes(votes, starts, starts + size), size):
-                    yield distance, starts[window], entry
-
-
-def _precedence(leak: tuple) -> tuple:
-    _, start, end, distance, similarity, whole_item = leak
-    return not whole_item, -similarity, start, end, distance
-
-
-def weighted_jaccard(one: Shingles, other: Shingles) -> float:
-    """The weight that two bags of shingles share, over the weight of their union."""
-    first, second = (Counter(zip(side.hashes.tolist(), side.weights.tolist())) for side in (one, other))
-    shared = sum(weight * count for (_, weight), count in (first & second).items())
-    return shared / (int(one.weights.sum() + other.weights.sum()) - shared)
+    conclusive_words: int = 8
+    filter_bytes: int = 32 << 20
+    tile_bytes: int = 4 << 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """(doc_id, item_id, start, end, distance, similarity, whole_item) for each item that a row of `docs` holds.
-
-    The span is the best window's, in code points. Case, spacing and punctuation are ignored, and texts of
-    any length are searched whole. A document shorter than an item is compared with it as one window, and an
-    item shorter than a shingle is found where all its words stand in a row. A text that is null or has no words
-    matches nothing. Each row of `docs` is searched on its own, repeated or without an id, while items with one
-    id count as one. Other columns are ignored, and if either table is empty so is the result.
-    """
-    found = [docs.select("doc_id", "text", F.inline(scan(F.col("text")))) for scan in _scanners(benchmark, search)]
-    return (found[0] if len(found) == 1 else _best_of_shards(found)).drop("text")
+    """(doc_id, item_id, start, end, distance, similarity, whole_item, conclusive) for each item that a row holds.
 
+    The span is the best window's, in code points: a whole item before a line, then the most alike, then the first.
+    A match is `conclusive` unless it is short and makes up no more than half of the document.
 
-def _best_of_shards(found: Sequence[DataFrame]) -> DataFrame:
-    """Merge the leaks of items whose texts lie in several shards by `_precedence`. Repeated rows tie and all stay."""
-    tagged = [leaks.withColumns({"text": F.xxhash64("text"), "shard": F.lit(no)}) for no, leaks in enumerate(found)]
-    order = "whole_item DESC, similarity DESC, start, end, distance, shard"
-    place = F.expr(f"rank() OVER (PARTITION BY doc_id, text, item_id ORDER BY {order})")
-    return reduce(DataFrame.union, tagged).withColumn("place", place).filter("place = 1").drop("shard", "place")
+    Case, spacing and punctuation are ignored, and texts of any length are searched whole. A document shorter than
+    an item is compared with it as one window, and an item shorter than a shingle is found where all its words stand
+    in a row. A text that is null or has no words matches nothing. Each row of `docs` is searched on its own,
+    repeated or without an id, while items with one id count as one. Other columns are ignored, and if either table
+    is empty so is the result.
+    """
+    return _leaks(docs.select("doc_id", "text"), benchmark, search, "doc_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` finds nothing, unchanged."""
+    """The rows of `docs` in which `find_leaks` finds nothing conclusive, unchanged."""
     rows, restore = shielded(docs, "text")
-    for shard, scan in enumerate(_scanners(benchmark, search)):
-        # Storing the rows between shards keeps a task from holding more than one.
-        rows = (materialize(rows) if shard else rows).filter(F.size(scan(F.col("text"))) == 0)
-    return restore(rows)
-
-
-def _scanners(benchmark: DataFrame, search: LeakSearch) -> Iterator[Callable[[Column], Column]]:
-    """For each shard, a function from a text to its leaks. Shards are split until all are measured to fit."""
-    items = benchmark.selectExpr("item_id", "coalesce(text, '') AS text").distinct()
-    items = items.withColumn("key", F.xxhash64("item_id", "text"))
-
-    def shard_of(n_shards: int) -> Column:
-        return F.pmod("key", F.lit(n_shards))
-
-    def overflows(n_shards: int) -> bool:
-        too_large = F.expr(f"sum(length(text)) > {search.shard_chars} AND min(key) < max(key)")
-        return not items.groupBy(shard_of(n_shards)).agg(too_large.alias("too_large")).filter("too_large").isEmpty()
-
-    n_shards = 1
-    while overflows(n_shards):
-        n_shards += 1 + n_shards // 4
-    parts = _stored_indexes(items.withColumn("shard", shard_of(n_shards)), n_shards, search)
-    shards = sorted(row.shard for row in parts.filter("part_no = 0").select("shard").collect())
-    for shard in shards:
-        stored = b"".join(row.part for row in sorted(parts.filter(F.col("shard") == shard).collect()))
-        yield _scanner(benchmark.sparkSession, pickle.loads(zlib.decompress(stored)))
-    if not shards:
-        yield _scanner(benchmark.sparkSession, BenchmarkIndex([], search))
-
+    leaks = _leaks(rows.select("text"), benchmark, search, f"{_DIGEST} AS digest")
+    contaminated = materialize(leaks.filter("conclusive").select("digest").distinct())
+    return restore(lookup(rows.withColumn("digest", F.expr(_DIGEST)), contaminated, "digest", "*", "left_anti"))
 
-def _stored_indexes(items: DataFrame, n_shards: int, search: LeakSearch) -> DataFrame:
-    """(shard, part_no, part): the index of each shard, built in a task and serialized in small parts."""
 
-    def index(shard: pa.Table) -> pa.Table:
-        pairs = list(zip(shard["item_id"].to_pylist(), shard["text"].to_pylist()))
-        stored = zlib.compress(pickle.dumps(BenchmarkIndex(pairs, search)), 1)
-        parts = [stored[at : at + _PART_BYTES] for at in range(0, len(stored), _PART_BYTES)]
-        return pa.table({"shard": [shard["shard"][0]] * len(parts), "part_no": range(len(parts)), "part": parts})
-
-    ship_package(items.sparkSession)
-    dealt = items.repartition(min(n_shards, shuffle_width(items.sparkSession)), "shard")
-    return materialize(dealt.groupBy("shard").applyInArrow(index, "shard bigint, part_no bigint, part binary"))
-
-
-def _scanner(spark: SparkSession, index: BenchmarkIndex) -> Callable[[Column], Column]:
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, label: str) -> DataFrame:
+    """The rows of `find_leaks`, with the expression `label` to name the document."""
+    spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(index)
+    with with_defaults(spark, SMALL_BATCHES):
+        items = benchmark.select("item_id", "text").distinct()
+        passages = materialize(items.mapInArrow(partial(_passages, search=search), from_arrow_type(_PASSAGE)))
+        screened = _screened(docs, _screen(passages, search))
+        suspects = materialize(screened.selectExpr(label, "length(text) AS n_chars", "row", "found"))
+
+    def verify(runs: pa.Table, of_this_size: pa.Table) -> pa.Table:
+        return pa.Table.from_struct_array(pa.array(_matches(runs, of_this_size, search), _MATCH))
+
+    runs, passages = _tiled(suspects.select("row", F.inline("found")), passages.drop("keys"), search.tile_bytes)
+    matches = runs.groupBy(_TILE).cogroup(passages.groupBy(_TILE)).applyInArrow(verify, from_arrow_type(_MATCH))
+    ranked = "struct(NOT whole_item, -similarity, start, end, distance, similarity, whole_item)"
+    figures = named(best=f"min({ranked})", n_words="max(passage_words)", span="max(end - start)")
+    leaks = matches.groupBy("row", "item_id").agg(*figures).join(suspects, "row")
+    best = [f"best.{name}" for name in ("start", "end", "distance", "similarity", "whole_item")]
+    conclusive = f"n_words >= {search.conclusive_words} OR 2 * span > n_chars AS conclusive"
+    return leaks.selectExpr(suspects.columns[0], "item_id", *best, conclusive)
+
+
+def _passages(batches: Iterable[pa.RecordBatch], search: LeakSearch) -> Iterator[pa.RecordBatch]:
+    """Each item and each of its long lines. An item with fewer words than a shingle is one shingle of its length."""
+    for batch in batches:
+        rows = []
+        for item_id, item in zip(batch["item_id"].to_pylist(), decoded(batch["text"])):
+            for text in [item, *item.split("\n")] if "\n" in item else [item]:
+                n_words = len(shingles_of([text], 1).hashes)
+                if n_words >= (1 if text is item else max(search.min_line_words, 1)):
+                    n_words = min(n_words, search.shingle_words)
+                    own = shingles_of([text], n_words)
+                    keys = np.concatenate([filter_keys(own.hashes, size) for size in (ANY_SIZE, len(own.hashes))])
+                    rows.append((n_words, len(own.hashes), own.to_bytes(), item_id, text is item, keys.view(np.int64)))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _PASSAGE))
+
+
+def _screen(passages: DataFrame, search: LeakSearch) -> LeakScreen:
+    """There are few distinct sizes to collect: n of them take a benchmark of n²/2 words."""
+    sizes, n_keys = defaultdict(list), 0
+    for n_words, size, count in sorted(passages.groupBy("n_words", "size").count().collect()):
+        sizes[n_words].append(size)
+        n_keys += 2 * size * count
+    known = BloomFilter.of(passages.selectExpr("explode(keys) AS key"), n_keys, search.filter_bytes)
+    return LeakScreen(known, dict(sizes), search.min_similarity)
+
+
+def _screened(docs: DataFrame, screen: LeakScreen) -> DataFrame:
+    """The documents in which something is `found`, each with a `row` number. Of equal runs only the first counts."""
+    shared = docs.sparkSession.sparkContext.broadcast(screen)
+
+    def suspects(texts: pa.Array) -> pa.Array:
+        found: list[dict] = [{} for _ in range(len(texts))]
+        for n_words, size, run in shared.value.suspects(decoded(texts)):
+            found[run.text_no[0]].setdefault((n_words, size, run.hashes.tobytes()), (n_words, size, run.to_bytes()))
+        return pa.array([list(runs.values()) for runs in found], pa.list_(_SUSPECT))
+
+    # Marked as non-deterministic only so that the filter below does not evaluate it a second time.
+    scan = F.arrow_udf(suspects, from_arrow_type(pa.list_(_SUSPECT))).asNondeterministic()
+    return docs.withColumns({"found": scan("text"), "row": F.monotonically_increasing_id()}).filter("size(found) > 0")
+
+
+def _tiled(runs: DataFrame, passages: DataFrame, tile_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each size into parts of about `tile_bytes`, and copy each part to all parts of the other."""
+    sized = ["n_words", "size"]
+    both = runs.selectExpr(*sized, "length(shingles) AS down", "0 AS across")
+    both = both.union(passages.selectExpr(*sized, "0", "length(shingles)"))
+    n_parts = named(**{f"n_{axis}": f"ceil(sum({axis}) / {tile_bytes})" for axis in ("down", "across")})
+    grid = F.broadcast(materialize(both.groupBy(sized).agg(*n_parts).filter("n_down > 0")))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        part = f"pmod(xxhash64({', '.join(side.columns)}), n_{own}) AS {own}"
+        return side.join(grid, sized).selectExpr(*side.columns, part, f"explode(sequence(0, n_{other} - 1)) AS {other}")
+
+    return dealt(runs, "down", "across"), dealt(passages, "across", "down")
+
+
+def _matches(runs: pa.Table, passages: pa.Table, search: LeakSearch) -> list[tuple]:
+    """For each run and passage of one tile, the most alike of the windows within the radius, if it is alike enough."""
+    if not len(runs) or not len(passages):
+        return []
+    n_words, size = passages["n_words"][0].as_py(), passages["size"][0].as_py()
+    found, sought = ([Shingles.from_bytes(data) for data in side["shingles"].to_pylist()] for side in (runs, passages))
+    windows, items = ([_window_prints(shingles, size) for shingles in side] for side in (found, sought))
+    run_of, start_of = unroll(np.array(list(map(len, windows))))
+
+    best = {}
+    for window_no, passage, distance in near_pairs(np.concatenate(windows), np.concatenate(items), search.radius):
+        run, start = run_of[window_no], start_of[window_no]
+        window = found[run].take(slice(start, start + size))
+        if (similarity := weighted_jaccard(window, sought[passage])) >= search.min_similarity:
+            match = -similarity, int(window.starts[0]), int(window.ends[-1]), distance
+            best[run, passage] = min(best.get((run, passage), match), match)
+    rows, item_ids, whole = (each.to_pylist() for each in (runs["row"], passages["item_id"], passages["whole_item"]))
+    return [
+        (rows[run], item_ids[passage], *place, size + n_words - 1, -unlikeness, whole[passage])
+        for (run, passage), (unlikeness, *place) in best.items()
+    ]
+
+
+def _window_prints(shingles: Shingles, size: int) -> np.ndarray:
+    starts = np.arange(max(len(shingles.hashes) - size, 0) + 1)
+    return simhashes(shingles.vote_sums(), starts, np.minimum(starts + size, len(shingles.hashes)))
 
-    def leaks(texts: pa.Array) -> pa.Array:
-        texts, found = texts.fill_null(""), []
-        for rows in slices_of(pc.binary_length(texts).to_numpy(), _CHARS_AT_ONCE):
-            found += shared.value.leaks_in(texts[rows].to_pylist())
-        return pa.array(found, _LEAKS)
 
-    return F.arrow_udf(leaks, from_arrow_type(_LEAKS))
+def weighted_jaccard(one: Shingles, other: Shingles) -> float:
+    """The weight that two bags of shingles share, over the weight of their union."""
+    first, second = (Counter(zip(side.hashes.tolist(), side.weights.tolist())) for side in (one, other))
+    shared = sum(weight * count for (_, weight), count in (first & second).items())
+    return shared / (int(one.weights.sum() + other.weights.sum()) - shared)

@@ -23,6 +23,16 @@ class Shingles(NamedTuple):
     def take(self, which) -> "Shingles":
         return Shingles(*(values[which] for values in self))
 
+    def to_bytes(self) -> bytes:
+        """The shingles of one text, as `from_bytes` reads them."""
+        return self.hashes.astype("<u8").tobytes() + np.array(self[2:], "<u4").tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Shingles":
+        hashes = np.frombuffer(data, "<u8", len(data) // 20)
+        rest = np.frombuffer(data, "<u4", offset=hashes.nbytes).astype(np.int64).reshape(3, -1)
+        return cls(np.zeros(len(hashes), np.int64), hashes, *rest)
+
     def vote_sums(self) -> np.ndarray:
         """Row i holds, for each of the 64 bits, the weighted votes of the first i shingles."""
         bits = np.unpackbits(self.hashes.view(np.uint8)).reshape(-1, 64)

@@ -1,49 +1,60 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tasteweave.llm import decontamination, queries
-from tasteweave.llm.decontamination import BenchmarkIndex, HammingIndex, LeakSearch, drop_contaminated, find_leaks
+from tasteweave.llm import queries
+from tasteweave.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from tasteweave.llm.hamming import candidate_pairs, near_pairs
+from tasteweave.llm.leak_screen import BloomFilter, LeakScreen
 from tests.llm.support import DOCS, assert_passed_through, prose, table_rows, with_clashing_columns
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame
 
 ITEMS = "item_id bigint, text string"
+FIVE_WORDS = LeakSearch(shingle_words=5, min_similarity=0.8, radius=19)
 
 
-def plain_words(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower())
+def plain_shingles(text: str | None, n_words: int) -> list[tuple[str, ...]]:
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return list(zip(*(words[ahead:] for ahead in range(n_words))))
 
 
-def best_similarity(text: str, item: str) -> float:
-    def bag(words: list[str]) -> Counter:
-        weights = Counter()
-        for at in range(len(words) - 4):
-            weights[tuple(words[at : at + 5])] += sum(map(len, words[at : at + 5]))
-        return weights
+def bag(shingles: list[tuple[str, ...]]) -> Counter:
+    return Counter({shingle: n * sum(map(len, shingle)) for shingle, n in Counter(shingles).items()})
 
-    words, sought = plain_words(text), plain_words(item)
-    starts = range(max(len(words) - len(sought), 0) + 1)
-    wanted, windows = bag(sought), (bag(words[at : at + len(sought)]) for at in starts)
-    return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
 
+def brute_force(docs, items, search=LeakSearch()) -> list[tuple]:
+    """(doc_id, item_id, similarity) of the best of all windows, in each text that holds half of the item's weight."""
+    found, items = [], [(item_id, plain_shingles(item, search.shingle_words)) for item_id, item in set(items)]
+    items = [(item_id, len(shingles), bag(shingles)) for item_id, shingles in items]
+    for doc_id, text in docs:
+        shingles = plain_shingles(text, search.shingle_words)
+        present = bag(shingles)
+        for item_id, size, wanted in items:
+            if 2 * (wanted & present).total() > wanted.total():
+                windows = (bag(shingles[at : at + size]) for at in range(max(len(shingles) - size, 0) + 1))
+                found.append((doc_id, item_id, max((own & wanted).total() / (own | wanted).total() for own in windows)))
+    return [leak for leak in found if leak[2] >= search.min_similarity]
 
-def test_query_finds_every_verbatim_item(corpus):
-    docs, items = (
-        [(row_id, f" {' '.join(plain_words(text))} ") for row_id, text, *_ in table_rows(corpus[1], name)]
-        for name in ("documents", "benchmark")
-    )
-    items = {(item_id, item) for item_id, item in items if item.strip()}
-    verbatim = [(doc_id, item_id, 0) for doc_id, text in docs for item_id, item in items if item in text]
-    result = queries.benchmark_leaks(*corpus)
-    assert "Exchange" not in plan_of(result)
-    assert_rows(result.filter("whole_item AND similarity = 1").select("doc_id", "item_id", "distance"), verbatim)
 
+def leaks(spark, texts, items, search=LeakSearch()):
+    return find_leaks(frame(spark, enumerate(texts), DOCS), frame(spark, enumerate(items), ITEMS), search)
 
-def test_edited_items_match_brute_force_over_all_windows():
+
+def similarities(found):
+    return found.filter("whole_item").select("doc_id", "item_id", "similarity")
+
+
+def test_query_matches_brute_force(corpus):
+    docs, items = ([row[:2] for row in table_rows(corpus[1], name)] for name in ("documents", "benchmark"))
+    assert_rows(similarities(queries.benchmark_leaks(*corpus)), brute_force(docs, items))
+
+
+def test_edited_and_shortened_items_match_brute_force_over_all_windows(spark):
     dice = random.Random(6)
     items = [prose(100 + n, n_words) for n, n_words in enumerate([5, 20, 60, 60, 90])]
     texts = []
@@ -54,82 +65,98 @@ def test_edited_items_match_brute_force_over_all_windows():
             words[at : at + dice.randrange(2)] = dice.choice([[], ["changed"]])
         before, after = prose(n, dice.randrange(30)), prose(n + 500, dice.randrange(30))
         texts.append(f"{before} {' | '.join(words).upper()}\n{after}")
-    expected = [
-        (n, item_id, best_similarity(text, item)) for n, text in enumerate(texts) for item_id, item in enumerate(items)
-    ]
-    expected = [leak for leak in expected if leak[2] >= 0.8]
-    found = BenchmarkIndex(list(enumerate(items)), LeakSearch()).leaks_in(texts)
-    assert_rows([(n, leak[0], leak[4]) for n, leaks in enumerate(found) for leak in leaks], expected)
-    assert sum(similarity < 1 for _, _, similarity in expected) > 10
+    items += [prose(20, 50), prose(21, 70)]
+    texts += [" ".join(item.split()[first:-cut]) for item in items[-2:] for first in (0, 2) for cut in (1, 4, 25)]
+    expected = brute_force(enumerate(texts), enumerate(items), FIVE_WORDS)
+    assert sum(similarity < 1 for *_, similarity in expected) > 18 and sum(n >= 80 for n, *_ in expected) == 8
+    assert_rows(similarities(leaks(spark, texts, items, FIVE_WORDS)), expected)
 
 
-@pytest.mark.parametrize("radius", [0, 7, 8, 19, 25])
+def test_items_with_one_changed_word_are_found(spark):
+    dice, items, texts = random.Random(1), [prose(n, 15 + n % 45) for n in range(200)], []
+    for n, words in enumerate(map(str.split, items)):
+        words[dice.randrange(len(words))] = "other"
+        texts.append(" ".join([prose(1000 + n, 10), *words, prose(2000 + n, 10)]))
+    found = {row[:2] for row in leaks(spark, texts, items).collect()}
+    expected = {leak[:2] for leak in brute_force(enumerate(texts), enumerate(items))}
+    assert found <= expected <= {(n, n) for n in range(200)}
+    assert len(found) >= max(0.95 * len(expected), 185)
+
+
+@pytest.mark.parametrize("radius", [0, 3, 4, 15, 19])
 def test_hamming_blocks_find_exactly_the_fingerprints_within_the_radius(radius):
     dice = np.random.default_rng(radius)
-    prints, sizes = dice.integers(0, 2**64, 200, np.uint64), np.arange(200) % 2
-    probes = prints ^ np.packbits(dice.random((200, 64)) < radius / 64).view(np.uint64)
-    distances = np.bitwise_count(probes[:, None] ^ prints)
-    close = np.argwhere((distances <= radius) & (sizes == 1))
-    expected = {(distances[probe, entry], probe, entry) for probe, entry in close}
-    assert expected and HammingIndex(prints, sizes, radius).near(probes, 1) == expected
+    prints = dice.integers(0, 2**64, 300, np.uint64)
+    probes = (prints ^ np.packbits(dice.random((300, 64)) < radius / 64).view(np.uint64))[:250]
+    for left, right in ((probes, prints), (prints, probes)):
+        distances = np.bitwise_count(left[:, None] ^ right)
+        expected = [(one, other, distances[one, other]) for one, other in np.argwhere(distances <= radius)]
+        assert expected and sorted(near_pairs(left, right, radius)) == expected
+
+
+def test_hamming_blocks_compare_a_small_share_of_the_pairs():
+    left, right = np.random.default_rng(0).integers(0, 2**64, (2, 1000), np.uint64)
+    assert sum(len(block) for *_, block in candidate_pairs(left, right, LeakSearch().radius)) < 0.05 * 1000**2
 
 
-def test_spans_lines_and_document_borders():
+@pytest.mark.parametrize("search", [LeakSearch(), FIVE_WORDS])
+def test_spans_lines_document_borders_and_items_shorter_than_a_shingle(spark, search):
     long_line, short_line = prose(1, 12).rstrip(".,"), prose(2, 8).rstrip(".,")
-    index = BenchmarkIndex([(1, f"{long_line}\n{short_line}"), (2, "too few words")], LeakSearch())
+    short = ["zebra", "red okapi", "big blue\ngnu", "one small green tapir"]
     halves = long_line.split()[:6], long_line.split()[6:]
-    misses = [short_line, *map(" ".join, halves), "too few", ""]
-    texts = [f"😀 {long_line} {short_line}.", f"a {long_line} b", "too few words", *misses]
-    whole, line = (1, 2, len(texts[0]) - 1, 0, 1.0, True), (1, 2, len(long_line) + 2, 0, 1.0, False)
-    assert index.leaks_in(texts) == [[whole], [line], [(2, 0, 13, 0, 1.0, True)], [], [], [], [], []]
+    texts = [f"😀 {long_line} {short_line}.", f"a {long_line} b", *short]
+    texts += [f"so, {item.upper()}! {prose(3, 30)}" for item in short]
+    texts += [short_line, *map(" ".join, halves), *[f"{item}s" for item in short], "big blue", "?!", "", None]
+    expected = [(0, 0, 2, len(texts[0]) - 1, 0, 1.0, True, True), (1, 0, 2, len(long_line) + 2, 0, 1.0, False, True)]
+    for n, item in enumerate(short, 1):
+        expected += [(1 + n, n, 0, len(item), 0, 1.0, True, True), (5 + n, n, 4, 4 + len(item), 0, 1.0, True, False)]
+    assert_rows(leaks(spark, texts, [f"{long_line}\n{short_line}", *short, "?!", "", None], search), expected)
 
 
-def test_a_document_shorter_than_the_item_is_compared_whole():
-    items = [prose(20, 50), prose(21, 70)]
-    texts = [" ".join(item.split()[first:-cut]) for item in items for first in (0, 2) for cut in (1, 4, 25)]
-    pairs = [(n, no, best_similarity(text, item)) for n, text in enumerate(texts) for no, item in enumerate(items)]
-    expected = [pair for pair in pairs if pair[2] >= 0.8]
-    found = BenchmarkIndex(list(enumerate(items)), LeakSearch()).leaks_in(texts)
-    assert len(expected) == 8
-    assert_rows([(n, leak[0], leak[4]) for n, leaks in enumerate(found) for leak in leaks], expected)
+def test_a_common_word_as_an_item_drops_only_documents_that_are_little_else(spark):
+    docs = frame(spark, [(1, f"{prose(1, 50)} in {prose(2, 50)}"), (2, "In."), (3, "inside")], DOCS)
+    assert_rows(drop_contaminated(docs, frame(spark, [(1, "in")], ITEMS)).select("doc_id"), [(1,), (3,)])
 
 
-@pytest.mark.parametrize("item", ["zebra", "red zebra", "big red\nzebra", "one big red zebra"])
-def test_an_item_shorter_than_a_shingle_is_found_verbatim(item):
-    index = BenchmarkIndex([(1, "?!"), (2, item), (3, "")], LeakSearch())
-    texts = [item, f"so, {item.upper()}! {prose(1, 30)}", f"{item}s", "?!", ""]
-    assert index.leaks_in(texts) == [[(2, at, at + len(item), 0, 1.0, True)] for at in (0, 4)] + [[], [], []]
+def test_an_item_is_found_across_the_stretches_of_a_text_made_of_known_shingles(spark):
+    filler, item = prose(3, 40), prose(4, 30).rstrip(".,")
+    before = [(f"{filler} " * 1200)[: 2**18 + shift] for shift in (-400, -len(item), -60, -1)]
+    found = leaks(spark, [f"{text} {item} {filler * 9}" for text in before], [f"{filler} {prose(5, 40)}", item])
+    expected = [(n, 1, len(text) + 1, len(text) + 1 + len(item)) for n, text in enumerate(before)]
+    assert_rows(found.filter("similarity = 1").select("doc_id", "item_id", "start", "end"), expected)
 
 
-def test_an_item_is_found_anywhere_in_a_text_made_of_known_shingles():
-    filler, item = prose(3, 40), prose(4, 30)
-    index = BenchmarkIndex([(1, f"{filler} {prose(5, 40)}"), (2, item)], LeakSearch())
-    texts = [" ".join([*(filler.split() * 210)[:n_before], item, filler]) for n_before in (8170, 8191, 8192, 8260)]
-    assert [[leak[0] for leak in index.leaks_in([text])[0] if leak[4] == 1] for text in texts] == [[2]] * 4
+def test_a_very_long_text_is_screened_in_bounded_memory():
+    screen, text = LeakScreen(BloomFilter(np.zeros(1, np.uint64)), {2: [50]}, 0.75), f"{prose(1, 3000)} " * 1100
+    assert len(text) > 20_000_000 and not list(screen.suspects(["warm up"]))
+    tracemalloc.start()
+    assert not list(screen.suspects([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30_000_000
 
 
-def test_shards_change_nothing_and_clean_rows_stay_as_they_are(spark):
+def test_tiles_and_a_full_filter_change_nothing_and_the_corpus_is_read_once(cramped):
     items = [(n, prose(n, 20)) for n in range(5)] + [(None, prose(5, 20))]
     leaky = [(None if n == 2 else n, f"so {text} it goes") for n, (_, text) in enumerate(items)]
-    clean = [(None, prose(9, 50)), (1, prose(8, 50)), (1, prose(8, 50)), (7, None)]
-    docs, benchmark = with_clashing_columns(frame(spark, leaky + clean, DOCS)), frame(spark, items, ITEMS)
-    for search in (LeakSearch(), replace(LeakSearch(), shard_chars=450)):
-        expected = [(doc_id, item_id) for (doc_id, _), (item_id, _) in zip(leaky, items)]
-        assert_rows(find_leaks(docs, benchmark, search).select("doc_id", "item_id"), expected)
-        kept = drop_contaminated(docs, benchmark, search).collect()
-        assert_passed_through(kept)
-        assert_rows([row[:2] for row in kept], clean)
+    clean = [(None, prose(9, 50)), (1, prose(8, 50)), (1, prose(8, 50)), *[(7, None)] * 30]
+    n_read = cramped.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: n_read.add(1) or text).asNondeterministic()
+    docs = with_clashing_columns(frame(cramped, leaky + clean, DOCS))
+    benchmark, search = frame(cramped, items, ITEMS), LeakSearch(filter_bytes=8, tile_bytes=2000)
+    found = find_leaks(docs.withColumn("text", counting("text")), benchmark, search).select("doc_id", "item_id")
+    assert_rows(found, [(doc_id, item_id) for (doc_id, _), (item_id, _) in zip(leaky, items)])
+    assert n_read.value == len(leaky + clean)
+    kept = drop_contaminated(docs, benchmark, search).collect()
+    assert_passed_through(kept)
+    assert_rows([row[:2] for row in kept], clean)
 
 
 @pytest.mark.parametrize("item_id", [7, None])
-def test_texts_of_one_id_are_indexed_by_tasks_in_bounded_shards_and_count_as_one(spark, monkeypatch, item_id):
-    texts, indexes, scanner = [prose(n, 20) for n in range(4)], [], decontamination._scanner
-    monkeypatch.setattr(decontamination, "_scanner", lambda *given: indexes.append(given[1]) or scanner(*given))
-    monkeypatch.setattr(decontamination, "shingles_of", lambda *_: pytest.fail("shingled outside a task"))
+def test_texts_of_one_id_count_as_one_and_repeated_rows_each_count(spark, item_id):
+    texts = [prose(n, 20) for n in range(4)]
     rows = [(1, " ".join(texts))] * 2 + [(None, f"so {' '.join(texts[::-1])}"), (None, f"and {texts[1]}")]
     benchmark = frame(spark, [(item_id, text) for text in texts], ITEMS)
-    found = find_leaks(frame(spark, rows, DOCS), benchmark, LeakSearch(shard_chars=320))
+    found = find_leaks(frame(spark, rows, DOCS), benchmark, LeakSearch(tile_bytes=1500))
     expected = [(1, item_id, 0), (1, item_id, 0), (None, item_id, 3), (None, item_id, 4)]
     assert_rows(found.select("doc_id", "item_id", "start"), expected)
-    n_texts = [len(index.passages) for index in indexes]
-    assert sum(n_texts) == 4 and max(n_texts) * min(map(len, texts)) <= 320
