@@ -1,5 +1,6 @@
 """The wordings by which licences are recognised."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -8,10 +9,17 @@ class LicenseTemplate(NamedTuple):
     text: str
 
 
-# A difference in one of these words, or in a number, makes a notice mean something else.
-DECISIVE_WORDS = frozenset(
-    "not no never non nc nd sa noncommercial noderivatives sharealike lesser library affero".split()
+# The only (removed, added) words by which a confirmed notice may differ from its template.
+HARMLESS_EDITS = frozenset(
+    [
+        *product(("licensed", "released"), ("available", "distributed", "offered", "provided", "published", "shared")),
+        *[("the", ""), ("a", "the"), ("", "the"), ("", "the terms of"), ("", "terms of the")],
+        *[("version", ""), ("international", ""), ("any person", "anyone")],
+    ]
 )
+# A notice is not confirmed if its clause holds one of these words, or one that ends in "n't".
+NEGATIONS = tuple("not no never neither nor cannot none nothing formerly previously".split())
+SPDX_TAG = "SPDX-License-Identifier:"
 
 # SPDX identifiers, and the names under which one-line notices cite them.
 _CITED_AS = {
@@ -21,11 +29,11 @@ _CITED_AS = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "GPL-2.0": [f"the GNU General Public License, version 2{minor}" for minor in ("", ".0")],
+    "GPL-3.0": [f"the GNU General Public License, version 3{minor}" for minor in ("", ".0")],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "LGPL-3.0": [f"the GNU Lesser General Public License, version 3{minor}" for minor in ("", ".0")],
+    "AGPL-3.0": [f"the GNU Affero General Public License, version 3{minor}" for minor in ("", ".0")],
     "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -72,7 +80,7 @@ _STANDARD_TEXTS = {
 
 TEMPLATES = (
     *(LicenseTemplate(spdx, text) for spdx, text in _STANDARD_TEXTS.items()),
-    *(LicenseTemplate(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _CITED_AS),
+    *(LicenseTemplate(spdx, f"{SPDX_TAG} {spdx}") for spdx in _CITED_AS),
     *(
         LicenseTemplate(spdx, f"{verb} under {name}")
         for spdx, names in _CITED_AS.items()

@@ -5,8 +5,9 @@ templates are ranked by how much they save, and the winners are compared with th
 a single word such as "NC" or a version number changes the licence but hardly the size.
 """
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -22,12 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tasteweave.llm.columns import shielded
-from tasteweave.llm.license_templates import DECISIVE_WORDS, TEMPLATES, LicenseTemplate
+from tasteweave.llm.license_templates import HARMLESS_EDITS, NEGATIONS, SPDX_TAG, TEMPLATES, LicenseTemplate
 from tasteweave.llm.workers import ship_package
 
 Words = tuple[str, ...]
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_WORD = re.compile(r"[vV](?=\d)|\d+(?:\.\d+)+|[^\W_]+")
+_NEGATION = re.compile(rf"\b(?:{'|'.join(NEGATIONS)})\b|n['’]t\b", re.IGNORECASE)
+_SPDX_ID = r"[a-z0-9]+(?:[.-][a-z0-9]+)*\+?(?: +WITH +[a-z0-9]+(?:[.-][a-z0-9]+)*)?"
+_SPDX_EXPRESSION = re.compile(rf"{SPDX_TAG}[ (]*({_SPDX_ID}(?:[ )]+(?:AND|OR)[ (]+{_SPDX_ID})*)", re.IGNORECASE)
+_LONGEST_CLAUSE = 300
 _WIDEST_GAP = 12
 
 
@@ -49,36 +54,48 @@ _NOTICES = pa.list_(pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in Noti
 
 @dataclass(frozen=True)
 class LicenseSearch:
-    """Every template with `min_reduction` is compared, and reported if it has `min_similarity` in words.
-
-    Only texts with one of the `cues` are cut into blocks, so every template must hold one.
-    """
+    """Every template with `min_reduction` is compared, and reported if it has `min_similarity` in words."""
 
     templates: Sequence[LicenseTemplate] = TEMPLATES
-    cues: str = "licen|released|copyright|reserved|redistribut|permission"
     min_reduction: float = 0.3
     min_similarity: float = 0.8
 
     def __post_init__(self):
         object.__setattr__(self, "templates", tuple(self.templates))
         for template in self.templates:
-            if len(_words(template.text)) < 2 or not re.search(self.cues, template.text, re.IGNORECASE):
-                raise ValueError(f"the template for {template.license} needs two words and one of the cues")
+            if len(_words(template.text)) < 2:
+                raise ValueError(f"the template for {template.license} needs two words")
+
+    def most_missing(self, wording: Words) -> int:
+        """How many of a template's words a passage can lack and still reach the similarity."""
+        return len(wording) - math.ceil(len(wording) * self.min_similarity / (2 - self.min_similarity) - 1e-9)
+
+    def cues(self) -> str:
+        """A pattern that every text with a notice matches: of each template, one word more than can be missing."""
+        wordings = [_words(template.text) for template in self.templates]
+        longest = {word for own in wordings for word in sorted(own, key=len)[-self.most_missing(own) - 1 :]}
+        spellings = (re.escape(word).replace("licens", "licen[cs]") for word in sorted(longest))
+        return "|".join(r"version|(?:^|\PL)v(?:\PL|$)" if word == "version" else word for word in spellings)
 
 
 def scan_licenses(docs: DataFrame, search: LicenseSearch | None = None) -> DataFrame:
     """Every row of `docs` with its `notices` in text order, and the distinct `licenses` of the confirmed ones.
 
     A notice has its span in code points and its `differences` from the template, as in "[-2.0-]{+1.1+}". It
-    is confirmed unless they touch a number or a decisive word, or it is negated. Case, punctuation and line
-    breaks make no difference. Each row is scanned whole and on its own, so null ids and repeated rows need no
-    rule. A null or empty text has no notices. Other columns pass through, and no rows give no rows.
+    is confirmed only if there are none but a few known harmless ones, and its clause holds no negation. An SPDX
+    expression gives a notice for each of its identifiers, confirmed if a template has that very identifier.
+
+    Case, punctuation and line breaks make no difference. Of overlapping notices the one that agrees in the most
+    words stands, then the earlier, then the first by licence. Each row is scanned whole and on its own, so null
+    ids and repeated rows need no rule. A null or empty text has no notices. Other columns pass through, and no
+    rows give no rows.
     """
     ship_package(docs.sparkSession)
     search = search or LicenseSearch()
+    cues = search.cues()
 
     def notices(texts: pa.Array) -> pa.Array:
-        has_cue = pc.match_substring_regex(texts, search.cues, ignore_case=True).to_pylist()
+        has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
         matcher = _matcher(search)
         return pa.array([matcher.scan(text.as_py()) if cue else [] for text, cue in zip(texts, has_cue)], _NOTICES)
 
@@ -89,7 +106,8 @@ def scan_licenses(docs: DataFrame, search: LicenseSearch | None = None) -> DataF
 
 
 def _words(text: str) -> Words:
-    return tuple(word.lower().replace("licenc", "licens") for word in _WORD.findall(text))
+    lowered = (word.lower().replace("licenc", "licens") for word in _WORD.findall(text))
+    return tuple("version" if word == "v" else word for word in lowered)
 
 
 class _Compressor:
@@ -116,9 +134,12 @@ class _Matcher:
             for wording, primed in zip(self._wordings, self._primed)
         ]
         self._word_pairs = {pair for wording in self._wordings for pair in pairwise(wording)}
-        self._templates_by_reach = defaultdict(list)
+        self._fewest_present = [len(wording) - search.most_missing(wording) for wording in self._wordings]
+        self._templates_with = defaultdict(lambda: defaultdict(list))
         for at, wording in enumerate(self._wordings):
-            self._templates_by_reach[1 << (len(wording) * 3 // 2).bit_length()].append(at)
+            reach = 1 << (len(wording) * 3 // 2).bit_length()
+            for word in wording:
+                self._templates_with[reach][word].append(at)
         self._notices_in = lru_cache(maxsize=1024)(self._rank_and_confirm)
 
     def scan(self, text: str) -> list[Notice]:
@@ -134,10 +155,25 @@ class _Matcher:
         for _, start, end, notice in sorted(found):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                confirmed = notice.confirmed and words[start - 1 : start] not in (("not",), ("never",))
-                notices.append(notice._replace(start=spans[start][0], end=spans[end - 1][1], confirmed=confirmed))
+                notices += self._read_in_context(text, notice._replace(start=spans[start][0], end=spans[end - 1][1]))
         return sorted(notices, key=lambda notice: notice.start)
 
+    def _read_in_context(self, text: str, notice: Notice) -> list[Notice]:
+        """The notice as its clause leaves it, or one for each identifier if it opens an SPDX expression."""
+        expression = _SPDX_EXPRESSION.match(text, notice.start)
+        if not expression:
+            return [notice._replace(confirmed=notice.confirmed and not _is_negated(text, notice.start, notice.end))]
+        known = {template.license.lower(): template.license for template in self._search.templates}
+        notices = []
+        for written in re.split(r"(?i)[ )]+(?:AND|OR)[ (]+", expression[1]):
+            base, versions = re.fullmatch(r"(.*?)(-only|-or-later|\+|)", written.lower()).groups()
+            license_id = known[base] + versions if base in known else written
+            is_verbatim = expression[1].lower() == notice.license.lower()
+            differences = "" if is_verbatim else _written([((notice.license,), (expression[1],))])
+            found = {"license": license_id, "end": expression.end(), "differences": differences}
+            notices.append(notice._replace(confirmed=base in known, **found))
+        return notices
+
     def _blocks(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The stretches in which word pairs of the templates follow each other closely.
 
@@ -151,13 +187,16 @@ class _Matcher:
                     stretches.append([at, at])
                 stretches[-1][1] = at + 2
         for first, last in stretches:
-            for reach in self._templates_by_reach:
+            for reach in self._templates_with:
                 for start in range(max(first - 1, 0), max(last - reach, first + 1), reach):
                     yield start, min(start + 2 * reach, last) + 1, reach
 
     def _rank_and_confirm(self, block: Words, reach: int) -> list[tuple[int, Notice]]:
-        plain_size = self._plain.size(block)
-        savings = {at: plain_size - self._primed[at].size(block) for at in self._templates_by_reach[reach]}
+        """Templates of which the block lacks too many words could not be reported, and are not compressed with."""
+        n_present = Counter(at for word in set(block) for at in self._templates_with[reach].get(word, ()))
+        possible = [at for at, count in n_present.items() if count >= self._fewest_present[at]]
+        plain_size = self._plain.size(block) if possible else 0
+        savings = {at: plain_size - self._primed[at].size(block) for at in possible}
         ranking = sorted(((saving / self._possible_savings[at], at) for at, saving in savings.items()), reverse=True)
         return [
             confirmation
@@ -185,7 +224,7 @@ class _Matcher:
             similarity = 2 * n_same / (2 * n_same + n_removed + n_added)
             start, end = lower + start, lower + end
             if similarity >= self._search.min_similarity:
-                confirmed = not any(_is_decisive(word) for removed, added in edits for word in removed + added)
+                confirmed = all((" ".join(removed), " ".join(added)) in HARMLESS_EDITS for removed, added in edits)
                 notice = Notice(license_id, start, end, confirmed, reduction, similarity, _written(edits))
                 yield n_same - n_removed - n_added, notice
             else:
@@ -203,8 +242,12 @@ def _differences(wording: Words, passage: Words) -> tuple[int, int, list[tuple[W
     return start, end, [edit for edit in edits if any(edit)]
 
 
-def _is_decisive(word: str) -> bool:
-    return word in DECISIVE_WORDS or any(character.isdigit() for character in word)
+def _is_negated(text: str, start: int, end: int) -> bool:
+    """Whether the clause around a span holds a negation. A capitalised word at the start of a line opens a clause."""
+    before = re.split(r"[.;!?]\s|\n\s*\n", text[max(start - _LONGEST_CLAUSE, 0) : start])[-1]
+    after = re.split(r"[.,;:!?(\n]", text[end : end + _LONGEST_CLAUSE])[0]
+    opens_clause = text[start : start + 2].istitle() and re.search(r"\n\W*\Z", before)
+    return bool(_NEGATION.search(after if opens_clause else f"{before} {after}"))
 
 
 def _written(edits: Sequence[tuple[Words, Words]]) -> str:

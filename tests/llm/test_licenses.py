@@ -1,8 +1,9 @@
+import re
 import textwrap
 
 import pytest
 
-from tasteweave.llm import queries
+from tasteweave.llm import licenses, queries
 from tasteweave.llm.license_templates import TEMPLATES, LicenseTemplate
 from tasteweave.llm.licenses import LicenseSearch, scan_licenses
 from tests.llm.support import DOCS, assert_passed_through, prose, table_rows, with_clashing_columns
@@ -29,6 +30,49 @@ def test_query_finds_the_notices_that_plain_search_finds(corpus):
     assert_rows(result.select("doc_id", "licenses"), expected)
 
 
+def test_query_confirms_what_comparing_every_template_at_every_place_finds(corpus):
+    def spaced(text: str | None) -> str:
+        return " " + " ".join(re.findall(r"\d+(?:\.\d+)+|[^\W_]+", (text or "").lower())) + " "
+
+    wordings = [(template.license, spaced(template.text)) for template in TEMPLATES]
+    docs = [(doc_id, spaced(text)) for doc_id, text in table_rows(corpus[1], "documents", "doc_id", "text")]
+    expected = [(doc_id, ",".join(sorted({name for name, own in wordings if own in text}))) for doc_id, text in docs]
+    assert_rows(queries.document_licenses(*corpus).select("doc_id", "licenses"), expected)
+
+
+def test_the_screens_lose_no_notice_whichever_words_are_changed(spark):
+    class Unscreened(LicenseSearch):
+        def most_missing(self, wording):
+            return len(wording)
+
+    short = [template.text.split() for template in TEMPLATES if len(template.text) < 200]
+    texts = [" ".join([*own[:at], "odd", *own[at + n :]]) for own in short for at in range(len(own)) for n in (1, 2)]
+    matcher = licenses._Matcher(Unscreened())
+    assert [list(map(tuple, own)) for own in notices(spark, *texts)] == [matcher.scan(text) for text in texts]
+
+
+def test_only_what_the_text_grants_is_confirmed(spark):
+    # These notices are altered on purpose, for the test.
+    granted = {
+        MIT.replace("without restriction", "for personal use only"): [],
+        MIT.replace("free of charge", "for a fee"): [],
+        "This is no longer licensed under the MIT License": [],
+        "It isn't, in any\nsense, licensed under the MIT License.": [],
+        "The words released under the MIT License do not apply.": [],
+        "Do not panic. Licensed under the MIT License, with no warranty.": ["MIT"],
+        "do not edit\n# Licensed under the MIT License": ["MIT"],
+        "SPDX-License-Identifier: MIT AND GPL-3.0": ["GPL-3.0", "MIT"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND LGPL-2.1-only.": ["Apache-2.0", "LGPL-2.1-only", "MIT"],
+        "SPDX-License-Identifier: MIT-0": [],
+        "SPDX-License-Identifier: GPL-2.0 WITH Classpath-exception-2.0": [],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Available under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+    }
+    scanned = scan_licenses(frame(spark, enumerate(granted), DOCS)).collect()
+    assert {row.text: row.licenses for row in scanned} == granted
+    assert all(row.notices for row in scanned)
+
+
 def test_every_template_is_told_from_all_others_however_it_is_wrapped(spark):
     def commented(text: str) -> str:
         return textwrap.indent(textwrap.fill(text.upper(), 50), " * ")
@@ -68,4 +112,4 @@ def test_own_templates_and_clashing_columns(spark):
     assert_passed_through(scanned)
     assert [row.licenses for row in scanned] == [["House"]] * 2
     with pytest.raises(ValueError):
-        LicenseSearch([LicenseTemplate("Silent", "no cue in here")])
+        LicenseSearch([LicenseTemplate("Curt", "free")])
