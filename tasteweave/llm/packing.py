@@ -5,13 +5,15 @@ cycle a queue is credited its share of a window, sends as many packets as its cr
 rest over. Packets have one size, so a queue's deficit after any number of cycles has a closed form. Each
 task therefore takes up the deficits exactly where all earlier windows left them, without waiting for them.
 
-Many sources are served in nested rounds of two, where the stream of one round is a queue of the next. A document
-then needs only the totals of the rounds on its own way up, so no process has to know all sources.
+When every source has a queue, there may be millions of them. The credit is then handed down a binary tree, whose
+every fork keeps the deficit between its two sides. A document needs only the totals of the forks above its own
+queue, so no process has to know all sources, and the schedule is the same for any number of them.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +32,16 @@ PIECES = "doc_id bigint, source string, doc_tokens bigint, start bigint, length
 # The credit that one packet costs. Credits are integers, so deficits are exact.
 PACKET_COST = 1 << 16
 _TOKENS_AT_ONCE = 1 << 20
+_ENDLESS = 1 << 52
 
 
 @dataclass(frozen=True)
 class DeficitRoundRobin:
-    """Queues of `totals` tokens, which are credited `quanta` in each cycle.
-
-    With a `width`, every so many adjacent queues are served apart from the others, into a stream of their own.
-    """
+    """A given list of queues of `totals` tokens, which are credited `quanta` in each cycle."""
 
     totals: np.ndarray
     quanta: np.ndarray
     packet_tokens: int
-    width: int | None = None
 
     @classmethod
     def of(cls, totals: Sequence[int], weights: Sequence[float], window: int, packet_tokens: int):
@@ -73,21 +72,57 @@ class DeficitRoundRobin:
         begin = np.maximum(self.sent(queue, cycle), head)
         length = np.minimum(self.sent(queue, cycle + 1), tail) - begin
         position = begin.copy()
-        for turn in range(self.width or len(self.totals)):
-            other = queue - queue % self.width + turn if self.width else turn
+        for other in range(len(self.totals)):
             position += np.where(other == queue, 0, self.sent(other, cycle + (other < queue)))
 
         opens = np.flatnonzero((visit == 0) | (position != np.roll(position + length, 1)))
         return doc[opens], (begin - head)[opens], np.add.reduceat(length, opens), position[opens]
 
 
+class Fork(NamedTuple):
+    """Two sides of `first` and `second` tokens, as seen from one `side`. Each field has an entry per document.
+
+    Both sides are credited their shares of every packet that passes the fork, and the one with the larger deficit
+    sends it. What is left of them after their whole packets comes last.
+    """
+
+    side: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+
+    def sent(self, passed: np.ndarray, packet: int) -> np.ndarray:
+        """How many of the first `passed` tokens through the fork come from this side."""
+        own, n_packets, credit, rest_start = self._shares(packet)
+        slot, within = np.divmod(np.minimum(passed, n_packets * packet), packet)
+        before, after = (_scaled(slot + ahead, own // packet, credit, n_packets) for ahead in (0, 1))
+        return before * packet + (after - before) * within + np.clip(passed - rest_start, 0, own % packet)
+
+    def turn(self, token: np.ndarray, packet: int) -> np.ndarray:
+        """How many tokens pass the fork before a given one of this side."""
+        own, n_packets, credit, rest_start = self._shares(packet)
+        slot = _scaled(token // packet + 1, n_packets, -credit - 1, own // packet)
+        return np.where(token // packet < own // packet, slot * packet, rest_start) + token % packet
+
+    def _shares(self, packet: int) -> tuple[np.ndarray, ...]:
+        n_packets = self.first // packet + self.second // packet
+        credit = np.maximum(n_packets - self.side, 0) // 2
+        rest_start = n_packets * packet + self.side * (self.first % packet)
+        return np.where(self.side, self.second, self.first), n_packets, credit, rest_start
+
+
+def _scaled(values: np.ndarray, factor: np.ndarray, offset: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """(values·factor + offset) // divisor, exact even where the product overflows: an estimate, and its remainder."""
+    divisor = np.maximum(divisor, 1)
+    estimate = (values / divisor * factor).astype(np.int64)
+    return estimate + (values * factor + offset - estimate * divisor) // divisor
+
+
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
     window: int = 2048,
     weights: Mapping[str | None, float] | None = None,
     packet_tokens: int = 16,
-    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """(doc_id, source, doc_tokens, start, length, sequence_id, offset, ids) for each piece of a document.
@@ -97,8 +132,7 @@ def pack(
 
     `weights` gives the target shares of sources, with None for all others together. A source that runs dry
     leaves its share to the rest. By default the targets are the corpus's own shares, the only ones that can
-    hold to the end, and every source has a queue. Up to `max_queues` sources take turns in one round. More are
-    served in nested rounds, each of which can add a packet or two to a source's error.
+    hold to the end, and every source has a queue. Each cycle is then exactly one sequence.
 
     A queue is ordered by a hash of `seed`, id and text, whatever the layout of `docs`. A null text is empty
     and a null source is among the others. Each row is packed whole, also if it is very long, is repeated or
@@ -113,34 +147,32 @@ def pack(
         encoded = materialize(encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {id_type.itemsize}")))
 
     sizes = materialize(encoded.groupBy("source").agg(*named(n_tokens="sum(doc_tokens)")))
-    n_sources, n_tokens = sizes.selectExpr("count(source)", "coalesce(sum(n_tokens), 0)").first()
-    if weights or n_sources <= max_queues:
-        totals = _queue_totals(sizes, weights, n_tokens)
-        targets = [(weights or totals).get(source, 0) for source in totals]
+    if weights:
+        totals = _queue_totals(sizes, weights)
+        targets = [weights.get(source, 0) for source in totals]
         schedule = DeficitRoundRobin.of(list(totals.values()), targets, window, packet_tokens)
         turn = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("source"))
         queued = _queued(encoded, F.when(turn > 0, turn).otherwise(len(totals)) - 1)
-        serve = partial(_serve_flat, schedule=schedule)
+        serve = partial(_serve_listed, schedule=schedule)
     else:
         queue = F.xxhash64("source")
         queued = _queued(encoded, queue, _routes(sizes, queue))
-        serve = partial(_serve_nested, n_tokens=n_tokens, window=window, packet_tokens=packet_tokens)
+        serve = partial(_serve_routed, window=window, packet_tokens=packet_tokens)
     pieces = queued.mapInArrow(partial(_cut_pieces, serve=serve, window=window, id_type=id_type), PIECES)
     place = named(sequence_id=f"position div {window}", offset=f"position % {window}")
     return pieces.select("doc_id", "source", "doc_tokens", "start", "length", *place, "ids")
 
 
-def _queue_totals(sizes: DataFrame, weights: Mapping | None, n_tokens: int) -> dict[str | None, int]:
-    """The tokens of each source that has a queue, largest first, and under None those of all others."""
-    has_queue = F.col("source").isin(*weights) if weights else F.col("source").isNotNull()
-    totals = dict(sizes.filter(has_queue).orderBy(F.desc("n_tokens"), "source").collect())
-    return totals | {None: n_tokens - sum(totals.values())}
+def _queue_totals(sizes: DataFrame, weights: Mapping) -> dict[str | None, int]:
+    """The tokens of each source that has a weight, largest first, and under None those of all others."""
+    totals = dict(sizes.filter(F.col("source").isin(*weights)).orderBy(F.desc("n_tokens"), "source").collect())
+    return totals | {None: sizes.selectExpr("coalesce(sum(n_tokens), 0)").first()[0] - sum(totals.values())}
 
 
 def _routes(sizes: DataFrame, queue: Column) -> DataFrame:
-    """Each queue's `route`: its rounds, innermost first, with the side it is on and the tokens of both sides.
+    """Each queue's `route`: its forks, innermost first, with the side it is on and the tokens of both sides.
 
-    The rounds are the forks of the binary trie over the queues' 64-bit keys.
+    The tree is the binary trie over the queues' 64-bit keys.
     """
     queues = sizes.groupBy(queue.alias("queue")).agg(*named(n_tokens="sum(n_tokens)"))
     bits = queues.selectExpr("*", "explode(sequence(0, 63)) AS bit")
@@ -169,32 +201,41 @@ def _queued(encoded: DataFrame, queue: Column, routes: DataFrame | None = None)
     return joined.selectExpr("bigint(doc_id) AS doc_id", "source", "doc_tokens", "queue", head, *carried)
 
 
-def _serve_flat(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
+def _serve_listed(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
     return schedule.serve(*(docs[name].to_numpy() for name in ("queue", "head", "doc_tokens")))
 
 
-def _serve_nested(docs: pa.RecordBatch, n_tokens: int, window: int, packet_tokens: int) -> tuple[np.ndarray, ...]:
-    """Serve documents through the rounds of their routes. A run's position in one is its head in the next.
+def _serve_routed(docs: pa.RecordBatch, window: int, packet_tokens: int) -> tuple[np.ndarray, ...]:
+    """What `DeficitRoundRobin.serve` returns, for documents that carry their routes.
 
-    A round's cycle is its share of a window, but at least a packet, so that rounding cannot bend the quanta.
-    Short routes are filled up with rounds in which the other queue is empty, and which therefore move nothing.
+    Going up the route tells in which cycle a packet leaves. Going down it tells what the queue sends in that
+    cycle, and what the queues before it do. Short routes are filled up with forks whose other side is empty.
     """
-    position, length = docs["head"].to_numpy(), docs["doc_tokens"].to_numpy()
-    depths, rounds = docs["route"].value_lengths().fill_null(0).to_numpy(), docs["route"].flatten()
-    sides, totals = np.zeros((depths.max(), len(docs)), np.int64), np.zeros((depths.max(), len(docs), 2), np.int64)
-    totals[:, :, 0] = n_tokens
-    owner, level = unroll(depths)
-    sides[level, owner] = rounds.field("side").to_numpy()
-    totals[level, owner] = np.column_stack([rounds.field(name).to_numpy() for name in ("first", "second")])
-
-    doc, start = np.arange(len(docs)), np.zeros(len(docs), np.int64)
-    for side, total in zip(sides, totals):
-        n_cycles = np.minimum(n_tokens / window, total.sum(axis=1, keepdims=True) / packet_tokens)
-        quanta = np.maximum(np.rint(total / n_cycles * PACKET_COST / packet_tokens).astype(np.int64), 1)
-        schedule = DeficitRoundRobin(total.ravel(), quanta.ravel(), packet_tokens, width=2)
-        run, within, length, position = schedule.serve(2 * doc + side[doc], position, length)
-        doc, start = doc[run], start[run] + within
-    return doc, start, length, position
+    head, tail = docs["head"].to_numpy(), docs["head"].to_numpy() + docs["doc_tokens"].to_numpy()
+    depths, forks = docs["route"].value_lengths().fill_null(0).to_numpy(), docs["route"].flatten()
+    routes, (owner, level) = np.zeros((depths.max(), len(Fork._fields), len(docs)), np.int64), unroll(depths)
+    routes[:, Fork._fields.index("first")] = _ENDLESS
+    routes[level, :, owner] = np.column_stack([forks.field(name).to_numpy() for name in Fork._fields])
+
+    doc, packet = unroll((tail - 1) // packet_tokens - head // packet_tokens + 1)
+    end = (head[doc] // packet_tokens + packet + 1) * packet_tokens
+    begin, end, runs = np.maximum(end - packet_tokens, head[doc]), np.minimum(end, tail[doc]), []
+    while len(doc):
+        turn = begin
+        for fork in routes:
+            turn = Fork(*fork[:, doc]).turn(turn, packet_tokens)
+        opens = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(turn // window, prepend=-1))
+        doc, begin, end, cycle = doc[opens], begin[opens], np.maximum.reduceat(end, opens), turn[opens] // window
+
+        position, sent = cycle * window, np.array([cycle, cycle + 1]) * window
+        for fork in (Fork(*fork[:, doc]) for fork in routes[::-1]):
+            both, sent = np.minimum(sent, fork.first + fork.second), fork.sent(sent, packet_tokens)
+            position += fork.side * np.diff(both - sent, axis=0)[0]
+        stop = np.minimum(end, sent[1])
+        runs.append([doc, begin - head[doc], stop - begin, position + begin - sent[0]])
+        doc, begin, end = (values[stop < end] for values in (doc, stop, end))
+    runs = np.concatenate(runs, axis=1)
+    return tuple(runs[:, np.lexsort(runs[1::-1])])
 
 
 def _cut_pieces(

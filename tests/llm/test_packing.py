@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tasteweave.llm import queries
-from tasteweave.llm.packing import PACKET_COST, DeficitRoundRobin, assemble, pack
+from tasteweave.llm.packing import PACKET_COST, DeficitRoundRobin, Fork, assemble, pack
 from tasteweave.llm.tokens import Vocabulary
 from tests.llm.support import DOCS, prose, table_rows, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -55,6 +56,37 @@ def test_closed_form_equals_the_textbook_loop(seed):
     assert sorted(placed) == list(enumerate(served_one_by_one(schedule)))
 
 
+@pytest.mark.parametrize("totals", [(1, 1), (3, 70), (64, 64), (201, 47), (90, 0)])
+@pytest.mark.parametrize("packet", [1, 4, 16])
+def test_a_fork_sends_from_the_side_with_the_larger_deficit(totals, packet):
+    shares, deficits, stream = np.array(totals) // packet, np.zeros(2, int), []
+    for _ in range(shares.sum()):
+        deficits += shares
+        stream += [deficits.argmax()] * packet
+        deficits[stream[-1]] -= shares.sum()
+    stream = np.array(stream + [0] * (totals[0] % packet) + [1] * (totals[1] % packet))
+    for side in (0, 1):
+        fork = Fork(*np.array([[side], *zip(totals)]))
+        assert fork.turn(np.arange(totals[side]), packet).tolist() == np.flatnonzero(stream == side).tolist()
+        assert fork.sent(np.arange(len(stream)) + 1, packet).tolist() == np.cumsum(stream == side).tolist()
+
+
+def test_a_fork_is_exact_for_trillions_of_tokens():
+    fork, tokens = Fork(*np.array([[1], [7 * 10**13 + 5], [3 * 10**13 + 9]])), 29 * 10**12 + np.arange(100)
+    assert (fork.sent(fork.turn(tokens, 16) + 1, 16) == tokens + 1).all()
+
+
+@pytest.mark.parametrize("n_sources", [64, 65, 1000])
+def test_every_source_has_one_turn_in_a_sequence_however_many_there_are(spark, vocabulary, n_sources):
+    docs = [(n, prose(n, 30), f"site{n % n_sources}") for n in range(1000)]
+    pieces = pack(frame(spark, docs, SOURCED), vocabulary, window=2040).orderBy("sequence_id", "offset").collect()
+    turns = [turn for turn, _ in groupby(pieces, lambda piece: (piece.sequence_id, piece.source))]
+    assert len(turns) == len(set(turns))
+    starts = np.cumsum([0, *(piece.length for piece in pieces)])
+    assert [2040 * piece.sequence_id + piece.offset for piece in pieces] == starts[:-1].tolist()
+    assert starts[-1] == sum(map(len, token_ids(vocabulary, [text for _, text, _ in docs])))
+
+
 def test_query_places_every_token_once_in_full_sequences(corpus, vocabulary):
     docs = table_rows(corpus[1], "documents", "doc_id", "text")
     ids_of, uncovered = {}, defaultdict(int)
@@ -102,7 +134,7 @@ def test_windows_hold_the_target_shares_until_a_source_runs_dry(spark, cramped,
 def test_small_and_unweighted_sources_share_a_queue_and_lose_nothing(spark, vocabulary):
     docs = [(n, prose(n, 10 + n), f"site{n}") for n in range(20)]
     n_tokens = sum(map(len, token_ids(vocabulary, [text for _, text, _ in docs])))
-    for options in ({"max_queues": 2}, {"weights": {"site3": 1, "site4": 0, "absent": 5}}):
+    for options in ({}, {"weights": {"site3": 1, "site4": 0, "absent": 5}}):
         pieces = pack(frame(spark, docs, SOURCED), vocabulary, **options)
         assert sum(piece.length for piece in pieces.collect()) == n_tokens
 
