@@ -1,19 +1,21 @@
 """The links between hosts, and the trust and distrust that flow along them."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
+from tasteweave.functions.numeric import total
 from tasteweave.llm.columns import ascii_lower
-from tasteweave.operators.skew import hot_keys, lookup
-from tasteweave.session import run_concurrently
-from tasteweave.sources.scratch import materialize
+from tasteweave.operators.skew import Salting, hot_keys, lookup
+from tasteweave.session import fixed_width_session, in_session, run_concurrently
+from tasteweave.settings import shuffle_width, tasks_for
+from tasteweave.sources.scratch import Relay, materialize
 
 HOST = ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)')")
 _LINKED_HOST = r"""(?i)<a\s(?![^<>]*\bnofollow\b)[^<>]*?\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_STEPS_PER_JOB = 8
 
 
 @dataclass(frozen=True)
@@ -21,13 +23,18 @@ class Propagation:
     """Every seed starts with a mass of 1, so scores and thresholds do not depend on the size of the graph.
 
     A host is blocked if it has at least `min_distrust`, and `distrust_ratio` times more of it than of trust.
+    Scores are propagated until all hosts together lack no more than `tolerance` of their limits.
     """
 
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 1e-6
     min_distrust: float = 1e-3
     distrust_ratio: float = 1.0
 
+    def __post_init__(self):
+        if not 0 <= self.damping < 1 or not self.tolerance > 0:
+            raise ValueError(f"scores would never settle under {self}")
+
 
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct (source, target) of anchors from one host to another, without those marked nofollow."""
@@ -36,24 +43,37 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", F.expr(ascii_lower("target"))).filter("source NOT IN ('', target)").distinct()
 
 
-def personalised_pagerank(links: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
-    """(host, score) for the hosts within `steps` distinct `links` of the `seeds`.
+def personalised_pagerank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """(host, score) for the hosts that distinct `links` lead to from the `seeds`, to within `tolerance` in all.
 
-    The score sums waves: each step passes the last wave on, damped and split evenly over each host's links.
-    Only the hosts that a wave has reached take part, hubs are salted, and arrivals are summed before
-    they are shuffled.
+    Each step passes the scores on, damped and split evenly over each host's links, and adds the seeds' own. Scores
+    only grow, and each step adds at most `damping` times what the last one did, which bounds all that is still to
+    come. The links are laid out once, with hubs salted, and arrivals are summed before they are shuffled.
     """
-    hubs = hot_keys(links, "source")
-    degrees = materialize(links.groupBy("source").agg(*named(degree="count(*)")))
-    waves = [materialize(seeds.select("host").dropna().distinct().withColumn("score", F.lit(1.0 - damping)))]
-    for _ in range(steps):
-        senders = waves[-1].withColumnRenamed("host", "source").join(degrees, "source")
-        shares = materialize(senders.select("source", (F.col("score") * damping / F.col("degree")).alias("share")))
-        if shares.isEmpty():
-            break
-        arrivals = lookup(links, shares, "source", "target", hot=hubs)
-        waves.append(materialize(arrivals.groupBy(F.col("target").alias("host")).agg(*named(score="sum(share)"))))
-    return reduce(DataFrame.union, waves).groupBy("host").agg(*named(score="sum(score)"))
+    spark, n_links = links.sparkSession, links.count()
+    restarts = materialize(seeds.select("host").dropna().distinct().withColumn("score", F.lit(1.0 - damping)))
+    if not n_links:
+        return restarts
+    tasks, salting = tasks_for(spark, n_links), Salting("source", hot_keys(links, "source"), shuffle_width(spark))
+    looping = fixed_width_session(spark, tasks)
+    shares = materialize(links.groupBy("source").agg(*named(share=f"{damping}D / count(*)")))
+    weighted = in_session(lookup(links, shares, "source", "target", hot=salting.hot), looping)
+    laid_out = salting.spread(weighted, "target").repartition(tasks, *salting.keys).persist()
+    scores = restarts = in_session(restarts, looping).persist()
+    relay, mass, fading = Relay(), 0, damping**_STEPS_PER_JOB
+    try:
+        while True:
+            for _ in range(_STEPS_PER_JOB):
+                senders = salting.replicate(scores.toDF("source", "score")).hint("shuffle_hash")
+                arrivals = laid_out.join(senders, salting.keys).selectExpr("target AS host", "score * share AS score")
+                scores = arrivals.union(restarts).groupBy("host").agg(*named(score="sum(score)"))
+            scores = relay.store(scores)
+            earlier, mass = mass, scores.selectExpr(total("CAST(score AS decimal(38, 24))")).first()[0]
+            if float(mass - earlier) * fading / (1 - fading) <= tolerance:
+                return in_session(scores, spark)
+    finally:
+        laid_out.unpersist()
+        restarts.unpersist()
 
 
 def host_reputation(
@@ -65,7 +85,7 @@ def host_reputation(
     distrust from `blocked` hosts to those that link to them (Krishnan and Raj, 2006).
     """
     links = materialize(links.select("source", "target").dropna().distinct())
-    settings = propagation.damping, propagation.steps
+    settings = propagation.damping, propagation.tolerance
     trust, distrust = run_concurrently(
         links.sparkSession,
         lambda: personalised_pagerank(links, trusted, *settings),

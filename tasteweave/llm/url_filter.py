@@ -66,9 +66,9 @@ def filter_urls(
     Without a rule, the verdict is that of `host_reputation` on the links in the html, from `seeds` of
     (host, trusted), by default the `seed_hosts`. A host that no seed reaches is allowed.
 
-    A url that is null or lacks "://" has an empty host and path, and null html has no links. Each row gets
-    its own result, repeated or without an id, and a link counts once however often it occurs. Rules with a
-    null are ignored, as are other columns, and no rows give no rows.
+    A url that is null or lacks "://" has an empty host and path, and null html has no links. Html of any
+    length is searched whole. Each row gets its own result, repeated or without an id, and a link counts once
+    however often it occurs. Rules with a null are ignored, as are other columns, and no rows give no rows.
     """
     ruled = materialize(apply_rules(pages, rules))
     seeds = materialize(seed_hosts(ruled) if seeds is None else seeds)

@@ -30,24 +30,26 @@ def test_links_are_distinct_followed_and_between_hosts(spark):
     assert_rows(host_links(pages), [("a.test", "b.test"), ("a.test", "c.test")])
 
 
-def test_scores_match_matrix_powers_on_a_graph_with_hubs(cramped):
-    dice, n = random.Random(3), 90
-    links = {(dice.randrange(n), dice.randrange(n)) for _ in range(150)}
+def test_scores_match_a_linear_solve_on_hubs_cycles_and_a_long_chain(cramped):
+    dice, n = random.Random(3), 125
+    links = {(dice.randrange(90), dice.randrange(90)) for _ in range(150)} | {(at + 1, at) for at in range(90, n - 1)}
     links |= {link for other in range(1, 60) for link in ((0, other), (other + 20, 5))}
     adjacency = np.zeros((n, n))
     adjacency[tuple(zip(*links))] = 1
 
     def scores(matrix: np.ndarray, seeds: list[int]) -> np.ndarray:
         step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        return sum(0.15 * np.isin(range(n), seeds) @ np.linalg.matrix_power(step, k) for k in range(4))
+        return np.linalg.solve(np.eye(n) - step.T, 0.15 * np.isin(range(n), seeds)).round(14)
 
     def hosts(*numbers: int):
         return frame(cramped, [(str(number),) for number in numbers], "host string")
 
     table = frame(cramped, [(str(a), str(b)) for a, b in links] * 2, "source string, target string")
-    result = host_reputation(table, hosts(0, 0, 70), hosts(5), Propagation(steps=3))
-    both = enumerate(zip(scores(adjacency, [0, 70]).tolist(), scores(adjacency.T, [5]).tolist()))
-    assert_rows(result, [(str(host), good, bad, bad > max(good, 1e-3)) for host, (good, bad) in both if good or bad])
+    result = host_reputation(table, hosts(0, 0, 70), hosts(5, 90))
+    both = enumerate(zip(scores(adjacency, [0, 70]).tolist(), scores(adjacency.T, [5, 90]).tolist()))
+    expected = [(str(host), good, bad, bad > max(good, 1e-3)) for host, (good, bad) in both if good or bad]
+    assert sum(blocked for host, *_, blocked in expected if int(host) > 90) == 30
+    assert_rows(result, expected, tolerance=Propagation().tolerance)
 
 
 def test_distrust_flows_against_links_trust_along_them_and_rules_come_first(spark):
