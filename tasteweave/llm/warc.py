@@ -1,5 +1,6 @@
 """Web archives as tables in which a payload of any size is a run of (record_id, chunk_no) rows."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -25,6 +26,8 @@ CHUNKS = (
 )
 _BATCH_BYTES = 1 << 22
 _ROWS_AT_ONCE = 64
+# Empty files that show that a write has begun in a folder, and which attempt finished it.
+_STARTED, _FINISHED = "_STARTED", "_FINISHED-"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_KEY = "md5(to_json(named_struct('page_id', page_id, 'url', url, 'html', xxhash64(html))))"
 _PAYLOAD = "binary(coalesce(html, ''))"
@@ -39,24 +42,35 @@ def write_archives(
     (record_id, chunk_no, data). One shuffle brings each header before its chunks, which then stream through
     the compressor. Repeated chunks count once, those that no record stores are skipped, and missing ones are
     an error. The folder must be on a file system that PyArrow can reach from every executor.
+
+    The archive counts once a marker names the attempt that finished it. A stopped write can simply be run again:
+    the files that it left stay where they are, and are never read.
     """
-    spark = records.sparkSession
-    if folders.names_in(spark, folder):
+    spark, attempt = records.sparkSession, uuid.uuid4().hex[:8]
+    names = folders.names_in(spark, folder)
+    if names and (_STARTED not in names or _finished_attempt(names)):
         raise FileExistsError(f"{folder} is not empty")
     ship_package(spark)
     file_system, location = folders.resolve(spark, folder)
-    file_system.mkdirs(location)
+    file_system.createNewFile(folders.resolve(spark, f"{folder}/{_STARTED}")[1])
 
     head = "concat(binary(warc_header), http_header) AS data"
     heads = records.selectExpr("record_id", "-1L AS chunk_no", head, "stored_bytes")
     rows = heads.unionByName(chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True)
     ordered = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    write = partial(_write_partition, folder=location.toUri().toASCIIString(), max_bytes=max_bytes, level=level)
-    return materialize(ordered.mapInArrow(write, "path string, n_records bigint"))
+    stem = f"{location.toUri().toASCIIString()}/part-{attempt}"
+    write = partial(_write_partition, stem=stem, max_bytes=max_bytes, level=level)
+    files = materialize(ordered.mapInArrow(write, "path string, n_records bigint"))
+    file_system.createNewFile(folders.resolve(spark, f"{folder}/{_FINISHED}{attempt}")[1])
+    return files
+
+
+def _finished_attempt(names: Iterable[str]) -> str | None:
+    return next((name.removeprefix(_FINISHED) for name in names if name.startswith(_FINISHED)), None)
 
 
 def _write_partition(
-    batches: Iterable[pa.RecordBatch], folder: str, max_bytes: int, level: int
+    batches: Iterable[pa.RecordBatch], stem: str, max_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[Record]:
         slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
@@ -65,7 +79,7 @@ def _write_partition(
             if (head := next(distinct))["chunk_no"] < 0:
                 yield Record(head["data"], head["stored_bytes"], (row["data"] for row in distinct))
 
-    prefix = f"{folder}/part-{TaskContext.get().partitionId():05d}"
+    prefix = f"{stem}-{TaskContext.get().partitionId():05d}"
     for path, n_records in write_files(records(), prefix, max_bytes, level):
         yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
@@ -74,12 +88,18 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     """The payloads of all archives in `folder` as `CHUNKS`, one row for an empty one.
 
     Each row carries the length and base32 SHA-1 of its payload so far, so the last holds the record's own.
-    A damaged file gives what precedes the damage, and then a row that names it.
+    A damaged file gives what precedes the damage, and then a row that names it. A folder in which
+    `write_archives` has begun but not finished is refused.
     """
+    names = folders.names_in(spark, folder)
+    attempt = _finished_attempt(names)
+    if _STARTED in names and not attempt:
+        raise FileNotFoundError(f"the archives in {folder} were never finished")
     ship_package(spark)
     schema = StructType.fromDDL(CHUNKS)
     read = partial(_read_files, chunk_bytes=chunk_bytes, row_type=pa.struct(to_arrow_schema(schema)))
-    return spark.read.format("binaryFile").load(folder).select("_metadata.file_path").mapInArrow(read, schema)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"part-{attempt}-*" if attempt else "*")
+    return files.select("_metadata.file_path").mapInArrow(read, schema)
 
 
 def _read_files(files: Iterable[pa.RecordBatch], chunk_bytes: int, row_type: pa.DataType) -> Iterator[pa.RecordBatch]:

@@ -49,13 +49,23 @@ def test_chunks_carry_running_digests_and_can_be_archived_again(spark, tmp_path)
     files = warc.write_archives(records, chunks, str(second), max_bytes=1)
     assert [row.n_records for row in files.collect()] == [1, 1, 1]
     original = b"".join(gzip.decompress(path.read_bytes()) for path in first.glob("*.warc.gz"))
-    members = [gzip.decompress(path.read_bytes()) for path in second.iterdir()]
+    members = [gzip.decompress(path.read_bytes()) for path in second.glob("*.warc.gz")]
     assert all(member.startswith(b"WARC/1.1\r\n") and member in original for member in members)
     assert sum(map(len, members)) == len(original)
     with pytest.raises(FileExistsError):
         warc.archive_pages(pages, str(first))
 
 
+def test_a_stopped_write_is_not_read_and_can_be_run_again(spark, tmp_path):
+    pages = frame(spark, [(1, "http://a/", "one"), (2, "http://b/", "two")], PAGES)
+    warc.archive_pages(pages.limit(1), str(tmp_path))
+    next(tmp_path.glob("_FINISHED-*")).unlink()
+    with pytest.raises(FileNotFoundError, match="never finished"):
+        warc.read_chunks(spark, str(tmp_path))
+    warc.archive_pages(pages, str(tmp_path))
+    assert_rows(warc.archived_pages(warc.read_chunks(spark, str(tmp_path))).select("page_id"), [(1,), (2,)])
+
+
 def test_small_payloads_are_stored_again(spark, tmp_path):
     pages = frame(spark, [(n, "http://a/", html) for n, html in enumerate(["abc", "abc", "abcd", "abcd"])], PAGES)
     warc.archive_pages(pages, str(tmp_path), min_revisit_bytes=4)
