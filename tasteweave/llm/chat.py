@@ -106,7 +106,8 @@ def check_turns(turns: DataFrame, template: ChatTemplate = CHATML, stretch_turns
     row per stretch is brought together, to hand each its first position and state.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and
-    a repeated row is another turn. Rows without a conv_id form one conversation. Other columns are ignored.
+    a repeated row is another turn. Rows without a conv_id form one conversation. Texts of any length stay
+    whole. Other columns are ignored, and no rows give no rows.
     """
     stretch = f"named_struct('conv_id', conv_id, 'number', turn div {stretch_turns})"
     rows = turns.select("turn", *named(stretch=stretch, role="coalesce(role, '')", text="coalesce(text, '')"))

@@ -57,7 +57,8 @@ class NgramRatioModel:
         broadcast while they fit, and otherwise the texts are shuffled to them once.
 
         The raw counts are scaled to the target's total, and both get `smoothing` added in each bucket, so
-        thin evidence gives a ratio near 1. Without trusted text every ratio is 1.
+        thin evidence gives a ratio near 1. Without trusted text, as with empty tables, every ratio is 1.
+        A null text has no n-grams, and a document without an id is counted but never trusted.
         """
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
         ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)

@@ -67,7 +67,7 @@ def test_scores_are_cosines_to_the_nearest_of_several_centroids(spark, model):
     texts = [babble(letters, 99) for _, letters in SCRIPTS]
     vectors = np.zeros((len(texts), len(model.idf)))
     for rows, found in ngram_counts(pa.array(texts), SETTINGS):
-        vectors[rows][found.text_no, found.bucket] = (1 + np.log(found.value)) * model.idf[found.bucket]
+        vectors[rows][found.text_no, found.bucket] = np.sqrt(found.value) * model.idf[found.bucket]
     cosines = vectors @ model.centroids / np.linalg.norm(vectors, axis=1, keepdims=True)
 
     judged = sorted(model.identify(frame(spark, enumerate(texts), DOCS)).collect())
