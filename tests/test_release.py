@@ -1,6 +1,5 @@
 """A release is stopped at each of its writes, with the write half done and with it just finished."""
 
-import numpy as np
 import pytest
 
 from tasteweave.operators.als import AlsSettings, AlsTrainer
