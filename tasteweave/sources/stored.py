@@ -41,6 +41,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._schemas: dict[str, StructType] = {}
 
     @cached_property
     def versions(self) -> list[Version]:
@@ -82,7 +83,14 @@ class StoredTable:
     def _rows(self) -> DataFrame:
         if any(version.kind == "merge" for version in self.versions):
             raise ValueError(f"{self.path} has been merged into; open it as a KeyedTable")
-        return self.spark.read.parquet(*[version.path for version in self._in_force()])
+        paths = [version.path for version in self._in_force()]
+        return self.spark.read.schema(self._schema_at(paths[0])).parquet(*paths)
+
+    def _schema_at(self, path: str) -> StructType:
+        """Reading a schema takes a Spark job, so it is done only once, and never for this object's own writes."""
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(path).schema
+        return self._schemas[path]
 
     def _in_force(self) -> list[Version]:
         if not self.versions:
@@ -101,6 +109,7 @@ class StoredTable:
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
         path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._schemas[path] = rows.schema
         self.versions.append(Version(number, kind, label, path))
 
 
@@ -154,8 +163,8 @@ class KeyedTable(StoredTable):
 
     def _combined(self, versions: Sequence[Version], wanted: str = "true") -> DataFrame:
         """Each key's last row in `versions`. Rows from before buckets were stored are always read."""
-        schema = self.spark.read.parquet(versions[0].path).drop("_bucket").schema
-        reader = self.spark.read.schema(StructType(list(schema)).add("_bucket", "integer"))
+        fields = [field for field in self._schema_at(versions[0].path) if field.name != "_bucket"]
+        reader = self.spark.read.schema(StructType(fields).add("_bucket", "integer"))
         base, *later = (
             reader.parquet(version.path).filter(f"{wanted} OR _bucket IS NULL").drop("_bucket") for version in versions
         )
