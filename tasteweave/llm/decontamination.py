@@ -78,7 +78,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     rows, restore = shielded(docs, "text")
     leaks = _leaks(rows.select("text"), benchmark, search, f"{_DIGEST} AS digest")
     contaminated = materialize(leaks.filter("conclusive").select("digest").distinct())
-    return restore(lookup(rows.withColumn("digest", F.expr(_DIGEST)), contaminated, "digest", "*", "left_anti"))
+    digested = rows.withColumn("digest", F.expr(_DIGEST))
+    return restore(lookup(digested, contaminated, "digest", "to_json(struct(*))", "left_anti"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, label: str) -> DataFrame:
