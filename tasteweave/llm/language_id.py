@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tasteweave.functions import named
 from tasteweave.llm.columns import shielded
 from tasteweave.llm.workers import SMALL_BATCHES, decoded, ship_package, slices_of
-from tasteweave.operators.ordering import stored_top_k, top_k
+from tasteweave.operators.ordering import top_k
 from tasteweave.session import with_defaults
 from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
@@ -225,15 +225,16 @@ class LanguageModel:
 def _examples(labelled: DataFrame, settings: LanguageSettings, max_languages: int) -> tuple[DataFrame, list[str]]:
     """The sampled (lang, language, key, text), and the sorted languages that `language` numbers.
 
-    The sample is chosen among hashes, so only its own texts are shuffled.
+    A language has `max_examples` slots, and each takes the smallest hash that falls into it. So the sample is
+    chosen without bringing a language's texts together, and only its own texts are shuffled.
     """
     keyed = labelled.withColumn("key", F.xxhash64("text"))
-    chosen = stored_top_k(keyed.select("lang", "key").distinct(), "lang", "key", settings.max_examples)
-    last_keys = materialize(chosen.groupBy("lang").agg(*named(last_key="max(key)")))
-    languages = sorted(row.lang for row in last_keys.take(max_languages + 1))
+    slots = keyed.groupBy("lang", F.pmod("key", F.lit(settings.max_examples))).agg(*named(key="min(key)"))
+    chosen = materialize(slots.select("lang", "key"))
+    languages = sorted(row.lang for row in chosen.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"only {max_languages} languages fit in max_model_bytes; raise it, or lower bucket_bits")
-    sample = keyed.join(F.broadcast(last_keys), "lang").filter("key <= last_key").drop("last_key").distinct()
+    sample = keyed.join(F.broadcast(chosen), ["lang", "key"], "left_semi").distinct()
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     spread = sample.withColumn("language", number).repartition(shuffle_width(labelled.sparkSession), "key")
     return materialize(spread), languages
