@@ -6,6 +6,9 @@ alone, so a request takes one summed vote from each class among its item's rater
 
 The pairs that do share something else are the *exceptions*. They are few, and are formed one by one, each with
 its true weight and the `class_weight` that it replaces. No vote is dropped or approximated.
+
+Where only the nearest raters vote, the members of a class are equally near and go by their ids. A request then
+draws just the first few members of its closest classes.
 """
 
 from dataclasses import dataclass
@@ -14,21 +17,24 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from tasteweave.functions import computed_once, named, pearson, rows_of
-from tasteweave.functions.numeric import clamp, snap_to_zero
+from tasteweave.functions.numeric import clamp, denoised, snap_to_zero
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.others import sums_of_others
 from tasteweave.operators.overlap import held_cells
-from tasteweave.operators.similarity import coded_sums, varying_cells, with_weight
+from tasteweave.operators.similarity import CLOSEST_FIRST, coded_sums, varying_cells, with_weight
 from tasteweave.operators.skew import lookup, tiled_join
 from tasteweave.sources.scratch import materialize
 
+_CLASS_OF_RATERS = ["item", "class"]
+
 
 @dataclass(frozen=True)
 class Crowds:
     """`profiles` has each user's `class`, and for each of the `places` a held item and its level from 0 to 1.
 
-    A correlation ignores shifts and scales, so two stars and four are the same pattern as four and five.
-    Users whose held ratings are all equal have no profile, since those alone give them no weight.
+    A correlation ignores shifts and scales, so two stars and four are the same pattern as four and five. The
+    user's `low` and `span` turn a level back into a rating. Users whose held ratings are all equal have no
+    profile, since those alone give them no weight.
     """
 
     matrix: RatingMatrix
@@ -44,47 +50,92 @@ class Crowds:
         spanned = held.selectExpr("*", f"least({levels}) AS low", f"greatest({levels}) AS high").filter("low < high")
         patterns = spanned.selectExpr(
             "user",
+            "low",
+            "high - low AS span",
             *[f"item{place}" for place in places],
             *[f"(level{place} - low) / (high - low) AS level{place}" for place in places],
         )
-        digest = f"unhex(md5(concat_ws(' ', {', '.join(patterns.columns[1:])}))) AS class"
+        digest = f"unhex(md5(concat_ws(' ', {', '.join(_pattern(places))}))) AS class"
         return cls(matrix, places, materialize(patterns.selectExpr("*", digest)))
 
     def exceptions(self, touching: DataFrame | None = None) -> DataFrame:
-        """(a, b, weight, class_weight) for the pairs whose classes do not tell their weight."""
+        """The edges, as in `coded_graph`, of the pairs that share more than their classes tell, zero weights too.
+
+        Each also has its `class_weight`, and as `gap_a` and `gap_b` how far each user's mean over all shared
+        items lies above their mean over the held ones.
+        """
         sums = coded_sums(self.matrix, varying_cells(self.matrix), len(self.places) + 1, touching)
         weighed = self._with_class_weight(with_weight(sums.filter("n >= 2")))
-        return weighed.filter("weight != class_weight").select("a", "b", "weight", "class_weight")
+        means = named(level_a="x / n", level_b="y / n")
+        gaps = named(gap_a=f"x / n - {self._held_mean('mine')}", gap_b=f"y / n - {self._held_mean('theirs')}")
+        voting = weighed.filter("weight != 0 OR class_weight != 0")
+        return voting.select("a", "b", "weight", "class_weight", *named(n_corated="n"), *means, *gaps)
 
-    def votes(self, requests: DataFrame, later_only: bool) -> DataFrame:
+    def votes(self, requests: DataFrame, later_only: bool, corated_means: bool = False) -> DataFrame:
         """For each (request, user, item), one row per class that votes: its `pull`, `mass` and `n_voters`.
 
         These are the sums of weight·deviation and of |weight| over the class's other raters of the item, or
         with `later_only` over those of a higher id. They are read off running sums in the order of the ids.
         """
+        lined_up = self._lined_up(requests, corated_means)
+        terms = {"n_voters": "int(request IS NULL)", "offsets": "offset", "spans": "span"}
+        summed = sums_of_others(materialize(lined_up), _CLASS_OF_RATERS, "user", terms, later_only=later_only)
+        figures = named(pull="weight * (offsets - centre * spans)", mass="abs(weight) * n_voters")
+        return summed.filter("request IS NOT NULL AND n_voters > 0").select("request", *figures, "n_voters")
+
+    def nearest_votes(
+        self, requests: DataFrame, excepted: DataFrame, k: int, later_only: bool, corated_means: bool = False
+    ) -> DataFrame:
+        """(request, voter, weight, n_corated, deviation) rows that hold each request's `k` nearest class voters.
+
+        `excepted` has the (request, voter) of the exceptions, who vote for themselves and are passed over here.
+        A rater's `seat` is the number of members of higher id among the raters of their class and item.
+        """
+        lined_up = self._lined_up(requests, corated_means).filter("request IS NULL OR weight > 0")
+        position = "user" if later_only else "if(request IS NULL, user, -1)"
+        lined_up = materialize(lined_up.selectExpr("*", f"{position} AS position"))
+        seats = {"seat": "int(request IS NULL)"}
+        seated = materialize(sums_of_others(lined_up, _CLASS_OF_RATERS, "position", seats, later_only=True))
+        raters = seated.filter("request IS NULL").withColumnRenamed("user", "voter")
+        raters = raters.select(*_CLASS_OF_RATERS, "seat", "voter", "offset", "span")
+
+        absent = excepted.select("request", "voter").join(requests.select("request", "item"), "request")
+        if not later_only:
+            absent = absent.unionByName(requests.selectExpr("request", "user AS voter", "item").dropna())
+        absent = tiled_join(materialize(absent), raters, ["item", "voter"], ("request", "seat"))
+        absent = materialize(absent.select("request", "class", "seat"))
+
+        drawn = materialize(_drawn_seats(seated.filter("request IS NOT NULL"), absent, k))
+        votes = tiled_join(drawn, raters, [*_CLASS_OF_RATERS, "seat"], ("request", "voter"))
+        return votes.selectExpr("request", "voter", "weight", "n_corated", "offset - centre * span AS deviation")
+
+    def _lined_up(self, requests: DataFrame, corated_means: bool) -> DataFrame:
+        """The `_polls` of the requests and the raters of their items in one table. Raters have no `request`.
+
+        A rater answers a poll with the deviation `offset` - `centre`·`span`, in which only the centre is the
+        poll's. That is their rating less their mean, or with `corated_means` less their mean over the shared items.
+        """
         hot = self.matrix.hot_codes
         asking = lookup(requests.select("request", "user", "item").dropna(), self.profiles, "user", "request")
-        asking = materialize(asking.drop("class"))
+        asking = materialize(asking.drop("class", "low", "span"))
         wanted = materialize(asking.select("item").distinct())
         cells = lookup(self.matrix.cells, wanted, "item", "user", "left_semi", hot)
-        cells = cells.selectExpr("user", "item", "rating - user_mean AS deviation")
-        raters = materialize(lookup(cells, self.profiles, "user", "item", hot=hot))
-
-        polls = self._polls(asking, materialize(raters.drop("user", "deviation").distinct()))
-        lined_up = polls.unionByName(raters.select("item", "class", "user", "deviation"), allowMissingColumns=True)
-        terms = {"n_voters": "int(request IS NULL)", "deviations": "deviation"}
-        summed = sums_of_others(materialize(lined_up), ["item", "class"], "user", terms, later_only=later_only)
-        figures = named(pull="class_weight * deviations", mass="abs(class_weight) * n_voters")
-        return summed.filter("request IS NOT NULL AND n_voters > 0").select("request", *figures, "n_voters")
+        offset, span = ("rating - user_base - low", "span") if corated_means else ("rating - user_mean", "0D")
+        raters = lookup(cells, self.profiles, "user", "item", hot=hot)
+        pattern = _pattern(self.places)
+        raters = materialize(raters.select(*_CLASS_OF_RATERS, *pattern, "user", *named(offset=offset, span=span)))
+        polls = self._polls(asking, materialize(raters.select(*_CLASS_OF_RATERS, *pattern).distinct()))
+        return polls.unionByName(raters.drop(*pattern), allowMissingColumns=True)
 
     def _polls(self, asking: DataFrame, classes: DataFrame) -> DataFrame:
         """Each request with every class of its item's raters that correlates with its user.
 
-        They meet on any two held items that they share, and count where those are the first two.
+        They meet on any two held items that they share, and count where those are the first two. A poll has
+        their `weight` over `n_corated` items, and the class's mean level over those as its `centre`.
         """
         two_items = rows_of(*[{"first": f"item{j}", "second": f"item{k}"} for j, k in combinations(self.places, 2)])
-        pattern = [f"{name}{place}" for place in self.places for name in ("item", "level")]
-        mine = asking.selectExpr("request", "user", "item", two_items, *[f"{name} AS mine_{name}" for name in pattern])
+        own_pattern = [f"{name} AS mine_{name}" for name in _pattern(self.places)]
+        mine = asking.selectExpr("request", "user", "item", two_items, *own_pattern)
         sides = (rows.filter("second IS NOT NULL") for rows in (mine, classes.selectExpr("*", two_items)))
         met = tiled_join(*sides, ["item", "first", "second"], ("request", "class"))
 
@@ -94,9 +145,38 @@ class Crowds:
         later = [f"nullif({item}, first)" for item in shared]
         is_first_meeting = f"first = coalesce({', '.join(shared)}) AND second = coalesce({', '.join(later)})"
         weighed = self._with_class_weight(met.selectExpr("*", computed_once(**aligned)).filter(is_first_meeting))
-        return weighed.filter("class_weight != 0").select("item", "class", "user", "request", "class_weight")
+        figures = named(weight="class_weight", n_corated=self._n_held_by_both, centre=self._held_mean("theirs"))
+        return weighed.filter("class_weight != 0").select(*_CLASS_OF_RATERS, "user", "request", *figures)
+
+    @property
+    def _n_held_by_both(self) -> str:
+        return " + ".join(f"bigint(theirs_level{place} IS NOT NULL)" for place in self.places)
+
+    def _held_mean(self, whose: str) -> str:
+        """The mean of "mine" or of "theirs" over the items that both hold, and 0 without any."""
+        levels = " + ".join(f"if(theirs_level{place} IS NULL, 0, {whose}_level{place})" for place in self.places)
+        return f"({levels}) / greatest({self._n_held_by_both}, 1)"
 
     def _with_class_weight(self, pairs: DataFrame) -> DataFrame:
         mine, theirs = ([f"{whose}_level{place}" for place in self.places] for whose in ("mine", "theirs"))
         correlated = pairs.selectExpr("*", computed_once(over_held=pearson.correlation_of_few(mine, theirs)))
         return correlated.selectExpr("*", f"{snap_to_zero(clamp('over_held', -1.0, 1.0))} AS class_weight")
+
+
+def _pattern(places: range) -> list[str]:
+    return [f"{name}{place}" for place in places for name in ("item", "level")]
+
+
+def _drawn_seats(polls: DataFrame, absent: DataFrame, k: int) -> DataFrame:
+    """Each poll once per seat below its own that can hold one of its request's `k` nearest voters.
+
+    A class gives as many voters as all closer classes leave wanting. Seats of the `absent` do not count.
+    """
+    n_absent = absent.groupBy("request", "class").agg(*named(n_absent="count(*)"))
+    polls = polls.join(n_absent, ["request", "class"], "left").fillna({"n_absent": 0}).filter("seat > n_absent")
+    n_as_close = f"sum(seat - n_absent) OVER (PARTITION BY request ORDER BY {CLOSEST_FIRST})"
+    n_tied = f"sum(seat - n_absent) OVER (PARTITION BY request, {denoised('weight')}, n_corated)"
+    wanting = polls.selectExpr("*", f"{k} - {n_as_close} + {n_tied} AS n_wanted").filter("n_wanted > 0")
+    seats = "explode(sequence(greatest(seat - n_wanted - n_absent, 0), seat - 1)) AS seat"
+    drawn = wanting.selectExpr("request", *_CLASS_OF_RATERS, "weight", "n_corated", "centre", seats)
+    return drawn.join(absent, ["request", "class", "seat"], "left_anti")

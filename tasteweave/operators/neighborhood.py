@@ -81,11 +81,7 @@ class NeighborhoodModel:
     def predict(self, requests: DataFrame, voting: Voting = Voting()) -> DataFrame:
         """Add `prediction`, `n_voters`, `basis` and the user's `n_ratings` to each row of `requests`."""
         located = self.locate(requests, voting)
-        votes = self.votes(located, voting)
-        if voting.nearest:
-            votes = top_k(votes.filter("weight > 0"), "request", f"{CLOSEST_FIRST}, voter", voting.nearest)
-        tally = votes.groupBy("request").agg(*named(shift=vote_shift(), n_voters="count(*)"))
-        return _answers(located, tally, requests.columns)
+        return _answers(located, _tally(self.votes(located, voting), voting), requests.columns)
 
     def explain(self, requests: DataFrame, k: int = 3, neighbors: str = "higher_id") -> DataFrame:
         """The `k` voters who moved each prediction most, with their signed `contribution` to it."""
@@ -150,6 +146,13 @@ class NeighborhoodModel:
         return raters.unionByName(edges.select("node", "voter", "offset", *figures), allowMissingColumns=True)
 
 
+def _tally(votes: DataFrame, voting: Voting) -> DataFrame:
+    """The `shift` and `n_voters` of each request, from single votes."""
+    if voting.nearest:
+        votes = top_k(votes.filter("weight > 0"), "request", f"{CLOSEST_FIRST}, voter", voting.nearest)
+    return votes.groupBy("request").agg(*named(shift=vote_shift(), n_voters="count(*)"))
+
+
 def _answers(located: DataFrame, tally: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The requests' own `columns` with their predictions, given the `shift` and `n_voters` of those voted on."""
     return located.join(tally, "request", "left").selectExpr(
@@ -181,27 +184,40 @@ def predict_once(train: DataFrame, requests: DataFrame, voting: Voting = Voting(
     """What `NeighborhoodModel.predict` gives, with no more of the graph than these requests need.
 
     Where several items are crowded, their raters vote by classes (see `crowds`), and the work grows with the
-    requests and the classes rather than with pairs of users. That needs votes that simply add up, so `nearest`
-    and `corated_means` still take every edge of the requesting users.
+    requests and the classes rather than with pairs of users.
     """
     matrix = RatingMatrix.of(train)
     n_held = min(count_crowded(matrix), CLASS_ITEMS.of(train.sparkSession))
-    if n_held < 2 or voting.nearest or voting.corated_means:
+    if n_held < 2:
         return NeighborhoodModel.of_matrix(matrix, for_users=requests).predict(requests, voting)
 
     crowds = Crowds.of(matrix, n_held)
-    exceptions = materialize(crowds.exceptions(touching=_fewer_end(matrix, requests)))
-    model = NeighborhoodModel(matrix, exceptions, materialize(_users_with_degrees(matrix, exceptions)))
-    located = model.locate(requests, voting)
-    corrections = model.votes(located, voting, ["weight", "class_weight"]).selectExpr(
+    edges = materialize(crowds.exceptions(touching=_fewer_end(matrix, requests)))
+    exceptions = NeighborhoodModel(matrix, edges, materialize(_users_with_degrees(matrix, edges)))
+    located = exceptions.locate(requests, voting)
+    tally = _nearest_of_classes if voting.nearest else _all_of_classes
+    return _answers(located, tally(crowds, exceptions, located, voting), requests.columns)
+
+
+def _all_of_classes(crowds: Crowds, exceptions: NeighborhoodModel, located: DataFrame, voting: Voting) -> DataFrame:
+    """The tally of whole classes, in which each exception trades the vote that its class cast for it for its own."""
+    gap = "if(voter > user, gap_b, gap_a)" if voting.corated_means else "0"
+    corrections = exceptions.votes(located, voting, ["weight", "class_weight", "gap_a", "gap_b"]).selectExpr(
         "request",
-        "(weight - class_weight) * deviation AS pull",
+        f"(weight - class_weight) * deviation - class_weight * {gap} AS pull",
         "abs(weight) - abs(class_weight) AS mass",
         "int(weight != 0) - int(class_weight != 0) AS n_voters",
     )
-    votes = crowds.votes(located, later_only=voting.neighbors == "higher_id").unionByName(corrections)
+    votes = crowds.votes(located, voting.neighbors == "higher_id", voting.corated_means).unionByName(corrections)
     sums = named(shift="if(sum(n_voters) > 0, try_divide(sum(pull), sum(mass)), NULL)", n_voters="sum(n_voters)")
-    return _answers(located, votes.groupBy("request").agg(*sums), requests.columns)
+    return votes.groupBy("request").agg(*sums)
+
+
+def _nearest_of_classes(crowds: Crowds, exceptions: NeighborhoodModel, located: DataFrame, voting: Voting) -> DataFrame:
+    """The tally of the nearest voters, who are exceptions or among the first members of the closest classes."""
+    own = materialize(exceptions.votes(located, voting).drop("user"))
+    drawn = crowds.nearest_votes(located, own, voting.nearest, voting.neighbors == "higher_id", voting.corated_means)
+    return _tally(own.unionByName(drawn), voting)
 
 
 def _fewer_end(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ def correlation(shared: tuple[tuple[float, float], ...]) -> float:
 
 
 class PlainModel:
-    def __init__(self, rows: Iterable[tuple], neighbors: str = "higher_id"):
-        self.neighbors = neighbors
+    def __init__(
+        self, rows: Iterable[tuple], neighbors: str = "higher_id", nearest: int | None = None, corated_means=False
+    ):
+        self.neighbors, self.nearest, self.corated_means = neighbors, nearest, corated_means
         self.cells, self.ratings = defaultdict(dict), defaultdict(list)
         for user, item, rating in rows:
             self.cells[user][item] = max(rating, self.cells[user].get(item, rating))
@@ -31,16 +33,29 @@ class PlainModel:
         mine, theirs = self.cells.get(user, {}), self.cells[other]
         return correlation(tuple((rating, theirs[item]) for item, rating in mine.items() if item in theirs))
 
+    def shared_ratings(self, user: str, other: str) -> list[float]:
+        return [rating for item, rating in self.cells[other].items() if item in self.cells[user]]
+
+    def centre(self, user: str, voter: str) -> float:
+        return fmean(self.shared_ratings(user, voter) if self.corated_means else self.ratings[voter])
+
     def voters(self, user: str, item: str) -> dict[str, float]:
         raters = [other for other, cells in self.cells.items() if item in cells and other != user]
         allowed = [other for other in raters if self.neighbors == "all" or other.encode() > user.encode()]
-        return {other: weight for other in allowed if (weight := self.weight(user, other))}
+        weights = {other: weight for other in allowed if (weight := self.weight(user, other))}
+        if not self.nearest:
+            return weights
+
+        def distance(other: str) -> tuple:
+            return -round(weights[other], 9), -len(self.shared_ratings(user, other)), other.encode()
+
+        return {other: weights[other] for other in sorted(weights, key=distance)[: self.nearest] if weights[other] > 0}
 
     def predict(self, user: str, item: str) -> float:
         if user not in self.ratings:
             return 0.0
         voters = self.voters(user, item)
-        pull = sum(weight * (self.cells[voter][item] - fmean(self.ratings[voter])) for voter, weight in voters.items())
+        pull = sum(weight * (self.cells[voter][item] - self.centre(user, voter)) for voter, weight in voters.items())
         shift = pull / sum(map(abs, voters.values())) if voters else 0.0
         return min(5.0, max(0.0, fmean(self.ratings[user]) + shift))
 

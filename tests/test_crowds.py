@@ -1,19 +1,21 @@
 """Voting by classes gives what voting one by one gives, for work that grows with the users and not their pairs."""
 
 import random
+from dataclasses import asdict
 
 import pytest
 
 from tasteweave import settings
-from tasteweave.operators import crowds
+from tasteweave.operators import crowds, neighborhood
 from tasteweave.operators.neighborhood import Voting, user_cf
+from tasteweave.operators.ordering import top_k
 from tasteweave.operators.others import sums_of_others
 from tests.plain import PlainModel
 from tests.support import assert_rows, frame, pairs_formed
 
 
-def expected_votes(train, requests, neighbors="higher_id"):
-    model = PlainModel(train, neighbors)
+def expected_votes(train, requests, voting=Voting()):
+    model = PlainModel(train, **asdict(voting))
     return [(*pair, model.predict(*pair), len(model.voters(*pair))) for pair in {row[:2] for row in requests}]
 
 
@@ -24,19 +26,32 @@ def everyone_rates(n_users, n_common):
 
 @pytest.fixture
 def work(monkeypatch):
-    """A function that tells how many pairs of users, and rows of class votes, were formed since its last call."""
+    """A function that tells how many pairs of users, class votes and single votes were formed since its last call."""
     formed = pairs_formed(monkeypatch)
 
-    def counting(rows, *args, **options):
-        formed.append(rows.count())
-        return sums_of_others(rows, *args, **options)
+    def counting(operator):
+        def counted(rows, *args, **options):
+            formed.append(rows.count())
+            return operator(rows, *args, **options)
 
-    monkeypatch.setattr(crowds, "sums_of_others", counting)
+        return counted
+
+    monkeypatch.setattr(crowds, "sums_of_others", counting(sums_of_others))
+    monkeypatch.setattr(neighborhood, "top_k", counting(top_k))
     return lambda: sum(formed.pop() for _ in range(len(formed)))
 
 
-@pytest.mark.parametrize("neighbors, n_held", [("higher_id", 2), ("all", 4)])
-def test_class_votes_and_their_exceptions_equal_single_votes(spark, neighbors, n_held):
+@pytest.mark.parametrize(
+    "voting, n_held",
+    [
+        pytest.param(Voting(), 2, id="higher ids"),
+        pytest.param(Voting("all"), 4, id="all"),
+        pytest.param(Voting("all", corated_means=True), 3, id="co-rated means"),
+        pytest.param(Voting("all", nearest=3), 4, id="nearest"),
+        pytest.param(Voting(nearest=5, corated_means=True), 3, id="nearest of higher id with co-rated means"),
+    ],
+)
+def test_class_votes_and_their_exceptions_equal_single_votes(spark, voting, n_held):
     session, dice = spark.newSession(), random.Random(n_held)
     for setting, value in ((settings.BLOCK_ROWS, 20), (settings.HOT_KEY_ROWS, 30), (settings.CLASS_ITEMS, n_held)):
         session.conf.set(setting.key, str(value))
@@ -45,8 +60,8 @@ def test_class_votes_and_their_exceptions_equal_single_votes(spark, neighbors, n
     stars = [1.0, 2.0, 3.0, 3.1, 4.5, 5.0, 5.0]
     train = [(user, item, dice.choice(stars)) for user in users for item in shares if dice.random() < shares[item]]
     test = [(user, item, 1.0) for user in [*users, "new"] for item in [*list(shares)[:10], "new"]]
-    predicted = user_cf(frame(session, train), frame(session, test), Voting(neighbors)).drop("basis")
-    assert_rows(predicted, expected_votes(train, test, neighbors))
+    predicted = user_cf(frame(session, train), frame(session, test), voting).drop("basis")
+    assert_rows(predicted, expected_votes(train, test, voting))
 
 
 def test_requests_for_the_crowded_items_themselves_take_linear_work(spark, work):
@@ -60,6 +75,16 @@ def test_requests_for_the_crowded_items_themselves_take_linear_work(spark, work)
     assert done[1] < 2.2 * done[0] < 20_000
 
 
+def test_the_nearest_voters_in_a_crowd_are_found_with_linear_work(spark, work):
+    voting, done = Voting("all", nearest=20, corated_means=True), []
+    for n_users in (1000, 2000):
+        train = everyone_rates(n_users, 2)
+        predicted = sorted(user_cf(frame(spark, train), frame(spark, train), voting).drop("basis").collect())
+        done.append(work())
+        assert_rows(predicted[::97], expected_votes(train, train[::97], voting))
+    assert done[1] < 2.2 * done[0] and done[1] < 25 * len(train)
+
+
 @pytest.mark.parametrize("n_common", [2, 6])
 def test_a_crowd_that_asks_for_one_raters_item_forms_linearly_many_pairs(spark, work, n_common):
     n_users = 1500
