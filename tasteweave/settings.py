@@ -24,6 +24,8 @@ HOT_KEY_ROWS = Setting("spark.tasteweave.hotKeyRows", 20_000)
 BLOCK_ROWS = Setting("spark.tasteweave.blockRows", 512)
 # How many of their most crowded items make up a user's class, when crowds vote by classes.
 CLASS_ITEMS = Setting("spark.tasteweave.classItems", 4)
+# The most 64-bit words of a Bloom filter that is broadcast to keep rows out of a shuffle.
+SCREEN_WORDS = Setting("spark.tasteweave.screenWords", 1 << 20)
 # The ratings that one block of MLlib's ALS should hold in memory.
 ALS_BLOCK_ROWS = Setting("spark.tasteweave.alsBlockRows", 5_000_000)
 
