@@ -5,12 +5,13 @@ each round reads only those. A task assigns its vectors by AND and popcount, and
 Vectors are never shuffled, so a cluster may hold any share of them.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
@@ -19,6 +20,7 @@ from tasteweave.llm import bit_planes
 from tasteweave.llm.columns import shielded
 from tasteweave.llm.workers import ship_package
 from tasteweave.sources.scratch import materialize
+from tasteweave.sources.stored import StoredTable
 
 # Quantised components saturate here, so that a squared distance stays within 38 digits.
 _LARGEST_COMPONENT = 2.0**53
@@ -50,12 +52,47 @@ class Clustering:
 
 
 @dataclass(frozen=True)
-class Clusters:
-    """The stored `members` with their `cluster` and squared `distance`, and the integer `centroids` as rows."""
+class Codebook:
+    """Integer `centroids` as rows, and the `clustering` that they are quantised by: all that later batches need."""
 
-    members: DataFrame
+    clustering: Clustering
     centroids: np.ndarray
 
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """The members that `cluster_vectors` would return for these centroids, in one pass without a shuffle.
+
+        `vectors` may be a stream. A codebook without centroids gives every vector a null cluster and distance.
+        """
+        kept, restore = _usable(vectors, self.clustering)
+        return _members(_with_planes(kept, self.clustering), self.centroids, restore)
+
+    def refine(self, vectors: DataFrame) -> "Clusters":
+        """Run the rounds of `cluster_vectors` from these centroids, so that each cluster keeps its number."""
+        kept, restore = _usable(vectors, self.clustering)
+        packed, centroids = materialize(_with_planes(kept, self.clustering)), self.centroids
+        for _ in range(self.clustering.rounds if len(centroids) else 0):
+            centroids = _moved(packed, centroids)
+        return Clusters(self.clustering, centroids, materialize(_members(packed, centroids, restore)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store a new version under `path`. A stopped write leaves the version before it in force."""
+        components = pa.array([self.centroids.ravel()], pa.list_(pa.int64()))
+        row = pa.table({"clustering": [json.dumps(asdict(self.clustering))], "components": components})
+        StoredTable(spark, path).replace(spark.createDataFrame(row))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Codebook":
+        row = StoredTable(spark, path).read().first()
+        clustering = Clustering(**json.loads(row.clustering))
+        return Codebook(clustering, np.array(row.components, np.int64).reshape(-1, clustering.dimensions))
+
+
+@dataclass(frozen=True)
+class Clusters(Codebook):
+    """A codebook and the stored `members` that it was fitted to, with their `cluster` and squared `distance`."""
+
+    members: DataFrame
+
     def summary(self) -> DataFrame:
         """(cluster, n_vectors, cluster_inertia, centroid) for each cluster that has a member."""
         sizes = self.members.groupBy("cluster").agg(*named(n_vectors="count(*)", cluster_inertia="try_sum(distance)"))
@@ -74,24 +111,28 @@ def cluster_vectors(vectors: DataFrame, clustering: Clustering = Clustering()) -
     there is a centroid per vector, and no rows give no rows. Distances are decimals, since they can pass 64 bits,
     and quantised components saturate at ±2^53.
     """
-    ship_package(vectors.sparkSession)
+    kept, _ = _usable(vectors, clustering)
+    digest = F.expr(f"sha2('{clustering.seed}:' || vec_id, 256)")
+    seeds = kept.orderBy(digest.asc_nulls_last(), "embedding").select("embedding").take(clustering.n_clusters)
+    centroids = clustering.quantised(pa.array([row.embedding for row in seeds], pa.list_(pa.float64())))
+    return Codebook(clustering, centroids).refine(vectors)
+
+
+def _usable(vectors: DataFrame, clustering: Clustering) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The `shielded` rows whose embedding is whole and finite."""
     rows, restore = shielded(vectors, "vec_id", "embedding")
     extremes = [is_finite(f"array_{end}(embedding)") for end in ("min", "max")]
     sizes = [f"size({which}) = {clustering.dimensions}" for which in ("embedding", "array_compact(embedding)")]
-    kept = rows.filter(" AND ".join([*sizes, *extremes]))
+    return rows.filter(" AND ".join([*sizes, *extremes])), restore
 
-    digest = F.expr(f"sha2('{clustering.seed}:' || vec_id, 256)")
-    seeds = kept.orderBy(digest.asc_nulls_last(), "embedding").select("embedding").take(clustering.n_clusters)
-    centroids = clustering.quantised(pa.array([row.embedding for row in seeds], pa.list_(pa.float64())))
-    packed = materialize(_with_planes(kept, clustering))
-    for _ in range(clustering.rounds):
-        centroids = _moved(packed, centroids)
-    assigned = restore(_assigned(packed, centroids), "cluster", "distance")
-    return Clusters(materialize(assigned.drop("embedding")), centroids)
+
+def _members(packed: DataFrame, centroids: np.ndarray, restore: Callable[..., DataFrame]) -> DataFrame:
+    return restore(_assigned(packed, centroids), "cluster", "distance").drop("embedding")
 
 
 def _with_planes(vectors: DataFrame, clustering: Clustering) -> DataFrame:
     """Replace each `embedding` by the words of its planes, lowest plane first."""
+    ship_package(vectors.sparkSession)
 
     def packed(embeddings: pa.Array) -> pa.Array:
         planes = bit_planes.pack(clustering.quantised(embeddings))
@@ -147,5 +188,6 @@ def _assigned(packed: DataFrame, centroids: np.ndarray) -> DataFrame:
         distance = pa.array(np.concatenate(distances).tolist(), _WHOLE_NUMBER)
         return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"])
 
-    found = F.arrow_udf(assign, "cluster int, distance decimal(38)")("embedding")
+    fields = "struct<cluster: int, distance: decimal(38)>"
+    found = F.arrow_udf(assign, fields)("embedding") if len(centroids) else F.lit(None).cast(fields)
     return packed.withColumn("found", found).select("*", "found.*")

@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 
 from tasteweave.llm import bit_planes, queries, queries_sql
-from tasteweave.llm.clustering import Clustering, cluster_vectors
+from tasteweave.llm.clustering import Clustering, Codebook, cluster_vectors
 from tests.llm.support import assert_passed_through, sql_rows, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -61,3 +61,31 @@ def test_fewer_vectors_than_clusters(spark):
     rows, clustering = [(1, [-0.01]), (2, [2.0])], Clustering(dimensions=1, rounds=1)
     members = cluster_vectors(frame(spark, rows, VECTORS), clustering).members
     assert_rows(members.selectExpr("vec_id", "cluster", "bigint(distance)"), plain_kmeans(rows, clustering)[0])
+
+
+def test_a_stored_codebook_assigns_batches_and_streams_and_goes_on_learning(spark, tmp_path):
+    def members(rows):
+        return rows.selectExpr("vec_id", "cluster", "bigint(distance)")
+
+    dice, path = np.random.default_rng(7), str(tmp_path / "codebook")
+    rows = [(n, dice.normal(size=70).tolist()) for n in range(60)]
+    frame(spark, [*rows, (60, None)], VECTORS).write.parquet(f"{tmp_path}/vectors")
+    vectors = spark.read.parquet(f"{tmp_path}/vectors")
+    one_round, two_rounds = (Clustering(n_clusters=5, rounds=rounds, dimensions=70, scale=8) for rounds in (1, 2))
+    cluster_vectors(vectors, one_round).save(spark, path)
+    codebook, expected = Codebook.load(spark, path), plain_kmeans(rows, one_round)[0]
+    assert "Exchange" not in plan_of(codebook.assign(vectors))
+    assert_rows(members(codebook.assign(vectors)), expected)
+
+    arriving = codebook.assign(spark.readStream.schema(VECTORS).parquet(f"{tmp_path}/vectors"))
+    writer = arriving.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/assigned").awaitTermination()
+    assert_rows(members(spark.read.parquet(f"{tmp_path}/assigned")), expected)
+    assert_rows(members(codebook.refine(vectors).members), plain_kmeans(rows, two_rounds)[0])
+
+
+def test_a_codebook_of_no_vectors_assigns_nothing(spark, tmp_path):
+    cluster_vectors(frame(spark, [], VECTORS), Clustering(dimensions=1)).save(spark, str(tmp_path))
+    codebook, vectors = Codebook.load(spark, str(tmp_path)), frame(spark, [(1, [0.5])], VECTORS)
+    assert_rows(codebook.assign(vectors), [(1, None, None)])
+    assert_rows(codebook.refine(vectors).members, [(1, None, None)])
