@@ -6,17 +6,18 @@ spherical k-means (Dhillon and Modha, 2001). A text takes the language of the ce
 and is *rejected* if it lies farther from that centroid than the language's own examples do.
 """
 
+import json
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteweave.functions import named
@@ -26,6 +27,7 @@ from tasteweave.operators.ordering import top_k
 from tasteweave.session import with_defaults
 from tasteweave.settings import shuffle_width
 from tasteweave.sources.scratch import materialize
+from tasteweave.sources.stored import StoredTable
 
 UNDETERMINED = "und"
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
@@ -145,6 +147,29 @@ class LanguageModel:
             radii = dict(model.identify(examples).groupBy("lang").agg(*spread).collect())
         return replace(model, radii=np.array([radii[language] for language in languages]))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store a new version under `path`. A stopped write leaves the version before it in force.
+
+        Each language has a row with its radius and centroids, and a row without one has the settings and the IDF.
+        """
+        by_language = np.hsplit(self.centroids, len(self.languages)) if self.languages else []
+        columns = {
+            "language": pa.array([None, *self.languages], pa.string()),
+            "radius": pa.array([None, *self.radii], pa.float64()),
+            "weights": pa.array([part.ravel() for part in (self.idf, *by_language)], pa.list_(pa.float32())),
+            "settings": [json.dumps(asdict(self.settings))] + [None] * len(self.languages),
+        }
+        StoredTable(spark, path).replace(spark.createDataFrame(pa.table(columns)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model last saved under `path`, which judges every text exactly as it did before."""
+        rows = StoredTable(spark, path).read().orderBy("language").toArrow()
+        settings = LanguageSettings(**json.loads(rows["settings"][0].as_py()))
+        idf, *by_language = (weights.values.to_numpy() for weights in rows["weights"])
+        columns = [np.zeros((len(idf), 0), np.float32), *[part.reshape(len(idf), -1) for part in by_language]]
+        return cls(settings, rows["language"][1:].to_pylist(), idf, np.hstack(columns), rows["radius"][1:].to_numpy())
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with its `nearest_language`, the cosine `score`, `rejected`, and its `language`.
 

@@ -94,3 +94,16 @@ def test_no_examples_and_too_many_languages(spark):
     assert blank.identify(frame(spark, [(1, "words")], DOCS)).first()[2:] == ("und", "und", 0, True)
     with pytest.raises(ValueError, match="max_model_bytes"):
         LanguageModel.fit(frame(spark, SCRIPTS, LABELLED), replace(SETTINGS, max_model_bytes=2_000_000))
+
+
+def test_a_stored_model_judges_as_it_did_and_outlasts_a_stopped_save(spark, model, tmp_path):
+    texts = [babble(letters, 900) for _, letters in SCRIPTS] + [babble("uvwxyz", 1), None, "42"]
+    docs = frame(spark, enumerate(texts), DOCS)
+    model.save(spark, str(tmp_path))
+    LanguageModel.fit(frame(spark, [], LABELLED)).save(spark, str(tmp_path))
+    assert {row.language for row in LanguageModel.load(spark, str(tmp_path)).identify(docs).collect()} == {"und"}
+
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.settings == SETTINGS and np.array_equal(loaded.centroids, model.centroids)
+    assert loaded.identify(docs).collect() == model.identify(docs).collect()
