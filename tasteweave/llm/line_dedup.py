@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tasteweave.functions import named
 from tasteweave.llm.columns import ROW_KEY, ascii_lower, shielded, stripped
+from tasteweave.operators.screen import sparse_lookup
 from tasteweave.operators.skew import lookup
 from tasteweave.session import with_defaults
 from tasteweave.settings import shuffle_width
@@ -75,11 +76,14 @@ class LineIndex:
         return tallies.filter(F.col("n_docs") >= self.min_docs).drop("n_docs")
 
     def clean(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        """`docs`, whose `hashed_lines` are `lines`, as `dedup_lines` returns them by what is indexed so far."""
+        """`docs`, whose `hashed_lines` are `lines`, as `dedup_lines` returns them by what is indexed so far.
+
+        Only the texts that may lose a line are shuffled.
+        """
         surplus = lookup(lines, materialize(self.frequent()), "line_hash", "row_key").filter("NOT doc_id <=> keeper")
         losses = materialize(surplus.groupBy("row_key").agg(*named(dropped="collect_set(line_no)")))
         rows, restore = shielded(docs, "doc_id", "text")
-        rows = rows.withColumn("row_key", F.expr(ROW_KEY)).join(losses, "row_key", "left")
+        rows = sparse_lookup(rows.withColumn("row_key", F.expr(ROW_KEY)), losses, "row_key", "doc_id", hot=[])
         kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\n')"
         results = {
             "text": F.expr(f"if(dropped IS NULL, text, {kept})"),
