@@ -11,6 +11,7 @@ from tasteweave.functions import named
 from tasteweave.llm.columns import ROW_KEY, ascii_lower, shielded, words_of
 from tasteweave.llm.workers import SMALL_BATCHES, ship_package, slices_of
 from tasteweave.operators.graph import connected_components
+from tasteweave.operators.screen import KeyScreen
 from tasteweave.operators.skew import lookup
 from tasteweave.session import with_defaults
 from tasteweave.settings import shuffle_width
@@ -132,15 +133,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicates`: that of the smallest id, null coming last.
 
-    Rows that tie on the id are told apart by their content, and of identical rows one stays.
+    Rows that tie on the id are told apart by their content, and of identical rows one stays. Only the texts
+    that may have to go are shuffled.
     """
     members = _grouped(docs, shingle_words, max_distance, max_bucket)
     keepers = members.groupBy("component").agg(*named(row_key="min(struct(doc_id IS NULL, doc_id, row_key)).row_key"))
+    keepers = materialize(keepers.select("row_key"))
+    surplus = materialize(members.select("row_key").exceptAll(keepers))
     rows, restore = shielded(docs, "doc_id", "text")
+    suspects, safe = KeyScreen.of(surplus).split(rows.withColumn("row_key", F.expr(ROW_KEY)), "row_key")
     others = ", ".join(name for name in rows.columns if name != "text")
-    kept = rows.withColumn("row_key", F.expr(ROW_KEY)).join(keepers, "row_key", "semi")
     copy = F.expr(f"row_number() OVER (PARTITION BY row_key ORDER BY to_json(struct({others})))")
-    return restore(kept.withColumn("copy", copy).filter("copy = 1"))
+    kept = suspects.join(keepers, "row_key", "semi").withColumn("copy", copy).filter("copy = 1")
+    return restore(safe.unionByName(kept.drop("copy")))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
