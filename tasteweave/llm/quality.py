@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tasteweave.functions import computed_once, named
 from tasteweave.llm.columns import shielded, words_of
-from tasteweave.operators.skew import lookup
+from tasteweave.operators.screen import sparse_lookup
 from tasteweave.sources.scratch import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -54,7 +54,7 @@ class NgramRatioModel:
 
         At most `max_trusted` ids, those of lowest hash, make the target. The copies of every text share the
         weight of one, or good text would pass for junk by being copied often. The numbers of copies are
-        broadcast while they fit, and otherwise the texts are shuffled to them once.
+        broadcast while they fit, and otherwise only the texts that may be copies are shuffled to them.
 
         The raw counts are scaled to the target's total, and both get `smoothing` added in each bucket, so
         thin evidence gives a ratio near 1. Without trusted text, as with empty tables, every ratio is 1.
@@ -63,7 +63,7 @@ class NgramRatioModel:
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
         ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
         copied = materialize(texts.groupBy("content").count().filter("count > 1"))
-        marked = lookup(texts, copied, "content", "doc_id", "left")
+        marked = sparse_lookup(texts, copied, "content", "doc_id")
         marked = marked.join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
         tokens = _with_tokens(marked).selectExpr("trusted", "coalesce(count, 1) AS copies", "words", "marks")
         by_copies = _ngram_rows(tokens).groupBy(F.pmod("ngram", F.lit(n_buckets)).alias("bucket"), "copies")
