@@ -24,10 +24,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def known_bytes(table: DataFrame) -> int:
+    """The table's size, as the optimizer knows it from its files. No job is run."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as the optimizer knows it from its files, is within the session's broadcast limit."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= broadcast_limit(table.sparkSession)
+    """Whether the table's `known_bytes` are within the session's broadcast limit."""
+    return known_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> list:
