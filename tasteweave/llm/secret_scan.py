@@ -16,13 +16,15 @@ from tasteweave.sources.scratch import scratch_path
 class SecretRule:
     """The secrets of a kind are `group` of the leftmost non-overlapping matches, if it has `min_length`.
 
-    The pattern must not match the empty string, and the group must end where the match does.
+    The pattern must not match the empty string, and the group must end where the match does. With `whole_match`
+    a secret's span takes in what the pattern matched before it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -31,6 +33,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -49,14 +52,19 @@ RULES = (
 
 # Spark tells what a pattern matched but not where. A match ends after all gaps and matches up to it.
 _STRIDES = "transform(rule.matches, (match, at) -> length(rule.gaps[at]) + length(match))"
-_SPAN = "named_struct('start', stop - length(secret), 'rule_no', rule.rule_no, 'end', stop, 'kind', rule.kind)"
+_VALUE_START = "stop - length(rule.secrets[at])"
+_START = f"if(rule.whole_match, stop - length(rule.matches[at]), {_VALUE_START})"
+_SPAN = f"""named_struct(
+    'start', {_START}, 'rule_no', rule.rule_no, 'end', stop, 'kind', rule.kind, 'value_start', {_VALUE_START})"""
 _SPANS = f"""filter(
-    zip_with({running_sums(_STRIDES)}, rule.secrets, (stop, secret) -> {_SPAN}),
-    span -> span.end - span.start >= rule.min_length)"""
+    transform({running_sums(_STRIDES)}, (stop, at) -> {_SPAN}),
+    span -> span.end - span.value_start >= rule.min_length)"""
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: TrigramIndex | None = None) -> DataFrame:
-    """Every row of `docs` with its `secrets`: (start, rule_no, end, kind) in code points, in that order.
+    """Every row of `docs` with its `secrets`: (start, rule_no, end, kind, value_start), in that order.
+
+    Places count code points. A span runs from `start` to `end`, and the secret itself from `value_start`.
 
     Each rule runs on the documents that satisfy its trigram query, and a rule without mandatory trigrams on
     all. Pass an `index` of the same documents to reuse it; otherwise one is built.
@@ -83,6 +91,7 @@ def _verified(rule_no: int, rule: SecretRule, is_candidate: Column) -> Column:
         F.lit(rule_no).alias("rule_no"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.min_length).alias("min_length"),
+        F.lit(rule.whole_match).alias("whole_match"),
         F.split("text", pattern).alias("gaps"),
         F.regexp_extract_all("text", pattern, 0).alias("matches"),
         F.regexp_extract_all("text", pattern, rule.group).alias("secrets"),
@@ -93,7 +102,7 @@ def _verified(rule_no: int, rule: SecretRule, is_candidate: Column) -> Column:
 def redact(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """The result of `scan_secrets` with each stretch of overlapping secrets in `text` replaced by `mask`."""
     rows, restore = shielded(scanned, "text", "secrets")
-    rows = rows.selectExpr("*", "secrets.start AS starts", "sort_array(secrets.end) AS ends")
+    rows = rows.selectExpr("*", "sort_array(secrets.value_start) AS starts", "sort_array(secrets.end) AS ends")
     # With starts and ends sorted apart, text is clear from one end to the next start wherever that is later.
     between = "arrays_zip(array_prepend(ends, 0), array_append(starts, length(text)))"
     clear = f"filter(cast({between} AS array<struct<first: int, last: int>>), gap -> gap.first <= gap.last)"

@@ -34,10 +34,11 @@ EXAMPLES = [
 
 def report(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(rule.group), rule_no, f"{rule.kind}:{match.start(rule.group)}:{match.end()}")
+        (start, rule_no, f"{rule.kind}:{start}:{match.end()}")
         for rule_no, rule in enumerate(PLAIN_RULES)
         for match in re.finditer(rule.pattern, text or "")
         if len(match[rule.group]) >= rule.min_length
+        for start in [match.start(0 if rule.kind == "assign" else rule.group)]
     )
     counts = [sum(rule_no == wanted for _, rule_no, _ in spans) for wanted in range(3)]
     base = ",".join(span for _, rule_no, span in spans if rule_no < 3)
@@ -69,6 +70,12 @@ def test_tangled_secrets_match_a_full_scan(spark):
     assert_rows(span_report(scanned), [report(*doc) for doc in docs])
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark):
+    docs = frame(spark, [(1, f"é Token = '{'a' * 24}' password=short")], DOCS)
+    spans = "assign:2:35,hex:11:35"
+    assert_rows(span_report(scan_secrets(docs)), [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)])
+
+
 def test_a_stored_index_picks_exactly_the_documents_that_satisfy_a_later_query(spark, tmp_path):
     docs = frame(spark, [(n, prose(n, 12)) for n in range(200)], DOCS)
     TrigramIndex.build(docs, str(tmp_path / "index"))
