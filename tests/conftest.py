@@ -21,6 +21,8 @@ def spark():
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.buffer.pageSize", "1m")
+        # Totals of shuffled bytes are then current after every task.
+        .config("spark.ui.liveUpdate.period", "0")
         # An implicit cross join is an error, and nothing may depend on the time zone being UTC.
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -43,6 +45,25 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def circled(spark):
+    """A session in which even a small matrix is divided into circles, and nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set(settings.CIRCLE_CELLS.key, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def towns(circled):
+    """40,000 ratings: in each of 20 towns, 50 users rate the same 40 items."""
+    return circled.range(40_000).selectExpr(
+        "md5(string(id DIV 40)) AS user_id",
+        "md5(concat(id DIV 2000, '/', id % 40)) AS item_id",
+        "double(1 + pmod(xxhash64(id), 5)) AS rating",
+    )
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if not os.environ.get("TEST_DATA_DIR"):

@@ -76,6 +76,13 @@ def pairs_formed(monkeypatch) -> list[int]:
     return formed
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def sql_over(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
