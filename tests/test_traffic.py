@@ -18,7 +18,7 @@ def per_rating(spark, towns):
     return measure
 
 
-@pytest.mark.parametrize("rank", [3])
+@pytest.mark.parametrize("rank", [3, 8])
 def test_an_iteration_moves_each_vector_about_once(towns, per_rating, rank):
     trainer = AlsTrainer(towns)
     one, two = (per_rating(partial(trainer.fit, AlsSettings(rank=rank, iterations=n))) for n in (1, 2))
