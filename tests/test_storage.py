@@ -5,8 +5,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tasteweave.sources import scratch
 from tasteweave.sources.stages import ResumableStages
-from tasteweave.sources.stored import KeyedTable, StoredTable
-from tests.support import assert_rows, frame, plan_of
+from tasteweave.sources.stored import KeyedTable, PairTable, StoredTable
+from tests.support import assert_rows, bytes_shuffled, frame, plan_of
 
 ROWS = "key int, value string"
 CHANGES = f"{ROWS}, deleted boolean"
@@ -105,3 +105,16 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(spark)
+
+
+def test_pairs_are_stored_without_a_shuffle_and_older_tables_stay_readable(spark, tmp_path):
+    schema, keys = "a string, b string, value int", ["a", "b"]
+    rows = [("x", "y", 1), ("x", "z", 2), ("y", "z", 3)]
+    before = bytes_shuffled(spark)
+    PairTable(spark, f"{tmp_path}/new", keys).replace(frame(spark, rows, schema))
+    assert bytes_shuffled(spark) == before
+    KeyedTable(spark, f"{tmp_path}/old", keys).replace(frame(spark, rows, schema))
+    for name in ("new", "old"):
+        table = PairTable(spark, f"{tmp_path}/{name}", keys)
+        table.merge(frame(spark, [("x", "z", 5)], schema))
+        assert_rows(table.read_for(frame(spark, rows[:2], schema)), [rows[0], ("x", "z", 5)])
