@@ -12,6 +12,15 @@ from tasteweave.functions import named, quoted
 from tasteweave.settings import HOT_KEY_ROWS
 
 
+def sum_of_others(term: str, by: Sequence[str], position: str, later_only: bool = False) -> str:
+    """One of the `sums_of_others` as a window expression, for groups that are known to be small."""
+    frames = [
+        f"PARTITION BY {', '.join(by)} ORDER BY {position} {way} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        for way in (["DESC"] if later_only else ["DESC", "ASC"])
+    ]
+    return " + ".join(f"coalesce(sum({term}) OVER ({frame}), 0)" for frame in frames)
+
+
 def sums_of_others(
     rows: DataFrame,
     by: Sequence[str],
@@ -31,11 +40,7 @@ def sums_of_others(
     block = [*by, "_block"]
 
     def others(name: str, group: Sequence[str], order: str) -> str:
-        frames = [
-            f"PARTITION BY {', '.join(group)} ORDER BY {order} {way} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            for way in (["DESC"] if later_only else ["DESC", "ASC"])
-        ]
-        return " + ".join(f"coalesce(sum(_own_{name}) OVER ({frame}), 0)" for frame in frames)
+        return sum_of_others(f"_own_{name}", group, order, later_only)
 
     blocked = rows.selectExpr(
         "*",

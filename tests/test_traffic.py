@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from tasteweave.operators.als import AlsSettings, AlsTrainer
+from tasteweave.operators.leave_out import leave_one_out
 from tests.support import bytes_shuffled
 
 
@@ -24,3 +25,7 @@ def test_an_iteration_moves_each_vector_about_once(towns, per_rating, rank):
     one, two = (per_rating(partial(trainer.fit, AlsSettings(rank=rank, iterations=n))) for n in (1, 2))
     members_per_rating = 1 / 40 + 1 / 50
     assert two - one < 2 * 8 * rank * members_per_rating
+
+
+def test_leaving_one_out_does_not_shuffle_the_shared_items(towns, per_rating):
+    assert per_rating(lambda: leave_one_out(towns)) < 500
