@@ -69,7 +69,8 @@ class Crowds:
         means = named(level_a="x / n", level_b="y / n")
         gaps = named(gap_a=f"x / n - {self._held_mean('mine')}", gap_b=f"y / n - {self._held_mean('theirs')}")
         voting = weighed.filter("weight != 0 OR class_weight != 0")
-        return voting.select("a", "b", "weight", "class_weight", *named(n_corated="n"), *means, *gaps)
+        ends = ["a", "b", "circle_a", "circle_b"]
+        return voting.select(*ends, "weight", "class_weight", *named(n_corated="n"), *means, *gaps)
 
     def votes(self, requests: DataFrame, later_only: bool, corated_means: bool = False) -> DataFrame:
         """For each (request, user, item), one row per class that votes: its `pull`, `mass` and `n_voters`.

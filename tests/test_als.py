@@ -6,9 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tasteweave.operators import als, ridge
+from tasteweave.operators import als, experiments, ridge
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.evaluation import error_metrics
+from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.queries import factors, files, neighborhood_sql
 from tasteweave.queries.inputs import DataFolder
 from tasteweave.queries.shared_sql import EVENTS, file_ratings, statement
@@ -211,3 +212,11 @@ def test_published_lists_are_the_best_unrated_items_of_the_trained_model(results
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         AlsSettings(reg=0.0)
+
+
+@pytest.mark.parametrize("experiment", [experiments.hybrid])
+def test_both_recommenders_share_one_matrix(spark, monkeypatch, experiment):
+    built, build = [], RatingMatrix.of
+    monkeypatch.setattr(RatingMatrix, "of", lambda ratings: built.append(build(ratings)) or built[-1])
+    experiment(frame(spark, examples.TRAIN), frame(spark, examples.TEST), AlsSettings(iterations=1))
+    assert len(built) == 1
