@@ -214,7 +214,7 @@ def test_settings_must_be_positive():
         AlsSettings(reg=0.0)
 
 
-@pytest.mark.parametrize("experiment", [experiments.hybrid])
+@pytest.mark.parametrize("experiment", [experiments.hybrid, experiments.compare_models])
 def test_both_recommenders_share_one_matrix(spark, monkeypatch, experiment):
     built, build = [], RatingMatrix.of
     monkeypatch.setattr(RatingMatrix, "of", lambda ratings: built.append(build(ratings)) or built[-1])
