@@ -5,6 +5,7 @@ import pytest
 from tasteweave.operators.evaluation import error_metrics
 from tasteweave.operators.neighborhood import NEIGHBOR_MODES, NeighborhoodModel, Voting, user_cf
 from tasteweave.operators.ratings import PAIR, request_pairs
+from tasteweave.operators.recommend import recommend_from_neighbors
 from tasteweave.queries import neighborhood, neighborhood_sql
 from tests import examples
 from tests.support import assert_rows, frame, pairs_formed, plan_of, sql_over
@@ -104,3 +105,8 @@ def test_a_small_batch_against_a_model_too_large_to_broadcast(spark):
     predicted = user_cf(frame(session, examples.TRAIN + crowd), frame(session, examples.TEST))
     assert "LeftSemi" in plan_of(predicted)
     assert_rows(predicted.select(*PAIR, "prediction"), examples.PREDICTED["higher_id"])
+
+
+def test_candidates_are_ranked_in_the_task_that_lists_them(spark):
+    plan = plan_of(recommend_from_neighbors(frame(spark, examples.TRAIN)))
+    assert "Exchange" not in plan[plan.index("row_number") : plan.index("posexplode")]
