@@ -99,6 +99,6 @@ def test_holding_back_crowded_items_is_exact_for_any_overlap_bound(spark, profil
     assert_rows(found, [edge for edge in exact_edges(profiles) if edge[2] >= min_shared])
 
 
-@pytest.mark.parametrize("operator", [similarity.corated_means])
+@pytest.mark.parametrize("operator", [similarity.corated_means, similarity.pearson_similarity])
 def test_pairs_need_no_join_to_get_their_ids(spark, operator):
     assert "Join" not in plan_of(operator(frame(spark, examples.TRAIN))).partition("HashAggregate")[0]
