@@ -1,12 +1,15 @@
 """How many bytes the heavy operators shuffle for each rating, where users rate the items of their own town."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from tasteweave.operators import experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.leave_out import leave_one_out
-from tests.support import bytes_shuffled
+from tests import examples
+from tests.support import bytes_shuffled, frame
 
 
 @pytest.fixture
@@ -29,3 +32,21 @@ def test_an_iteration_moves_each_vector_about_once(towns, per_rating, rank):
 
 def test_leaving_one_out_does_not_shuffle_the_shared_items(towns, per_rating):
     assert per_rating(lambda: leave_one_out(towns)) < 500
+
+
+def test_training_frees_the_shuffle_files_of_finished_sweeps(spark):
+    def shuffles_on_disk():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.index")}
+
+    trainer = AlsTrainer(frame(spark, examples.TRAIN))
+    before = shuffles_on_disk()
+    trainer.fit(AlsSettings(rank=1, iterations=8))
+    assert len(shuffles_on_disk() - before) < 12
+
+
+def test_tuning_scores_the_ratings_without_shuffling_vectors_with_them(towns, per_rating):
+    report = experiments.tune_factors(towns, towns, ranks=[2], settings=AlsSettings(iterations=1))
+    assert per_rating(lambda: report) < 40
+    for row in report.collect():
+        assert (row.n_scored, row.test_rmse) == (40_000, pytest.approx(row.train_rmse))
