@@ -10,8 +10,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteweave.functions import named
-from tasteweave.operators.ratings import OTHER_KIND
+from tasteweave.functions import named, rows_of
+from tasteweave.operators.ratings import KINDS
 from tasteweave.settings import BLOCK_ROWS, CIRCLE_CELLS, HOT_KEY_ROWS, shuffle_width, tasks_for
 from tasteweave.sources.scratch import materialize
 
@@ -28,11 +28,8 @@ def with_circles(members: DataFrame, cells: DataFrame) -> DataFrame:
     if n_cells <= CIRCLE_CELLS.of(spark):
         return members.selectExpr("*", "code AS circle")
     links = cells.filter(f"greatest(user_rows, item_rows) <= {min(BLOCK_ROWS.of(spark), HOT_KEY_ROWS.of(spark))}")
-    seeds = links.groupBy("user").agg(*named(label=_with_most("item_rows", "item")))
-    items = materialize(_adopted(links, "item", seeds))
-    users = materialize(_adopted(links, "user", items))
     largest = max(HOT_KEY_ROWS.of(spark), n_cells // (8 * shuffle_width(spark)))
-    circles = _cut(users, "user", largest).union(_cut(items, "item", largest))
+    circles = _cut(materialize(_labels(links, tasks_holding(spark, n_cells))), largest)
     return members.join(circles, "code", "left").withColumn("circle", F.expr("coalesce(circle, code)"))
 
 
@@ -41,18 +38,28 @@ def _with_most(count: str, name: str) -> str:
     return f"max_by({name}, {count} + xxhash64({name}) / pow(2, 65))"
 
 
-def _adopted(links: DataFrame, side: str, others: DataFrame) -> DataFrame:
-    """Each member of `side` with its `n_links`, and the `label` that is most common at their other ends."""
-    offers = links.join(others, OTHER_KIND[side]).select(side, "label").repartition(side)
-    counted = offers.groupBy(side, "label").agg(*named(n="count(*)"))
-    return counted.groupBy(side).agg(*named(label=_with_most("n", "label"), n_links="sum(n)"))
+def _labels(links: DataFrame, tasks: int) -> DataFrame:
+    """(is_user, code, label, n_links). A user starts with their most rated item as the label.
+
+    Then items, users and again items adopt the label most common at their other ends. Each link carries the
+    label from one end to the other, so a step is one shuffle and needs no join.
+    """
+    seed = f"{_with_most('item_rows', 'item')} OVER (PARTITION BY user) AS label"
+    links = links.repartition(tasks, "user").selectExpr(*KINDS, seed)
+    for side in ("item", "user"):
+        counted = links.repartition(tasks, side).selectExpr("*", f"count(*) OVER (PARTITION BY {side}, label) AS n")
+        links = counted.selectExpr(*KINDS, f"{_with_most('n', 'label')} OVER (PARTITION BY {side}) AS label")
+    ends = links.selectExpr(rows_of({"is_user": "true", "code": "user"}, {"is_user": "false", "code": "item"}), "label")
+    counted = ends.groupBy("is_user", "code", "label").agg(*named(n="count(*)"))
+    return counted.groupBy("is_user", "code").agg(*named(label=_with_most("n", "label"), n_links="sum(n)"))
 
 
-def _cut(labelled: DataFrame, side: str, largest: int) -> DataFrame:
+def _cut(labelled: DataFrame, largest: int) -> DataFrame:
     """(code, circle). Labels with over `largest` links, of which there can be only few, are cut up by hash."""
-    parts = labelled.groupBy("label").agg(*named(n_parts=f"ceil(sum(n_links) / {largest})")).filter("n_parts > 1")
-    circle = f"if(n_parts IS NULL, label, xxhash64(label, pmod(xxhash64({side}), n_parts))) AS circle"
-    return labelled.join(F.broadcast(parts), "label", "left").selectExpr(f"{side} AS code", circle)
+    keys = ["is_user", "label"]
+    parts = labelled.groupBy(keys).agg(*named(n_parts=f"ceil(sum(n_links) / {largest})")).filter("n_parts > 1")
+    circle = "if(n_parts IS NULL, label, xxhash64(label, pmod(xxhash64(code), n_parts))) AS circle"
+    return labelled.join(F.broadcast(parts), keys, "left").selectExpr("code", circle)
 
 
 def task_of(home: str, tasks: int) -> str:

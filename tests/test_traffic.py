@@ -8,6 +8,7 @@ import pytest
 from tasteweave.operators import experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.leave_out import leave_one_out
+from tasteweave.operators.matrix import RatingMatrix
 from tests import examples
 from tests.support import bytes_shuffled, frame
 
@@ -50,3 +51,13 @@ def test_tuning_scores_the_ratings_without_shuffling_vectors_with_them(towns, pe
     assert per_rating(lambda: report) < 40
     for row in report.collect():
         assert (row.n_scored, row.test_rmse) == (40_000, pytest.approx(row.train_rmse))
+
+
+def test_every_item_lies_in_a_circle_with_some_of_its_raters(circled):
+    sparse = circled.range(6000).selectExpr(
+        "string(id DIV 6) AS user_id",
+        "concat(id DIV 600, '/', int(pow(pmod(xxhash64(id), 1000) / 1000, 3) * 150)) AS item_id",
+        "1D AS rating",
+    )
+    cells = RatingMatrix.of(sparse).cells.collect()
+    assert {cell.item for cell in cells if cell.circle == cell.item_circle} == {cell.item for cell in cells}
