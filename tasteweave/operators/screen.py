@@ -58,6 +58,13 @@ def _with_probe(rows: DataFrame, on: Sequence[str], n_words: int) -> DataFrame:
     return rows.withColumn("_hash", F.xxhash64(*on)).select("*", *probe).drop("_hash")
 
 
+def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of the stored `keys` in its columns, and maybe some others. They are not shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return KeyScreen.of(keys).split(rows, *keys.columns)[0]
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, hot: Sequence | None = None) -> DataFrame:
     """A left `lookup` for wide rows of which few have a match. Only those that may have one are shuffled."""
     if fits_broadcast(table):

@@ -10,6 +10,7 @@ from tasteweave.operators.evaluation import held_out_pairs, rmse
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.feed import current_ratings
 from tasteweave.operators.ratings import PAIR
+from tasteweave.operators.screen import screened
 from tasteweave.sources.scratch import materialize
 from tasteweave.sources.stages import content_label
 from tasteweave.sources.stored import StoredTable
@@ -67,7 +68,7 @@ class ModelReleases:
         if label != self._releases().last_label():
             if not self._factors(name).exists():
                 self._factors(name).replace(AlsTrainer(ratings).fit(settings), name)
-            unseen = materialize(held_out_pairs(test).join(ratings, PAIR, "left_anti"))
+            unseen = materialize(unseen_pairs(test, ratings))
             errors = _compare(self.model(stored.name, stored.rank), self.model(name, settings.rank), unseen)
             self._release(errors, label, stored=(stored.name, stored.rank), fresh=(name, settings.rank))
         return self.latest()
@@ -88,6 +89,11 @@ class ModelReleases:
         return StoredTable(self._spark, f"{self._folder}/models/{name}")
 
 
+def unseen_pairs(test: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The `held_out_pairs` that are not among the `ratings`. Only ratings that may be of such a pair are shuffled."""
+    return held_out_pairs(test).join(screened(ratings, test.select(PAIR)), PAIR, "left_anti")
+
+
 def _compare(stored: FactorModel, fresh: FactorModel, pairs: DataFrame) -> DataFrame:
     """Each model's error on the held-out pairs that both can score. A tie, or no evidence, keeps the stored one."""
     known = materialize(stored.predict(pairs).withColumnRenamed("prediction", "by_stored"))

@@ -9,8 +9,10 @@ from tasteweave.operators import experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
+from tasteweave.operators.ratings import PAIR
+from tasteweave.plans.release import unseen_pairs
 from tests import examples
-from tests.support import bytes_shuffled, frame
+from tests.support import assert_rows, bytes_shuffled, frame
 
 
 @pytest.fixture
@@ -61,3 +63,9 @@ def test_every_item_lies_in_a_circle_with_some_of_its_raters(circled):
     )
     cells = RatingMatrix.of(sparse).cells.collect()
     assert {cell.item for cell in cells if cell.circle == cell.item_circle} == {cell.item for cell in cells}
+
+
+def test_finding_unseen_pairs_does_not_shuffle_the_history(circled, towns, per_rating):
+    test = frame(circled, [*map(tuple, towns.take(50)), ("newcomer", "item", 2.0)])
+    assert per_rating(lambda: unseen_pairs(test, towns)) < 2
+    assert_rows(unseen_pairs(test, towns).select(PAIR), [("newcomer", "item")])
