@@ -14,13 +14,15 @@ import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tasteweave.functions import computed_once, named, vectors
 from tasteweave.functions.numeric import NOISE, denoised
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.ratings import PAIR
-from tasteweave.operators.skew import lookup, tiled_join
+from tasteweave.operators.screen import screened
+from tasteweave.operators.skew import hot_keys, lookup, tiled_join
 from tasteweave.sources.scratch import materialize
 
 # Each level cuts a cone into about this many, and the last leaves about this many users in a cone.
@@ -39,7 +41,7 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
     The columns are user_id, place, item_id, score, user_features and item_features. A user who has
     rated too many of their best items is searched again, deeper, and at last over all items.
     """
-    rated = rated.select(PAIR).distinct()
+    rated = rated.select(PAIR)
     rank = model.rank
     users = model.users.selectExpr(
         "user_id",
@@ -48,10 +50,6 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
     )
     items = model.items.selectExpr("item_id", "features AS item_features")
 
-    def best_unrated(scored: DataFrame) -> DataFrame:
-        best = top_k(scored.join(rated, PAIR, "left_anti"), "user_id", _BEST_FIRST, n)
-        return best.selectExpr("user_id", "place", "item_id", "score", "user_features", "item_features")
-
     lists = []
     n_users = users.count()
     for depth in (n + spare for spare in _SPARE_DEPTHS):
@@ -60,17 +58,39 @@ def recommend_from_factors(model: FactorModel, rated: DataFrame, n: int = 10) ->
         levels = max(1, math.floor(math.log(n_users / _USERS_PER_CONE, _BRANCHING)))
         shortlists = _shortlists(users, items, rank, depth, levels)
         scored = _score(_in_cones(users, levels, rank), shortlists, rank)
-        found = materialize(best_unrated(top_k(scored, "user_id", _BEST_FIRST, depth)))
-        served = found.filter(f"place = {n}").selectExpr("user_id")
-        lists.append(found.join(served, "user_id", "left_semi"))
-        users = materialize(users.join(served, "user_id", "left_anti"))
+        in_the_way = materialize(screened(rated, materialize(shortlists.select("item_id").distinct())))
+        found = materialize(_full_lists(top_k(scored, "user_id", _BEST_FIRST, depth), in_the_way, n))
+        lists.append(found)
+        users = materialize(users.join(found.filter(f"place = {n}"), "user_id", "left_anti"))
+        rated = screened(rated, users.select("user_id"))
         n_users = users.count()
     if n_users or not lists:
         users, items = (materialize(_in_cones(side, 0, rank)) for side in (users, items))
-        lists.append(best_unrated(_score(users, items, rank)))
+        lists.append(_best(_score(users, items, rank).join(rated.distinct(), PAIR, "left_anti"), n))
     return reduce(DataFrame.union, lists)
 
 
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    best = top_k(scored, "user_id", _BEST_FIRST, n)
+    return best.selectExpr("user_id", "place", "item_id", "score", "user_features", "item_features")
+
+
+def _full_lists(ranked: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """The `n` best unrated of each user's `ranked` items, for the users who have that many.
+
+    The items stay in the task that ranked them, and the user's rated ones join them as a set. Only for a hot
+    user, whose set would be too long, do the two meet pair by pair.
+    """
+    hot = hot_keys(rated, "user_id")
+    is_hot = F.col("user_id").isin(hot)
+    sets = rated.filter(~is_hot).groupBy("user_id").agg(*named(rated="collect_set(item_id)"))
+    parts = [ranked.filter(~is_hot).join(sets, "user_id", "left").filter("array_contains(rated, item_id) IS NOT TRUE")]
+    if hot:
+        parts.append(ranked.filter(is_hot).join(rated.filter(is_hot).distinct(), PAIR, "left_anti"))
+    counted = [_best(part, n).selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS n_listed") for part in parts]
+    return reduce(DataFrame.union, counted).filter(f"n_listed = {n}").drop("n_listed")
+
+
 def _score(users: DataFrame, shortlists: DataFrame, rank: int) -> DataFrame:
     pairs = tiled_join(users, shortlists, ["cone"], ("user_id", "item_id"))
     return pairs.selectExpr("*", f"{denoised(vectors.dot('user_features', 'item_features', rank))} AS score")

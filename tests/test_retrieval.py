@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tasteweave import settings
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.retrieval import recommend_from_factors
 from tests.support import assert_rows, frame
@@ -47,3 +48,12 @@ def test_users_who_rated_most_or_all_of_their_best_items(spark):
     places = np.argsort(np.argsort(-(users @ items.T)))
     n_rated = np.array([900, 895, 700, *[100] * 50, *[0] * 27])
     assert_equals_brute_force(spark, users, items, places < n_rated[:, None])
+
+
+def test_hot_users_when_nothing_is_broadcast(spark):
+    session, rng = spark.newSession(), np.random.default_rng(3)
+    session.conf.set(settings.HOT_KEY_ROWS.key, "25")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    users, items = rng.normal(size=(60, 3)).round(3), rng.normal(size=(200, 3)).round(3)
+    shares = np.array([0.97, 0.4, 0.3, *[0.03] * 57])
+    assert_equals_brute_force(session, users, items, rng.random((60, 200)) < shares[:, None])

@@ -7,10 +7,13 @@ import pytest
 
 from tasteweave.operators import experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
+from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ratings import PAIR
+from tasteweave.operators.retrieval import recommend_from_factors
 from tasteweave.plans.release import unseen_pairs
+from tasteweave.sources.scratch import materialize
 from tests import examples
 from tests.support import assert_rows, bytes_shuffled, frame
 
@@ -69,3 +72,15 @@ def test_finding_unseen_pairs_does_not_shuffle_the_history(circled, towns, per_r
     test = frame(circled, [*map(tuple, towns.take(50)), ("newcomer", "item", 2.0)])
     assert per_rating(lambda: unseen_pairs(test, towns)) < 2
     assert_rows(unseen_pairs(test, towns).select(PAIR), [("newcomer", "item")])
+
+
+@pytest.fixture(scope="module")
+def town_factors(towns):
+    """A made-up factor model of the towns."""
+    features = "transform(array(1, 2, 3), n -> hash({}, n) / 2e9) AS features"
+    users, items = (towns.select(key).distinct().selectExpr(key, features.format(key)) for key in PAIR)
+    return FactorModel(materialize(users), materialize(items))
+
+
+def test_recommending_shuffles_each_users_best_items_once(towns, town_factors, per_rating):
+    assert per_rating(lambda: recommend_from_factors(town_factors, towns)) < 110
