@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tasteweave.operators import experiments
+from tasteweave.operators import als, experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
@@ -84,3 +84,10 @@ def town_factors(towns):
 
 def test_recommending_shuffles_each_users_best_items_once(towns, town_factors, per_rating):
     assert per_rating(lambda: recommend_from_factors(town_factors, towns)) < 110
+
+
+def test_predicting_each_pair_once_takes_no_shuffle_of_its_own(towns, town_factors, per_rating, monkeypatch):
+    monkeypatch.setattr(als, "train", lambda *args: town_factors)
+    once, per_row = (per_rating(partial(als.als_cf, towns, towns, distinct=distinct)) for distinct in (True, False))
+    assert once < 1.05 * per_row
+    assert als.als_cf(towns, towns.union(towns)).count() == 40_000
