@@ -113,19 +113,28 @@ def lookup_both(
 ) -> DataFrame:
     """Look up both ends of each pair, such as its user in one table and its item in another.
 
-    A hot end is salted by the other end. That cannot part the copies of one pair, so with `repeats` it
-    is salted by a row id instead.
+    A hot end is salted by the other end. That cannot part the copies of one pair, which can be too many for a
+    task if both ends have hot keys. With `repeats` they are then salted by a row id instead.
     """
     if hot is None and not (fits_broadcast(first) and fits_broadcast(second)):
-        hot = hot_keys(pairs, *on)
+        hot_ends = _hot_ends(pairs, on)
+    else:
+        hot_ends = [hot, hot]
     spread_by = on[::-1]
-    if hot and repeats:
+    if all(hot_ends) and repeats:
         pairs, spread_by = with_row_ids(pairs, "_row"), ["_row", "_row"]
-    for table, end, spread in zip((first, second), on, spread_by):
-        pairs = lookup(pairs, table, end, spread, how, hot)
+    for table, end, spread, own_hot in zip((first, second), on, spread_by, hot_ends):
+        pairs = lookup(pairs, table, end, spread, how, own_hot)
     return pairs.drop("_row")
 
 
+def _hot_ends(pairs: DataFrame, on: Sequence[str]) -> list[list]:
+    """The `hot_keys` of each of the columns `on`, found in one pass."""
+    counts = pairs.selectExpr(f"posexplode(array({', '.join(on)})) AS (side, key)").groupBy("side", "key").count()
+    hot = heaviest(counts, "count")
+    return [[row.key for row in hot if row.side == side] for side in range(len(on))]
+
+
 def lookup_pair(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, hot: Sequence, how: str = "inner"
 ) -> DataFrame:

@@ -12,10 +12,11 @@ from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
+from tasteweave.operators.skew import SALT
 from tasteweave.plans.release import unseen_pairs
 from tasteweave.sources.scratch import materialize
 from tests import examples
-from tests.support import assert_rows, bytes_shuffled, frame
+from tests.support import assert_rows, bytes_shuffled, frame, plan_of
 
 
 @pytest.fixture
@@ -91,3 +92,11 @@ def test_predicting_each_pair_once_takes_no_shuffle_of_its_own(towns, town_facto
     once, per_row = (per_rating(partial(als.als_cf, towns, towns, distinct=distinct)) for distinct in (True, False))
     assert once < 1.05 * per_row
     assert als.als_cf(towns, towns.union(towns)).count() == 40_000
+
+
+def test_requests_of_a_hot_user_are_spread_without_being_stored(cramped):
+    requests = frame(cramped, [("guest", f"i{n // 2}", 1.0) for n in range(600)]).select(PAIR)
+    users, items = (requests.selectExpr(key, "array(1D, 1D, 1D) AS features").distinct() for key in PAIR)
+    predicted = FactorModel(users, items).predict(requests)
+    assert not predicted.inputFiles() and SALT in plan_of(predicted)
+    assert_rows(predicted, [(*pair, 3.0) for pair in requests.collect()])
