@@ -2,11 +2,13 @@
 
 import pytest
 
+from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.neighborhood import NeighborhoodModel
 from tasteweave.operators.ratings import request_pairs
 from tasteweave.operators.sweeps import SweepLayout
 from tasteweave.queries.inputs import DataFolder
-from tasteweave.sources.scratch import materialize
+from tasteweave.sources.scratch import Relay, materialize
+from tests import examples
 from tests.support import assert_rows, frame
 
 
@@ -35,3 +37,17 @@ def test_a_fitted_model_predicts_the_same_after_a_loss(cramped, odd_dir):
     before = predictions.collect()
     lose_executor(cramped)
     assert_rows(predictions, before)
+
+
+def test_training_in_circles_survives_a_loss_around_every_write(spark, circled, monkeypatch):
+    short, store = AlsSettings(rank=1, iterations=6), Relay.store
+    expected = AlsTrainer(frame(spark, examples.TRAIN)).fit(short).collect()
+
+    def losing(relay, rows):
+        lose_executor(spark)
+        stored = store(relay, rows)
+        lose_executor(spark)
+        return stored
+
+    monkeypatch.setattr(Relay, "store", losing)
+    assert_rows(AlsTrainer(frame(circled, examples.TRAIN)).fit(short), expected, tolerance=1e-7)

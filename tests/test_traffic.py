@@ -100,3 +100,15 @@ def test_requests_of_a_hot_user_are_spread_without_being_stored(cramped):
     predicted = FactorModel(users, items).predict(requests)
     assert not predicted.inputFiles() and SALT in plan_of(predicted)
     assert_rows(predicted, [(*pair, 3.0) for pair in requests.collect()])
+
+
+@pytest.fixture(scope="module")
+def town_matrix(towns):
+    return RatingMatrix.of(towns)
+
+
+def test_vectors_that_no_other_town_needs_stay_in_their_task(spark, towns, town_matrix, per_rating):
+    trainer, cached = AlsTrainer(towns, town_matrix), set(spark._jsc.getPersistentRDDs())
+    one, four = (per_rating(partial(trainer.fit, AlsSettings(iterations=n))) for n in (1, 4))
+    assert four - one < 0.5
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
