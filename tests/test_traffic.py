@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tasteweave.operators import als, experiments
+from tasteweave.operators import als, circles, experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
+from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
 from tasteweave.operators.skew import SALT
@@ -112,3 +113,9 @@ def test_vectors_that_no_other_town_needs_stay_in_their_task(spark, towns, town_
     one, four = (per_rating(partial(trainer.fit, AlsSettings(iterations=n))) for n in (1, 4))
     assert four - one < 0.5
     assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_more_pairs_get_more_tasks_rather_than_larger_ones(town_matrix, monkeypatch):
+    monkeypatch.setattr(circles, "_MOST_ROWS_HELD", 20_000)
+    sums = overlap_sums(town_matrix, town_matrix.cells, ["n_rows"], {"n": "n_rows_a * n_rows_b"})
+    assert sums.rdd.getNumPartitions() >= town_matrix.n_matches / 20_000
