@@ -119,3 +119,8 @@ def test_more_pairs_get_more_tasks_rather_than_larger_ones(town_matrix, monkeypa
     monkeypatch.setattr(circles, "_MOST_ROWS_HELD", 20_000)
     sums = overlap_sums(town_matrix, town_matrix.cells, ["n_rows"], {"n": "n_rows_a * n_rows_b"})
     assert sums.rdd.getNumPartitions() >= town_matrix.n_matches / 20_000
+
+
+def test_naming_the_pairs_adds_little_to_their_shuffles(town_matrix, per_rating):
+    sums = partial(overlap_sums, town_matrix, town_matrix.cells, ["rating"], {"xy": "rating_a * rating_b"})
+    assert per_rating(partial(sums, with_ids=True)) - per_rating(sums) < 10
