@@ -24,6 +24,7 @@ from tasteweave.operators.matrix import RatingMatrix
 from tasteweave.operators.ordering import top_k
 from tasteweave.operators.overlap import count_crowded
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
+from tasteweave.operators.screen import screened
 from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
 from tasteweave.operators.skew import fits_broadcast, hot_keys, is_among, lookup, lookup_both, lookup_pair, tiled_join
 from tasteweave.settings import BLOCK_ROWS, CLASS_ITEMS
@@ -124,9 +125,9 @@ class NeighborhoodModel:
         ordinary = requests.filter(is_short).filter(is_calm)
         votes = self._votes_in_circles(ordinary, raters.filter(is_short), edges.filter(is_calm), figures, hot)
         starts = _starts(requests.filter(f"NOT ({is_short} AND {is_calm})"))
-        users, far_nodes = (materialize(starts.select(end).toDF("node").distinct()) for end in ("user", "far_node"))
-        links = _both(raters, _narrowed(edges, users))
-        return votes.unionByName(self._walked_votes(starts, links, _narrowed(links, far_nodes), figures))
+        ends = (materialize(starts.select(end).toDF("node").distinct()) for end in ("node", "far_node"))
+        near, far = (screened(_both(raters, edges), nodes) for nodes in ends)
+        return votes.unionByName(self._walked_votes(starts, near, far, figures))
 
     def _votes_in_circles(
         self, requests: DataFrame, raters: DataFrame, edges: DataFrame, figures: Sequence[str], hot: Sequence[int]

@@ -10,6 +10,7 @@ from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
+from tasteweave.operators.neighborhood import NeighborhoodModel
 from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
@@ -124,3 +125,20 @@ def test_more_pairs_get_more_tasks_rather_than_larger_ones(town_matrix, monkeypa
 def test_naming_the_pairs_adds_little_to_their_shuffles(town_matrix, per_rating):
     sums = partial(overlap_sums, town_matrix, town_matrix.cells, ["rating"], {"xy": "rating_a * rating_b"})
     assert per_rating(partial(sums, with_ids=True)) - per_rating(sums) < 10
+
+
+@pytest.fixture(scope="module")
+def town_model(town_matrix):
+    return NeighborhoodModel.of_matrix(town_matrix)
+
+
+def test_only_links_that_a_request_walks_are_shuffled_for_the_walks(towns, town_model, monkeypatch):
+    joined, walk = [], NeighborhoodModel._walked_votes
+
+    def counting(model, starts, near, far, figures):
+        joined.extend(rows.count() for rows in (starts, near, far))
+        return walk(model, starts, near, far, figures)
+
+    monkeypatch.setattr(NeighborhoodModel, "_walked_votes", counting)
+    town_model.predict(towns)
+    assert joined == [0, 0, 0]
