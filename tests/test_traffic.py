@@ -10,7 +10,7 @@ from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
-from tasteweave.operators.neighborhood import NeighborhoodModel
+from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
 from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
@@ -142,3 +142,8 @@ def test_only_links_that_a_request_walks_are_shuffled_for_the_walks(towns, town_
     monkeypatch.setattr(NeighborhoodModel, "_walked_votes", counting)
     town_model.predict(towns)
     assert joined == [0, 0, 0]
+
+
+def test_nearest_voters_are_chosen_without_shuffling_single_votes(towns, town_model, per_rating):
+    nearest, everyone = (per_rating(partial(town_model.predict, towns, Voting("all", k))) for k in (20, None))
+    assert nearest < 1.1 * everyone
