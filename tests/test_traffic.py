@@ -147,3 +147,11 @@ def test_only_links_that_a_request_walks_are_shuffled_for_the_walks(towns, town_
 def test_nearest_voters_are_chosen_without_shuffling_single_votes(towns, town_model, per_rating):
     nearest, everyone = (per_rating(partial(town_model.predict, towns, Voting("all", k))) for k in (20, None))
     assert nearest < 1.1 * everyone
+
+
+def test_an_edge_within_a_circle_is_shuffled_once_for_both_its_users(circled, towns, town_model, per_rating):
+    located = town_model.locate(frame(circled, map(tuple, towns.take(200))), Voting())
+    one_way, both_ways = (
+        town_model.votes(located, Voting(neighbors, corated_means=True)) for neighbors in ("higher_id", "all")
+    )
+    assert per_rating(lambda: both_ways) < 1.2 * per_rating(lambda: one_way)
