@@ -155,3 +155,13 @@ def test_an_edge_within_a_circle_is_shuffled_once_for_both_its_users(circled, to
         town_model.votes(located, Voting(neighbors, corated_means=True)) for neighbors in ("higher_id", "all")
     )
     assert per_rating(lambda: both_ways) < 1.2 * per_rating(lambda: one_way)
+
+
+def test_a_warm_iteration_leaves_the_user_vectors_in_their_tasks(
+    towns, town_matrix, town_factors, per_rating, monkeypatch
+):
+    monkeypatch.setattr(RatingMatrix, "of", lambda *args: town_matrix)
+    one, two = (
+        per_rating(partial(als.warm_start, towns, town_factors.items, AlsSettings(iterations=n))) for n in (1, 2)
+    )
+    assert two - one < 2
