@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasteweave.operators.ids import distinct_ids
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
 from tasteweave.operators.ratings import MEMBER
+from tasteweave.operators.similarity import SHARED_MEANS
 from tasteweave.sources.stages import Keep, keep_for_this_run
 
 
@@ -19,6 +20,7 @@ class ServedModel:
 
     A filter on a few codes then skips most of their Parquet pages. A batch that names more than `max_members`
     users and items would touch most pages anyway, and reads the whole model. Predictions are the same either way.
+    The sorted copies hold only the columns that the `voting` reads.
     """
 
     model: NeighborhoodModel
@@ -30,8 +32,11 @@ class ServedModel:
     @classmethod
     def of(cls, model: NeighborhoodModel, voting: Voting = Voting(), keep: Keep = keep_for_this_run) -> "ServedModel":
         orders = ["ab", "ba"] if voting.neighbors == "all" else ["ab"]
-        cells = keep("cells_by_item", partial(model.matrix.cells.orderBy, "item", "user"))
-        edges = {end: keep(f"graph_by_{end}", partial(model.graph.orderBy, end, other)) for end, other in orders}
+        raters = model.matrix.cells.select("item", "user", "rating", "user_mean", "user_base", "n_raters")
+        cells = keep("cells_by_item", partial(raters.orderBy, "item", "user"))
+        graph = model.graph if voting.corated_means else model.graph.drop(*SHARED_MEANS)
+        name = "graph_with_means" if voting.corated_means else "graph"
+        edges = {end: keep(f"{name}_by_{end}", partial(graph.orderBy, end, other)) for end, other in orders}
         return cls(model, voting, cells, edges)
 
     def predict(self, requests: DataFrame) -> DataFrame:

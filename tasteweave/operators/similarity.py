@@ -21,6 +21,7 @@ from tasteweave.sources.scratch import materialize
 
 USER_PAIR = ["user_a", "user_b"]
 EDGE = [*USER_PAIR, "n_corated", "weight"]
+SHARED_MEANS = ["level_a", "level_b"]
 
 # The order of like-mindedness. Callers break the remaining ties by id.
 CLOSEST_FIRST = f"{denoised('weight')} DESC, n_corated DESC"

@@ -14,9 +14,11 @@ from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
 from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
-from tasteweave.operators.skew import SALT
+from tasteweave.operators.serving import ServedModel
+from tasteweave.operators.skew import SALT, known_bytes
 from tasteweave.plans.release import unseen_pairs
 from tasteweave.sources.scratch import materialize
+from tasteweave.sources.stages import ResumableStages
 from tests import examples
 from tests.support import assert_rows, bytes_shuffled, frame, plan_of
 
@@ -165,3 +167,12 @@ def test_a_warm_iteration_leaves_the_user_vectors_in_their_tasks(
         per_rating(partial(als.warm_start, towns, town_factors.items, AlsSettings(iterations=n))) for n in (1, 2)
     )
     assert two - one < 2
+
+
+def test_served_copies_hold_corated_means_only_for_voting_that_reads_them(towns, town_model, tmp_path):
+    plain, centred = (
+        ServedModel.of(town_model, Voting(corated_means=means), ResumableStages(str(tmp_path), towns).keep)
+        for means in (False, True)
+    )
+    assert known_bytes(plain.edges["a"]) < known_bytes(centred.edges["a"])
+    assert "level_a" in centred.edges["a"].columns and "row_mean" not in plain.cells.columns
