@@ -27,7 +27,7 @@ from tasteweave.operators.ordering import top_k
 from tasteweave.operators.overlap import count_crowded
 from tasteweave.operators.ratings import PAIR, of_kind, request_pairs, transpose
 from tasteweave.operators.screen import screened
-from tasteweave.operators.similarity import CLOSEST_FIRST, both_directions, coded_graph
+from tasteweave.operators.similarity import CLOSEST_FIRST, SHARED_MEANS, both_directions, coded_graph
 from tasteweave.operators.skew import fits_broadcast, hot_keys, is_among, lookup, lookup_both, lookup_pair, tiled_join
 from tasteweave.settings import BLOCK_ROWS, CLASS_ITEMS
 from tasteweave.sources.scratch import materialize, with_row_ids
@@ -67,21 +67,31 @@ class NeighborhoodModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, keep: Keep = keep_for_this_run, for_users: DataFrame | None = None
+        cls,
+        ratings: DataFrame,
+        keep: Keep = keep_for_this_run,
+        for_users: DataFrame | None = None,
+        corated_means: bool = True,
     ) -> "NeighborhoodModel":
         """Build the model.
 
         With `for_users`, rows with a `user_id`, only those users' edges are computed. That saves most of the
-        pair sums when they are few, but the model must then be asked about them alone.
+        pair sums when they are few, but the model must then be asked about them alone. Without `corated_means`
+        the graph is smaller, and serves every `Voting` but that one.
         """
-        return cls.of_matrix(RatingMatrix.of(ratings, keep), keep, for_users)
+        return cls.of_matrix(RatingMatrix.of(ratings, keep), keep, for_users, corated_means)
 
     @classmethod
     def of_matrix(
-        cls, matrix: RatingMatrix, keep: Keep = keep_for_this_run, for_users: DataFrame | None = None
+        cls,
+        matrix: RatingMatrix,
+        keep: Keep = keep_for_this_run,
+        for_users: DataFrame | None = None,
+        corated_means: bool = True,
     ) -> "NeighborhoodModel":
         touching = None if for_users is None else for_users.select("user_id").distinct()
-        graph = keep("graph", lambda: coded_graph(matrix, touching=touching))
+        name, unused = ("graph", []) if corated_means else ("weights", SHARED_MEANS)
+        graph = keep(name, lambda: coded_graph(matrix, touching=touching).drop(*unused))
         return cls(matrix, graph, keep("neighbor_counts", lambda: _users_with_degrees(matrix, graph)))
 
     def predict(self, requests: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -272,7 +282,8 @@ def predict_once(
     matrix = matrix or RatingMatrix.of(train)
     n_held = min(count_crowded(matrix), CLASS_ITEMS.of(train.sparkSession))
     if n_held < 2:
-        return NeighborhoodModel.of_matrix(matrix, for_users=requests).predict(requests, voting)
+        model = NeighborhoodModel.of_matrix(matrix, for_users=requests, corated_means=voting.corated_means)
+        return model.predict(requests, voting)
 
     crowds = Crowds.of(matrix, n_held)
     edges = materialize(crowds.exceptions(touching=_fewer_end(matrix, requests)))

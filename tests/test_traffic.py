@@ -10,7 +10,7 @@ from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
 from tasteweave.operators.matrix import RatingMatrix
-from tasteweave.operators.neighborhood import NeighborhoodModel, Voting
+from tasteweave.operators.neighborhood import NeighborhoodModel, Voting, user_cf
 from tasteweave.operators.overlap import overlap_sums
 from tasteweave.operators.ratings import PAIR
 from tasteweave.operators.retrieval import recommend_from_factors
@@ -176,3 +176,18 @@ def test_served_copies_hold_corated_means_only_for_voting_that_reads_them(towns,
     )
     assert known_bytes(plain.edges["a"]) < known_bytes(centred.edges["a"])
     assert "level_a" in centred.edges["a"].columns and "row_mean" not in plain.cells.columns
+
+
+@pytest.fixture
+def locating(town_matrix, monkeypatch):
+    """A list that receives each model of the towns that locates requests, and those requests."""
+    calls, locate = [], NeighborhoodModel.locate
+    monkeypatch.setattr(RatingMatrix, "of", lambda *args: town_matrix)
+    monkeypatch.setattr(NeighborhoodModel, "locate", lambda *args: calls.append(args[:2]) or locate(*args))
+    return calls
+
+
+def test_plain_predictions_store_no_corated_means(towns, locating):
+    user_cf(towns, towns, Voting("all"))
+    [(model, _)] = locating
+    assert "level_a" not in model.graph.columns
