@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tasteweave.functions import named
 from tasteweave.operators.circles import with_circles
-from tasteweave.operators.ratings import KINDS, MEMBER, PAIR, by_member, cell_statistics, of_kind
+from tasteweave.operators.ratings import KINDS, MEMBER, OTHER_KIND, PAIR, by_member, cell_statistics, of_kind
 from tasteweave.operators.skew import fits_broadcast, heaviest, lookup, lookup_both
 from tasteweave.settings import HOT_KEY_ROWS
 from tasteweave.sources.scratch import with_row_ids
@@ -102,12 +102,15 @@ def _cells(ratings: DataFrame, codes: DataFrame) -> DataFrame:
         hot = heaviest(codes, "n_ratings")
     hot_ids = {kind: [member.id for member in hot if member.kind == kind] for kind in KINDS}
     # A pair can have too many copies for one task only if both its ends are hot.
-    rows, spread_by = (with_row_ids(rows, "_row"), ["_row"] * 2) if all(hot_ids.values()) else (rows, PAIR[::-1])
-    for kind, spread in zip(KINDS, spread_by):
+    both_hot = all(hot_ids.values())
+    rows = with_row_ids(rows, "_row") if both_hot else rows
+    # The rows stay where the last join leaves them, if it needs no salt and its key is among those of the groups.
+    last = "user" if hot_ids["item"] else "item"
+    for kind in (OTHER_KIND[last], last):
         known = of_kind(codes, kind, f"code AS {kind}", f"n_ratings AS {kind}_rows")
-        rows = lookup(rows, known, f"{kind}_id", spread, hot=hot_ids[kind])
-    # With the key of the last join among those of the groups, the rows stay where they are.
-    return cell_statistics(rows, pair=["item_id", *KINDS, "user_rows", "item_rows"]).drop("item_id")
+        rows = lookup(rows, known, f"{kind}_id", "_row" if both_hot else f"{OTHER_KIND[kind]}_id", hot=hot_ids[kind])
+    stays_by = [] if both_hot else [f"{last}_id"]
+    return cell_statistics(rows, pair=[*stays_by, *KINDS, "user_rows", "item_rows"]).drop(*stays_by)
 
 
 def _hashed(column: str, seed: int) -> str:

@@ -9,10 +9,10 @@ from tasteweave.operators import als, circles, experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
 from tasteweave.operators.leave_out import leave_one_out
-from tasteweave.operators.matrix import RatingMatrix
+from tasteweave.operators.matrix import RatingMatrix, _cells, _codes
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting, user_cf
 from tasteweave.operators.overlap import overlap_sums
-from tasteweave.operators.ratings import PAIR
+from tasteweave.operators.ratings import PAIR, transpose
 from tasteweave.operators.retrieval import recommend_from_factors
 from tasteweave.operators.serving import ServedModel
 from tasteweave.operators.skew import SALT, known_bytes
@@ -191,3 +191,10 @@ def test_plain_predictions_store_no_corated_means(towns, locating):
     user_cf(towns, towns, Voting("all"))
     [(model, _)] = locating
     assert "level_a" not in model.graph.columns
+
+
+def test_a_hot_item_costs_the_cells_no_more_shuffles_than_a_hot_user(cramped):
+    ratings = frame(cramped, [("guest", f"i{n // 2}", 1.0) for n in range(200)])
+    by_user, by_item = (_cells(rows, materialize(_codes(rows))) for rows in (ratings, transpose(ratings)))
+    assert plan_of(by_item).count("Exchange") == plan_of(by_user).count("Exchange")
+    assert [cell.n_rows for cell in by_item.collect()] == [2] * 100
