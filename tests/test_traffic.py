@@ -1,5 +1,6 @@
 """How many bytes the heavy operators shuffle for each rating, where users rate the items of their own town."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -198,3 +199,10 @@ def test_a_hot_item_costs_the_cells_no_more_shuffles_than_a_hot_user(cramped):
     by_user, by_item = (_cells(rows, materialize(_codes(rows))) for rows in (ratings, transpose(ratings)))
     assert plan_of(by_item).count("Exchange") == plan_of(by_user).count("Exchange")
     assert [cell.n_rows for cell in by_item.collect()] == [2] * 100
+
+
+def test_tuning_shuffles_finished_shifts_instead_of_their_sums(towns, locating):
+    plan = plan_of(experiments.tune_neighborhood(towns, towns))
+    [(model, _)] = locating
+    assert re.search(r"HashAggregate\(keys=\[task#\d+, request#", plan)
+    assert "level_a" not in model.graph.columns
