@@ -94,9 +94,9 @@ class NeighborhoodModel:
         graph = keep(name, lambda: coded_graph(matrix, touching=touching).drop(*unused))
         return cls(matrix, graph, keep("neighbor_counts", lambda: _users_with_degrees(matrix, graph)))
 
-    def predict(self, requests: DataFrame, voting: Voting = Voting()) -> DataFrame:
-        """Add `prediction`, `n_voters`, `basis` and the user's `n_ratings` to each row of `requests`."""
-        located = self.locate(requests, voting)
+    def predict(self, requests: DataFrame, voting: Voting = Voting(), distinct: bool = False) -> DataFrame:
+        """Add `prediction`, `n_voters`, `basis` and the user's `n_ratings` to each request, or each `distinct` one."""
+        located = self.locate(requests, voting, distinct)
         return _answers(located, self.tally(located, voting, partial(_tally, voting=voting)), requests.columns)
 
     def explain(self, requests: DataFrame, k: int = 3, neighbors: str = "higher_id") -> DataFrame:
@@ -112,12 +112,16 @@ class NeighborhoodModel:
         with_ids = lookup(top, voters, "voter", "request", hot=self.matrix.hot_codes)
         return with_ids.selectExpr(*PAIR, "place", "voter_id", "weight", "contribution")
 
-    def locate(self, requests: DataFrame, voting: Voting) -> DataFrame:
-        """Give each request a number, its codes, and the figures of its user and item where known."""
+    def locate(self, requests: DataFrame, voting: Voting, distinct: bool = False) -> DataFrame:
+        """Give each request a number, its codes, and the figures of its user and item where known.
+
+        With `distinct`, copies are dropped where the lookups have brought them together, which spares a shuffle.
+        """
         n_neighbors = f"n_{voting.neighbors} AS n_neighbors"
         users = self.users.selectExpr("user_id", "user", "circle", "n_ratings", "mean_rating", n_neighbors)
         items = of_kind(self.matrix.members, "item", "code AS item", "n_cells AS n_raters")
-        return with_row_ids(lookup_both(requests, users, items, "left"), "request")
+        known = lookup_both(requests, users, items, "left", repeats=distinct)
+        return with_row_ids(known.distinct() if distinct else known, "request")
 
     def votes(self, located: DataFrame, voting: Voting, figures: Sequence[str] = _EDGE_FIGURES) -> DataFrame:
         """One row per located `request` and `voter`, with `user`, the `figures` of their edge and `deviation`."""
@@ -272,7 +276,11 @@ def shifted_mean(shift: str) -> str:
 
 
 def predict_once(
-    train: DataFrame, requests: DataFrame, voting: Voting = Voting(), matrix: RatingMatrix | None = None
+    train: DataFrame,
+    requests: DataFrame,
+    voting: Voting = Voting(),
+    matrix: RatingMatrix | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """What `NeighborhoodModel.predict` gives, with no more of the graph than these requests need.
 
@@ -283,12 +291,12 @@ def predict_once(
     n_held = min(count_crowded(matrix), CLASS_ITEMS.of(train.sparkSession))
     if n_held < 2:
         model = NeighborhoodModel.of_matrix(matrix, for_users=requests, corated_means=voting.corated_means)
-        return model.predict(requests, voting)
+        return model.predict(requests, voting, distinct)
 
     crowds = Crowds.of(matrix, n_held)
     edges = materialize(crowds.exceptions(touching=_fewer_end(matrix, requests)))
     exceptions = NeighborhoodModel(matrix, edges, materialize(_users_with_degrees(matrix, edges)))
-    located = exceptions.locate(requests, voting)
+    located = exceptions.locate(requests, voting, distinct)
     tally = _nearest_of_classes if voting.nearest else _all_of_classes
     return _answers(located, tally(crowds, exceptions, located, voting), requests.columns)
 
@@ -325,7 +333,7 @@ def _fewer_end(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
 
 def user_cf(train: DataFrame, test: DataFrame, voting: Voting = Voting()) -> DataFrame:
     """Predict each distinct pair of `test` from correlated users."""
-    return predict_once(train, request_pairs(test), voting).drop("n_ratings")
+    return predict_once(train, request_pairs(test, distinct=False), voting, distinct=True).drop("n_ratings")
 
 
 def item_cf(train: DataFrame, test: DataFrame) -> DataFrame:

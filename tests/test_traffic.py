@@ -206,3 +206,9 @@ def test_tuning_shuffles_finished_shifts_instead_of_their_sums(towns, locating):
     [(model, _)] = locating
     assert re.search(r"HashAggregate\(keys=\[task#\d+, request#", plan)
     assert "level_a" not in model.graph.columns
+
+
+def test_repeated_requests_are_dropped_without_a_shuffle_before_their_lookups(towns, locating):
+    assert user_cf(towns, towns.union(towns)).count() == 40_000
+    [(_, requests)] = locating
+    assert "Exchange" not in plan_of(requests)
