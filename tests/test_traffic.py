@@ -9,7 +9,7 @@ import pytest
 from tasteweave.operators import als, circles, experiments
 from tasteweave.operators.als import AlsSettings, AlsTrainer
 from tasteweave.operators.factors import FactorModel
-from tasteweave.operators.leave_out import leave_one_out
+from tasteweave.operators.leave_out import leave_one_out, rater_influence
 from tasteweave.operators.matrix import RatingMatrix, _cells, _codes
 from tasteweave.operators.neighborhood import NeighborhoodModel, Voting, user_cf
 from tasteweave.operators.overlap import overlap_sums
@@ -212,3 +212,8 @@ def test_repeated_requests_are_dropped_without_a_shuffle_before_their_lookups(to
     assert user_cf(towns, towns.union(towns)).count() == 40_000
     [(_, requests)] = locating
     assert "Exchange" not in plan_of(requests)
+
+
+def test_influence_does_not_shuffle_single_votes(towns, town_model, per_rating, monkeypatch):
+    monkeypatch.setattr(NeighborhoodModel, "fit", lambda *args, **options: town_model)
+    assert per_rating(lambda: rater_influence(towns, towns)) < 210
